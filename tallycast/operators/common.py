@@ -1,0 +1,76 @@
+"""Small steps that many operators start from."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallycast.functions.ordering import REPRESENTATIVE, first_row, sort_keys
+from tallycast.schemas import RESULT_KEY, RESULTS
+
+
+def complete_rows(results: DataFrame) -> DataFrame:
+    """The result rows that hold no null. Only these take part in any analysis."""
+    filled = reduce(Column.__and__, [F.col(name).isNotNull() for name in RESULTS.names])
+    return results.where(filled).select(RESULTS.names)
+
+
+def period_slice(results: DataFrame, *years: int) -> DataFrame:
+    """The complete result rows of the given elections."""
+    return complete_rows(results).where(F.col("year").isin(*years))
+
+
+def union_all(*tables: DataFrame) -> DataFrame:
+    """Append tables with the same columns, keeping repeated rows."""
+    return reduce(DataFrame.unionByName, tables)
+
+
+def first_per_key(results: DataFrame) -> DataFrame:
+    """One row per constituency, year and party, and in ``n_rows`` how many there were.
+
+    The row with most votes stands for its key, then the one with the largest total, then the
+    smallest declared winner. Unlike ``dropDuplicates``, every run picks the same one.
+    """
+    return (
+        complete_rows(results)
+        .groupBy(*RESULT_KEY)
+        .agg(first_row(REPRESENTATIVE).alias("first"), F.count("*").alias("n_rows"))
+        .select(*RESULT_KEY, "first.*", "n_rows")
+    )
+
+
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, name: str
+) -> DataFrame:
+    """The first ``n`` rows per key, numbered from 1.
+
+    Spark cuts each group to ``n`` rows before the shuffle, so a few large groups do no harm.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_keys(order)))
+    kept = rows.withColumn(name, position).where(F.col(name) <= n)
+    return kept.withColumn(name, F.col(name).cast("bigint"))
+
+
+def record(**fields: Column | str | int | None) -> Column:
+    """A struct from named columns; anything that is not a column is taken as a constant."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
+def fan_out(*records: Column) -> Column:
+    """Generator: one output row per record, with the record's fields as columns."""
+    return F.inline(F.array(*records))
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    After ``withColumns`` the optimizer copies an expression into later filters and array
+    lambdas, where it would run again for every element. It leaves a generator's output alone.
+    """
+    return rows.select("*", fan_out(record(**columns)))
+
+
+def require(rows: DataFrame, condition: Column, message: Column) -> DataFrame:
+    """Fail the job, with the row's message, at a row for which the condition does not hold."""
+    return rows.where(F.assert_true(condition, message).isNull())

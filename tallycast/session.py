@@ -1,0 +1,42 @@
+"""Starting a Spark session and running independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(name: str = "tallycast") -> SparkSession:
+    """A session for the command line. Master, memory and parallelism come from spark-submit.
+
+    Stream state is kept in RocksDB because the streams accept data however late it is, so
+    their state outgrows the heap.
+    """
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        .getOrCreate()
+    )
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 8
+) -> list[Result]:
+    """Run a Spark action per item, ``width`` at a time, under the caller's job group."""
+    with ThreadPoolExecutor(width) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
+        return [future.result() for future in running]

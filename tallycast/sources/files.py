@@ -1,0 +1,85 @@
+"""The few file operations that DataFrame readers and writers do not offer.
+
+They go through Hadoop's file system API, so any path that Spark can read works here too.
+"""
+
+import json
+from bisect import bisect_left
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects for a location."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = hadoop_path(spark, path)
+    return system.exists(location)
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a path that does not exist yet."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    settings = spark._jsc.hadoopConfiguration()
+    copy(*hadoop_path(spark, source), *hadoop_path(spark, target), False, settings)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder is rewritten."""
+    system, location = hadoop_path(spark, path)
+    status = system.getFileStatus(location)
+    size = system.getContentSummary(location).getLength()
+    return f"{status.getPath().toString()}:{size}:{status.getModificationTime()}"
+
+
+class CommitLog:
+    """Numbered JSON notes in a folder, the last of which says what is currently valid.
+
+    A job writes its data first and appends a note afterwards. A note appears whole or not at
+    all, so readers never see half-finished work. One job at a time may append.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = f"{folder}/_commits"
+
+    def latest(self) -> dict | None:
+        """The last note, or None if nothing has been committed."""
+        count = self._count()
+        if count == 0:
+            return None
+        system, location = hadoop_path(self._spark, self._note(count - 1))
+        stream = system.open(location)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def append(self, note: dict) -> None:
+        system, draft = hadoop_path(self._spark, f"{self._folder}/draft-{uuid4().hex}")
+        stream = system.create(draft)
+        try:
+            stream.write(json.dumps(note, indent=2).encode())
+        finally:
+            stream.close()
+        _, final = hadoop_path(self._spark, self._note(self._count()))
+        if not system.rename(draft, final):
+            raise OSError(f"could not commit {final.toString()}; is another job writing there?")
+
+    def _note(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
+    def _count(self) -> int:
+        """Notes are numbered without gaps, so bisection spares listing a long history."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self._spark, self._note(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, key=is_free)

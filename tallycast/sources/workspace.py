@@ -1,0 +1,66 @@
+"""Scratch tables in the folder that all executors share.
+
+Intermediate results are written there rather than kept on executors, so losing an executor
+costs a re-read and never a result.
+"""
+
+import atexit
+import shutil
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallycast.sources.files import hadoop_path
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder below ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        temporary = tempfile.mkdtemp(prefix="tallycast-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tallycast-{context.applicationId}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path in the shared folder that nothing else uses."""
+    folder = f"{application_folder(spark)}/{purpose}-{uuid4().hex}"
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, as a Parquet table that later steps can prune and size."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the scratch folders that were made inside it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            system, location = hadoop_path(spark, folder)
+            system.delete(location, True)
