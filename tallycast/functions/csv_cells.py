@@ -31,8 +31,9 @@ MISSING_MARKERS = (
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_QUOTED_CELL = rf'"{_QUOTED_TEXT}(?:"[^,]*+,)?'
-_PLAIN_CELLS = r'[^"]++(?:(?<!,)"[^"]*+)*+'
+_QUOTED_CELL = rf'"{_QUOTED_TEXT}"[^,]*+'
+# Everything up to the next quote that follows a comma; any other quote is ordinary text.
+_PLAIN_CELLS = r'(?:[^"]*+(?<!,)")*+[^"]*'
 
 
 def split_record(record: Column) -> Column:
@@ -43,20 +44,20 @@ def split_record(record: Column) -> Column:
     """
 
     def cells_of(stretch: Column) -> Column:
-        text = F.left(stretch, F.length(stretch) - 1)
-        inner = F.regexp_replace(text, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        quoted = F.array(F.replace(inner, F.lit('""'), F.lit('"')))
-        return F.when(stretch.startswith('"'), quoted).otherwise(F.split(text, ","))
-
-    pattern = F.lit(f"{_QUOTED_CELL}|{_PLAIN_CELLS}")
-    stretches = F.regexp_extract_all(F.concat(record, F.lit(",")), pattern, 0)
+        inner, rest = (
+            F.regexp_extract(stretch, rf'(?s)"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2)
+        )
+        quoted = F.array(F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest))
+        return F.when(stretch.startswith('"'), quoted).otherwise(F.split(stretch, ","))
+
+    pattern = F.lit(f"({_QUOTED_CELL}|{_PLAIN_CELLS}),")
+    stretches = F.regexp_extract_all(F.concat(record, F.lit(",")), pattern, 1)
     return F.flatten(F.transform(stretches, cells_of))
 
 
 def opens_quoted_cell(line: Column) -> Column:
     """Whether a line that starts a record ends inside a quoted cell."""
-    whole_cell = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,'
-    return line.rlike(rf'\A(?:{whole_cell})*+"{_QUOTED_TEXT}\z')
+    return line.rlike(rf'\A(?:{_QUOTED_CELL},|(?!")[^,]*+,)*+"{_QUOTED_TEXT}\z')
 
 
 def closes_quoted_cell(line: Column) -> Column:

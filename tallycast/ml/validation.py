@@ -40,7 +40,9 @@ def _predict_fold(
     return predict(forest, classes, examples.where(F.col("fold") == fold)).drop("probabilities")
 
 
-def grouped_cross_validation(features: DataFrame, settings: ForestSettings, folds: int) -> DataFrame:
+def grouped_cross_validation(
+    features: DataFrame, settings: ForestSettings, folds: int
+) -> DataFrame:
     """Predict every row with a forest that has seen no row of its constituency."""
     spark = features.sparkSession
     examples, classes = _folded_examples(features, folds, settings.seed)

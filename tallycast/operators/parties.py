@@ -103,10 +103,11 @@ def party_trends(results: DataFrame, gap: int) -> DataFrame:
             F.count_if("returned").alias("retained"),
         )
     )
-    successors = totals.select((F.col("year") + gap).alias("year"), F.lit(True).alias("follows"))
+    years = totals.groupBy("year").agg(F.sum("votes").alias("all_votes"))
+    successors = years.select((F.col("year") + gap).alias("year"), F.lit(True).alias("follows"))
     compared = (
-        totals.join(successors.distinct(), "year", "left")
-        .withColumn("vote_share", percent("votes", F.sum("votes").over(Window.partitionBy("year"))))
+        lookup(totals, years.join(successors, "year", "left"), ["year"])
+        .withColumn("vote_share", percent("votes", "all_votes"))
         .withColumn("before", earlier(F.struct("contested", "seats_won", "vote_share"), "party"))
     )
     share_before = F.when(F.col("before").isNull(), 0.0).otherwise(F.col("before.vote_share"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.config import GrowthRates
+from tallycast.config import FeatureOptions, GrowthRates
 from tallycast.functions.measures import won
 from tallycast.ml.model import WinnerModel
 from tallycast.operators import calls
@@ -41,9 +41,11 @@ def forecast_from_csv(
     model_folder: str,
     output: str,
     growth: GrowthRates = GrowthRates(),
+    options: FeatureOptions | None = None,
 ) -> JobOutput:
     """``forecast`` from the results that preprocessing published."""
-    return forecast(load_results(spark, results_csv), party_groups, model_folder, output, growth)
+    results = load_results(spark, results_csv)
+    return forecast(results, party_groups, model_folder, output, growth, options)
 
 
 def forecast(
@@ -52,6 +54,7 @@ def forecast(
     model_folder: str,
     output: str,
     growth: GrowthRates = GrowthRates(),
+    options: FeatureOptions | None = None,
 ) -> JobOutput:
     """Project the next election, score its candidacies and publish a call per constituency.
 
@@ -59,10 +62,13 @@ def forecast(
     projected votes, use ``forecast_from_projection``. The job fails at a name that the model's
     encoders have not seen. Under ``output`` it replaces ``forecast``, ``projection`` and
     ``reports``.
+
+    Args:
+        options: feature options for scoring, if they are to differ from those of training.
     """
     spark = results.sparkSession
     model = WinnerModel.load(spark, model_folder)
-    periods, options = model.settings.periods, model.settings.features
+    periods, options = model.settings.periods, options or model.settings.features
     projection = materialize(project_next_period(results, periods, growth))
     profiles = party_profiles(results, party_groups, periods.cur)
     features = build_scoring_features(projection, results, profiles, periods, options)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.config import Periods, TrainingSettings
+from tallycast.config import FeatureOptions, Periods, TrainingSettings
 from tallycast.ml import encoding, splits
 from tallycast.ml.model import training_features
 from tallycast.operators import features, history, parties
@@ -70,6 +70,17 @@ def build_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_scoring_features(_nominations(spark, data_dir), results, profiles)
 
 
+def local_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nominees' features with strength per constituency, and no margin for the unopposed."""
+    results = read_archive(spark, data_dir)
+    return features.build_scoring_features(
+        _nominations(spark, data_dir),
+        results,
+        parties.party_profiles(results, _groups(spark, data_dir), _CURRENT),
+        options=FeatureOptions(strength_scope="contest", unopposed_margin="zero"),
+    )
+
+
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly the feature rows are spread over the winning parties."""
     return splits.class_distribution(_labelled(spark, data_dir))
@@ -87,6 +98,14 @@ def apply_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.apply_encoders(_nominations(spark, data_dir), encoders)
 
 
+def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature row's label as the model's class number, and that number as a name again."""
+    labelled = materialize(_labelled(spark, data_dir))
+    encoders = encoding.fit_encoders(labelled, ["target"])
+    coded = encoding.encode(labelled, encoders, ["target"]).select(*CANDIDACY, "target_encoded")
+    return encoding.decode_labels(coded, encoders, "target", "target_encoded", splits.LABEL)
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current candidacy's 27 model inputs as one array, with its encoded label."""
     results = read_archive(spark, data_dir)

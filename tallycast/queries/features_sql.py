@@ -94,6 +94,16 @@ SELECT * FROM ({_features(_CURRENT_KEYS)}) JOIN ({_LABELS}) USING (constituency,
 
 NOMINEE_FEATURES = _features(_NOMINATED_KEYS)
 
+NOMINEE_LOCAL_FEATURES = f"""
+SELECT f.* REPLACE (
+    coalesce(local_seats_won, 0) AS party_seats_won_cur,
+    coalesce(local_contested, 0) AS party_contested_constituencies_cur,
+    coalesce(local_avg_vote_share, 0) AS party_avg_vote_share_cur,
+    if(num_parties_cur = 1 AND was_winner_cur = 1, 0, margin_votes) AS margin_votes,
+    coalesce(local_seats_won >= 5, false)::INT AS is_major_party)
+FROM ({NOMINEE_FEATURES}) f
+LEFT JOIN ({CANDIDACY_STRENGTH}) s ON s.constituency = f.constituency AND s.party = f.party"""
+
 PARTY_FLAGS = f"""
 SELECT constituency, party, is_major_party, is_national_party, is_regional_party
 FROM ({LABELLED_FEATURES})"""
@@ -122,6 +132,10 @@ SELECT constituency, party, c.label_code AS constituency_encoded, p.label_code A
           if(p.label_code IS NULL, 'unseen_party', 'known')) AS encoding_status
 FROM ({_NOMINATED_KEYS}) {_CODE_JOINS}"""
 
+CODED_LABELS = f"""
+SELECT constituency, party, label_code AS target_encoded, winning_party
+FROM ({_LABELS}) JOIN ({LABEL_CODES}) ON encoder_name = 'target' AND label_text = winning_party"""
+
 INPUT_VECTORS = f"""
 WITH codes AS ({LABEL_CODES})
 SELECT constituency, party, [

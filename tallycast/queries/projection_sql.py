@@ -88,5 +88,6 @@ WITH {ARCHIVE}, projected AS (
 ), actual AS (SELECT *, party = {_LEADER} AS leads FROM keyed)
 SELECT year, party, count(*) AS n_compared, avg(p.votes - a.votes) AS mean_error,
        avg(abs(p.votes - a.votes)) AS mean_abs_error, count(*) FILTER (p.leads) AS seats_projected,
-       count(*) FILTER (a.leads) AS seats_actual, count(*) FILTER (p.leads AND a.leads) AS seats_both
+       count(*) FILTER (a.leads) AS seats_actual,
+       count(*) FILTER (p.leads AND a.leads) AS seats_both
 FROM projected p JOIN actual a USING (constituency, year, party) GROUP BY year, party"""

@@ -52,9 +52,11 @@ class _Spread:
     ) -> DataFrame:
         # The source partition breaks ties, so that even exact copies are split among tasks.
         # Unlike a random salt, it is the same when a lost task is run again.
+        # A fixed count stops Spark from merging slices whose rows merely compress well.
+        n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sliced = (
             rows.withColumn("_source", F.spark_partition_id())
-            .repartitionByRange(*keys, *sort_keys(order), "_source")
+            .repartitionByRange(n_slices, *keys, *sort_keys(order), "_source")
             .sortWithinPartitions(*keys, *sort_keys(order))
             .drop("_source")
         )

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallycast.schemas import FORECAST, PARTY_GROUPS, RESULTS
+from tallycast.sources.files import check_replaceable
 
 # A file whose cells may hold line breaks is read by one task, so files are kept moderate.
 _ROWS_PER_FILE = 1_000_000
 # Spark reads a quoted empty cell as null unless null is given some other spelling.
-_UNUSED_NULL_SPELLING = "￾￾"
+_UNUSED_NULL_SPELLING = chr(0xFFFE) * 2
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write RFC 4180 CSV, replacing earlier output. Null is an empty cell, empty text ``""``."""
+    check_replaceable(rows.sparkSession, folder)
     rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(
         folder,
         mode="overwrite",

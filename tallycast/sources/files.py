@@ -4,11 +4,14 @@ They go through Hadoop's file system API, so any path that Spark can read works
 """
 
 import json
+import re
 from bisect import bisect_left
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a location."""
@@ -21,6 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a path that holds anything but one earlier Spark output, before overwriting it."""
+    system, location = hadoop_path(spark, folder)
+    if not system.exists(location):
+        return
+    _, output_files = hadoop_path(spark, _GLOB_SYNTAX.sub(r"\\\g<0>", folder) + "/{part-,_}*")
+    if len(system.listStatus(location)) > len(system.globStatus(output_files)):
+        raise FileExistsError(f"{folder} holds other files than earlier output; not replacing it")
+
+
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     """Copy a small folder to a path that does not exist yet."""
     copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy

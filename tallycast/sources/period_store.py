@@ -1,10 +1,10 @@
-"""The results archive as Parquet partitioned by year, so one election is read or replaced alone."""
+"""The results archive partitioned by year, so that one election is read or replaced alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.schemas import RESULTS
-from tallycast.sources.files import exists
+from tallycast.sources.files import check_replaceable, exists
 
 
 class PeriodStore:
@@ -28,7 +28,9 @@ class PeriodStore:
         dynamic partition overwrite would leave as it was.
         """
         rows = results.select(RESULTS.names).where(F.col("year") == year).drop("year")
-        rows.write.parquet(f"{self._folder}/year={year:d}", mode="overwrite")
+        folder = f"{self._folder}/year={year:d}"
+        check_replaceable(self._spark, folder)
+        rows.write.parquet(folder, mode="overwrite")
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(RESULTS).parquet(self._folder).select(RESULTS.names)

@@ -65,10 +65,12 @@ class StoredTable:
         return self._newest(scan, state["segments"])
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert or replace rows, at most one per key. A batch already stored is skipped."""
+        """Insert or replace rows, at most one per key. A replayed last batch is skipped."""
         state = self._state()
         if batch_id is not None:
-            if batch_id <= state["batch_id"]:
+            if batch_id < state["batch_id"]:
+                raise RuntimeError(f"{self._folder} is ahead of the stream's checkpoint")
+            if batch_id == state["batch_id"]:
                 return
             state["batch_id"] = batch_id
         segments = state["segments"]
