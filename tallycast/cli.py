@@ -5,7 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from tallycast.config import (
     SplitSettings,
     TrainingSettings,
 )
+from tallycast.core.session import build_session
+from tallycast.core.workspace import scratch_scope
 from tallycast.ml.model import WinnerModel
 from tallycast.plans import experiments
 from tallycast.plans.archive import MergedResults, append_projected_period
@@ -38,12 +40,10 @@ from tallycast.queries import (
     standings,
     streams,
 )
-from tallycast.session import build_session
 from tallycast.sources.csv_tables import read_party_groups, read_results
 from tallycast.sources.period_store import PeriodStore
 from tallycast.sources.sheet_files import SheetFile
 from tallycast.sources.tables import read_archive, read_table, stream_table
-from tallycast.sources.workspace import scratch_scope
 
 Settings = TypeVar("Settings")
 
@@ -112,8 +112,11 @@ def _evaluate(spark: SparkSession, args: Namespace) -> JobOutput:
 
 def _forecast(spark: SparkSession, args: Namespace) -> JobOutput:
     """Call every constituency for the next election."""
-    groups, growth = _groups(spark, args), _settings(GrowthRates, args)
-    return forecast_from_csv(spark, args.results, groups, args.model, args.output, growth)
+    groups, growth, options = _groups(spark, args), _settings(GrowthRates, args), None
+    if args.local_strength:
+        trained = WinnerModel.load(spark, args.model).settings.features
+        options = replace(trained, strength_scope="contest", unopposed_margin="zero")
+    return forecast_from_csv(spark, args.results, groups, args.model, args.output, growth, options)
 
 
 def _all(spark: SparkSession, args: Namespace) -> JobOutput:
@@ -223,7 +226,7 @@ def build_parser() -> argparse.ArgumentParser:
     preprocess = add("preprocess", _preprocess, "output")
     add("train", _train, "results party-groups model", *training)
     add("evaluate", _evaluate, "results party-groups model output")
-    add("forecast", _forecast, "results party-groups model output", GrowthRates())
+    forecast = add("forecast", _forecast, "results party-groups model output", GrowthRates())
     everything = add("all", _all, "party-groups output", *training, GrowthRates())
     add("backtest", _backtest, "results party-groups output", *held_out)
     add("cross-validate", _cross_validate, "results party-groups output", *held_out)
@@ -244,6 +247,11 @@ def build_parser() -> argparse.ArgumentParser:
             help="a wide CSV file, its election year and its layout (pair or triplet); repeatable",
         )
         command.add_argument("--strict", action="store_true", help="stop at a junk number")
+    forecast.add_argument(
+        "--local-strength",
+        action="store_true",
+        help="score with party strength per constituency and no margin for unopposed winners",
+    )
     stream.add_argument("name", choices=_STREAM_SOURCES)
     stream.add_argument("--model", metavar="PATH", help=_PATHS["model"])
     stream.add_argument("--interval", help="keep running, such as '1 minute'; default: catch up")

@@ -79,6 +79,7 @@ class ForestSettings:
         min_leaf_fraction: share of the total weight per leaf. Unlike a row count, it keeps
             trees from growing with the data, so set it for very large training sets.
         bootstrap_fraction: size of each tree's bootstrap draw relative to the training set.
+        max_bins: candidate thresholds per input. More are slower and somewhat more accurate.
     """
 
     trees: int = 200
@@ -86,6 +87,7 @@ class ForestSettings:
     min_leaf_rows: int = 5
     min_leaf_fraction: float = 0.0
     bootstrap_fraction: float = 1.0
+    max_bins: int = 32
     seed: int = 42
 
     def __post_init__(self) -> None:

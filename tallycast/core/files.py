@@ -41,12 +41,17 @@ def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     copy(*hadoop_path(spark, source), *hadoop_path(spark, target), False, settings)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder is rewritten."""
     system, location = hadoop_path(spark, path)
     status = system.getFileStatus(location)
-    size = system.getContentSummary(location).getLength()
-    return f"{status.getPath().toString()}:{size}:{status.getModificationTime()}"
+    return f"{status.getPath()}:{total_bytes(spark, path)}:{status.getModificationTime()}"
 
 
 class CommitLog:

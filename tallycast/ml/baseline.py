@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.core.workspace import materialize
 from tallycast.ml.forest import mllib_examples
 from tallycast.ml.model import with_prediction
-from tallycast.sources.workspace import materialize
 
 _RIDGE_PENALTY = 1e-3
 _MOST_ITERATIONS = 100

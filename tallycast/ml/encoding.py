@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.operators.common import fan_out, record, require
+from tallycast.core.frames import fan_out, record, require
+from tallycast.core.workspace import materialize
 from tallycast.operators.features import FEATURE_COLUMNS
 from tallycast.schemas import CANDIDACY
 from tallycast.skew import lookup, number_rows
-from tallycast.sources.workspace import materialize
 
 # Each encoder and the column that it numbers. A party's two codes are unrelated.
 ENCODED_COLUMNS = {"constituency": "constituency", "party": "party", "target": "winning_party"}

@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import ForestSettings
+from tallycast.core.files import copy_folder
+from tallycast.core.frames import union_all
+from tallycast.core.session import concurrently
+from tallycast.core.workspace import materialize, scratch_folder
 from tallycast.ml.encoding import MODEL_INPUTS
 from tallycast.ml.splits import with_class_weights
-from tallycast.operators.common import union_all
 from tallycast.schemas import CANDIDACY
-from tallycast.session import concurrently
-from tallycast.sources.files import copy_folder
-from tallycast.sources.workspace import materialize, scratch_folder
 
 # Session setting: the most tree nodes to broadcast at once. A node takes about 100 bytes.
 MAX_BROADCAST_NODES = "spark.tallycast.maxBroadcastNodes"
@@ -33,6 +33,8 @@ _DEFAULT_BROADCAST_NODES = 4_000_000
 _ROWS_PER_PARTITION = 250_000
 _TREES_PER_GROVE = 25
 _MOST_FITS_AT_ONCE = 8
+# Memory for the split histograms of one task, shared out among the fits that run at once.
+_HISTOGRAM_MB = 384
 
 
 @dataclass(frozen=True)
@@ -217,7 +219,7 @@ def fit_forest(train: DataFrame, n_classes: int, settings: ForestSettings) -> Fo
     if n_rows == 0:
         raise ValueError("there are no training rows to learn from")
     folder = scratch_folder(spark, "forest")
-    sizes = _grove_sizes(settings, n_rows)
+    sizes, width = _grove_sizes(settings, n_rows), fits_at_once(spark, n_rows)
     examples = mllib_examples(train, n_rows, n_classes).persist()
 
     def grow(index: int) -> Grove:
@@ -228,6 +230,8 @@ def fit_forest(train: DataFrame, n_classes: int, settings: ForestSettings) -> Fo
             minWeightFractionPerNode=settings.min_leaf_fraction,
             subsamplingRate=settings.bootstrap_fraction,
             featureSubsetStrategy=str(math.isqrt(len(MODEL_INPUTS))),
+            maxBins=settings.max_bins,
+            maxMemoryInMB=_HISTOGRAM_MB // width,
             weightCol="weight",
             cacheNodeIds=True,
             # MLlib seeds partition p with seed + p, so groves step past each other's streams.
@@ -239,7 +243,7 @@ def fit_forest(train: DataFrame, n_classes: int, settings: ForestSettings) -> Fo
         return Grove(name, sizes[index], model.totalNumNodes, importances)
 
     try:
-        groves = concurrently(spark, grow, range(len(sizes)), fits_at_once(spark, n_rows))
+        groves = concurrently(spark, grow, range(len(sizes)), width)
     finally:
         examples.unpersist()
     return Forest(spark, folder, groves, n_classes)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import TrainingSettings
+from tallycast.core.files import CommitLog
+from tallycast.core.workspace import materialize
 from tallycast.ml.encoding import (
     MODEL_INPUTS,
     assemble_examples,
@@ -18,8 +20,6 @@ from tallycast.ml.encoding import (
 from tallycast.ml.forest import Forest, Grove, fit_forest
 from tallycast.ml.splits import holdout_cutoffs, with_split
 from tallycast.operators.features import build_features
-from tallycast.sources.files import CommitLog
-from tallycast.sources.workspace import materialize
 
 
 def with_prediction(rows: DataFrame, classes: list[str]) -> DataFrame:

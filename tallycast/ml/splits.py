@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.config import SplitSettings
+from tallycast.core.workspace import materialize
 from tallycast.functions.measures import flag
 from tallycast.schemas import CANDIDACY
 from tallycast.skew import lookup, number_rows
-from tallycast.sources.workspace import materialize
 
 LABEL = "winning_party"
 

@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.config import ForestSettings, TrainingSettings
+from tallycast.core.frames import union_all
+from tallycast.core.session import concurrently
+from tallycast.core.workspace import materialize
 from tallycast.functions.measures import ratio
 from tallycast.functions.ordering import MOST_CONFIDENT, first_row
 from tallycast.ml.encoding import assemble_examples, assemble_features, class_names, fit_encoders
 from tallycast.ml.forest import fit_forest, fits_at_once
 from tallycast.ml.model import predict
 from tallycast.ml.splits import LABEL, with_folds
-from tallycast.operators.common import period_slice, union_all
 from tallycast.operators.evaluation import is_hit
 from tallycast.operators.features import build_features
+from tallycast.operators.results import period_slice
 from tallycast.operators.standings import contest_leaders
 from tallycast.schemas import CANDIDACY
-from tallycast.session import concurrently
 from tallycast.skew import lookup
-from tallycast.sources.workspace import materialize
 
 
 def _folded_examples(features: DataFrame, folds: int, seed: int) -> tuple[DataFrame, list[str]]:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallycast.core.frames import fan_out, record
 from tallycast.functions.measures import percent
 from tallycast.functions.ordering import MOST_CONFIDENT, first_row
-from tallycast.operators.common import fan_out, record, top_rows
-from tallycast.operators.evaluation import MODEL, MODEL_CONTEST
+from tallycast.operators.evaluation import MODEL, MODEL_CONTEST, as_model
 from tallycast.operators.standings import at_rank
-from tallycast.skew import Groups, by_group
+from tallycast.skew import Groups, by_group, top_rows
 
 NO_RUNNER_UP = "None"
 
@@ -37,6 +37,11 @@ def call_contests(scored: DataFrame) -> DataFrame:
     return by_group(needed, MODEL_CONTEST, call)
 
 
+def call_constituencies(scored: DataFrame) -> DataFrame:
+    """``call_contests`` for the rows of a single model, which carry no ``model_name``."""
+    return call_contests(as_model(scored)).drop(*MODEL)
+
+
 def call_winners(scored: DataFrame) -> DataFrame:
     """Only the winner and confidence of each call, which one aggregation can give."""
     return (
@@ -80,3 +85,20 @@ def confidence_extremes(calls: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select(
         *MODEL, "list_name", "list_rank", "constituency", "predicted_winning_party", "confidence"
     )
+
+
+def model_consensus(calls: DataFrame) -> DataFrame:
+    """Per constituency: the party that most models call, and how many of them agree on it.
+
+    A tie goes to the party with the single most confident call, then to the smallest name.
+    """
+    backing = calls.groupBy("constituency", F.col("predicted_winning_party").alias("party")).agg(
+        F.count("*").alias("n_agreeing"), F.max("confidence").alias("top_confidence")
+    )
+    favourite = first_row(["-n_agreeing", "-top_confidence", "party"])
+    return backing.groupBy("constituency").agg(
+        favourite["party"].alias("consensus_party"),
+        favourite["top_confidence"].alias("top_confidence"),
+        favourite["n_agreeing"].alias("n_agreeing"),
+        F.sum("n_agreeing").alias("n_models"),
+    )

@@ -8,9 +8,9 @@ the nodes on average. The number of steps is therefore logarithmic even for long
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.operators.common import record
+from tallycast.core.frames import record
+from tallycast.core.workspace import materialize
 from tallycast.skew import lookup
-from tallycast.sources.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.measures import or_zero
 from tallycast.functions.ordering import LEADER, first_row, leading_party
-from tallycast.schemas import CONTEST, RESULT_KEY, RESULTS
+from tallycast.schemas import CONTEST, RESULTS, RESULT_KEY
 from tallycast.skew import Groups, by_group
 
 # Of two messages for one party, the one that is greater in these columns holds.
@@ -88,6 +88,17 @@ def postal_vote_upsets(updates: DataFrame) -> DataFrame:
     )
 
 
+def withdrawn_votes(updates: DataFrame) -> DataFrame:
+    """The parties whose latest count lies below one reported earlier, and by how much."""
+    latest = F.max_by(message_votes(), F.struct(*MESSAGE_ORDER))
+    return (
+        updates.groupBy(*RESULT_KEY)
+        .agg(F.max(message_votes()).alias("peak_votes"), latest.alias("votes"))
+        .withColumn("withdrawn", F.col("peak_votes") - F.col("votes"))
+        .where(F.col("withdrawn") > 0)
+    )
+
+
 def apply_updates(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """New rows for the contests that ``latest`` counts touch, with winners decided anew.
 

@@ -8,11 +8,11 @@ first three are copies and count once. Rows without a declared winner are left o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.core.frames import fan_out, record
+from tallycast.core.workspace import materialize
 from tallycast.functions.measures import flag, or_zero, ratio
 from tallycast.functions.ordering import MOST_CONFIDENT, first_row
-from tallycast.operators.common import fan_out, record, top_rows
-from tallycast.skew import lookup
-from tallycast.sources.workspace import materialize
+from tallycast.skew import lookup, top_rows
 
 MODEL = ("model_name",)
 MODEL_CONTEST = ("model_name", "constituency")
@@ -23,6 +23,11 @@ PREDICTION = (*MODEL_CONTEST, "party", "winning_party", "predicted_winner")
 _PICKS = {"first": ("party",), "confident": MOST_CONFIDENT}
 
 
+def as_model(rows: DataFrame, name: str = "forest") -> DataFrame:
+    """Give one model's rows the ``model_name`` by which the operators group."""
+    return rows.withColumn("model_name", F.lit(name))
+
+
 def declared(scored: DataFrame) -> DataFrame:
     """The scored rows whose contest has a declared winner."""
     return scored.where(F.col("winning_party").isNotNull())

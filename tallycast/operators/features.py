@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallycast.config import FeatureOptions, Periods
 from tallycast.functions.measures import or_zero, percent_change, signed_margin, vote_share, won
 from tallycast.functions.ordering import RANKING
-from tallycast.operators.common import period_slice
 from tallycast.operators.history import (
     history_columns,
     in_year,
@@ -27,6 +26,7 @@ from tallycast.operators.parties import (
     party_profiles,
     strength_aggregates,
 )
+from tallycast.operators.results import period_slice
 from tallycast.operators.standings import at_rank
 from tallycast.schemas import CANDIDACY, CONSTITUENCY
 from tallycast.skew import Groups, by_group, lookup

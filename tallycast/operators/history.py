@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallycast.config import Periods
 from tallycast.functions.measures import flag, or_zero, percent, percent_change
 from tallycast.functions.ordering import REPRESENTATIVE, first_row
-from tallycast.operators.common import period_slice
+from tallycast.operators.results import period_slice
 from tallycast.schemas import CANDIDACY
 
 

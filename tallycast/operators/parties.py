@@ -4,15 +4,17 @@ One party may stand nearly everywhere, so rows are never shuffled by party. They
 where they lie, and the per-party table is joined back with ``lookup``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.config import FeatureOptions
+from tallycast.core.workspace import materialize
 from tallycast.functions.measures import flag, or_zero, percent, vote_share, won
-from tallycast.operators.common import complete_rows, first_per_key, period_slice
+from tallycast.operators.results import complete_rows, first_per_key, period_slice
 from tallycast.schemas import CANDIDACY, CONSTITUENCY
 from tallycast.skew import Groups, by_group, lookup
-from tallycast.sources.workspace import materialize
 
 STRENGTH_COLUMNS = (
     "party_seats_won_cur",
@@ -46,11 +48,17 @@ def party_strength(results: DataFrame, year: int) -> DataFrame:
     return _summarise(period_slice(results, year), ("party",), aggregates)
 
 
-def party_profiles(results: DataFrame, party_groups: DataFrame, year: int) -> DataFrame:
-    """Strength and group flags of every party that stood in the year or is listed in a group."""
+def party_profiles(
+    results: DataFrame, party_groups: DataFrame, year: int, flags: Mapping[str, str] = GROUP_FLAGS
+) -> DataFrame:
+    """Strength and group flags of every party that stood in the year or is listed in a group.
+
+    Args:
+        flags: each flag column and the ``group_name`` whose members it marks.
+    """
     rows = period_slice(results, year).unionByName(party_groups, allowMissingColumns=True)
-    flags = {name: F.max(flag(F.col("group_name") == group)) for name, group in GROUP_FLAGS.items()}
-    return _summarise(rows, ("party",), strength_aggregates(year, STRENGTH_COLUMNS) | flags)
+    member = {name: F.max(flag(F.col("group_name") == group)) for name, group in flags.items()}
+    return _summarise(rows, ("party",), strength_aggregates(year, STRENGTH_COLUMNS) | member)
 
 
 def is_major_party(options: FeatureOptions) -> Column:
@@ -72,13 +80,12 @@ def flag_parties(
     party_groups: DataFrame,
     year: int,
     options: FeatureOptions = FeatureOptions(),
+    flags: Mapping[str, str] = GROUP_FLAGS,
 ) -> DataFrame:
-    """Per candidacy: whether its party is major, national and regional."""
+    """Per candidacy: whether its party is major, and whether it belongs to each group."""
     candidacies = period_slice(results, year).select(*CANDIDACY).distinct()
-    profiled = lookup(candidacies, party_profiles(results, party_groups, year), ["party"])
-    return profiled.select(
-        *CANDIDACY, is_major_party(options).alias("is_major_party"), *GROUP_FLAGS
-    )
+    profiled = lookup(candidacies, party_profiles(results, party_groups, year, flags), ["party"])
+    return profiled.select(*CANDIDACY, is_major_party(options).alias("is_major_party"), *flags)
 
 
 def party_trends(results: DataFrame, gap: int) -> DataFrame:

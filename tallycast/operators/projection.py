@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.config import GrowthRates, Periods
+from tallycast.core.frames import fan_out, record
 from tallycast.functions.measures import continue_trend, rescaled, whole_votes
 from tallycast.functions.ordering import leading_party
-from tallycast.operators.common import complete_rows, fan_out, period_slice, record
 from tallycast.operators.history import in_year, turnout_change
-from tallycast.schemas import CANDIDACY, CONSTITUENCY, CONTEST, RESULT_KEY, RESULTS
+from tallycast.operators.results import complete_rows, period_slice
+from tallycast.schemas import CANDIDACY, CONSTITUENCY, CONTEST, RESULTS, RESULT_KEY
 from tallycast.skew import Groups, by_group, lookup
 
 UNDECIDED = "Unknown"

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.core.frames import fan_out, record
 from tallycast.functions.measures import or_zero
-from tallycast.operators.common import fan_out, record
 from tallycast.schemas import CANDIDACY, CONSTITUENCY, CONTEST, RESULTS
 from tallycast.skew import Groups, by_group
 

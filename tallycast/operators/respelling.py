@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.config import Periods
+from tallycast.core.frames import fan_out, record
+from tallycast.core.workspace import materialize
 from tallycast.functions.measures import or_zero
 from tallycast.functions.ordering import first_row
-from tallycast.operators.common import fan_out, record
 from tallycast.operators.components import connected_components
 from tallycast.skew import lookup
-from tallycast.sources.workspace import materialize
 
 # Roles under a stem, besides the position of a cut character counted from 1.
 _WHOLE = 0

@@ -12,11 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.core.frames import computed_once, record
 from tallycast.functions.counts import parse_count, party_votes, stood
 from tallycast.functions.csv_cells import cell_at, is_missing, split_record
 from tallycast.functions.measures import or_zero
 from tallycast.functions.names import clean_constituency, clean_party, is_blank, is_party
-from tallycast.operators.common import computed_once, record
 from tallycast.schemas import LAYOUTS
 from tallycast.skew import lookup
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallycast.config import Periods
 from tallycast.functions.measures import flag, or_zero, percent, signed_margin, vote_share, won
 from tallycast.functions.ordering import LEADER, RANKING, first_row, leading_party
-from tallycast.operators.common import complete_rows, period_slice
 from tallycast.operators.history import pair_periods, period_share
+from tallycast.operators.results import complete_rows, period_slice
 from tallycast.schemas import CANDIDACY, CONSTITUENCY, CONTEST
 from tallycast.skew import Groups, by_group
 

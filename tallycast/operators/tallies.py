@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.core.frames import computed_once, require
 from tallycast.functions.counts import count_or_zero, count_status, parse_count, party_votes, stood
 from tallycast.functions.names import clean_constituency, clean_party, is_blank, is_party
-from tallycast.operators.common import computed_once, require
 
 # Each cell column, with the columns for its number and its status.
 _COUNT_COLUMNS = (

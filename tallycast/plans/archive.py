@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import GrowthRates, Periods
-from tallycast.operators.common import first_per_key
+from tallycast.core.workspace import materialize
 from tallycast.operators.count_feed import MESSAGE_ORDER, apply_updates, latest_counts
 from tallycast.operators.projection import project_with_winners
+from tallycast.operators.results import first_per_key
 from tallycast.schemas import CONTEST, COUNT_UPDATES, RESULT_KEY
 from tallycast.sources.period_store import PeriodStore
 from tallycast.sources.stored_table import StoredTable
-from tallycast.sources.workspace import materialize
 
 _MERGED_RESULTS = """
     constituency string, year int, party string, votes bigint, total_votes bigint,

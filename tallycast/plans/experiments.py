@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.config import ForestSettings, TrainingSettings
+from tallycast.core.workspace import materialize
 from tallycast.functions.measures import flag
 from tallycast.ml import validation
 from tallycast.ml.baseline import logistic_baseline
@@ -15,7 +16,6 @@ from tallycast.ml.model import WinnerModel, training_features
 from tallycast.operators.evaluation import contest_accuracy, row_accuracy
 from tallycast.plans.output import JobOutput, Report, publish_reports
 from tallycast.plans.training import stored_predictions
-from tallycast.sources.workspace import materialize
 
 # Deep trees mostly memorise constituencies, which is of no use on those held out.
 HELD_OUT_SETTINGS = TrainingSettings(forest=ForestSettings(trees=50, max_depth=10))

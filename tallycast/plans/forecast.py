@@ -4,34 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import FeatureOptions, GrowthRates
+from tallycast.core.workspace import materialize
 from tallycast.functions.measures import won
 from tallycast.ml.model import WinnerModel
 from tallycast.operators import calls
-from tallycast.operators.common import period_slice
+from tallycast.operators.evaluation import as_model
 from tallycast.operators.features import build_features, build_scoring_features
 from tallycast.operators.parties import party_profiles
 from tallycast.operators.projection import project_next_period, project_with_winners
+from tallycast.operators.results import period_slice
 from tallycast.plans.output import JobOutput, Report, publish_reports
 from tallycast.plans.training import load_results
-from tallycast.schemas import CANDIDACY, FORECAST
+from tallycast.schemas import CANDIDACY
 from tallycast.sources.csv_tables import read_forecast, write_forecast, write_results
-from tallycast.sources.workspace import materialize
-
-SCORED_COLUMNS = (*CANDIDACY, "predicted_winner", "prediction_confidence")
-
-
-def _as_one_model(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("model_name", F.lit("forest"))
-
-
-def call_constituencies(scored: DataFrame) -> DataFrame:
-    """The forecast table from one model's scored candidacies."""
-    return calls.call_contests(_as_one_model(scored)).select(FORECAST.names)
 
 
 def _score_and_call(model: WinnerModel, features: DataFrame) -> DataFrame:
-    scored = model.score(materialize(features)).select(*SCORED_COLUMNS)
-    return call_constituencies(materialize(scored))
+    scored = model.score(materialize(features))
+    needed = scored.select(*CANDIDACY, "predicted_winner", "prediction_confidence")
+    return calls.call_constituencies(materialize(needed))
 
 
 def forecast_from_csv(
@@ -76,7 +67,7 @@ def forecast(
     write_results(projection, f"{output}/projection")
 
     published = read_forecast(spark, f"{output}/forecast")
-    called = _as_one_model(published)
+    called = as_model(published)
     reports = publish_reports(
         output,
         seats=Report(calls.seat_distribution(called), ["-seats"]),

@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tallycast.core.session import concurrently
 from tallycast.functions.ordering import sort_keys
-from tallycast.session import concurrently
 from tallycast.sources.csv_tables import read_csv, write_csv
 
 log = logging.getLogger(__name__)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.core.workspace import materialize
 from tallycast.operators import quality
 from tallycast.operators.sheets import (
     FILE_ORDER,
@@ -19,7 +20,6 @@ from tallycast.plans.output import JobOutput, Report, publish_reports
 from tallycast.schemas import RESULTS
 from tallycast.sources.csv_tables import read_results, write_csv, write_results
 from tallycast.sources.sheet_files import SheetFile, read_sheet_files
-from tallycast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import TrainingSettings
+from tallycast.core.workspace import materialize
 from tallycast.ml.model import WinnerModel, training_features
 from tallycast.ml.splits import class_distribution
-from tallycast.operators.evaluation import PREDICTION, row_accuracy
+from tallycast.operators.evaluation import PREDICTION, as_model, row_accuracy
 from tallycast.operators.quality import table_profile
 from tallycast.plans.output import JobOutput, Report, publish_reports
 from tallycast.sources.csv_tables import read_results
-from tallycast.sources.workspace import materialize
 
 
 def load_results(spark: SparkSession, results_csv: str) -> DataFrame:
@@ -20,7 +20,7 @@ def load_results(spark: SparkSession, results_csv: str) -> DataFrame:
 
 def stored_predictions(scored: DataFrame, model_name: str = "forest") -> DataFrame:
     """Score once and keep what the evaluation operators need."""
-    named = scored.withColumn("model_name", F.lit(model_name))
+    named = as_model(scored, model_name)
     return materialize(named.select(*PREDICTION, "prediction_confidence", "data_split"))
 
 

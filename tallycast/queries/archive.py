@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.operators import common, quality, respelling
+from tallycast.core.workspace import scratch_folder
+from tallycast.operators import quality, respelling, results
 from tallycast.plans.archive import MergedResults
 from tallycast.sources.csv_tables import read_results, write_results
 from tallycast.sources.tables import read_archive, read_table
-from tallycast.sources.workspace import scratch_folder
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def votes_exceed_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One repeatable representative per constituency, year and party."""
-    return common.first_per_key(read_archive(spark, data_dir))
+    return results.first_per_key(read_archive(spark, data_dir))
 
 
 def contest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.config import FeatureOptions, Periods, TrainingSettings
-from tallycast.ml import encoding, splits
+from tallycast.core.workspace import materialize
+from tallycast.ml import drift, encoding, splits
 from tallycast.ml.model import training_features
 from tallycast.operators import features, history, parties
-from tallycast.operators.common import first_per_key, period_slice
+from tallycast.operators.results import first_per_key, period_slice
 from tallycast.schemas import CANDIDACY
 from tallycast.sources.tables import read_archive, read_table
-from tallycast.sources.workspace import materialize
 
 _CURRENT = Periods().cur
 
@@ -81,6 +81,12 @@ def local_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the nominees has moved from the rows that the model learns from."""
+    training, scoring = build_features(spark, data_dir), build_scoring_features(spark, data_dir)
+    return drift.feature_drift(training, scoring)
+
+
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly the feature rows are spread over the winning parties."""
     return splits.class_distribution(_labelled(spark, data_dir))

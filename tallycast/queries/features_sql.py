@@ -104,6 +104,20 @@ SELECT f.* REPLACE (
 FROM ({NOMINEE_FEATURES}) f
 LEFT JOIN ({CANDIDACY_STRENGTH}) s ON s.constituency = f.constituency AND s.party = f.party"""
 
+FEATURE_DRIFT = f"""
+WITH sides AS (
+    SELECT true AS is_training, COLUMNS(* EXCLUDE (constituency, party))::DOUBLE
+    FROM ({_features(_CURRENT_KEYS)})
+    UNION ALL
+    SELECT false, COLUMNS(* EXCLUDE (constituency, party))::DOUBLE FROM ({NOMINEE_FEATURES}))
+SELECT feature_name, avg(figure) FILTER (is_training) AS mean_training,
+       stddev_pop(figure) FILTER (is_training) AS stddev_training,
+       avg(figure) FILTER (NOT is_training) AS mean_scoring,
+       stddev_pop(figure) FILTER (NOT is_training) AS stddev_scoring,
+       (mean_scoring - mean_training) / nullif(stddev_training, 0) AS shift
+FROM (UNPIVOT sides ON COLUMNS(* EXCLUDE (is_training)) INTO NAME feature_name VALUE figure)
+GROUP BY feature_name HAVING count(DISTINCT is_training) = 2"""
+
 PARTY_FLAGS = f"""
 SELECT constituency, party, is_major_party, is_national_party, is_regional_party
 FROM ({LABELLED_FEATURES})"""

@@ -2,16 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.core.workspace import materialize, scratch_folder
 from tallycast.operators import sheets, tallies
 from tallycast.operators.standings import attach_winner
 from tallycast.plans.preprocess import preprocess
 from tallycast.schemas import RESULTS
-from tallycast.sources.tables import read_table
-from tallycast.sources.workspace import materialize, scratch_folder
-
-
-def _sheets_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "sheets"), read_table(spark, data_dir, "sheet_lines")
+from tallycast.sources.tables import read_sheets, read_table
 
 
 def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,33 +17,33 @@ def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sheets as one audited results table with winners, read back from the published CSV."""
     output = scratch_folder(spark, "preprocess")
-    return preprocess(*_sheets_and_lines(spark, data_dir), output).table
+    return preprocess(*read_sheets(spark, data_dir), output).table
 
 
 def read_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every sheet, by position, with the header text above it."""
-    return sheets.read_wide_csv(*_sheets_and_lines(spark, data_dir))
+    return sheets.read_wide_csv(*read_sheets(spark, data_dir))
 
 
 def unpivot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row per line and party of the sheets that have one count per party."""
-    return sheets.unpivot_pairs(*_sheets_and_lines(spark, data_dir))
+    return sheets.unpivot_pairs(*read_sheets(spark, data_dir))
 
 
 def unpivot_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row per line and party of the sheets that have machine and postal counts."""
-    return sheets.unpivot_triplets(*_sheets_and_lines(spark, data_dir))
+    return sheets.unpivot_triplets(*read_sheets(spark, data_dir))
 
 
 def sheet_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sheet: how many lines were accepted, why others were dropped, and the rows gained."""
-    headers, lines = _sheets_and_lines(spark, data_dir)
+    headers, lines = read_sheets(spark, data_dir)
     return sheets.sheet_line_audit(headers, sheets.parse_lines(headers, lines))
 
 
 def dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet lines that give no results, each with its reason, to be corrected at source."""
-    return sheets.dropped_lines(sheets.parse_lines(*_sheets_and_lines(spark, data_dir)))
+    return sheets.dropped_lines(sheets.parse_lines(*read_sheets(spark, data_dir)))
 
 
 def clean_constituency_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import TrainingSettings
+from tallycast.core.files import CommitLog, fingerprint
+from tallycast.core.workspace import application_folder, scratch_folder
 from tallycast.ml.encoding import ENCODED_COLUMNS, encode
 from tallycast.ml.model import WinnerModel, training_features
 from tallycast.plans import end_to_end, evaluation, experiments, forecast, training
 from tallycast.schemas import CANDIDACY
-from tallycast.sources.files import CommitLog, fingerprint
-from tallycast.sources.tables import read_archive, read_table, table_path
-from tallycast.sources.workspace import application_folder, scratch_folder
+from tallycast.sources.tables import read_archive, read_sheets, read_table, table_path
 
 _LABELLED = (*CANDIDACY, "winning_party")
 
@@ -68,7 +68,7 @@ def run_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_sheets_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four jobs, from the raw sheets on; the forecast beside each place's last winner."""
     return end_to_end.sheets_to_forecast(
-        lambda: (read_table(spark, data_dir, "sheets"), read_table(spark, data_dir, "sheet_lines")),
+        lambda: read_sheets(spark, data_dir),
         read_table(spark, data_dir, "party_groups"),
         scratch_folder(spark, "end-to-end"),
     )

@@ -78,3 +78,8 @@ def confidence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def confidence_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ten surest and ten most uncertain calls."""
     return calls.confidence_extremes(calls.call_winners(_logged(spark, data_dir)))
+
+
+def model_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The party that most models call in each constituency, which shows where they disagree."""
+    return calls.model_consensus(calls.call_winners(_logged(spark, data_dir)))

@@ -131,3 +131,10 @@ SELECT model_name, list_name,
        constituency, predicted_winning_party, confidence
 FROM (SELECT *, unnest(['most', 'least']) AS list_name FROM ({CALLS}))
 QUALIFY list_rank <= 10"""
+
+CONSENSUS_CALLS = f"""
+SELECT constituency, predicted_winning_party AS consensus_party, max(confidence) AS top_confidence,
+       count(*) AS n_agreeing, (sum(count(*)) OVER (PARTITION BY constituency))::BIGINT AS n_models
+FROM ({CALLS}) GROUP BY 1, 2
+QUALIFY row_number() OVER (
+    PARTITION BY constituency ORDER BY n_agreeing DESC, top_confidence DESC, consensus_party) = 1"""

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.config import Periods
+from tallycast.core.workspace import scratch_folder
 from tallycast.operators import projection
 from tallycast.plans import archive
 from tallycast.sources.period_store import PeriodStore
 from tallycast.sources.tables import read_archive
-from tallycast.sources.workspace import scratch_folder
 
 
 def project_turnout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,11 @@ def postal_vote_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_feed.postal_vote_upsets(read_table(spark, data_dir, "count_updates"))
 
 
+def withdrawn_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that ended below an earlier report, which an auditor will want explained."""
+    return count_feed.withdrawn_votes(read_table(spark, data_dir, "count_updates"))
+
+
 def contest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result row's share, rank and margin, with its field size and the winner's share."""
     return standings.contest_standings(read_archive(spark, data_dir))

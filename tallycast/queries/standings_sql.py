@@ -27,6 +27,14 @@ SELECT constituency, year, m.party AS machine_leader, o.party AS winning_party,
        m.machine_votes - o.machine_votes AS machine_lead, o.votes - m.votes AS final_lead
 FROM machine m JOIN overall o USING (constituency, year) WHERE m.party <> o.party"""
 
+WITHDRAWN_VOTES = f"""
+WITH {LATEST}
+SELECT constituency, year, party,
+       max(coalesce(evm_votes, 0) + coalesce(postal_votes, 0)) AS peak_votes, votes,
+       peak_votes - votes AS withdrawn
+FROM count_updates JOIN latest USING (constituency, year, party)
+GROUP BY constituency, year, party, votes HAVING withdrawn > 0"""
+
 STANDINGS = f"""
 WITH {ARCHIVE}
 SELECT constituency, year, row_number() OVER w AS contest_rank, party, votes,

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast import streaming
+from tallycast.core.workspace import scratch_folder
 from tallycast.queries.models import saved_model_folder
 from tallycast.sources.tables import read_archive, read_table, stream_table
-from tallycast.sources.workspace import scratch_folder
 
 
 def stream_sheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

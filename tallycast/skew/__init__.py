@@ -1,7 +1,7 @@
 """Joins and per-group work that stay parallel when one key holds much of a table."""
 
 from tallycast.skew.detection import MAX_GROUP_ROWS
-from tallycast.skew.groups import Groups, by_group, number_rows, number_slices
+from tallycast.skew.groups import Groups, by_group, number_rows, number_slices, top_rows
 from tallycast.skew.joins import MAX_BROADCAST_BYTES, lookup
 
 __all__ = [
@@ -12,4 +12,5 @@ __all__ = [
     "lookup",
     "number_rows",
     "number_slices",
+    "top_rows",
 ]

@@ -11,10 +11,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallycast.core.workspace import materialize
 from tallycast.functions.ordering import sort_keys
 from tallycast.skew.detection import hot_key_test
 from tallycast.skew.joins import lookup
-from tallycast.sources.workspace import materialize
 
 
 class Groups(Protocol):
@@ -83,6 +83,18 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return by_group(rows, keys, lambda part, groups: groups.number(part, keys, order, name))
 
 
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, name: str
+) -> DataFrame:
+    """The first ``n`` rows per key, numbered from 1.
+
+    Spark cuts each group to ``n`` rows before the shuffle, so a few large groups do no harm.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_keys(order)))
+    kept = rows.withColumn(name, position).where(F.col(name) <= n)
+    return kept.withColumn(name, F.col(name).cast("bigint"))
+
+
 def number_slices(rows: DataFrame, keys: Sequence[str], slice_id: Column, name: str) -> DataFrame:
     """Number rows from 1 per key as they already lie, without moving them.
 

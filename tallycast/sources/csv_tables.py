@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallycast.core.files import check_replaceable
 from tallycast.schemas import FORECAST, PARTY_GROUPS, RESULTS
-from tallycast.sources.files import check_replaceable
 
 # A file whose cells may hold line breaks is read by one task, so files are kept moderate.
 _ROWS_PER_FILE = 1_000_000

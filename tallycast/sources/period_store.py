@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.core.files import check_replaceable, exists
 from tallycast.schemas import RESULTS
-from tallycast.sources.files import check_replaceable, exists
 
 
 class PeriodStore:

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.core.files import hadoop_path
+from tallycast.core.frames import require
+from tallycast.core.workspace import materialize
 from tallycast.functions.csv_cells import closes_quoted_cell, opens_quoted_cell
-from tallycast.operators.common import require
-from tallycast.schemas import LAYOUTS, SHEET_LINES, SHEETS
+from tallycast.schemas import LAYOUTS, SHEETS, SHEET_LINES
 from tallycast.skew import lookup, number_rows, number_slices
-from tallycast.sources.files import hadoop_path
-from tallycast.sources.workspace import materialize
 
 # line_id is sheet_id * LINES_PER_SHEET + the line's number in its file, counted from 1.
 LINES_PER_SHEET = 10**12

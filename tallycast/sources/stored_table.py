@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallycast.core.files import CommitLog, exists
 from tallycast.skew import lookup
-from tallycast.sources.files import CommitLog, exists
 
 # This many segments of one generation are rewritten as one of the next, so that both the number
 # of segments and the number of times a row is rewritten grow logarithmically.

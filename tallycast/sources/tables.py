@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.core.files import total_bytes
 from tallycast.schemas import TABLES
 
+_ROW_GROUP_BYTES = 32 * 1024 * 1024
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
@@ -21,6 +23,18 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "contest_results")
 
 
+def read_sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read the wide sheets and their lines.
+
+    Lines are costly to parse and compress so well that a small table has fewer row groups than
+    there are cores. Only such a table is repartitioned; a large one is read where it lies.
+    """
+    lines, cores = read_table(spark, data_dir, "sheet_lines"), spark.sparkContext.defaultParallelism
+    if total_bytes(spark, table_path(data_dir, "sheet_lines")) < cores * _ROW_GROUP_BYTES:
+        lines = lines.repartition(cores, "line_id")
+    return read_table(spark, data_dir, "sheets"), lines
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import Periods
+from tallycast.core.frames import fan_out, record
+from tallycast.core.workspace import materialize
 from tallycast.functions.measures import flag
 from tallycast.functions.ordering import leading_party
-from tallycast.operators.common import fan_out, period_slice, record
 from tallycast.operators.count_feed import latest_counts, message_votes
+from tallycast.operators.results import period_slice
 from tallycast.operators.standings import contest_leaders
 from tallycast.schemas import CONSTITUENCY, CONTEST, COUNT_UPDATES, RESULT_KEY
 from tallycast.skew import lookup
-from tallycast.sources.workspace import materialize
 from tallycast.streaming.job import StreamJob, first_deliveries
 
 _COUNTS = """

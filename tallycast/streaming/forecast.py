@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.core.workspace import materialize
 from tallycast.ml.encoding import encode, encoding_status
 from tallycast.ml.model import WinnerModel
-from tallycast.operators.common import period_slice
+from tallycast.operators.calls import call_constituencies
 from tallycast.operators.features import build_scoring_features
 from tallycast.operators.parties import party_profiles
-from tallycast.plans.forecast import call_constituencies
+from tallycast.operators.results import period_slice
 from tallycast.schemas import CANDIDACY, CONSTITUENCY, FORECAST
 from tallycast.skew import lookup
-from tallycast.sources.workspace import materialize
 from tallycast.streaming.job import StreamJob
 
 _SCORED = """

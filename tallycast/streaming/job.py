@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallycast.core.workspace import scratch_folder, scratch_scope
 from tallycast.sources.stored_table import StoredTable
-from tallycast.sources.workspace import scratch_folder, scratch_scope
 
 
 class StreamJob(ABC):

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.core.workspace import materialize
 from tallycast.functions.ordering import first_row
 from tallycast.operators.sheets import FILE_ORDER, dropped_lines, parse_lines, tally_rows
 from tallycast.schemas import CONTEST
 from tallycast.skew import lookup
-from tallycast.sources.workspace import materialize
 from tallycast.streaming.job import StreamJob
 
 _RESULTS = """
@@ -35,6 +35,10 @@ class SheetIngest(StreamJob):
         self.dropped = self.table("dropped_lines", _DROPPED, ["line_id"])
         self._winners = self.table("winners", _WINNERS, CONTEST)
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        # A batch is often a single file, whose lines would otherwise be parsed on one core.
+        return source.repartition(self.spark.sparkContext.defaultParallelism, "line_id")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_lines(self._sheets, batch))
         arrived = tally_rows(parsed)

@@ -118,7 +118,7 @@ def test_the_four_commands_hand_over_through_files(spark, files, tmp_path, capsy
         f"preprocess {sheets} --output {tmp_path}/pre",
         f"train {inputs} --trees 3 --min-leaf-rows 1",
         f"evaluate {inputs} --output {tmp_path}/evaluation",
-        f"forecast {inputs} --output {tmp_path}/next --newcomer 2",
+        f"forecast {inputs} --output {tmp_path}/next --newcomer 2 --local-strength",
     ):
         cli.main(command.split())
     assert "seat_pct" in capsys.readouterr().out

@@ -1,15 +1,21 @@
 """Held-out estimates: they beat chance, and nothing held out reaches the model."""
 
+import itertools
 from collections import Counter
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallycast.config import ForestSettings
+from tallycast.config import ForestSettings, TrainingSettings
 from tallycast.ml.model import WinnerModel
 from tallycast.plans import experiments
 from tallycast.queries import standings_sql
+from tallycast.schemas import PARTY_GROUPS, RESULTS
 from tallycast.sources.tables import read_archive, read_table
-from tests.helpers import mean_recall, run_sql
+from tests.helpers import frame, mean_recall, run_sql
+
+SMALL = TrainingSettings(forest=ForestSettings(trees=20, max_depth=6, min_leaf_rows=1))
 
 
 def inputs(spark, data_dir):
@@ -57,3 +63,29 @@ def test_tuning_saves_the_setting_that_scores_best(spark, supplied_dir, tmp_path
     assert (best.trees, best.is_best, worst.is_best) == (15, 1, 0)
     assert best.balanced_accuracy > worst.balanced_accuracy
     assert WinnerModel.load(spark, str(tmp_path)).settings.forest == deeper
+
+
+@pytest.fixture(scope="module")
+def strongholds(spark):
+    """A made-up archive in which each place always elects the same party, with some odd rows."""
+    draw, parties, rows = Random(5), ["Red", "", 'The "Gold", Ltd'], []
+    for number, year in itertools.product(range(60), (2006, 2011, 2016, 2021)):
+        winner = Random(number).choice(parties)
+        for party in parties:
+            votes = draw.randrange(500, 600) if party == winner else draw.randrange(200)
+            rows.append((f"東 {number}", year, party, votes, 1000 + parties.index(winner), winner))
+    rows += rows[:30] + [("Void", 2021, "Red", None, 0, None), ("New", 2021, "Red", 0, 0, "Rare")]
+    return frame(spark, RESULTS, rows), frame(spark, PARTY_GROUPS, [])
+
+
+def test_the_backtest_recognises_strongholds(strongholds, tmp_path):
+    rows = experiments.backtest(*strongholds, str(tmp_path), SMALL).table.collect()
+    assert len(rows) == 60
+    assert mean_recall(rows, "actual_winner")[0] > 0.95
+
+
+def test_cross_validation_cannot_name_a_class_found_in_one_place_only(strongholds, tmp_path):
+    rows = experiments.cross_validate(*strongholds, str(tmp_path), SMALL, folds=2).table.collect()
+    assert [row.predicted_winner for row in rows if row.winning_party == "Rare"] != ["Rare"]
+    assert len(rows) == 181
+    assert mean_recall(row for row in rows if row.winning_party != "Rare")[0] > 0.9

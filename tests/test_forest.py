@@ -1,17 +1,24 @@
 """Fitting, scoring, saving and loading, with small forests on awkward data."""
 
+from random import Random
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tallycast.config import ForestSettings, TrainingSettings
+from tallycast.config import ForestSettings, Periods, TrainingSettings
+from tallycast.ml.baseline import logistic_baseline
 from tallycast.ml.forest import MAX_BROADCAST_NODES
 from tallycast.ml.model import WinnerModel, training_features
-from tallycast.queries import features_sql, models
+from tallycast.operators.features import build_features
+from tallycast.plans.evaluation import evaluate
+from tallycast.plans.forecast import forecast, forecast_from_projection
+from tallycast.queries import features_sql, models, projection_sql
+from tallycast.schemas import RESULTS
 from tallycast.sources.tables import read_archive, read_table
-from tests.helpers import run_sql, settings
+from tests.helpers import assert_rows, calls_by_hand, frame, run_sql, settings
 
 SMALL = TrainingSettings(forest=ForestSettings(trees=30, max_depth=6, min_leaf_rows=2))
 
@@ -90,3 +97,39 @@ def test_a_loaded_model_scores_and_encodes_as_the_fitted_one(spark, odd_dir):
     assert [row[:5] for row in rows] == codes
     assert all(row.predicted_before == row.predicted_after is not None for row in rows)
     assert all(row.confidence_before == row.confidence_after for row in rows)
+
+
+def test_the_jobs_agree_with_the_scores_on_odd_names(spark, odd_dir, model, features, tmp_path):
+    inputs = read_archive(spark, odd_dir), read_table(spark, odd_dir, "party_groups")
+    scored = model.score(features).collect()
+    model.save(f"{tmp_path}/model")
+    called = forecast(*inputs, f"{tmp_path}/model", f"{tmp_path}/forecast").table
+    assert_rows(called, calls_by_hand(scored))
+    first = {row.constituency: row for row in sorted(scored, reverse=True)}
+    verdicts = evaluate(*inputs, f"{tmp_path}/model", f"{tmp_path}/evaluation").table
+    assert_rows(
+        verdicts.select("constituency", "actual_winner", "predicted_winner"),
+        [(place, row.winning_party, row.predicted_winner) for place, row in first.items()],
+    )
+
+
+def test_forecasting_from_the_projection_scores_the_extended_archive(spark, odd_dir, model):
+    groups = read_table(spark, odd_dir, "party_groups")
+    _, extended = run_sql(odd_dir, projection_sql.ARCHIVE_WITH_PROJECTION)
+    projected = build_features(frame(spark, RESULTS, extended), groups, Periods(2021, 2026))
+    called = forecast_from_projection(read_archive(spark, odd_dir), groups, model)
+    assert_rows(called.drop("trend_winner"), calls_by_hand(model.score(projected).collect()))
+
+
+def test_the_linear_baseline_learns_from_train_rows_only(spark):
+    draw, classes = Random(2), ["", "Red", "𝒜"]
+    rows = [
+        (str(n), "p", classes[label], split, [50.0 * (n % 3) + draw.random(), 1.0], label)
+        for n in range(90)
+        for split, label in [("train", n % 3) if n < 30 else ("test", 0)]
+    ]
+    columns = """constituency string, party string, winning_party string, data_split string,
+                 features array<double>, target_encoded bigint"""
+    scored = logistic_baseline(frame(spark, columns, rows), classes)
+    expected = [(str(n), classes[n % 3]) for n in range(90)]
+    assert_rows(scored.select("constituency", "predicted_winner"), expected)

@@ -71,6 +71,7 @@ ALL = SIZE_AWARE | {
     archive.unmatched_constituencies: archive_sql.UNMATCHED_NAMES,
     archive.unify_spellings: archive_sql.RESULTS_UNDER_LATEST_NAMES,
     archive.results_csv_roundtrip: archive_sql.RESULTS_AFTER_CSV,
+    standings.withdrawn_votes: standings_sql.WITHDRAWN_VOTES,
     standings.seat_flows: standings_sql.SEAT_FLOWS,
     standings.party_strength: standings_sql.PARTY_STRENGTH,
     features.align_periods: features_sql.ALIGNED_PERIODS,
@@ -78,6 +79,7 @@ ALL = SIZE_AWARE | {
     features.turnout_change: features_sql.TURNOUT_CHANGE,
     features.attach_history: features_sql.NOMINEE_HISTORY,
     features.local_scoring_features: features_sql.NOMINEE_LOCAL_FEATURES,
+    features.feature_drift: features_sql.FEATURE_DRIFT,
     features.class_distribution: features_sql.CLASS_DISTRIBUTION,
     features.decode_labels: features_sql.CODED_LABELS,
     features.assemble_features: features_sql.INPUT_VECTORS,
@@ -93,6 +95,7 @@ ALL = SIZE_AWARE | {
     predictions.contest_accuracy: predictions_sql.CONTEST_ACCURACY,
     predictions.outcome_samples: predictions_sql.OUTCOME_SAMPLES,
     predictions.confidence_calibration: predictions_sql.CALIBRATION_BANDS,
+    predictions.model_consensus: predictions_sql.CONSENSUS_CALLS,
     predictions.seat_distribution: predictions_sql.SEAT_DISTRIBUTION,
     predictions.confidence_summary: predictions_sql.CONFIDENCE_SUMMARY,
     predictions.confidence_extremes: predictions_sql.CONFIDENCE_EXTREMES,

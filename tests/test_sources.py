@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from tallycast.core.files import CommitLog
+from tallycast.core.workspace import application_folder, materialize, scratch_scope
 from tallycast.plans.archive import append_projected_period
 from tallycast.schemas import FORECAST, RESULTS
 from tallycast.sources import csv_tables
-from tallycast.sources.files import CommitLog
 from tallycast.sources.period_store import PeriodStore
 from tallycast.sources.sheet_files import LINES_PER_SHEET, SheetFile, read_sheet_files
-from tallycast.sources.workspace import application_folder, materialize, scratch_scope
 from tests import small_election
 from tests.helpers import assert_rows, frame, settings
 

@@ -5,9 +5,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tallycast.core.files import CommitLog
 from tallycast.plans.archive import MergedResults
 from tallycast.queries import archive_sql
-from tallycast.sources.files import CommitLog
 from tallycast.sources.stored_table import StoredTable
 from tallycast.sources.tables import read_archive, read_table
 from tests.helpers import assert_matches_sql, assert_rows, frame

@@ -7,10 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from tallycast import streaming
 from tallycast.config import ForestSettings, TrainingSettings
+from tallycast.core.files import CommitLog
 from tallycast.ml.encoding import apply_encoders
 from tallycast.ml.model import WinnerModel, training_features
 from tallycast.queries import features, ingest_sql, predictions_sql, streams_sql
-from tallycast.sources.files import CommitLog
 from tallycast.sources.tables import read_archive, read_table, stream_table
 from tests.helpers import add_file, assert_matches_sql, assert_rows, calls_by_hand
 from tests.odd_tables import odd_tables
