@@ -2,8 +2,17 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def local_table(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
+    """A few records as a DataFrame. Unlike a list, Arrow data needs no Python workers to read."""
+    declared = StructType.fromDDL(schema)
+    columns = {name: [each[name] for each in records] for name in declared.names}
+    return spark.createDataFrame(pa.table(columns), declared)
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

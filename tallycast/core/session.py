@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -18,9 +19,9 @@ def build_session(name: str = "tallycast") -> SparkSession:
     """A session for the command line. Master, memory and parallelism come from spark-submit.
 
     Stream state is kept in RocksDB because the streams accept data however late it is, so
-    their state outgrows the heap.
+    their state outgrows the heap. A single machine gets one shuffle partition per core.
     """
-    return (
+    spark = (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -28,6 +29,10 @@ def build_session(name: str = "tallycast") -> SparkSession:
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def concurrently(

@@ -27,7 +27,7 @@ def _tidy_spaces(text: Column) -> Column:
 
 def clean_party(name: Column) -> Column:
     """Trim, drop trailing commas and squeeze white space. Case is kept."""
-    return F.rtrim(_tidy_spaces(name), F.lit(","))
+    return F.regexp_replace(_tidy_spaces(name), r"(?<!,),++\z", "")
 
 
 def clean_constituency(name: Column) -> Column:

@@ -7,6 +7,7 @@ it is grown, in MLlib's own format, so the whole forest never has to fit in memo
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -33,8 +34,6 @@ _DEFAULT_BROADCAST_NODES = 4_000_000
 _ROWS_PER_PARTITION = 250_000
 _TREES_PER_GROVE = 25
 _MOST_FITS_AT_ONCE = 8
-# Memory for the split histograms of one task, shared out among the fits that run at once.
-_HISTOGRAM_MB = 384
 
 
 @dataclass(frozen=True)
@@ -212,38 +211,55 @@ def _grove_sizes(settings: ForestSettings, n_rows: int) -> list[int]:
     return [min(size, settings.trees - start) for start in range(0, settings.trees, size)]
 
 
-def fit_forest(train: DataFrame, n_classes: int, settings: ForestSettings) -> Forest:
-    """Fit a forest on assembled examples, weighting their classes equally."""
+def _grow(examples: DataFrame, settings: ForestSettings, folder: str, name: str) -> Grove:
+    model = RandomForestClassifier(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        minWeightFractionPerNode=settings.min_leaf_fraction,
+        subsamplingRate=settings.bootstrap_fraction,
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+        featureSubsetStrategy=str(math.isqrt(len(MODEL_INPUTS))),
+        weightCol="weight",
+        cacheNodeIds=True,
+    ).fit(examples)
+    model.save(f"{folder}/{name}")
+    importances = model.featureImportances.toArray().tolist()
+    return Grove(name, settings.trees, model.totalNumNodes, importances)
+
+
+def fit_forests(
+    train: DataFrame, n_classes: int, candidates: Sequence[ForestSettings]
+) -> list[Forest]:
+    """Fit one forest per setting on the same assembled examples, weighting classes equally."""
     spark = train.sparkSession
     n_rows = train.count()
     if n_rows == 0:
         raise ValueError("there are no training rows to learn from")
-    folder = scratch_folder(spark, "forest")
-    sizes, width = _grove_sizes(settings, n_rows), fits_at_once(spark, n_rows)
+    folders = [scratch_folder(spark, "forest") for _ in candidates]
+    # MLlib seeds partition p with seed + p, so each grove steps past the previous one's seeds.
+    step = _partitions(n_rows)
+    fits = [
+        (replace(settings, trees=size, seed=settings.seed + nth * step), folder, f"grove-{nth:04d}")
+        for settings, folder in zip(candidates, folders)
+        for nth, size in enumerate(_grove_sizes(settings, n_rows))
+    ]
     examples = mllib_examples(train, n_rows, n_classes).persist()
-
-    def grow(index: int) -> Grove:
-        model = RandomForestClassifier(
-            numTrees=sizes[index],
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            minWeightFractionPerNode=settings.min_leaf_fraction,
-            subsamplingRate=settings.bootstrap_fraction,
-            featureSubsetStrategy=str(math.isqrt(len(MODEL_INPUTS))),
-            maxBins=settings.max_bins,
-            maxMemoryInMB=_HISTOGRAM_MB // width,
-            weightCol="weight",
-            cacheNodeIds=True,
-            # MLlib seeds partition p with seed + p, so groves step past each other's streams.
-            seed=settings.seed + index * _partitions(n_rows),
-        ).fit(examples)
-        name = f"grove-{index:04d}"
-        model.save(f"{folder}/{name}")
-        importances = model.featureImportances.toArray().tolist()
-        return Grove(name, sizes[index], model.totalNumNodes, importances)
-
     try:
-        groves = concurrently(spark, grow, range(len(sizes)), width)
+        # Fill the cache first, or the concurrent fits would each compute the examples.
+        examples.count()
+        width = fits_at_once(spark, n_rows)
+        groves = concurrently(spark, lambda fit: _grow(examples, *fit), fits, width)
     finally:
         examples.unpersist()
-    return Forest(spark, folder, groves, n_classes)
+
+    forests = {folder: Forest(spark, folder, [], n_classes) for folder in folders}
+    for (_, folder, _), grove in zip(fits, groves):
+        forests[folder].groves.append(grove)
+    return list(forests.values())
+
+
+def fit_forest(train: DataFrame, n_classes: int, settings: ForestSettings) -> Forest:
+    """Fit a forest on assembled examples, weighting their classes equally."""
+    return fit_forests(train, n_classes, [settings])[0]

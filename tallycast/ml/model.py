@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallycast.config import TrainingSettings
 from tallycast.core.files import CommitLog
+from tallycast.core.frames import local_table
 from tallycast.core.workspace import materialize
 from tallycast.ml.encoding import (
     MODEL_INPUTS,
@@ -87,10 +88,21 @@ class WinnerModel:
 
     def feature_importance(self) -> DataFrame:
         """Each model input with its position, its importance and its rank by importance."""
-        inputs = zip(MODEL_INPUTS, range(1, len(MODEL_INPUTS) + 1), self.forest.importances())
-        ranked = sorted(inputs, key=lambda each: -each[2])
-        return self.forest.spark.createDataFrame(
-            [(*each, rank, int(rank <= 10)) for rank, each in enumerate(ranked, start=1)],
+        importance = dict(zip(MODEL_INPUTS, self.forest.importances(), strict=True))
+        ranked = sorted(MODEL_INPUTS, key=lambda name: -importance[name])
+        records = [
+            {
+                "feature_name": name,
+                "slot": MODEL_INPUTS.index(name) + 1,
+                "importance": importance[name],
+                "importance_rank": rank,
+                "in_top_ten": int(rank <= 10),
+            }
+            for rank, name in enumerate(ranked, start=1)
+        ]
+        return local_table(
+            self.forest.spark,
+            records,
             "feature_name string, slot int, importance double, importance_rank int, in_top_ten int",
         )
 

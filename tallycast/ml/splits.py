@@ -1,7 +1,7 @@
 """Class sizes, the stratified test set, class weights and cross-validation folds.
 
 Rows are chosen by a seeded hash of their key, so every choice is the same on every run, however
-the input is ordered or partitioned. Windows without a key run on the one-row-per-class table.
+the input is ordered or partitioned.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from tallycast.config import SplitSettings
 from tallycast.core.workspace import materialize
 from tallycast.functions.measures import flag
 from tallycast.schemas import CANDIDACY
-from tallycast.skew import lookup, number_rows
+from tallycast.skew import WHOLE_TABLE, Groups, as_one_group, by_group, lookup, number_rows
 
 LABEL = "winning_party"
 
@@ -27,8 +27,8 @@ def class_sizes(rows: DataFrame) -> DataFrame:
 
 def class_distribution(rows: DataFrame) -> DataFrame:
     """The number of rows per class, with the classes ranked from the largest."""
-    rank = F.row_number().over(Window.orderBy(F.desc("n_rows"), LABEL))
-    return class_sizes(rows).withColumn("class_rank", rank.cast("bigint"))
+    sizes = as_one_group(class_sizes(rows))
+    return number_rows(sizes, WHOLE_TABLE, ["-n_rows", LABEL], "class_rank").drop(*WHOLE_TABLE)
 
 
 def split_sizes(sizes: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
@@ -36,27 +36,30 @@ def split_sizes(sizes: DataFrame, settings: SplitSettings = SplitSettings()) ->
 
     A class with a single row takes no part and stays in training. All arithmetic is exact.
     """
-    everything = Window.partitionBy()
     eligible = F.when(F.col("n_rows") > 1, F.col("n_rows")).otherwise(0)
-    spare = F.col("wanted") - F.sum("quota").over(everything)
-    priority = F.row_number().over(Window.orderBy(F.desc("remainder"), LABEL))
-    n_test = F.col("quota") + flag(priority <= spare)
-    return (
-        sizes.withColumn("pool", F.sum(eligible).over(everything))
-        .withColumn("wanted", F.expr(f"(pool * {settings.test_percent:d} + 99) div 100"))
-        .withColumn("claim", eligible.cast("decimal(19,0)") * F.col("wanted"))
-        .withColumn("quota", F.expr("claim div greatest(pool, 1)"))
-        .withColumn("remainder", F.expr("claim % greatest(pool, 1)"))
-        .select(LABEL, n_test.alias("n_test"), (F.col("n_rows") - n_test).alias("n_train"))
+
+    def apportion(classes: DataFrame, groups: Groups) -> DataFrame:
+        claims = (
+            groups.attach(classes, WHOLE_TABLE, pool=F.sum(eligible))
+            .withColumn("wanted", F.expr(f"(pool * {settings.test_percent:d} + 99) div 100"))
+            .withColumn("claim", eligible.cast("decimal(19,0)") * F.col("wanted"))
+            .withColumn("quota", F.expr("claim div greatest(pool, 1)"))
+            .withColumn("remainder", F.expr("claim % greatest(pool, 1)"))
+        )
+        queue = groups.number(claims, WHOLE_TABLE, ["-remainder", LABEL], "priority")
+        return groups.attach(queue, WHOLE_TABLE, granted=F.sum("quota"))
+
+    n_test = F.col("quota") + flag(F.col("priority") <= F.col("wanted") - F.col("granted"))
+    return by_group(as_one_group(sizes), WHOLE_TABLE, apportion).select(
+        LABEL, n_test.alias("n_test"), (F.col("n_rows") - n_test).alias("n_train")
     )
 
 
 def balanced_weights(train_sizes: DataFrame) -> DataFrame:
     """From ``n_train`` per class, the row weight that gives every class the same total."""
-    mean_size = F.avg("n_train").over(Window.partitionBy())
-    return train_sizes.where(F.col("n_train") > 0).select(
-        LABEL, "n_train", (mean_size / F.col("n_train")).alias("class_weight")
-    )
+    trained = train_sizes.where(F.col("n_train") > 0)
+    mean_size = F.lit(trained.agg(F.avg("n_train")).first()[0]).cast("double")
+    return trained.select(LABEL, "n_train", (mean_size / F.col("n_train")).alias("class_weight"))
 
 
 def with_class_weights(train: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def holdout_cutoffs(rows: DataFrame, settings: SplitSettings = SplitSettings())
     drawn = rows.select(LABEL, *CANDIDACY, _draw(settings.seed, *CANDIDACY)).withColumn(
         "band", F.shiftright("draw", 64 - _BAND_BITS)
     )
-    bands = drawn.groupBy(LABEL, "band").count()
+    bands = materialize(drawn.groupBy(LABEL, "band").count())
     quotas = split_sizes(bands.groupBy(LABEL).agg(F.sum("count").alias("n_rows")), settings)
     before = F.sum("count").over(Window.partitionBy(LABEL).orderBy("band")) - F.col("count")
     last_bands = (
@@ -112,9 +115,8 @@ def stratified_split(rows: DataFrame, settings: SplitSettings = SplitSettings())
 
 def with_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
     """Add ``fold``, dealing whole constituencies out in turn in a seeded random order."""
-    places = materialize(rows.select("constituency").distinct())
-    deck = places.select("*", F.lit("all").alias("deck"), _draw(seed, "constituency"))
-    dealt = number_rows(deck, ["deck"], ["draw", "constituency"], "position").select(
+    deck = as_one_group(rows.select("constituency", _draw(seed, "constituency")).distinct())
+    dealt = number_rows(deck, WHOLE_TABLE, ["draw", "constituency"], "position").select(
         "constituency", ((F.col("position") - 1) % folds).cast("int").alias("fold")
     )
     return lookup(rows, dealt, ["constituency"])

@@ -17,7 +17,7 @@ from tallycast.core.workspace import materialize
 from tallycast.functions.measures import ratio
 from tallycast.functions.ordering import MOST_CONFIDENT, first_row
 from tallycast.ml.encoding import assemble_examples, assemble_features, class_names, fit_encoders
-from tallycast.ml.forest import fit_forest, fits_at_once
+from tallycast.ml.forest import Forest, fit_forest, fit_forests, fits_at_once
 from tallycast.ml.model import predict
 from tallycast.ml.splits import LABEL, with_folds
 from tallycast.operators.evaluation import is_hit
@@ -34,26 +34,20 @@ def _folded_examples(features: DataFrame, folds: int, seed: int) -> tuple[DataFr
     return materialize(examples), class_names(encoders)
 
 
-def _predict_fold(
-    examples: DataFrame, classes: list[str], fold: int, settings: ForestSettings
-) -> DataFrame:
-    forest = fit_forest(examples.where(F.col("fold") != fold), len(classes), settings)
-    return predict(forest, classes, examples.where(F.col("fold") == fold)).drop("probabilities")
-
-
 def grouped_cross_validation(
     features: DataFrame, settings: ForestSettings, folds: int
 ) -> DataFrame:
     """Predict every row with a forest that has seen no row of its constituency."""
     spark = features.sparkSession
     examples, classes = _folded_examples(features, folds, settings.seed)
-    held_out = concurrently(
-        spark,
-        lambda fold: materialize(_predict_fold(examples, classes, fold, settings)),
-        range(folds),
-        fits_at_once(spark, examples.count()),
-    )
-    return union_all(*held_out)
+
+    def predict_fold(fold: int) -> DataFrame:
+        forest = fit_forest(examples.where(F.col("fold") != fold), len(classes), settings)
+        scored = predict(forest, classes, examples.where(F.col("fold") == fold))
+        return materialize(scored.drop("probabilities"))
+
+    width = fits_at_once(spark, examples.count())
+    return union_all(*concurrently(spark, predict_fold, range(folds), width))
 
 
 def score_settings(
@@ -63,23 +57,25 @@ def score_settings(
 
     ``balanced_accuracy`` is recall averaged over the classes, which is what the weights aim at.
     """
-    spark = features.sparkSession
     examples, classes = _folded_examples(features, folds, seed)
+    is_held_out = F.col("fold") == 0
 
-    def score(settings: ForestSettings) -> dict:
+    def score(forest: Forest) -> dict:
         per_class = (
-            _predict_fold(examples, classes, 0, settings)
+            predict(forest, classes, examples.where(is_held_out))
             .groupBy(LABEL)
             .agg(F.count("*").alias("rows"), F.count_if(is_hit()).alias("hits"))
         )
-        scores = per_class.agg(
+        overall = per_class.agg(
             F.sum("rows").alias("n_held_out"),
             ratio(F.sum("hits"), F.sum("rows")).alias("accuracy"),
             F.avg(ratio("hits", "rows")).alias("balanced_accuracy"),
         )
-        return asdict(settings) | scores.first().asDict()
+        return overall.first().asDict()
 
-    return concurrently(spark, score, candidates, fits_at_once(spark, examples.count()))
+    forests = fit_forests(examples.where(~is_held_out), len(classes), candidates)
+    scores = concurrently(features.sparkSession, score, forests)
+    return [asdict(settings) | each for settings, each in zip(candidates, scores)]
 
 
 def forward_backtest(

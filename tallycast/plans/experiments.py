@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.config import ForestSettings, TrainingSettings
+from tallycast.core.frames import local_table
 from tallycast.core.workspace import materialize
 from tallycast.functions.measures import flag
 from tallycast.ml import validation
@@ -89,7 +90,8 @@ def tune(
     scores = validation.score_settings(features, candidates, FOLDS, settings.split.seed)
     best = max(range(len(scores)), key=lambda index: scores[index]["balanced_accuracy"])
     WinnerModel.train(features, replace(settings, forest=candidates[best])).save(model_folder)
-    table = results.sparkSession.createDataFrame(
+    table = local_table(
+        results.sparkSession,
         [score | {"is_best": int(index == best)} for index, score in enumerate(scores)],
         "trees int, max_depth int, min_leaf_rows int, n_held_out bigint, accuracy double, "
         "balanced_accuracy double, is_best int",

@@ -67,7 +67,7 @@ def forecast(
     write_results(projection, f"{output}/projection")
 
     published = read_forecast(spark, f"{output}/forecast")
-    called = as_model(published)
+    called = materialize(as_model(published))
     reports = publish_reports(
         output,
         seats=Report(calls.seat_distribution(called), ["-seats"]),

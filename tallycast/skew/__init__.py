@@ -1,13 +1,23 @@
 """Joins and per-group work that stay parallel when one key holds much of a table."""
 
 from tallycast.skew.detection import MAX_GROUP_ROWS
-from tallycast.skew.groups import Groups, by_group, number_rows, number_slices, top_rows
+from tallycast.skew.groups import (
+    WHOLE_TABLE,
+    Groups,
+    as_one_group,
+    by_group,
+    number_rows,
+    number_slices,
+    top_rows,
+)
 from tallycast.skew.joins import MAX_BROADCAST_BYTES, lookup
 
 __all__ = [
     "MAX_BROADCAST_BYTES",
     "MAX_GROUP_ROWS",
+    "WHOLE_TABLE",
     "Groups",
+    "as_one_group",
     "by_group",
     "lookup",
     "number_rows",

@@ -16,6 +16,8 @@ from tallycast.functions.ordering import sort_keys
 from tallycast.skew.detection import hot_key_test
 from tallycast.skew.joins import lookup
 
+WHOLE_TABLE = ("_whole_table",)
+
 
 class Groups(Protocol):
     """Group-wide steps. Their keys are not null and include those given to ``by_group``."""
@@ -78,6 +80,11 @@ def by_group(
     return ordinary.unionByName(operator(rows.where(is_hot), _Spread()))
 
 
+def as_one_group(rows: DataFrame) -> DataFrame:
+    """Store the rows with the constant key ``WHOLE_TABLE``, for ranks and totals over them all."""
+    return materialize(rows.withColumn(*WHOLE_TABLE, F.lit(True)))
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """``row_number`` for groups of any size."""
     return by_group(rows, keys, lambda part, groups: groups.number(part, keys, order, name))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.core.files import hadoop_path
-from tallycast.core.frames import require
+from tallycast.core.frames import local_table, require
 from tallycast.core.workspace import materialize
 from tallycast.functions.csv_cells import closes_quoted_cell, opens_quoted_cell
 from tallycast.schemas import LAYOUTS, SHEETS, SHEET_LINES
@@ -42,9 +42,10 @@ def read_sheet_files(
     uris = [_file_uri(spark, file.path) for file in files]
     if not uris or len(set(uris)) < len(uris):
         raise ValueError("name at least one sheet file, and none of them twice")
-    listed = spark.createDataFrame(
+    listed = local_table(
+        spark,
         [
-            (number, file.path, file.year, file.layout, uri)
+            {"sheet_id": number, "file_name": file.path, "uri": uri, **vars(file)}
             for number, (file, uri) in enumerate(zip(files, uris), start=1)
         ],
         "sheet_id bigint, file_name string, year int, layout string, uri string",
