@@ -1,8 +1,9 @@
 """How well predictions name the winners, per row, per class and per constituency.
 
 The input is any table of scored rows with ``model_name``, ``constituency``, ``party``,
-``winning_party``, ``predicted_winner`` and ``prediction_confidence``. Rows that agree in the
-first three are copies and count once. Rows without a declared winner are left out.
+``winning_party``, ``predicted_winner`` and ``prediction_confidence``. Rows without a declared
+winner are left out. Class figures all derive from the small ``confusion_counts`` table, and
+constituency figures from ``contest_outcomes``, so a job with many reports reduces its rows once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,11 @@ def declared(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("winning_party").isNotNull())
 
 
+def without_copies(logged: DataFrame, *extra: str) -> DataFrame:
+    """Each logged prediction once, for the operators that count rows: a retry repeats a row."""
+    return logged.select(*PREDICTION, *extra).distinct()
+
+
 def is_hit() -> Column:
     """Whether a scored row names the declared winner."""
     return F.col("predicted_winner") == F.col("winning_party")
@@ -49,10 +55,8 @@ def row_accuracy(scored: DataFrame) -> DataFrame:
     split = F.col("data_split")
     per_split = (
         declared(scored)
-        .select(*MODEL_CONTEST, "party", split, is_hit().alias("hit"))
-        .distinct()
         .groupBy(*MODEL, F.when(split.isin("train", "test"), split).alias("data_split"))
-        .agg(F.count("*").alias("n_rows"), F.count_if("hit").alias("n_correct"))
+        .agg(F.count("*").alias("n_rows"), F.count_if(is_hit()).alias("n_correct"))
     )
     counts = (
         per_split.withColumn("data_split", F.explode(F.array_compact(F.array(F.lit("all"), split))))
@@ -62,18 +66,11 @@ def row_accuracy(scored: DataFrame) -> DataFrame:
     return _with_accuracy(counts, "n_rows")
 
 
-def count_cells(predictions: DataFrame) -> DataFrame:
-    """Count predictions, already free of copies, by model, actual and predicted winner."""
-    return predictions.groupBy(
-        *MODEL,
-        F.col("winning_party").alias("actual_party"),
-        F.col("predicted_winner").alias("predicted_party"),
-    ).agg(F.count("*").alias("n_rows"))
-
-
 def confusion_counts(scored: DataFrame) -> DataFrame:
-    """The filled cells of each model's confusion matrix, from which all class figures follow."""
-    return count_cells(declared(scored).select(*PREDICTION).distinct())
+    """The filled *cells* of each model's confusion matrix."""
+    actual = F.col("winning_party").alias("actual_party")
+    predicted = F.col("predicted_winner").alias("predicted_party")
+    return declared(scored).groupBy(*MODEL, actual, predicted).agg(F.count("*").alias("n_rows"))
 
 
 def class_counts(cells: DataFrame) -> DataFrame:
@@ -102,13 +99,9 @@ def with_class_scores(counts: DataFrame) -> DataFrame:
     return counts.withColumns(class_scores(F.col("n_hits"), F.col("n_predicted"), F.col("support")))
 
 
-def _largest_classes(cells: DataFrame, n: int) -> DataFrame:
-    return top_rows(class_counts(cells), MODEL, ("-support", "class_name"), n, "class_rank")
-
-
-def top_classes(scored: DataFrame, n: int = 10) -> DataFrame:
+def top_classes(cells: DataFrame, n: int = 10) -> DataFrame:
     """Each model's classes with the most actual rows, ranked, with their ``class_counts``."""
-    return _largest_classes(confusion_counts(scored), n)
+    return top_rows(class_counts(cells), MODEL, ("-support", "class_name"), n, "class_rank")
 
 
 def _matrix(cells: DataFrame, classes: DataFrame) -> DataFrame:
@@ -127,17 +120,17 @@ def _matrix(cells: DataFrame, classes: DataFrame) -> DataFrame:
     return filled.withColumn("n_rows", or_zero("n_rows"))
 
 
-def confusion_matrix(scored: DataFrame) -> DataFrame:
+def confusion_matrix(cells: DataFrame) -> DataFrame:
     """Each model's rows by actual and predicted winner, empty cells included."""
-    cells = materialize(confusion_counts(scored))
+    cells = materialize(cells)
     matrix = _matrix(cells, class_counts(cells).select(*MODEL_CLASS))
     return matrix.select(*MODEL, "actual_party", "predicted_party", "n_rows")
 
 
-def top_confusion_matrix(scored: DataFrame, n: int = 10) -> DataFrame:
+def top_confusion_matrix(cells: DataFrame, n: int = 10) -> DataFrame:
     """The confusion matrix among each model's largest classes, with their ranks and sizes."""
-    cells = materialize(confusion_counts(scored))
-    return _matrix(cells, _largest_classes(cells, n)).select(
+    cells = materialize(cells)
+    return _matrix(cells, top_classes(cells, n)).select(
         *MODEL,
         "actual_party",
         "predicted_party",
@@ -148,14 +141,14 @@ def top_confusion_matrix(scored: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def class_report(scored: DataFrame, n: int = 10) -> DataFrame:
+def class_report(cells: DataFrame, n: int = 10) -> DataFrame:
     """Precision, recall, F1 and support of each model's largest classes, over all its rows."""
-    return with_class_scores(top_classes(scored, n)).select(
+    return with_class_scores(top_classes(cells, n)).select(
         *MODEL_CLASS, "class_rank", "precision_score", "recall_score", "f1_score", "support"
     )
 
 
-def class_report_averages(scored: DataFrame, n: int = 10) -> DataFrame:
+def class_report_averages(cells: DataFrame, n: int = 10) -> DataFrame:
     """The micro, macro and support-weighted averages of each model's class report."""
     support = F.sum("support")
     micro = class_scores(F.sum("n_hits"), F.sum("n_predicted"), support)
@@ -167,7 +160,7 @@ def class_report_averages(scored: DataFrame, n: int = 10) -> DataFrame:
         record(average_kind="weighted", **weighted),
     )
     return (
-        with_class_scores(top_classes(scored, n))
+        with_class_scores(top_classes(cells, n))
         .groupBy(*MODEL)
         .agg(averages.alias("averages"), support.alias("support"))
         .select(*MODEL, F.inline("averages"), "support")
@@ -201,28 +194,19 @@ def contest_outcomes(scored: DataFrame) -> DataFrame:
     )
 
 
-def contest_accuracy(scored: DataFrame) -> DataFrame:
+def contest_accuracy(outcomes: DataFrame) -> DataFrame:
     """Per model and pick: the constituencies named rightly and wrongly."""
-    counts = (
-        contest_outcomes(scored)
-        .groupBy(*MODEL, "pick")
-        .agg(F.count("*").alias("n_contests"), F.sum("correct").alias("n_correct"))
+    counts = outcomes.groupBy(*MODEL, "pick").agg(
+        F.count("*").alias("n_contests"), F.sum("correct").alias("n_correct")
     )
     return _with_accuracy(counts, "n_contests")
 
 
-def outcome_samples(scored: DataFrame, n: int = 10) -> DataFrame:
+def outcome_samples(outcomes: DataFrame, n: int = 10, pick: str = "first") -> DataFrame:
     """Each model's first rightly and first wrongly named constituencies, in name order."""
-    outcomes = (
-        _picked_rows(scored).select(*MODEL_CONTEST, "first.*").withColumn("correct", flag(is_hit()))
-    )
-    return top_rows(outcomes, [*MODEL, "correct"], ["constituency"], n, "sample_no").select(
-        *MODEL,
-        "correct",
-        "sample_no",
-        "constituency",
-        F.col("winning_party").alias("actual_winner"),
-        "predicted_winner",
+    picked = outcomes.where(F.col("pick") == pick)
+    return top_rows(picked, [*MODEL, "correct"], ["constituency"], n, "sample_no").select(
+        *MODEL, "correct", "sample_no", "constituency", "actual_winner", "predicted_winner"
     )
 
 

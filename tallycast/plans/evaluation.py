@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.core.workspace import materialize
 from tallycast.functions.measures import flag
 from tallycast.functions.ordering import first_row
 from tallycast.ml.model import WinnerModel, training_features
@@ -34,16 +35,18 @@ def evaluate(
     scored = stored_predictions(model.score_labelled(features))
     verdicts = _constituency_verdicts(scored)
     write_csv(verdicts, f"{output}/constituencies")
+    cells = materialize(evaluation.confusion_counts(scored))
+    outcomes = materialize(evaluation.contest_outcomes(scored))
     reports = publish_reports(
         output,
         row_accuracy=Report(evaluation.row_accuracy(scored)),
         confusion_matrix=Report(
-            evaluation.top_confusion_matrix(scored), ["actual_rank", "predicted_rank"]
+            evaluation.top_confusion_matrix(cells), ["actual_rank", "predicted_rank"]
         ),
-        class_report=Report(evaluation.class_report(scored), ["class_rank"]),
-        class_averages=Report(evaluation.class_report_averages(scored)),
-        contest_accuracy=Report(evaluation.contest_accuracy(scored)),
-        outcome_samples=Report(evaluation.outcome_samples(scored), ["-correct"]),
+        class_report=Report(evaluation.class_report(cells), ["class_rank"]),
+        class_averages=Report(evaluation.class_report_averages(cells)),
+        contest_accuracy=Report(evaluation.contest_accuracy(outcomes)),
+        outcome_samples=Report(evaluation.outcome_samples(outcomes), ["-correct"]),
     )
     return JobOutput(read_csv(spark, f"{output}/constituencies", verdicts.schema), reports)
 

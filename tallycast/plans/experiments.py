@@ -14,7 +14,7 @@ from tallycast.functions.measures import flag
 from tallycast.ml import validation
 from tallycast.ml.baseline import logistic_baseline
 from tallycast.ml.model import WinnerModel, training_features
-from tallycast.operators.evaluation import contest_accuracy, row_accuracy
+from tallycast.operators.evaluation import contest_accuracy, contest_outcomes, row_accuracy
 from tallycast.plans.output import JobOutput, Report, publish_reports
 from tallycast.plans.training import stored_predictions
 
@@ -58,7 +58,7 @@ def cross_validate(
     reports = publish_reports(
         output,
         fold_row_accuracy=Report(row_accuracy(per_fold.withColumn("data_split", F.lit("")))),
-        fold_contest_accuracy=Report(contest_accuracy(per_fold)),
+        fold_contest_accuracy=Report(contest_accuracy(contest_outcomes(per_fold))),
     )
     return JobOutput(scored, reports)
 

@@ -10,34 +10,39 @@ def _logged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "logged_predictions")
 
 
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_counts(evaluation.without_copies(_logged(spark, data_dir)))
+
+
 def row_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows each model got right, overall and in the train and test splits."""
-    return evaluation.row_accuracy(_logged(spark, data_dir))
+    distinct = evaluation.without_copies(_logged(spark, data_dir), "data_split")
+    return evaluation.row_accuracy(distinct)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's actual against predicted winners, over all classes."""
-    return evaluation.confusion_matrix(_logged(spark, data_dir))
+    return evaluation.confusion_matrix(_cells(spark, data_dir))
 
 
 def top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ten largest classes, with how often they were actual, predicted and hit."""
-    return evaluation.top_classes(_logged(spark, data_dir))
+    return evaluation.top_classes(_cells(spark, data_dir))
 
 
 def top_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion among its ten largest classes."""
-    return evaluation.top_confusion_matrix(_logged(spark, data_dir))
+    return evaluation.top_confusion_matrix(_cells(spark, data_dir))
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support of each model's ten largest classes."""
-    return evaluation.class_report(_logged(spark, data_dir))
+    return evaluation.class_report(_cells(spark, data_dir))
 
 
 def class_report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The micro, macro and weighted averages of each model's class report."""
-    return evaluation.class_report_averages(_logged(spark, data_dir))
+    return evaluation.class_report_averages(_cells(spark, data_dir))
 
 
 def contest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +52,12 @@ def contest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many constituencies each model names the right winner."""
-    return evaluation.contest_accuracy(_logged(spark, data_dir))
+    return evaluation.contest_accuracy(contest_outcomes(spark, data_dir))
 
 
 def outcome_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rightly and ten wrongly named constituencies per model, for a person to inspect."""
-    return evaluation.outcome_samples(_logged(spark, data_dir))
+    return evaluation.outcome_samples(contest_outcomes(spark, data_dir))
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

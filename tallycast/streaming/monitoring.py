@@ -6,7 +6,7 @@ from tallycast.operators.evaluation import (
     MODEL_CLASS,
     PREDICTION,
     class_counts,
-    count_cells,
+    confusion_counts,
     declared,
     with_class_scores,
 )
@@ -26,7 +26,7 @@ class ClassAccuracy(StreamJob):
         return first_deliveries(declared(source).select(*PREDICTION))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.classes.accumulate(class_counts(count_cells(batch)), batch_id)
+        self.classes.accumulate(class_counts(confusion_counts(batch)), batch_id)
 
     def result(self) -> DataFrame:
         return with_class_scores(self.classes.read()).drop("f1_score")

@@ -145,12 +145,13 @@ def test_calls(scored):
 
 
 def test_class_report_and_its_averages(scored):
+    cells = evaluation.confusion_counts(scored)
     assert_rows(
-        evaluation.class_report(scored).drop("model_name"),
+        evaluation.class_report(cells).drop("model_name"),
         [("Blue", 1, 1.0, 5 / 7, 5 / 6, 7), ("Red", 2, 1 / 3, 1.0, 0.5, 1)],
     )
     assert_rows(
-        evaluation.class_report_averages(scored).drop("model_name"),
+        evaluation.class_report_averages(cells).drop("model_name"),
         [
             ("micro", 0.75, 0.75, 0.75, 8),
             ("macro", 2 / 3, 6 / 7, 2 / 3, 8),
@@ -161,7 +162,7 @@ def test_class_report_and_its_averages(scored):
 
 def test_contest_accuracy_depends_on_the_pick(scored):
     assert_rows(
-        evaluation.contest_accuracy(scored).drop("model_name"),
+        evaluation.contest_accuracy(evaluation.contest_outcomes(scored)).drop("model_name"),
         [("first", 4, 3, 1, 0.75), ("confident", 4, 4, 0, 1.0)],
     )
 
