@@ -72,7 +72,7 @@ _PATHS = {
     "model": "folder of the saved model",
     "output": "folder for the job's output",
     "data": "folder of the input tables, each named <table>.parquet",
-    "store": "folder of the stored results table",
+    "store": "folder of the stored results table; the first run fills it from the archive",
 }
 
 _SHOWN_ROWS = 100

@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
+_OUTPUT_FILES = "/{part-*,_SUCCESS,_temporary,.*.crc}"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -29,7 +30,7 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
     system, location = hadoop_path(spark, folder)
     if not system.exists(location):
         return
-    _, output_files = hadoop_path(spark, _GLOB_SYNTAX.sub(r"\\\g<0>", folder) + "/{part-,_}*")
+    _, output_files = hadoop_path(spark, _GLOB_SYNTAX.sub(r"\\\g<0>", folder) + _OUTPUT_FILES)
     if len(system.listStatus(location)) > len(system.globStatus(output_files)):
         raise FileExistsError(f"{folder} holds other files than earlier output; not replacing it")
 

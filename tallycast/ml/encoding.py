@@ -63,7 +63,9 @@ def decode_labels(
     rows: DataFrame, encoders: DataFrame, name: str, code: str, text: str
 ) -> DataFrame:
     """Add column ``text``: what the named encoder's numbers in column ``code`` stand for."""
-    return lookup(rows, _codes(encoders, name, text, code), [code]).select(*rows.columns, text)
+    codes = _codes(encoders, name, text, "label_code")
+    keyed = rows.withColumn("label_code", F.col(code).cast("bigint"))
+    return lookup(keyed, codes, ["label_code"]).select(*rows.columns, text)
 
 
 def encoding_status() -> Column:

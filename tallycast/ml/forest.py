@@ -27,9 +27,9 @@ from tallycast.ml.encoding import MODEL_INPUTS
 from tallycast.ml.splits import with_class_weights
 from tallycast.schemas import CANDIDACY
 
-# Session setting: the most tree nodes to broadcast at once. A node takes about 100 bytes.
-MAX_BROADCAST_NODES = "spark.tallycast.maxBroadcastNodes"
-_DEFAULT_BROADCAST_NODES = 4_000_000
+# Session setting: how much of a forest is broadcast at once.
+MAX_FOREST_BYTES = "spark.tallycast.maxForestBytes"
+_DEFAULT_FOREST_BYTES = 512 * 1024 * 1024
 
 _ROWS_PER_PARTITION = 250_000
 _TREES_PER_GROVE = 25
@@ -102,22 +102,22 @@ class Forest:
         A forest too large to broadcast is applied a few groves at a time, with the running
         votes written out between passes.
         """
-        rows = rows.withColumn("votes", F.array_repeat(F.lit(0.0), self.n_classes))
+        rows = rows.withColumn("_votes", F.array_repeat(F.lit(0.0), self.n_classes))
         passes = self._passes()
         if len(passes) == 1:
             self._all_trees = self._all_trees or self._broadcast(self.groves)
-            rows = rows.withColumn("votes", _add_votes(self._all_trees))
+            rows = rows.withColumn("_votes", _add_votes(self._all_trees))
         else:
             for groves in passes:
                 trees = self._broadcast(groves)
-                rows = materialize(rows.withColumn("votes", _add_votes(trees)))
+                rows = materialize(rows.withColumn("_votes", _add_votes(trees)))
                 trees.destroy()
         n_trees = sum(grove.trees for grove in self.groves)
-        shares = F.transform("votes", lambda votes: votes / n_trees)
-        return rows.withColumn("probabilities", shares).drop("votes")
+        shares = F.transform("_votes", lambda votes: votes / n_trees)
+        return rows.withColumn("probabilities", shares).drop("_votes")
 
     def _passes(self) -> list[list[Grove]]:
-        budget = int(self.spark.conf.get(MAX_BROADCAST_NODES, str(_DEFAULT_BROADCAST_NODES)))
+        budget = _nodes_per_broadcast(self.spark, self.n_classes)
         passes: list[list[Grove]] = []
         for grove in self.groves:
             if passes and sum(each.nodes for each in passes[-1]) + grove.nodes <= budget:
@@ -133,6 +133,11 @@ class Forest:
         return self.spark.sparkContext.broadcast([_as_arrays(tree) for tree in trees])
 
 
+def _nodes_per_broadcast(spark: SparkSession, n_classes: int) -> int:
+    """A node takes 36 bytes in ``_as_arrays``, and every other one, a leaf, 8 more per class."""
+    return int(spark.conf.get(MAX_FOREST_BYTES, str(_DEFAULT_FOREST_BYTES))) // (36 + 4 * n_classes)
+
+
 def _as_arrays(tree: pa.Table) -> tuple[np.ndarray, ...]:
     """One tree's nodes as flat arrays. A leaf is its own child, so rows that reach it stay."""
     own = tree["node"]
@@ -149,7 +154,7 @@ def _as_arrays(tree: pa.Table) -> tuple[np.ndarray, ...]:
 
 
 def _add_votes(trees: Broadcast) -> Column:
-    """The ``votes`` so far plus those of the given trees for each row's ``features``.
+    """The ``_votes`` so far plus those of the given trees for each row's ``features``.
 
     MLlib's transform walks every tree for one row after another and misses the processor's
     cache at nearly each node. Sending a whole batch down one tree at a time gives the same
@@ -170,7 +175,7 @@ def _add_votes(trees: Broadcast) -> Column:
         offsets = np.arange(0, total.size + 1, total.shape[1], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, total.ravel())
 
-    return add_votes("features", "votes")
+    return add_votes("features", "_votes")
 
 
 def _partitions(n_rows: int) -> int:
@@ -202,12 +207,12 @@ def mllib_examples(train: DataFrame, n_rows: int, n_classes: int) -> DataFrame:
     )
 
 
-def _grove_sizes(settings: ForestSettings, n_rows: int) -> list[int]:
-    """Share the trees among groves that are each sure to be small enough to broadcast."""
+def _grove_sizes(settings: ForestSettings, n_rows: int, most_nodes: int) -> list[int]:
+    """Share the trees among groves that cannot outgrow ``most_nodes``, or else hold one tree."""
     most_leaves = min(2**settings.max_depth, n_rows // settings.min_leaf_rows + 1)
     if settings.min_leaf_fraction:
         most_leaves = min(most_leaves, math.ceil(1 / settings.min_leaf_fraction))
-    size = max(1, min(_TREES_PER_GROVE, _DEFAULT_BROADCAST_NODES // (2 * most_leaves)))
+    size = max(1, min(_TREES_PER_GROVE, most_nodes // (2 * most_leaves)))
     return [min(size, settings.trees - start) for start in range(0, settings.trees, size)]
 
 
@@ -238,12 +243,13 @@ def fit_forests(
     if n_rows == 0:
         raise ValueError("there are no training rows to learn from")
     folders = [scratch_folder(spark, "forest") for _ in candidates]
+    most_nodes = _nodes_per_broadcast(spark, n_classes)
     # MLlib seeds partition p with seed + p, so each grove steps past the previous one's seeds.
     step = _partitions(n_rows)
     fits = [
         (replace(settings, trees=size, seed=settings.seed + nth * step), folder, f"grove-{nth:04d}")
         for settings, folder in zip(candidates, folders)
-        for nth, size in enumerate(_grove_sizes(settings, n_rows))
+        for nth, size in enumerate(_grove_sizes(settings, n_rows, most_nodes))
     ]
     examples = mllib_examples(train, n_rows, n_classes).persist()
     try:

@@ -126,11 +126,19 @@ class WinnerModel:
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "WinnerModel":
-        """The model last saved in ``folder``. It needs none of the training data."""
-        saved = CommitLog(spark, folder).latest()
+    def load(cls, spark: SparkSession, folder: str, pin: str | None = None) -> "WinnerModel":
+        """The model last saved in ``folder``. It needs none of the training data.
+
+        Args:
+            pin: a folder in which to note the version loaded. Later loads with the same pin get
+                that version again, even if the model has been replaced meanwhile.
+        """
+        pinned = CommitLog(spark, pin).latest() if pin else None
+        saved = pinned or CommitLog(spark, folder).latest()
         if saved is None:
             raise FileNotFoundError(f"no model has been saved in {folder}")
+        if pin and not pinned:
+            CommitLog(spark, pin).append(saved)
         files = f"{folder}/{saved['version']}"
         groves = [Grove(**grove) for grove in saved["groves"]]
         return cls(

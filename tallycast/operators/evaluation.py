@@ -115,7 +115,8 @@ def _matrix(cells: DataFrame, classes: DataFrame) -> DataFrame:
         )
         for axis in ("actual", "predicted")
     )
-    grid = actual.join(predicted, list(MODEL))
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    grid = actual.repartition(cores, "actual_party").join(predicted, list(MODEL))
     filled = lookup(grid, cells, [*MODEL, "actual_party", "predicted_party"])
     return filled.withColumn("n_rows", or_zero("n_rows"))
 

@@ -25,6 +25,8 @@ def lookup(
         row_bytes: a generous guess at a table row's size; it limits how many are measured.
     """
     on = list(keys)
+    if rows.select(on).dtypes != table.select(on).dtypes:
+        raise TypeError(f"hot keys are matched by hash, so both sides need equal types for {on}")
     small = _copy_if_small(table, row_bytes)
     if small is not None:
         return rows.join(F.broadcast(small), on, how)

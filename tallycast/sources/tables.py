@@ -47,5 +47,10 @@ def stream_table(
         batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # The file source refuses a plain file, but takes a glob that matches a file or a folder.
     pattern = f"{data_dir}/{name}.{{parquet}}"
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return (
+        spark.readStream.schema(TABLES[name])
+        .option("maxBytesPerTrigger", batch_bytes)
+        # By default, a file dated a week before the newest one would silently be skipped.
+        .option("maxFileAge", "36500d")
+        .parquet(pattern)
+    )

@@ -25,12 +25,13 @@ class LiveForecast(StreamJob):
 
     A candidacy's score does not depend on who else is nominated, so a batch scores only its own
     keys and then calls their constituencies again. Nominations with a missing name, or one that
-    the model has never seen, go to ``set_aside``.
+    the model has never seen, go to ``set_aside``. A resumed stream keeps the model version that
+    it began with, so that all its scores stay comparable.
     """
 
     def __init__(self, results: DataFrame, party_groups: DataFrame, model_folder: str, folder: str):
         super().__init__(results.sparkSession, folder)
-        self._model = WinnerModel.load(self.spark, model_folder)
+        self._model = WinnerModel.load(self.spark, model_folder, pin=f"{folder}/model")
         periods = self._model.settings.periods
         self._history = period_slice(results, periods.prev, periods.cur)
         self._profiles = materialize(party_profiles(results, party_groups, periods.cur))

@@ -44,6 +44,7 @@ def test_preprocessing_publishes_results_and_accounts_for_every_line(spark, file
 
 
 def test_junk_stops_a_strict_run_and_excess_votes_only_warn(spark, files, tmp_path, caplog):
+    # Two faulty lines, made up for the test.
     extra = "5,Junk,10,b,many,,,,,,,\n6,Over,10,b,11,,,,,,,\n"
     (tmp_path / "2021.csv").write_text(small_election.TRIPLET_SHEET + extra)
     with pytest.raises(JunkCountError, match="junk_count in sheet 2"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallycast.config import ForestSettings, Periods, TrainingSettings
 from tallycast.ml.baseline import logistic_baseline
-from tallycast.ml.forest import MAX_BROADCAST_NODES
+from tallycast.ml.forest import MAX_FOREST_BYTES
 from tallycast.ml.model import WinnerModel, training_features
 from tallycast.operators.features import build_features
 from tallycast.plans.evaluation import evaluate
@@ -54,7 +54,7 @@ def test_batch_scoring_equals_mllibs_own(model, features):
 
 
 def test_a_forest_too_large_to_broadcast_scores_alike_in_passes(spark, model, features):
-    with settings(spark, {MAX_BROADCAST_NODES: 1}):
+    with settings(spark, {MAX_FOREST_BYTES: 1}):
         in_passes = probabilities(model, features)
     assert in_passes == probabilities(model, features)
 
@@ -74,14 +74,14 @@ def test_saving_replaces_the_model_without_breaking_its_users(spark, model, feat
     with pytest.raises(FileNotFoundError):
         WinnerModel.load(spark, folder)
     model.save(folder)
-    in_use = WinnerModel.load(spark, folder)
+    in_use = WinnerModel.load(spark, folder, pin=f"{folder}/pin")
     one_class = features.withColumn("winning_party", F.lit("Red"))
     WinnerModel.train(one_class, TrainingSettings(forest=ForestSettings(trees=1))).save(folder)
 
     replacement = WinnerModel.load(spark, folder)
     assert replacement.classes == ["Red"]
     assert {tuple(each) for each in probabilities(replacement, features).values()} == {(1.0,)}
-    assert in_use.settings == SMALL
+    assert WinnerModel.load(spark, folder, pin=f"{folder}/pin").settings == in_use.settings == SMALL
     assert probabilities(in_use, features) == probabilities(model, features)
 
 

@@ -47,3 +47,8 @@ def test_a_few_very_wide_rows_are_not_broadcast(spark, tight_limits, capsys):
         for text, broadcast in (("short", True), ("long" * 1000, False)):
             lookup(rows, frame(spark, "key long, label string", [(1, text)]), ["key"]).explain()
             assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="equal types"):
+        lookup(skewed(spark, 6), frame(spark, "key int, label string", [(1, "a")]), ["key"])

@@ -1,6 +1,8 @@
 """Streams give the batch answer, whatever the batches, their order and the stops in between."""
 
 import itertools
+import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -106,3 +108,16 @@ def test_a_backlog_is_worked_off_in_small_batches(spark, odd_dir, tmp_path):
     result = job.catch_up(stream_table(spark, odd_dir, "logged_predictions", batch_bytes=1))
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
     assert_matches_sql(result, odd_dir, predictions_sql.CLASS_SCORES)
+
+
+def test_a_file_that_arrives_years_late_is_still_read(spark, odd_dir, tmp_path):
+    rows = odd_tables(seed=1)["count_updates"]
+    job = streaming.LatestCounts(spark, str(tmp_path / "job"))
+    for part, age_in_days in enumerate([0, 4000]):
+        add_file(tmp_path, "count_updates", rows[part::2])
+        written_at = time.time() - age_in_days * 86_400
+        os.utime(tmp_path / f"count_updates.parquet/part-{part}.parquet", (written_at, written_at))
+        running = job.start(stream_table(spark, str(tmp_path), "count_updates"), "1 second")
+        running.processAllAvailable()
+        running.stop()
+    assert_matches_sql(job.result(), odd_dir, streams_sql.LATEST_COUNTS)
