@@ -6,6 +6,7 @@ independent, so together the groves are the forest that was asked for. Each is s
 it is grown, in MLlib's own format, so the whole forest never has to fit in memory.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
@@ -27,6 +28,8 @@ from tallycast.ml.encoding import MODEL_INPUTS
 from tallycast.ml.splits import with_class_weights
 from tallycast.schemas import CANDIDACY
 
+log = logging.getLogger(__name__)
+
 # Session setting: how much of a forest is broadcast at once.
 MAX_FOREST_BYTES = "spark.tallycast.maxForestBytes"
 _DEFAULT_FOREST_BYTES = 512 * 1024 * 1024
@@ -213,6 +216,8 @@ def _grove_sizes(settings: ForestSettings, n_rows: int, most_nodes: int) -> list
     if settings.min_leaf_fraction:
         most_leaves = min(most_leaves, math.ceil(1 / settings.min_leaf_fraction))
     size = max(1, min(_TREES_PER_GROVE, most_nodes // (2 * most_leaves)))
+    if size < min(_TREES_PER_GROVE, settings.trees):
+        log.warning("trees may reach %d leaves; set min_leaf_fraction to bound them", most_leaves)
     return [min(size, settings.trees - start) for start in range(0, settings.trees, size)]
 
 

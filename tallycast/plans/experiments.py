@@ -18,7 +18,7 @@ from tallycast.operators.evaluation import contest_accuracy, contest_outcomes, r
 from tallycast.plans.output import JobOutput, Report, publish_reports
 from tallycast.plans.training import stored_predictions
 
-# Deep trees mostly memorise constituencies, which is of no use on those held out.
+# Smaller than the production forest, because these models are fitted only to be measured.
 HELD_OUT_SETTINGS = TrainingSettings(forest=ForestSettings(trees=50, max_depth=10))
 TUNING_GRID = tuple(
     ForestSettings(trees=trees, max_depth=depth, min_leaf_rows=leaf)

@@ -38,7 +38,10 @@ class SheetFile:
 def read_sheet_files(
     spark: SparkSession, files: Sequence[SheetFile]
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``sheets`` and ``sheet_lines`` tables. Ids rise in the order of files and lines."""
+    """The ``sheets`` and ``sheet_lines`` tables. Ids rise in the order of files and lines.
+
+    A file's header is its first record that is not empty.
+    """
     uris = [_file_uri(spark, file.path) for file in files]
     if not uris or len(set(uris)) < len(uris):
         raise ValueError("name at least one sheet file, and none of them twice")
@@ -60,10 +63,15 @@ def read_sheet_files(
     lines = lookup(numbered, listed.select("uri", "sheet_id"), ["uri"], "inner")
     records = _join_broken_records(lines.withColumn("line_id", line_id).select(SHEET_LINES.names))
 
-    is_header = F.col("line_id") % LINES_PER_SHEET == 1
-    headers = records.where(is_header).withColumnRenamed("line_text", "header_line")
-    sheets = materialize(listed.join(headers, "sheet_id").select(SHEETS.names))
-    return sheets, records.where(~is_header)
+    filled = records.where(F.col("line_text") != "")
+    starts = filled.groupBy("sheet_id").agg(F.min("line_id").alias("header_id"))
+    records = lookup(records, starts, ["sheet_id"], "inner", row_bytes=32)
+    headers = records.where(F.col("line_id") == F.col("header_id"))
+    sheets = listed.join(headers, "sheet_id", "left").withColumn(
+        "header_line", F.coalesce("line_text", F.lit(""))
+    )
+    below = records.where(F.col("line_id") > F.col("header_id"))
+    return materialize(sheets.select(SHEETS.names)), below.select(SHEET_LINES.names)
 
 
 def _file_uri(spark: SparkSession, path: str) -> str:

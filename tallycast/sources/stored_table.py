@@ -86,6 +86,12 @@ class StoredTable:
         sums = [F.sum(name).alias(name) for name in self._values]
         self.upsert(both.groupBy(*self._keys).agg(*sums), batch_id)
 
+    def obsolete_folders(self) -> list[str]:
+        """The segment folders that no new reader needs, for an operator to expire."""
+        valid = {segment["number"] for segment in self._state()["segments"]}
+        earlier = [self._segment_folder(n) for n in range(max(valid, default=0)) if n not in valid]
+        return [folder for folder in earlier if exists(self._spark, folder)]
+
     def _state(self) -> dict:
         return self._log.latest() or {"buckets": self._new_buckets, "batch_id": -1, "segments": []}
 
@@ -120,8 +126,11 @@ class StoredTable:
         return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*folders)
 
     def _newest(self, scan: DataFrame, segments: list[dict]) -> DataFrame:
-        """Each key's latest version. The oldest segment, usually by far the largest, is only
-        filtered against the others rather than aggregated with them."""
+        """Each key's latest version.
+
+        The oldest segment is usually by far the largest, so it is only filtered against the
+        others rather than aggregated with them.
+        """
         columns = self._schema.names
         if len(segments) < 2:
             return scan.select(columns)

@@ -81,6 +81,13 @@ def test_a_split_sheet_file_keeps_its_order_and_its_multi_line_records(spark, tm
     assert found[-1].line_id == 2 * LINES_PER_SHEET + 2
 
 
+def test_empty_lines_before_the_header_and_empty_files_do_no_harm(spark, tmp_path):
+    files = [sheet_file(tmp_path, "a.csv", "\n\nName\nAsh\n"), sheet_file(tmp_path, "b.csv", "")]
+    sheets, lines = read_sheet_files(spark, files)
+    assert_rows(sheets.select("sheet_id", "header_line"), [(1, "Name"), (2, "")])
+    assert_rows(lines, [(LINES_PER_SHEET + 4, 1, "Ash")])
+
+
 def test_a_quote_that_never_closes_fails_the_read(spark, tmp_path):
     file = sheet_file(tmp_path, "a.csv", 'Name,Total\nfine,1\n"open,2\nswallowed,3\n')
     with pytest.raises(PySparkException, match="unbalanced quotes in sheet 1 at line 3"):

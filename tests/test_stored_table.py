@@ -29,6 +29,7 @@ def test_many_upserts_behave_like_a_dictionary_and_are_compacted(spark, table, t
         table.upsert(frame(spark, COLUMNS, [(*key, votes) for key, votes in changes.items()]))
         assert_rows(table.read(), [(*key, votes) for key, votes in expected.items()])
     assert len(CommitLog(spark, str(tmp_path)).latest()["segments"]) == 3
+    assert table.obsolete_folders() == [f"{tmp_path}/segment={number}" for number in range(8)]
 
     reopened = StoredTable(spark, str(tmp_path), COLUMNS, ["place", "party"], buckets=64)
     wanted = frame(spark, "place string", [("c",), ("c",), ("z",)])
