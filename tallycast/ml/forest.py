@@ -147,6 +147,9 @@ def _as_arrays(tree: pa.Table) -> tuple[np.ndarray, ...]:
     children = np.column_stack([tree[side].fill_null(own).to_numpy() for side in ("left", "right")])
     is_leaf = tree["left"].is_null().to_numpy()
     counts = tree["class_counts"].combine_chunks().flatten().to_numpy().reshape(is_leaf.sum(), -1)
+    if not counts.any():
+        # From a handful of rows a tree may draw none. It then favours no class.
+        counts = np.ones_like(counts)
     return (
         tree["input"].fill_null(0).to_numpy().astype(np.intp),
         tree["threshold"].fill_null(0.0).to_numpy(),

@@ -8,6 +8,7 @@ from tallycast.functions.measures import percent
 from tallycast.functions.ordering import MOST_CONFIDENT, first_row
 from tallycast.operators.evaluation import MODEL, MODEL_CONTEST, as_model
 from tallycast.operators.standings import at_rank
+from tallycast.schemas import FORECAST
 from tallycast.skew import Groups, by_group, top_rows
 
 NO_RUNNER_UP = "None"
@@ -34,7 +35,7 @@ def call_contests(scored: DataFrame) -> DataFrame:
         )
 
     needed = scored.select(*MODEL_CONTEST, "party", "predicted_winner", "prediction_confidence")
-    return by_group(needed, MODEL_CONTEST, call)
+    return by_group(needed, MODEL_CONTEST, call).select(*MODEL, *FORECAST.names)
 
 
 def call_constituencies(scored: DataFrame) -> DataFrame:
@@ -44,15 +45,11 @@ def call_constituencies(scored: DataFrame) -> DataFrame:
 
 def call_winners(scored: DataFrame) -> DataFrame:
     """Only the winner and confidence of each call, which one aggregation can give."""
-    return (
-        scored.groupBy(*MODEL_CONTEST)
-        .agg(first_row([*MOST_CONFIDENT, "predicted_winner"]).alias("top"))
-        .select(
-            *MODEL_CONTEST,
-            F.col("top.predicted_winner").alias("predicted_winning_party"),
-            F.col("top.prediction_confidence").alias("confidence"),
-        )
+    winner = first_row([*MOST_CONFIDENT, "predicted_winner"])["predicted_winner"]
+    called = scored.groupBy(*MODEL_CONTEST).agg(
+        winner.alias("predicted_winning_party"), F.max("prediction_confidence").alias("confidence")
     )
+    return called.select(*MODEL, "constituency", "predicted_winning_party", "confidence")
 
 
 def seat_distribution(calls: DataFrame) -> DataFrame:

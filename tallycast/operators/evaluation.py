@@ -16,7 +16,8 @@ from tallycast.functions.ordering import MOST_CONFIDENT, first_row
 from tallycast.skew import lookup, top_rows
 
 MODEL = ("model_name",)
-MODEL_CONTEST = ("model_name", "constituency")
+# Spark sorts fastest when the first key tells most rows apart, so the constituency leads.
+MODEL_CONTEST = ("constituency", "model_name")
 MODEL_CLASS = ("model_name", "class_name")
 PREDICTION = (*MODEL_CONTEST, "party", "winning_party", "predicted_winner")
 
@@ -190,7 +191,7 @@ def contest_outcomes(scored: DataFrame) -> DataFrame:
     ]
     return (
         _picked_rows(scored)
-        .select(*MODEL_CONTEST, fan_out(*outcomes))
+        .select(*MODEL, "constituency", fan_out(*outcomes))
         .withColumn("correct", flag(F.col("predicted_winner") == F.col("actual_winner")))
     )
 

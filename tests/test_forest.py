@@ -85,6 +85,14 @@ def test_saving_replaces_the_model_without_breaking_its_users(spark, model, feat
     assert probabilities(in_use, features) == probabilities(model, features)
 
 
+def test_trees_that_draw_no_rows_leave_the_probabilities_whole(features):
+    two_rows = features.where("constituency = 'Hot' AND party IN ('Red', 'Blue')")
+    labelled = two_rows.withColumn("winning_party", F.col("party"))
+    model = WinnerModel.train(labelled, SMALL)
+    assert not model.forest.shape().where("n_rows_drawn = 0").isEmpty()
+    assert [sum(each) for each in probabilities(model, labelled).values()] == pytest.approx([1, 1])
+
+
 def test_nothing_to_learn_from_is_an_error(features):
     with pytest.raises(ValueError, match="no labelled rows"):
         WinnerModel.train(features.limit(0), SMALL)
