@@ -107,8 +107,8 @@ def unmatched_constituencies(results: DataFrame, periods: Periods = Periods()) -
     )
 
 
-def link_respelled_constituencies(results: DataFrame) -> DataFrame:
-    """Per name: the most recent spelling in its chain of respellings, and the chain's extent."""
+def _families(results: DataFrame) -> DataFrame:
+    """Per name: the figures of its family, which is all names that respellings connect it to."""
     names = materialize(_name_years(results))
     links = _respellings(names).select(
         F.col("constituency").alias("a"), F.col("smallest").alias("b")
@@ -122,20 +122,29 @@ def link_respelled_constituencies(results: DataFrame) -> DataFrame:
             first_row(["-year", "constituency"])["constituency"].alias("canonical_name"),
             F.count_if(F.col("nth_year") == 0).alias("n_spellings"),
             F.count_distinct("year").alias("n_years"),
+            F.count("year").alias("n_contests"),
         )
     )
     return names.join(lookup(members, families, ["component"]), "constituency", "left").select(
         "constituency",
         F.coalesce("canonical_name", "constituency").alias("canonical_name"),
         F.coalesce("n_spellings", F.lit(1)).alias("n_spellings"),
-        F.coalesce("n_years", F.size("years")).alias("n_years"),
+        *[F.coalesce(name, F.size("years")).alias(name) for name in ("n_years", "n_contests")],
     )
 
 
+def link_respelled_constituencies(results: DataFrame) -> DataFrame:
+    """Per name: the most recent spelling in its chain of respellings, and the chain's extent."""
+    return _families(results).drop("n_contests")
+
+
 def unify_spellings(results: DataFrame) -> DataFrame:
-    """The results under each constituency's most recent name, so that it regains its history."""
-    links = link_respelled_constituencies(results)
-    renamed = links.where(F.col("constituency") != F.col("canonical_name"))
+    """The results under each constituency's most recent name, so that it regains its history.
+
+    A family with two names in one year holds different places, and is left as it is.
+    """
+    is_one_place = F.col("n_contests") == F.col("n_years")
+    renamed = _families(results).where(is_one_place & (F.col("n_spellings") > 1))
     joined = lookup(results, renamed.select("constituency", "canonical_name"), ["constituency"])
     unified = joined.withColumn("constituency", F.coalesce("canonical_name", "constituency"))
     return unified.select(results.columns)

@@ -82,8 +82,15 @@ SELECT r.constituency, first(other ORDER BY list_max(years) DESC, other) AS cano
 FROM reached r JOIN names n ON n.constituency = r.other GROUP BY r.constituency"""
 
 RESULTS_UNDER_LATEST_NAMES = f"""
-SELECT r.* REPLACE (canonical_name AS constituency)
-FROM contest_results r JOIN ({NAME_FAMILIES}) f ON f.constituency = r.constituency"""
+WITH named AS (
+    SELECT r.*, canonical_name
+    FROM contest_results r JOIN ({NAME_FAMILIES}) f ON f.constituency = r.constituency
+), ambiguous AS (
+    SELECT canonical_name FROM named
+    GROUP BY canonical_name, year HAVING count(DISTINCT constituency) > 1)
+SELECT * EXCLUDE (canonical_name) REPLACE (
+    if(canonical_name IN (FROM ambiguous), constituency, canonical_name) AS constituency)
+FROM named"""
 
 RESULTS_AFTER_CSV = """
 SELECT nullif(constituency, '') AS constituency, year, nullif(party, '') AS party, votes,

@@ -75,6 +75,7 @@ def _results(draw):
         )
     runaway = [("Boom", 2016, "Red", 1, 1, "Red"), ("Boom", 2021, "Red", 10**6, 10**6, "Red")]
     spellings = {"Ok": 2011, "Oak": 2016, "Oaks": 2021, "oak": 2021, "Oaak": 2021, "Elm": 2016}
+    spellings |= {"Birch": 2011, "Berch": 2016, "Bergh": 2021}
     respelled = [(name, year, "Red", _maybe(draw, 5), 9, "Red") for name, year in spellings.items()]
     return _with_copies(draw, rows) + runaway + respelled
 

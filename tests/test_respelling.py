@@ -6,7 +6,11 @@ from random import Random
 import pytest
 
 from tallycast.operators.components import connected_components
-from tallycast.operators.respelling import link_respelled_constituencies, unmatched_constituencies
+from tallycast.operators.respelling import (
+    link_respelled_constituencies,
+    unify_spellings,
+    unmatched_constituencies,
+)
 from tests.helpers import assert_rows, frame
 
 
@@ -61,6 +65,13 @@ def test_families_are_the_closure_of_all_links(spark, years):
     assert_rows(link_respelled_constituencies(as_results(spark, years)), expected)
 
 
+def test_spellings_are_unified_only_where_they_are_surely_one_place(spark):
+    chain = {"Birch": {2011}, "Berch": {2016}, "Bergh": {2021}}
+    fork = {"Oak": {2016}, "Oaks": {2021}, "Yak": {2021}}
+    expected = as_results(spark, {"Bergh": {2011, 2016, 2021}} | fork).collect()
+    assert_rows(unify_spellings(as_results(spark, chain | fork)), expected)
+
+
 def test_thousands_of_names_that_differ_in_one_place_are_counted_without_pairing(spark):
     names = [f"Ward {chr(0x4E00 + number)}" for number in range(20_000)]
     years = {name: {2016 + 5 * (number % 2)} for number, name in enumerate(names)}
