@@ -1,13 +1,16 @@
 """CSV with a header: how results, forecasts and reports are published and handed over."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast.core.files import check_replaceable
+from tallycast.functions.csv_cells import has_odd_quotes
 from tallycast.schemas import FORECAST, PARTY_GROUPS, RESULTS
 
 # A file whose cells may hold line breaks is read by one task, so files are kept moderate.
 _ROWS_PER_FILE = 1_000_000
+_LARGE_FILE_BYTES = 256 * 1024 * 1024
 # Spark reads a quoted empty cell as null unless null is given some other spelling.
 _UNUSED_NULL_SPELLING = chr(0xFFFE) * 2
 
@@ -29,16 +32,14 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    *,
     keep_empty_text: bool = True,
-    line_breaks: bool = True,
+    split_files: bool = False,
 ) -> DataFrame:
     """Read CSV with a declared schema, failing on a wrong header or a malformed row.
 
     Args:
         keep_empty_text: tell ``""`` from an empty cell; otherwise both are null.
-        line_breaks: allow line breaks inside quoted cells. Without them Spark can split a
-            large file among many tasks.
+        split_files: share a large file among many tasks. No cell may then hold a line break.
     """
     return spark.read.csv(
         path,
@@ -47,7 +48,7 @@ def read_csv(
         enforceSchema=False,
         mode="FAILFAST",
         escape='"',
-        multiLine=line_breaks,
+        multiLine=not split_files,
         nullValue=_UNUSED_NULL_SPELLING if keep_empty_text else "",
     )
 
@@ -57,9 +58,17 @@ def write_results(results: DataFrame, folder: str) -> None:
     write_csv(results.select(RESULTS.names), folder)
 
 
-def read_results(spark: SparkSession, path: str, **options: bool) -> DataFrame:
-    """Read the long results table; the options are those of ``read_csv``."""
-    return read_csv(spark, path, RESULTS, **options)
+def read_results(spark: SparkSession, path: str, keep_empty_text: bool = True) -> DataFrame:
+    """Read the long results table, splitting oversized files from other tools where possible."""
+    return read_csv(spark, path, RESULTS, keep_empty_text, _should_split(spark, path))
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and no record runs over several lines."""
+    files = spark.read.format("binaryFile").load(path)
+    if files.where(F.col("length") > _LARGE_FILE_BYTES).isEmpty():
+        return False
+    return spark.read.text(path).where(has_odd_quotes(F.col("value"))).isEmpty()
 
 
 def write_forecast(forecast: DataFrame, folder: str) -> None:

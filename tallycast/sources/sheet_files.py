@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallycast.core.files import hadoop_path
 from tallycast.core.frames import local_table, require
 from tallycast.core.workspace import materialize
-from tallycast.functions.csv_cells import closes_quoted_cell, opens_quoted_cell
+from tallycast.functions.csv_cells import closes_quoted_cell, has_odd_quotes, opens_quoted_cell
 from tallycast.schemas import LAYOUTS, SHEETS, SHEET_LINES
 from tallycast.skew import lookup, number_rows, number_slices
 
@@ -88,9 +88,8 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
     file order. If they do not, the quoting is broken and the job fails rather than guess.
     """
     text = F.col("line_text")
-    odd_quotes = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
     ends = materialize(
-        lines.where(odd_quotes)
+        lines.where(has_odd_quotes(text))
         .select(
             "sheet_id",
             "line_id",

@@ -17,6 +17,8 @@ from tallycast.skew import lookup
 # This many segments of one generation are rewritten as one of the next, so that both the number
 # of segments and the number of times a row is rewritten grow logarithmically.
 _SEGMENTS_PER_GENERATION = 8
+# Buckets prune reads but do not limit parallelism, so more would mainly add small files.
+_MOST_BUCKETS = 128
 
 
 class StoredTable:
@@ -24,7 +26,7 @@ class StoredTable:
 
     Args:
         keys: the key columns. Rows are bucketed by the first, to prune ``read_matching``.
-        buckets: number of buckets of a new table; by default one per core.
+        buckets: number of buckets of a new table; by default one per core, within a limit.
     """
 
     def __init__(
@@ -40,7 +42,7 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._values = [name for name in self._schema.names if name not in keys]
-        self._new_buckets = buckets or spark.sparkContext.defaultParallelism
+        self._new_buckets = buckets or min(spark.sparkContext.defaultParallelism, _MOST_BUCKETS)
         self._log = CommitLog(spark, folder)
 
     def is_new(self) -> bool:

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallycast.core.files import CommitLog
 from tallycast.core.workspace import application_folder, materialize, scratch_scope
@@ -36,12 +37,18 @@ def test_forecast_keeps_the_text_none_and_every_digit(spark, tmp_path):
     assert csv_tables.read_forecast(spark, str(tmp_path)).collect() == rows
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_results_written_by_another_tool_are_read(spark, tmp_path, line_breaks):
+@pytest.mark.parametrize(("gap", "is_split"), [(" ", True), ("\n", False)])
+def test_a_large_file_from_another_tool_is_split_if_that_is_safe(
+    spark, tmp_path, monkeypatch, gap, is_split
+):
     path = tmp_path / "results.csv"
-    path.write_bytes(f'{",".join(RESULTS.names)}\r\n"A, ""B""",2021,NA,,7,\r\n'.encode())
-    found = csv_tables.read_results(spark, str(path), line_breaks=line_breaks)
-    assert_rows(found, [('A, "B"', 2021, "NA", None, 7, None)])
+    records = [",".join(RESULTS.names), *[f'"A,{gap}""B""",2021,NA,,7,""'] * 200]
+    path.write_bytes("\r\n".join(records).encode())
+    monkeypatch.setattr(csv_tables, "_LARGE_FILE_BYTES", 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        found = csv_tables.read_results(spark, str(path))
+        assert_rows(found, [(f'A,{gap}"B"', 2021, "NA", None, 7, "")] * 200)
+        assert (found.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
 def test_a_csv_with_other_columns_is_refused(spark, tmp_path):
