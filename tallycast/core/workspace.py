@@ -7,9 +7,10 @@ costs a re-read and never a result.
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a Parquet table that later steps can prune and size."""
-    folder = scratch_folder(rows.sparkSession, "table")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -64,3 +68,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for folder in made:
             system, location = hadoop_path(spark, folder)
             system.delete(location, True)
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result and then remove the scratch tables that led to it.
+
+    The job's first argument is a session or a DataFrame.
+    """
+
+    @wraps(job)
+    def run(source: SparkSession | DataFrame, *args, **kwargs) -> DataFrame:
+        spark = source.sparkSession if isinstance(source, DataFrame) else source
+        folder = scratch_folder(spark, "result")
+        with scratch_scope(spark):
+            return _write_and_read(job(source, *args, **kwargs), folder)
+
+    return run

@@ -15,11 +15,11 @@ from tallycast.skew import lookup
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)``: each ``node`` that has a neighbour, and one name per ``component``."""
-    edges = materialize(_simple(edges))
+    edges = materialize(simple_edges(edges))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        merge = materialize(_least_neighbours(edges, seed=len(merges)))
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", merge), "b", merge)))
+        merge = materialize(least_neighbours(edges, seed=len(merges)))
+        edges = materialize(simple_edges(_relabel(_relabel(edges, "a", merge), "b", merge)))
         merges.append(merge)
 
     # Going backwards, every join is only as large as the graph was at that step.
@@ -29,12 +29,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _simple(edges: DataFrame) -> DataFrame:
+def simple_edges(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats, each with its lesser end first."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``component`` it joins: itself or a neighbour, by least hash."""
+
     def priority(end: str) -> Column:
         return record(draw=F.xxhash64(F.lit(seed), end), name=F.col(end))
 
