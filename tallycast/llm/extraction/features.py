@@ -32,6 +32,8 @@ _NAME_CUES = {
 }
 _CUE_WORDS = {cue: frozenset(words.split()) for cue, words in _NAME_CUES.items()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names like "has-sidebar" or "tag-ads" describe an element without saying what it is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 # Ancestors that tell something by themselves.
 _TELLING_TAGS = frozenset([*_TAG_CUES, "blockquote", "figure", "ol", "table", "ul"])
 # Stock phrases of page furniture.
@@ -93,7 +95,8 @@ def _own_cue(element: Element) -> str | None:
     if by_tag not in (None, "content") or element.tag in _WHOLE_PAGE:
         return by_tag
     custom_tag = element.tag if "-" in element.tag else ""
-    words = {word.lower() for word in _NAME_WORD.findall(f"{element.names} {custom_tag}")}
+    names = _MODIFIER.sub("", f"{element.names} {custom_tag}")
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
     return next((cue for cue, known in _CUE_WORDS.items() if words & known), by_tag)
 
 

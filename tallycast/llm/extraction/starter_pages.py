@@ -159,9 +159,10 @@ class _Composer:
         return self._kept(kind, stock + self._prose())
 
     def _section(self) -> str:
-        passages = self._many(self._passage, 4)
         if self._style == "bare":
-            return self._kept("p", f"{self._words(60)} {self._words(60)}.") + passages
+            lead = self._kept("p", f"{self._words(60)} {self._words(60)}.")
+            return lead + self._many(self._passage, 4)
+        passages = self._many(self._passage, 4)
         passages = f"<section>{passages}</section>" if self._often(0.15) else passages
         inserts = self._some(self._advert, self._aside, self._form, self._notice, share=0.06)
         return passages + inserts
