@@ -37,6 +37,7 @@ _KIND_OF_BYTE = bytes(
 )
 _COMMON_WORDS = 200
 _KNOTS = (-1.0, 1.0)
+_SPLICED_SHARE = 0.15
 
 
 @dataclass(frozen=True)
@@ -105,9 +106,11 @@ def fit_quality_model(
     centre, spread = lines.measures.mean(axis=0), np.maximum(lines.measures.std(axis=0), 0.02)
 
     line_labels = _label_lines(lines.own_features(centre, spread), lines, is_good, ridge)
-    features = lines.features(centre, spread)
-    field = ChainField.fit(features, line_labels, lines.bounds, ridge)
-    share = lines.weighted_share(field.marginals(features, lines.bounds))
+    order = _spliced_order(len(line_labels))
+    spliced = _Lines(lines.measures[order], lines.lengths[order], lines.bounds)
+    features = spliced.features(centre, spread)
+    field = ChainField.fit(features, line_labels[order], spliced.bounds, ridge)
+    share = lines.weighted_share(field.marginals(lines.features(centre, spread), lines.bounds))
     curve = fit_logistic(_curve_inputs(share), is_good.astype(float), ridge=0.01)
     return QualityModel(common_words, centre, spread, field, curve)
 
@@ -137,6 +140,18 @@ def _label_lines(
     return is_good[document] | (looks_good & explained[document])
 
 
+def _spliced_order(n_lines: int) -> np.ndarray:
+    """The lines in their order, but for some that swap places across documents.
+
+    Labelled documents are mostly of one kind throughout. From them alone, the field would learn
+    that a line never differs from its neighbours.
+    """
+    random, order = np.random.default_rng(0), np.arange(n_lines)
+    moved = np.flatnonzero(random.random(n_lines) < _SPLICED_SHARE)
+    order[moved] = random.permutation(moved)
+    return order
+
+
 def _curve_inputs(share: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(share)), share - 0.5])
 
