@@ -6,20 +6,22 @@ and Liu, 1968), so voters that echo each other are not counted twice. It is fitt
 maximisation to the counts of vote patterns, which are few however large the corpus is.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from tallycast.llm.common.fitting import sigmoid
 
-_STEPS = 30
+_STEPS = 100
+# Weaker dependencies are left out, or they would explain what the label is there to explain.
+_LEAST_CORRELATION = 0.4
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """``pair_chances[label, i, j, a, b]`` is the chance that voter i says a and voter j says b.
 
-    ``parents`` names the voter that each one depends on; the root names itself.
+    ``parents`` names the voter that each one depends on; an independent one names itself.
     """
 
     prior: float
@@ -31,16 +33,16 @@ class LabelModel:
         """Fit to rows of votes that occur ``counts`` times. A label is 0, 1, or NaN if unknown.
 
         Known labels keep the hidden label from drifting to something other than toxicity, so
-        together they weigh at least as much as all other rows. With none, any vote starts out
-        meaning toxic.
+        together they weigh at least as much as all other rows. The search starts from the belief
+        that a text with two votes is toxic.
         """
         known = ~np.isnan(labels)
-        boost = max(1.0, counts[~known].sum() / max(counts[known].sum(), 1))
-        weights = np.where(known, counts, counts / boost if known.any() else counts)
-        beliefs = np.where(known, labels, votes.any(axis=1))
-        model = cls._best_for(votes, weights * known if known.any() else weights, beliefs)
+        surplus = max(1.0, counts[~known].sum() / counts[known].sum()) if known.any() else 1.0
+        weights = np.where(known, counts, counts / surplus)
+        beliefs = np.minimum(votes.sum(axis=1) / 2, 1) ** 2
         for _ in range(_STEPS):
-            model = cls._best_for(votes, weights, np.where(known, labels, model.posterior(votes)))
+            model = cls._best_for(votes, weights, np.where(known, labels, beliefs))
+            beliefs = model.posterior(votes)
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -75,7 +77,7 @@ class LabelModel:
     def _best_for(cls, votes: np.ndarray, weights: np.ndarray, beliefs: np.ndarray) -> "LabelModel":
         says = np.stack([~votes, votes], axis=2).astype(float)
         masses = np.stack([1 - beliefs, beliefs]) * weights
-        counts = np.einsum("ln,nia,njb->lijab", masses, says, says)
+        counts = np.einsum("ln,nia,njb->lijab", masses, says, says, optimize=True)
         # Each label is lent one average text, so that a voter never heard favours neither.
         at_large = (counts.sum(axis=0) + 1e-3) / (weights.sum() + 4e-3)
         chances = (counts + at_large) / (masses.sum(axis=1) + 1)[:, None, None, None, None]
@@ -83,14 +85,17 @@ class LabelModel:
 
         apart = chances.sum(axis=4, keepdims=True) * chances.sum(axis=3, keepdims=True)
         information = (chances * np.log(chances / apart)).sum(axis=(3, 4))
-        return cls(prior, chances, _heaviest_tree(np.tensordot([1 - prior, prior], information, 1)))
+        independent = cls(prior, chances, np.arange(votes.shape[1]))
+        is_strong = np.abs(independent.correlations) >= _LEAST_CORRELATION
+        gains = np.tensordot([1 - prior, prior], information, axes=1) * is_strong
+        return replace(independent, parents=_heaviest_forest(gains))
 
 
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    """The parents in a maximum spanning tree, by Prim's algorithm."""
-    parents, inside = np.zeros(len(weights), int), np.arange(len(weights)) == 0
+def _heaviest_forest(gains: np.ndarray) -> np.ndarray:
+    """The parents in a maximum spanning tree, by Prim's algorithm, less the links without gain."""
+    parents, inside = np.arange(len(gains)), np.arange(len(gains)) == 0
     while not inside.all():
-        crossing = np.where(inside[:, None] & ~inside, weights, -np.inf)
+        crossing = np.where(inside[:, None] & ~inside, gains, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        parents[child], inside[child] = parent if gains[parent, child] > 0 else child, True
     return parents
