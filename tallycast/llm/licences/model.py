@@ -95,12 +95,18 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarra
     return scale, shift * unknown
 
 
+def _excerpt(words: list[str], chance: random.Random) -> list[str]:
+    size = chance.randint(8, len(words))
+    start = chance.randint(0, len(words) - size)
+    return [word for word in words[start : start + size] if chance.random() > 0.05]
+
+
 def _examples(
     templates: Mapping[str, Sequence[str]], per_family: int, chance: random.Random
 ) -> list[dict]:
     def in_use(core: str) -> str:
         words = core.split()
-        kept = [word for word in words if len(words) < 10 or chance.random() > 0.08]
+        kept = words if len(words) < 10 else _excerpt(words, chance)
         prose = chance.choices(_PROSE_WORDS, k=chance.choice([0, 0, 5, 40]))
         notice = [chance.choice(OPENINGS), *kept, chance.choice(CLOSINGS)]
         return " ".join([*prose[::2], *notice, *prose])
