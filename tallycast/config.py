@@ -76,10 +76,16 @@ class ForestSettings:
 
     Attributes:
         min_leaf_rows: rows per leaf; a node therefore needs twice as many to be split.
-        min_leaf_fraction: share of the total weight per leaf. Unlike a row count, it keeps
-            trees from growing with the data, so set it for very large training sets.
+        min_leaf_fraction: share of the total weight per leaf, for smaller trees still.
         bootstrap_fraction: size of each tree's bootstrap draw relative to the training set.
         max_bins: candidate thresholds per input. More are slower and somewhat more accurate.
+        max_training_rows: the most rows to learn from. Beyond it, the largest classes are thinned
+            by a seeded draw. It bounds the model's size and fitting time; all rows are scored.
+        max_classes: the most different winners. Every tree node holds a count per class, so
+            training refuses more instead of running out of memory.
+        trees_per_grove: trees in each of the MLlib forests that are fitted side by side.
+        rows_per_partition: training rows per task. Like the grove size, it shapes the random
+            draws, which is why it is saved with the model and not left to the cluster.
     """
 
     trees: int = 200
@@ -88,11 +94,17 @@ class ForestSettings:
     min_leaf_fraction: float = 0.0
     bootstrap_fraction: float = 1.0
     max_bins: int = 32
+    max_training_rows: int = 100_000
+    max_classes: int = 10_000
+    trees_per_grove: int = 25
+    rows_per_partition: int = 40_000
     seed: int = 42
 
     def __post_init__(self) -> None:
         if min(self.trees, self.max_depth, self.min_leaf_rows) < 1:
             raise ValueError("trees, max_depth and min_leaf_rows must be positive")
+        if min(self.max_training_rows, self.trees_per_grove, self.rows_per_partition) < 1:
+            raise ValueError("the numbers of rows and of trees per grove must be positive")
 
 
 @dataclass(frozen=True)

@@ -35,13 +35,6 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} holds other files than earlier output; not replacing it")
 
 
-def copy_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a small folder to a path that does not exist yet."""
-    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
-    settings = spark._jsc.hadoopConfiguration()
-    copy(*hadoop_path(spark, source), *hadoop_path(spark, target), False, settings)
-
-
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = hadoop_path(spark, path)

@@ -1,7 +1,8 @@
 """Starting a Spark session and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -12,21 +13,17 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(name: str = "tallycast") -> SparkSession:
     """A session for the command line. Master, memory and parallelism come from spark-submit.
 
-    Stream state is kept in RocksDB because the streams accept data however late it is, so
-    their state outgrows the heap. A single machine gets one shuffle partition per core.
+    A single machine gets one shuffle partition per core.
     """
     spark = (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
     context = spark.sparkContext
@@ -35,6 +32,19 @@ def build_session(name: str = "tallycast") -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the settings that the session has not chosen itself."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:

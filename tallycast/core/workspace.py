@@ -11,12 +11,15 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.core.files import hadoop_path
 
+Outcome = TypeVar("Outcome")
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -37,9 +40,14 @@ def application_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/tallycast-{context.applicationId}"
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path in the shared folder that nothing else uses, and that no scope removes."""
+    return f"{application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in the shared folder that nothing else uses."""
-    folder = f"{application_folder(spark)}/{purpose}-{uuid4().hex}"
+    """A fresh path in the shared folder that lasts until the current ``scratch_scope`` ends."""
+    folder = output_folder(spark, purpose)
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
@@ -70,17 +78,33 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
-def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job store its result and then remove the scratch tables that led to it.
+def releases_scratch(job: Callable[..., Outcome]) -> Callable[..., Outcome]:
+    """Make a job that publishes its outputs remove its scratch tables when it ends.
 
-    The job's first argument is a session or a DataFrame.
+    One of the job's arguments is a session or a DataFrame.
     """
 
     @wraps(job)
-    def run(source: SparkSession | DataFrame, *args, **kwargs) -> DataFrame:
-        spark = source.sparkSession if isinstance(source, DataFrame) else source
+    def run(*args, **kwargs) -> Outcome:
+        with scratch_scope(_session_of(*args, *kwargs.values())):
+            return job(*args, **kwargs)
+
+    return run
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Like ``releases_scratch``, for a job that returns rows: those are stored first."""
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        spark = _session_of(*args, *kwargs.values())
         folder = scratch_folder(spark, "result")
         with scratch_scope(spark):
-            return _write_and_read(job(source, *args, **kwargs), folder)
+            return _write_and_read(job(*args, **kwargs), folder)
 
     return run
+
+
+def _session_of(*arguments: object) -> SparkSession:
+    source = next(each for each in arguments if isinstance(each, (SparkSession, DataFrame)))
+    return source.sparkSession if isinstance(source, DataFrame) else source

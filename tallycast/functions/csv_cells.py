@@ -55,19 +55,14 @@ def split_record(record: Column) -> Column:
     return F.flatten(F.transform(stretches, cells_of))
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """True for the first and last line of a record that has a line break in a quoted cell."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-
-
 def opens_quoted_cell(line: Column) -> Column:
     """Whether a line that starts a record ends inside a quoted cell."""
     return line.rlike(rf'\A(?:{_QUOTED_CELL},|(?!")[^,]*+,)*+"{_QUOTED_TEXT}\z')
 
 
-def closes_quoted_cell(line: Column) -> Column:
-    """Whether the line could finish a quoted cell that an earlier line began."""
-    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,|\z)')
+def stays_in_quoted_cell(line: Column) -> Column:
+    """Whether a line that starts inside a quoted cell also ends inside one."""
+    return opens_quoted_cell(F.concat(F.lit('"'), line))
 
 
 def is_missing(cell: Column) -> Column:

@@ -11,6 +11,7 @@ from tallycast.ml.model import with_prediction
 
 _RIDGE_PENALTY = 1e-3
 _MOST_ITERATIONS = 100
+_ROWS_PER_PARTITION = 250_000
 
 
 def logistic_baseline(examples: DataFrame, classes: list[str]) -> DataFrame:
@@ -23,7 +24,7 @@ def logistic_baseline(examples: DataFrame, classes: list[str]) -> DataFrame:
     train = compressed.where(F.col("data_split") == "train")
     model = LogisticRegression(
         family="multinomial", weightCol="weight", regParam=_RIDGE_PENALTY, maxIter=_MOST_ITERATIONS
-    ).fit(mllib_examples(train, train.count(), len(classes)))
+    ).fit(mllib_examples(train, len(classes), _ROWS_PER_PARTITION))
     scored = model.transform(compressed.withColumn("features", array_to_vector("features")))
     probabilities = F.slice(vector_to_array("probability"), 1, len(classes))
     kept = scored.select(*examples.drop("features").columns, probabilities.alias("probabilities"))

@@ -14,14 +14,12 @@ from tallycast.core.workspace import materialize
 from tallycast.operators.features import FEATURE_COLUMNS
 from tallycast.schemas import CANDIDACY
 from tallycast.skew import lookup, number_rows
+from tallycast.sources.keyed import matching
 
 # Each encoder and the column that it numbers. A party's two codes are unrelated.
 ENCODED_COLUMNS = {"constituency": "constituency", "party": "party", "target": "winning_party"}
 MODEL_INPUTS = ("constituency_encoded", "party_encoded", *FEATURE_COLUMNS)
 
-# A tree keeps a count per class in every node, so far more classes would not fit in memory.
-_MOST_CLASSES = 10_000
-
 
 def fit_encoders(rows: DataFrame, names: Sequence[str] = tuple(ENCODED_COLUMNS)) -> DataFrame:
     """Number each encoder's distinct values from 0, in the order of their code points."""
@@ -35,8 +33,8 @@ def fit_encoders(rows: DataFrame, names: Sequence[str] = tuple(ENCODED_COLUMNS))
 def restrict_constituencies(encoders: DataFrame, rows: DataFrame) -> DataFrame:
     """The encoders without the constituencies that do not occur in ``rows``."""
     is_place = F.col("encoder_name") == "constituency"
-    wanted = rows.select(F.col("constituency").alias("label_text")).distinct()
-    places = lookup(encoders.where(is_place), wanted, ["label_text"], "left_semi")
+    wanted = rows.select(F.col("constituency").alias("label_text"))
+    places = matching(encoders.where(is_place), wanted, ["label_text"])
     return encoders.where(~is_place).unionByName(places)
 
 
@@ -102,11 +100,11 @@ def assemble_examples(features: DataFrame, encoders: DataFrame) -> DataFrame:
     return encode(assemble_features(features, encoders), encoders, ["target"])
 
 
-def class_names(encoders: DataFrame) -> list[str]:
-    """The target classes in the order of their codes."""
-    classes = _codes(encoders, "target", "name", "code").orderBy("code").take(_MOST_CLASSES + 1)
+def class_names(encoders: DataFrame, max_classes: int) -> list[str]:
+    """The target classes in the order of their codes; more than ``max_classes`` are an error."""
+    classes = _codes(encoders, "target", "name", "code").orderBy("code").take(max_classes + 1)
     if not classes:
         raise ValueError("there are no labelled rows to learn from")
-    if len(classes) > _MOST_CLASSES:
-        raise ValueError(f"cannot learn more than {_MOST_CLASSES} different winners")
+    if len(classes) > max_classes:
+        raise ValueError(f"more than {max_classes} different winners; see max_classes")
     return [row.name for row in classes]

@@ -1,42 +1,35 @@
-"""The class-balanced random forest: fitted by MLlib, kept in storage, scored in batches.
+"""The class-balanced random forest, fitted and applied by MLlib.
 
 Deep trees make MLlib's cost per node, not per row, the limit, and more partitions only multiply
 it. The forest is therefore fitted as several smaller ones, *groves*, side by side. Trees are
-independent, so together the groves are the forest that was asked for. Each is saved as soon as
-it is grown, in MLlib's own format, so the whole forest never has to fit in memory.
+independent, so together the groves are the forest that was asked for. It learns from a bounded
+number of rows, so neither its size nor its fitting time keeps growing with the data.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import ForestSettings
-from tallycast.core.files import copy_folder
-from tallycast.core.frames import union_all
+from tallycast.core.frames import computed_once, union_all
 from tallycast.core.session import concurrently
 from tallycast.core.workspace import materialize, scratch_folder
 from tallycast.ml.encoding import MODEL_INPUTS
-from tallycast.ml.splits import with_class_weights
+from tallycast.ml.splits import bounded_per_class, with_class_weights
 from tallycast.schemas import CANDIDACY
 
-log = logging.getLogger(__name__)
-
-# Session setting: how much of a forest is broadcast at once.
-MAX_FOREST_BYTES = "spark.tallycast.maxForestBytes"
-_DEFAULT_FOREST_BYTES = 512 * 1024 * 1024
-
-_ROWS_PER_PARTITION = 250_000
-_TREES_PER_GROVE = 25
 _MOST_FITS_AT_ONCE = 8
+# MLlib seeds partition p with seed + p, so the seeds of the groves lie far apart.
+_SEED_STRIDE = 1_000_003
+# Every scoring task first unpacks the forest, which takes about as long as scoring so many rows.
+_LEAST_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -51,16 +44,24 @@ class Grove:
 
 @dataclass
 class Forest:
-    """A fitted forest whose groves lie in ``folder``."""
+    """A fitted forest. Once saved, its groves lie in ``folder`` and are loaded when needed."""
 
     spark: SparkSession
-    folder: str
     groves: list[Grove]
     n_classes: int
-    _all_trees: Broadcast | None = field(default=None, init=False, repr=False)
-
-    def copy_to(self, folder: str) -> "Forest":
-        copy_folder(self.spark, self.folder, folder)
+    folder: str | None = None
+    loaded: list[RandomForestClassificationModel] = field(default_factory=list, repr=False)
+
+    def models(self) -> list[RandomForestClassificationModel]:
+        if not self.loaded:
+            paths = [f"{self.folder}/{grove.name}" for grove in self.groves]
+            self.loaded = concurrently(self.spark, RandomForestClassificationModel.load, paths)
+        return self.loaded
+
+    def save(self, folder: str) -> "Forest":
+        """Write the groves to a folder that does not exist yet, in MLlib's own format."""
+        models = dict(zip((grove.name for grove in self.groves), self.models()))
+        concurrently(self.spark, lambda name: models[name].save(f"{folder}/{name}"), models)
         return replace(self, folder=folder)
 
     def importances(self) -> list[float]:
@@ -68,133 +69,64 @@ class Forest:
         summed = sum(grove.trees * np.array(grove.importances) for grove in self.groves)
         return (summed / (summed.sum() or 1.0)).tolist()
 
-    def nodes(self, groves: list[Grove] | None = None) -> DataFrame:
-        """One row per tree node. A leaf has no children but weighted ``class_counts``."""
-        tables, first_tree, schema = [], 0, None
-        for grove in groves or self.groves:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            saved = reader.parquet(f"{self.folder}/{grove.name}/data")
-            tables.append(saved.select((F.col("treeID") + first_tree).alias("tree"), "nodeData.*"))
-            first_tree, schema = first_tree + grove.trees, saved.schema
-        is_leaf = F.col("leftChild") < 0
-        return union_all(*tables).select(
-            "tree",
-            F.col("id").alias("node"),
-            F.when(~is_leaf, F.col("leftChild")).alias("left"),
-            F.when(~is_leaf, F.col("rightChild")).alias("right"),
-            F.when(~is_leaf, F.col("split.featureIndex")).alias("input"),
-            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            F.col("rawCount").alias("n_rows"),
-            F.when(is_leaf, F.slice("impurityStats", 1, self.n_classes)).alias("class_counts"),
-        )
-
     def shape(self) -> DataFrame:
         """Per tree: nodes, leaves, rows drawn and smallest leaf, to show what limits its growth."""
-        leaf_rows = F.when(F.col("left").isNull(), F.col("n_rows"))
-        trees = self.nodes().groupBy("tree")
+        folder = self.folder or self.save(scratch_folder(self.spark, "forest")).folder
+        tables, first_tree = [], 0
+        for grove in self.groves:
+            saved = self.spark.read.parquet(f"{folder}/{grove.name}/data")
+            tables.append(saved.select((F.col("treeID") + first_tree).alias("tree"), "nodeData.*"))
+            first_tree += grove.trees
+        leaf_rows = F.when(F.col("leftChild") < 0, F.col("rawCount"))
+        trees = union_all(*tables).groupBy("tree")
         return trees.agg(
             F.count("*").alias("n_nodes"),
             F.count(leaf_rows).alias("n_leaves"),
-            F.max("n_rows").alias("n_rows_drawn"),
+            F.max("rawCount").alias("n_rows_drawn"),
             F.min(leaf_rows).alias("smallest_leaf"),
         )
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``: the class shares of each row's leaves, averaged over the trees.
 
-        A forest too large to broadcast is applied a few groves at a time, with the running
-        votes written out between passes.
+        All groves are applied in one pass. A tree that drew no training row casts no vote.
         """
-        rows = rows.withColumn("_votes", F.array_repeat(F.lit(0.0), self.n_classes))
-        passes = self._passes()
-        if len(passes) == 1:
-            self._all_trees = self._all_trees or self._broadcast(self.groves)
-            rows = rows.withColumn("_votes", _add_votes(self._all_trees))
-        else:
-            for groves in passes:
-                trees = self._broadcast(groves)
-                rows = materialize(rows.withColumn("_votes", _add_votes(trees)))
-                trees.destroy()
-        n_trees = sum(grove.trees for grove in self.groves)
-        shares = F.transform("_votes", lambda votes: votes / n_trees)
-        return rows.withColumn("probabilities", shares).drop("_votes")
-
-    def _passes(self) -> list[list[Grove]]:
-        budget = _nodes_per_broadcast(self.spark, self.n_classes)
-        passes: list[list[Grove]] = []
-        for grove in self.groves:
-            if passes and sum(each.nodes for each in passes[-1]) + grove.nodes <= budget:
-                passes[-1].append(grove)
-            else:
-                passes.append([grove])
-        return passes
-
-    def _broadcast(self, groves: list[Grove]) -> Broadcast:
-        nodes = self.nodes(groves).toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        roots = np.flatnonzero(nodes["node"].to_numpy() == 0).tolist()
-        trees = [nodes[start:end] for start, end in zip(roots, [*roots[1:], len(nodes)])]
-        return self.spark.sparkContext.broadcast([_as_arrays(tree) for tree in trees])
-
-
-def _nodes_per_broadcast(spark: SparkSession, n_classes: int) -> int:
-    """A node takes 36 bytes in ``_as_arrays``, and every other one, a leaf, 8 more per class."""
-    return int(spark.conf.get(MAX_FOREST_BYTES, str(_DEFAULT_FOREST_BYTES))) // (36 + 4 * n_classes)
-
-
-def _as_arrays(tree: pa.Table) -> tuple[np.ndarray, ...]:
-    """One tree's nodes as flat arrays. A leaf is its own child, so rows that reach it stay."""
-    own = tree["node"]
-    children = np.column_stack([tree[side].fill_null(own).to_numpy() for side in ("left", "right")])
-    is_leaf = tree["left"].is_null().to_numpy()
-    counts = tree["class_counts"].combine_chunks().flatten().to_numpy().reshape(is_leaf.sum(), -1)
-    if not counts.any():
-        # From a handful of rows a tree may draw none. It then favours no class.
-        counts = np.ones_like(counts)
-    return (
-        tree["input"].fill_null(0).to_numpy().astype(np.intp),
-        tree["threshold"].fill_null(0.0).to_numpy(),
-        children.ravel().astype(np.intp),
-        np.cumsum(is_leaf, dtype=np.int32) - 1,
-        counts / counts.sum(axis=1, keepdims=True),
-    )
-
-
-def _add_votes(trees: Broadcast) -> Column:
-    """The ``_votes`` so far plus those of the given trees for each row's ``features``.
-
-    MLlib's transform walks every tree for one row after another and misses the processor's
-    cache at nearly each node. Sending a whole batch down one tree at a time gives the same
-    probabilities about twenty times faster for a forest of the default size.
-    """
-
-    @F.arrow_udf("array<double>")
-    def add_votes(features: pa.Array, votes: pa.Array) -> pa.Array:
-        inputs = features.flatten().to_numpy()
-        row_starts = np.arange(len(features)) * (len(inputs) // len(features))
-        total = votes.flatten().to_numpy().reshape(len(votes), -1).copy()
-        for split_input, threshold, children, leaf_number, shares in trees.value:
-            node, before = np.zeros(len(features), dtype=np.intp), None
-            while not np.array_equal(node, before):
-                goes_right = inputs.take(row_starts + split_input.take(node)) > threshold.take(node)
-                node, before = children.take(2 * node + goes_right), node
-            total += shares.take(leaf_number.take(node), axis=0)
-        offsets = np.arange(0, total.size + 1, total.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, total.ravel())
+        scored = self._spread(rows).withColumn("_inputs", array_to_vector("features"))
+        ballots = [f"_votes_{number}" for number in range(len(self.groves))]
+        for ballot, model in zip(ballots, self.models()):
+            model.setFeaturesCol("_inputs").setRawPredictionCol(ballot)
+            scored = model.setProbabilityCol("").setPredictionCol("").transform(scored)
+        scored = computed_once(scored, _ballots=F.array(*map(vector_to_array, ballots)))
+        votes = F.aggregate(
+            "_ballots",
+            F.array_repeat(F.lit(0.0), max(self.n_classes, 2)),
+            lambda so_far, ballot: F.zip_with(so_far, ballot, lambda a, b: a + b),
+        )
+        scored = computed_once(scored, _votes=F.slice(votes, 1, self.n_classes))
+        scored = computed_once(scored, _cast=F.aggregate("_votes", F.lit(0.0), lambda a, b: a + b))
+        even = F.lit(1 / self.n_classes)
+        shares = F.transform("_votes", lambda each: F.coalesce(F.try_divide(each, "_cast"), even))
+        return scored.select(*rows.columns, shares.alias("probabilities"))
 
-    return add_votes("features", "_votes")
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Scoring costs far more per row than Spark's partition sizes allow for."""
+        stored = materialize(rows)
+        worthwhile = math.ceil(stored.count() / _LEAST_ROWS_PER_TASK)
+        tasks = max(1, min(worthwhile, self.spark.sparkContext.defaultParallelism))
+        return stored if worthwhile > 100 * tasks else stored.repartition(tasks, *CANDIDACY)
 
 
-def _partitions(n_rows: int) -> int:
-    return max(1, math.ceil(n_rows / _ROWS_PER_PARTITION))
+def _partitions(n_rows: int, rows_per_partition: int) -> int:
+    return max(1, math.ceil(n_rows / rows_per_partition))
 
 
-def fits_at_once(spark: SparkSession, n_rows: int) -> int:
-    """How many fits on so many rows it takes to keep all cores busy."""
-    idle_factor = spark.sparkContext.defaultParallelism // _partitions(n_rows)
-    return max(1, min(_MOST_FITS_AT_ONCE, idle_factor))
+def fits_at_once(spark: SparkSession, n_rows: int, settings: ForestSettings) -> int:
+    """How many fits it takes to keep all cores busy. It has no bearing on what is fitted."""
+    tasks = _partitions(min(n_rows, settings.max_training_rows), settings.rows_per_partition)
+    return max(1, min(_MOST_FITS_AT_ONCE, math.ceil(spark.sparkContext.defaultParallelism / tasks)))
 
 
-def mllib_examples(train: DataFrame, n_rows: int, n_classes: int) -> DataFrame:
+def mllib_examples(train: DataFrame, n_classes: int, rows_per_partition: int) -> DataFrame:
     """Training rows as MLlib's features, label and balanced weight.
 
     MLlib draws by position in a partition, so the layout is fixed by the keys alone. The label
@@ -203,7 +135,7 @@ def mllib_examples(train: DataFrame, n_rows: int, n_classes: int) -> DataFrame:
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
     return (
         with_class_weights(train)
-        .repartition(_partitions(n_rows), *CANDIDACY)
+        .repartition(_partitions(train.count(), rows_per_partition), *CANDIDACY)
         .sortWithinPartitions(*CANDIDACY)
         .select(
             array_to_vector("features").alias("features"),
@@ -213,19 +145,16 @@ def mllib_examples(train: DataFrame, n_rows: int, n_classes: int) -> DataFrame:
     )
 
 
-def _grove_sizes(settings: ForestSettings, n_rows: int, most_nodes: int) -> list[int]:
-    """Share the trees among groves that cannot outgrow ``most_nodes``, or else hold one tree."""
-    most_leaves = min(2**settings.max_depth, n_rows // settings.min_leaf_rows + 1)
-    if settings.min_leaf_fraction:
-        most_leaves = min(most_leaves, math.ceil(1 / settings.min_leaf_fraction))
-    size = max(1, min(_TREES_PER_GROVE, most_nodes // (2 * most_leaves)))
-    if size < min(_TREES_PER_GROVE, settings.trees):
-        log.warning("trees may reach %d leaves; set min_leaf_fraction to bound them", most_leaves)
-    return [min(size, settings.trees - start) for start in range(0, settings.trees, size)]
+def _grove_settings(settings: ForestSettings) -> list[ForestSettings]:
+    size = settings.trees_per_grove
+    return [
+        replace(settings, trees=min(size, left), seed=settings.seed + nth * _SEED_STRIDE)
+        for nth, left in enumerate(range(settings.trees, 0, -size))
+    ]
 
 
-def _grow(examples: DataFrame, settings: ForestSettings, folder: str, name: str) -> Grove:
-    model = RandomForestClassifier(
+def _grow(examples: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
+    return RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
@@ -237,41 +166,45 @@ def _grow(examples: DataFrame, settings: ForestSettings, folder: str, name: str)
         weightCol="weight",
         cacheNodeIds=True,
     ).fit(examples)
-    model.save(f"{folder}/{name}")
-    importances = model.featureImportances.toArray().tolist()
-    return Grove(name, settings.trees, model.totalNumNodes, importances)
 
 
-def fit_forests(
-    train: DataFrame, n_classes: int, candidates: Sequence[ForestSettings]
+def _fit_on_same_rows(
+    train: DataFrame, n_classes: int, candidates: list[ForestSettings]
 ) -> list[Forest]:
-    """Fit one forest per setting on the same assembled examples, weighting classes equally."""
-    spark = train.sparkSession
-    n_rows = train.count()
-    if n_rows == 0:
-        raise ValueError("there are no training rows to learn from")
-    folders = [scratch_folder(spark, "forest") for _ in candidates]
-    most_nodes = _nodes_per_broadcast(spark, n_classes)
-    # MLlib seeds partition p with seed + p, so each grove steps past the previous one's seeds.
-    step = _partitions(n_rows)
-    fits = [
-        (replace(settings, trees=size, seed=settings.seed + nth * step), folder, f"grove-{nth:04d}")
-        for settings, folder in zip(candidates, folders)
-        for nth, size in enumerate(_grove_sizes(settings, n_rows, most_nodes))
-    ]
-    examples = mllib_examples(train, n_rows, n_classes).persist()
+    spark, shared = train.sparkSession, candidates[0]
+    drawn = bounded_per_class(train, shared.max_training_rows, shared.seed)
+    examples = mllib_examples(drawn, n_classes, shared.rows_per_partition).persist()
+    # Forests that differ only in their number of trees share their first groves.
+    wanted = list(dict.fromkeys(each for one in candidates for each in _grove_settings(one)))
     try:
         # Fill the cache first, or the concurrent fits would each compute the examples.
-        examples.count()
-        width = fits_at_once(spark, n_rows)
-        groves = concurrently(spark, lambda fit: _grow(examples, *fit), fits, width)
+        n_rows = examples.count()
+        if n_rows == 0:
+            raise ValueError("there are no training rows to learn from")
+        width = fits_at_once(spark, n_rows, shared)
+        grown = dict(zip(wanted, concurrently(spark, lambda s: _grow(examples, s), wanted, width)))
     finally:
         examples.unpersist()
 
-    forests = {folder: Forest(spark, folder, [], n_classes) for folder in folders}
-    for (_, folder, _), grove in zip(fits, groves):
-        forests[folder].groves.append(grove)
-    return list(forests.values())
+    def forest(settings: ForestSettings) -> Forest:
+        models = [grown[each] for each in _grove_settings(settings)]
+        groves = [_describe(number, model) for number, model in enumerate(models)]
+        return Forest(spark, groves, n_classes, loaded=models)
+
+    return [forest(settings) for settings in candidates]
+
+
+def _describe(number: int, model: RandomForestClassificationModel) -> Grove:
+    importances = model.featureImportances.toArray().tolist()
+    return Grove(f"grove-{number:04d}", model.getNumTrees, model.totalNumNodes, importances)
+
+
+def fit_forests(
+    train: DataFrame, n_classes: int, candidates: Sequence[ForestSettings]
+) -> list[Forest]:
+    """Fit one forest per setting on the same assembled examples, weighting classes equally."""
+    alike = groupby(candidates, lambda s: (s.max_training_rows, s.rows_per_partition, s.seed))
+    return [each for _, run in alike for each in _fit_on_same_rows(train, n_classes, list(run))]
 
 
 def fit_forest(train: DataFrame, n_classes: int, settings: ForestSettings) -> Forest:

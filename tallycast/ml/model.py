@@ -21,6 +21,7 @@ from tallycast.ml.encoding import (
 from tallycast.ml.forest import Forest, Grove, fit_forest
 from tallycast.ml.splits import holdout_cutoffs, with_split
 from tallycast.operators.features import build_features
+from tallycast.sources.keyed import write_sorted
 
 
 def with_prediction(rows: DataFrame, classes: list[str]) -> DataFrame:
@@ -62,7 +63,7 @@ class WinnerModel:
     def train(cls, features: DataFrame, settings: TrainingSettings) -> "WinnerModel":
         """Fit the encoders on all rows, and the forest on the train rows of a stratified split."""
         encoders = materialize(fit_encoders(features))
-        classes = class_names(encoders)
+        classes = class_names(encoders, settings.forest.max_classes)
         cutoffs = materialize(holdout_cutoffs(features, settings.split))
         train = with_split(features, cutoffs, settings.split).where(F.col("data_split") == "train")
         examples = materialize(assemble_examples(train, encoders))
@@ -113,8 +114,8 @@ class WinnerModel:
         in place for jobs that are still scoring with it.
         """
         version = f"version-{uuid4().hex}"
-        self.forest.copy_to(f"{folder}/{version}/forest")
-        self.encoders.write.parquet(f"{folder}/{version}/encoders")
+        self.forest.save(f"{folder}/{version}/forest")
+        write_sorted(self.encoders, ["encoder_name", "label_text"], f"{folder}/{version}/encoders")
         self.cutoffs.write.parquet(f"{folder}/{version}/cutoffs")
         CommitLog(self.forest.spark, folder).append(
             {
@@ -142,7 +143,7 @@ class WinnerModel:
         files = f"{folder}/{saved['version']}"
         groves = [Grove(**grove) for grove in saved["groves"]]
         return cls(
-            Forest(spark, f"{files}/forest", groves, len(saved["classes"])),
+            Forest(spark, groves, len(saved["classes"]), f"{files}/forest"),
             spark.read.parquet(f"{files}/encoders"),
             saved["classes"],
             spark.read.parquet(f"{files}/cutoffs"),

@@ -4,6 +4,9 @@ Rows are chosen by a seeded hash of their key, so every choice is the same on ev
 the input is ordered or partitioned.
 """
 
+from bisect import bisect
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,20 +76,49 @@ def _draw(seed: int, *keys: str) -> Column:
 
 
 def holdout_cutoffs(rows: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
-    """Per class with test rows: the last of them in the order of the rows' random draws.
+    """Per class with test rows: the last of them in the order of the rows' random draws."""
+
+    def test_rows(sizes: DataFrame) -> DataFrame:
+        return split_sizes(sizes, settings).withColumnRenamed("n_test", "quota")
+
+    return _cutoffs(rows, settings.seed, test_rows)
+
+
+def bounded_per_class(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """At most ``max_rows`` of a stored table's rows, and at least one of each class.
+
+    Small classes stay whole, and the large ones are all thinned to one size.
+    """
+    sizes = [row.n_rows for row in class_sizes(rows).collect()]
+    if sum(sizes) <= max_rows:
+        return rows
+    caps = range(1, max_rows + 1)
+    cap = max(1, bisect(caps, max_rows, key=lambda cap: sum(min(size, cap) for size in sizes)))
+    quota = F.least("n_rows", F.lit(cap))
+    # The complement keeps this draw apart from that of a split with the same seed.
+    cutoffs = _cutoffs(rows, ~seed, lambda classes: classes.withColumn("quota", quota))
+    return materialize(lookup(rows, cutoffs, [LABEL]).where(_is_drawn(~seed)).select(rows.columns))
+
+
+def _is_drawn(seed: int) -> Column:
+    return F.struct(_draw(seed, *CANDIDACY), *CANDIDACY) <= F.col("cutoff")
+
+
+def _cutoffs(rows: DataFrame, seed: int, share_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per class: the last of its rows with least draws, as many as ``share_out`` makes its quota.
 
-    A class's test rows are those with its least draws. Rather than sorting the class, a
-    histogram finds the band in which its quota runs out, and only that band is ranked.
+    Rather than sorting the class, a histogram finds the band in which its quota runs out, and
+    only that band is ranked.
     """
-    drawn = rows.select(LABEL, *CANDIDACY, _draw(settings.seed, *CANDIDACY)).withColumn(
+    drawn = rows.select(LABEL, *CANDIDACY, _draw(seed, *CANDIDACY)).withColumn(
         "band", F.shiftright("draw", 64 - _BAND_BITS)
     )
     bands = materialize(drawn.groupBy(LABEL, "band").count())
-    quotas = split_sizes(bands.groupBy(LABEL).agg(F.sum("count").alias("n_rows")), settings)
+    quotas = share_out(bands.groupBy(LABEL).agg(F.sum("count").alias("n_rows")))
     before = F.sum("count").over(Window.partitionBy(LABEL).orderBy("band")) - F.col("count")
     last_bands = (
         bands.join(quotas, LABEL)
-        .withColumn("needed", F.col("n_test") - before)
+        .withColumn("needed", F.col("quota") - before)
         .where(F.col("needed").between(1, F.col("count")))
         .select(LABEL, "band", "needed")
     )
@@ -100,8 +132,7 @@ def holdout_cutoffs(rows: DataFrame, settings: SplitSettings = SplitSettings())
 
 def with_split(rows: DataFrame, cutoffs: DataFrame, settings: SplitSettings) -> DataFrame:
     """Add ``data_split`` by comparing each row's draw with its class's cutoff."""
-    is_test = F.struct(_draw(settings.seed, *CANDIDACY), *CANDIDACY) <= F.col("cutoff")
-    split = F.when(is_test, "test").otherwise("train")
+    split = F.when(_is_drawn(settings.seed), "test").otherwise("train")
     return lookup(rows, cutoffs, [LABEL]).select(*rows.columns, split.alias("data_split"))
 
 

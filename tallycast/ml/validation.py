@@ -28,10 +28,10 @@ from tallycast.schemas import CANDIDACY
 from tallycast.skew import lookup
 
 
-def _folded_examples(features: DataFrame, folds: int, seed: int) -> tuple[DataFrame, list[str]]:
+def _folded_examples(features: DataFrame, folds: int, seed: int) -> tuple[DataFrame, DataFrame]:
     encoders = materialize(fit_encoders(features))
     examples = assemble_examples(with_folds(features, folds, seed), encoders)
-    return materialize(examples), class_names(encoders)
+    return materialize(examples), encoders
 
 
 def grouped_cross_validation(
@@ -39,14 +39,15 @@ def grouped_cross_validation(
 ) -> DataFrame:
     """Predict every row with a forest that has seen no row of its constituency."""
     spark = features.sparkSession
-    examples, classes = _folded_examples(features, folds, settings.seed)
+    examples, encoders = _folded_examples(features, folds, settings.seed)
+    classes = class_names(encoders, settings.max_classes)
 
     def predict_fold(fold: int) -> DataFrame:
         forest = fit_forest(examples.where(F.col("fold") != fold), len(classes), settings)
         scored = predict(forest, classes, examples.where(F.col("fold") == fold))
         return materialize(scored.drop("probabilities"))
 
-    width = fits_at_once(spark, examples.count())
+    width = fits_at_once(spark, examples.count(), settings)
     return union_all(*concurrently(spark, predict_fold, range(folds), width))
 
 
@@ -57,7 +58,8 @@ def score_settings(
 
     ``balanced_accuracy`` is recall averaged over the classes, which is what the weights aim at.
     """
-    examples, classes = _folded_examples(features, folds, seed)
+    examples, encoders = _folded_examples(features, folds, seed)
+    classes = class_names(encoders, min(each.max_classes for each in candidates))
     is_held_out = F.col("fold") == 0
 
     def score(forest: Forest) -> dict:
@@ -105,7 +107,7 @@ def forward_backtest(
         recent.select(*CANDIDACY), allowMissingColumns=True
     )
     encoders = materialize(fit_encoders(named))
-    classes = class_names(encoders)
+    classes = class_names(encoders, settings.forest.max_classes)
     examples = materialize(assemble_examples(train, encoders))
     forest = fit_forest(examples, len(classes), settings.forest)
     calls = (

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.core.workspace import materialize
 from tallycast.functions.measures import or_zero
 from tallycast.functions.ordering import LEADER, first_row, leading_party
+from tallycast.operators.standings import attach_winner
 from tallycast.schemas import CONTEST, RESULTS, RESULT_KEY
 from tallycast.skew import Groups, by_group
 
@@ -34,49 +36,40 @@ def latest_counts(updates: DataFrame) -> DataFrame:
 
 
 def counted_results(updates: DataFrame) -> DataFrame:
-    """The latest counts as a long results table, with each contest's winner on all its rows."""
+    """The latest counts as a long results table, with each contest's winner on all its rows.
 
-    def decide(rows: DataFrame, groups: Groups) -> DataFrame:
-        return groups.attach(latest_counts(rows), CONTEST, winning_party=leading_party())
-
-    return by_group(updates, CONTEST, decide).select(RESULTS.names)
+    Superseded messages are reduced away before anything is shuffled.
+    """
+    latest = latest_counts(updates).select(*RESULT_KEY, "votes", "total_votes")
+    return attach_winner(materialize(latest)).select(RESULTS.names)
 
 
 def contest_winners(updates: DataFrame) -> DataFrame:
     """Per contest: the party with most votes by the latest counts, and how many tie with it."""
-
-    def decide(rows: DataFrame, _: Groups) -> DataFrame:
-        return (
-            latest_counts(rows)
-            .groupBy(*CONTEST, "votes")
-            .agg(F.min("party").alias("party"), F.count("*").alias("n_tied"))
-            .groupBy(*CONTEST)
-            .agg(first_row([*LEADER, "n_tied"]).alias("top"))
+    return (
+        latest_counts(updates)
+        .groupBy(*CONTEST, "votes")
+        .agg(F.min("party").alias("party"), F.count("*").alias("n_tied"))
+        .groupBy(*CONTEST)
+        .agg(first_row([*LEADER, "n_tied"]).alias("top"))
+        .select(
+            *CONTEST,
+            F.col("top.party").alias("winning_party"),
+            F.col("top.votes").alias("winning_votes"),
+            "top.n_tied",
         )
-
-    return by_group(updates, CONTEST, decide).select(
-        *CONTEST,
-        F.col("top.party").alias("winning_party"),
-        F.col("top.votes").alias("winning_votes"),
-        "top.n_tied",
     )
 
 
 def postal_vote_upsets(updates: DataFrame) -> DataFrame:
     """The contests whose winner did not lead on machine votes, with the lead before and after."""
-
-    def leaders(rows: DataFrame, _: Groups) -> DataFrame:
-        return (
-            latest_counts(rows)
-            .groupBy(*CONTEST)
-            .agg(
-                first_row(["-evm_votes", "party", "votes"]).alias("machine"),
-                first_row([*LEADER, "evm_votes"]).alias("final"),
-            )
-        )
-
     return (
-        by_group(updates, CONTEST, leaders)
+        latest_counts(updates)
+        .groupBy(*CONTEST)
+        .agg(
+            first_row(["-evm_votes", "party", "votes"]).alias("machine"),
+            first_row([*LEADER, "evm_votes"]).alias("final"),
+        )
         .where(F.col("machine.party") != F.col("final.party"))
         .select(
             *CONTEST,

@@ -26,7 +26,7 @@ from tallycast.operators.parties import (
     party_profiles,
     strength_aggregates,
 )
-from tallycast.operators.results import period_slice
+from tallycast.operators.results import complete_rows, in_years
 from tallycast.operators.standings import at_rank
 from tallycast.schemas import CANDIDACY, CONSTITUENCY
 from tallycast.skew import Groups, by_group, lookup
@@ -71,8 +71,9 @@ def build_features(
     options: FeatureOptions = FeatureOptions(),
 ) -> DataFrame:
     """Features of every current candidacy, labelled with its contest's declared winner."""
-    rows = period_slice(results, periods.prev, periods.cur)
-    candidacies = _candidacies(rows, periods, options).where(F.col("cur").isNotNull())
+    held = in_years(results, periods.prev, periods.cur)
+    described = _candidacies(complete_rows(held), held, periods, options)
+    candidacies = described.where(F.col("cur").isNotNull())
     profiles = party_profiles(results, party_groups, periods.cur)
     features = _derive(candidacies, profiles, options)
     return features.select(*CANDIDACY, *FEATURE_COLUMNS, "cur.winning_party")
@@ -93,12 +94,15 @@ def build_scoring_features(
         results: at least the rows of the keys' constituencies.
         profiles: ``party_profiles`` of the whole current election.
     """
-    rows = with_wanted_keys(period_slice(results, periods.prev, periods.cur), keys)
-    candidacies = _candidacies(rows, periods, options).where("wanted")
+    held = in_years(results, periods.prev, periods.cur)
+    rows, sized_by = with_wanted_keys(complete_rows(held), keys), with_wanted_keys(held, keys)
+    candidacies = _candidacies(rows, sized_by, periods, options).where("wanted")
     return _derive(candidacies, profiles, options).select(*CANDIDACY, *FEATURE_COLUMNS)
 
 
-def _candidacies(rows: DataFrame, periods: Periods, options: FeatureOptions) -> DataFrame:
+def _candidacies(
+    rows: DataFrame, sized_by: DataFrame, periods: Periods, options: FeatureOptions
+) -> DataFrame:
     """Per candidacy: its paired periods and best rank, and the figures of its constituency."""
     cur = periods.cur
     largest: dict[str, Column] = {
@@ -127,7 +131,7 @@ def _candidacies(rows: DataFrame, periods: Periods, options: FeatureOptions) ->
             **{name: F.max(f"own_{name}") for name in largest},
         )
 
-    return by_group(rows, CONSTITUENCY, describe)
+    return by_group(rows, CONSTITUENCY, describe, sized_by)
 
 
 def _derive(candidacies: DataFrame, profiles: DataFrame, options: FeatureOptions) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tallycast.config import FeatureOptions
 from tallycast.core.workspace import materialize
 from tallycast.functions.measures import flag, or_zero, percent, vote_share, won
-from tallycast.operators.results import complete_rows, first_per_key, period_slice
+from tallycast.operators.results import by_result_group, complete_rows, first_per_key, period_slice
 from tallycast.schemas import CANDIDACY, CONSTITUENCY
-from tallycast.skew import Groups, by_group, lookup
+from tallycast.skew import Groups, lookup
 
 STRENGTH_COLUMNS = (
     "party_seats_won_cur",
@@ -101,7 +101,7 @@ def party_trends(results: DataFrame, gap: int) -> DataFrame:
         return first_per_key(rows).withColumn("returned", earlier("year", *CANDIDACY).isNotNull())
 
     totals = materialize(
-        by_group(complete_rows(results), CONSTITUENCY, mark_returning)
+        by_result_group(results, CONSTITUENCY, mark_returning)
         .groupBy("year", "party")
         .agg(
             F.count("*").alias("contested"),

@@ -1,5 +1,6 @@
 """The rows of the long results table that the other operators start from."""
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.ordering import REPRESENTATIVE, first_row
 from tallycast.schemas import RESULTS, RESULT_KEY
+from tallycast.skew import Groups, by_group
 
 
 def complete_rows(results: DataFrame) -> DataFrame:
@@ -15,9 +17,21 @@ def complete_rows(results: DataFrame) -> DataFrame:
     return results.where(filled).select(RESULTS.names)
 
 
+def in_years(results: DataFrame, *years: int) -> DataFrame:
+    """All result rows of the given elections, complete or not."""
+    return results.where(F.col("year").isin(*years))
+
+
 def period_slice(results: DataFrame, *years: int) -> DataFrame:
     """The complete result rows of the given elections."""
-    return complete_rows(results).where(F.col("year").isin(*years))
+    return complete_rows(in_years(results, *years))
+
+
+def by_result_group(
+    results: DataFrame, keys: Sequence[str], operator: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    """``by_group`` over the complete rows. Groups are sized from the key columns alone."""
+    return by_group(complete_rows(results), keys, operator, sized_by=results)
 
 
 def first_per_key(results: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from tallycast.functions.measures import or_zero
 from tallycast.functions.names import clean_constituency, clean_party, is_blank, is_party
 from tallycast.schemas import LAYOUTS
 from tallycast.skew import lookup
+from tallycast.sources.keyed import matching
 
 FILE_ORDER = ("line_id", "cell_index")
 
@@ -29,13 +30,11 @@ _PAIR_TOTAL = "Total"
 _TRIPLET_COUNTS = ["EVM Votes", "PostalVotes"]
 _TRIPLET_SUMMARY = "ALL IND"
 
-_HEADER_BYTES = 4096
-
 
 def read_wide_csv(sheets: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per filled cell, with its position and the header text above it."""
     headers = sheets.select("sheet_id", split_record(F.col("header_line")).alias("header"))
-    cells = lookup(lines, headers, ["sheet_id"], "inner", _HEADER_BYTES).withColumn(
+    cells = lookup(lines, headers, ["sheet_id"], "inner").withColumn(
         "cells", split_record(F.col("line_text"))
     )
     return (
@@ -111,7 +110,7 @@ def parse_lines(sheets: DataFrame, lines: DataFrame) -> DataFrame:
         first, second = (cell_at(cells, entry["cell_index"] + offset) for offset in (1, 2))
         return entry.withField("votes", party_votes(is_pair, first, second))
 
-    placed = lookup(lines, resolve_headers(sheets), ["sheet_id"], "left", _HEADER_BYTES)
+    placed = lookup(lines, resolve_headers(sheets), ["sheet_id"])
     split = computed_once(
         placed, cells=F.when(is_pair.isNotNull(), split_record(F.col("line_text")))
     )
@@ -164,12 +163,17 @@ def dropped_lines(parsed: DataFrame) -> DataFrame:
 
 def unpivot_pairs(sheets: DataFrame, lines: DataFrame) -> DataFrame:
     """The long form of the pair sheets. A count of zero or less still means the party stood."""
-    return tally_rows(parse_lines(sheets.where(F.col("layout") == "pair"), lines))
+    return _unpivot(sheets, lines, "pair")
 
 
 def unpivot_triplets(sheets: DataFrame, lines: DataFrame) -> DataFrame:
     """The long form of the triplet sheets, for parties whose two counts add up to votes."""
-    return tally_rows(parse_lines(sheets.where(F.col("layout") == "triplet"), lines))
+    return _unpivot(sheets, lines, "triplet")
+
+
+def _unpivot(sheets: DataFrame, lines: DataFrame, layout: str) -> DataFrame:
+    wanted = sheets.where(F.col("layout") == layout)
+    return tally_rows(parse_lines(wanted, matching(lines, wanted, ["sheet_id"])))
 
 
 def sheet_line_audit(sheets: DataFrame, parsed: DataFrame) -> DataFrame:

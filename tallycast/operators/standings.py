@@ -9,7 +9,7 @@ from tallycast.config import Periods
 from tallycast.functions.measures import flag, or_zero, percent, signed_margin, vote_share, won
 from tallycast.functions.ordering import LEADER, RANKING, first_row, leading_party
 from tallycast.operators.history import pair_periods, period_share
-from tallycast.operators.results import complete_rows, period_slice
+from tallycast.operators.results import by_result_group, complete_rows, in_years
 from tallycast.schemas import CANDIDACY, CONSTITUENCY, CONTEST
 from tallycast.skew import Groups, by_group
 
@@ -45,7 +45,7 @@ def contest_standings(results: DataFrame) -> DataFrame:
         )
 
     votes = F.col("votes")
-    return by_group(complete_rows(results), CONTEST, rank).select(
+    return by_result_group(results, CONTEST, rank).select(
         *CONTEST,
         "contest_rank",
         "party",
@@ -73,7 +73,7 @@ def winning_margins(results: DataFrame, year: int) -> DataFrame:
             .agg(at_rank(1, standing).alias("first"), at_rank(2, standing).alias("second"))
         )
 
-    return by_group(period_slice(results, year), CONSTITUENCY, top_two).select(
+    return by_result_group(in_years(results, year), CONSTITUENCY, top_two).select(
         "constituency",
         F.col("first.party").alias("leading_party"),
         "first.votes",
@@ -123,7 +123,7 @@ def swing_constituencies(results: DataFrame, periods: Periods = Periods()) -> Da
         )
 
     return (
-        by_group(period_slice(results, periods.prev, periods.cur), CONSTITUENCY, swing)
+        by_result_group(in_years(results, periods.prev, periods.cur), CONSTITUENCY, swing)
         .dropna(subset=["leader_prev", "leader_cur"])
         .withColumn("changed_hands", flag(F.col("leader_prev") != F.col("leader_cur")))
     )

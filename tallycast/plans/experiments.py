@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallycast.config import ForestSettings, TrainingSettings
 from tallycast.core.frames import local_table
-from tallycast.core.workspace import materialize
+from tallycast.core.workspace import materialize, releases_scratch
 from tallycast.functions.measures import flag
 from tallycast.ml import validation
 from tallycast.ml.baseline import logistic_baseline
@@ -20,9 +20,10 @@ from tallycast.plans.training import stored_predictions
 
 # Smaller than the production forest, because these models are fitted only to be measured.
 HELD_OUT_SETTINGS = TrainingSettings(forest=ForestSettings(trees=50, max_depth=10))
+# From cheap forests up to the production one, which is the last.
 TUNING_GRID = tuple(
     ForestSettings(trees=trees, max_depth=depth, min_leaf_rows=leaf)
-    for trees, depth, leaf in product((25, 50), (8, 14), (5, 25))
+    for trees, depth, leaf in product((50, 200), (10, 20), (25, 5))
 )
 FOLDS = 5
 
@@ -75,6 +76,7 @@ def compare_with_logistic(
     return JobOutput(scored.drop("model_name"), reports)
 
 
+@releases_scratch
 def tune(
     results: DataFrame,
     party_groups: DataFrame,

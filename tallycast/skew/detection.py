@@ -1,6 +1,7 @@
 """Finding the keys that have too many rows for one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,22 @@ MAX_GROUP_ROWS = "spark.tallycast.maxGroupRows"
 _DEFAULT_GROUP_ROWS = 100_000
 
 _PROBES_PER_FULL_GROUP = 50
-# With more large groups than this, they keep a whole cluster evenly busy without being split.
-_MOST_HOT_KEYS = 4096
+_MOST_LISTED_KEYS = 4096
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the rows of oversized groups, or None if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """``is_listed`` marks the rows of the heaviest oversized groups.
+
+    Only so many keys fit in a plan. If ``is_complete`` is false, other groups are oversized too.
+    """
+
+    is_listed: Column
+    is_complete: bool
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The oversized groups, or None if there are none.
 
     Group sizes are estimated from a thin probe of the key columns, which runs one light job.
     The estimate only chooses between two exact plans for a group; it never affects a result.
@@ -30,6 +41,9 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .count()
         .where(F.col("count") > limit * rate)
         .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
+        .take(_MOST_LISTED_KEYS)
     )
-    return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
+    if not heaviest:
+        return None
+    is_listed = key_hash.isin([row.key_hash for row in heaviest])
+    return HotKeys(is_listed, is_complete=len(heaviest) < _MOST_LISTED_KEYS)

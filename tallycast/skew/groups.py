@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallycast.core.workspace import materialize
 from tallycast.functions.ordering import sort_keys
-from tallycast.skew.detection import hot_key_test
+from tallycast.skew.detection import find_hot_keys
 from tallycast.skew.joins import lookup
 
 WHOLE_TABLE = ("_whole_table",)
@@ -66,18 +66,27 @@ class _Spread:
 
 
 def by_group(
-    rows: DataFrame, keys: Sequence[str], operator: Callable[[DataFrame, Groups], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    operator: Callable[[DataFrame, Groups], DataFrame],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Apply an operator that never combines rows of different groups.
 
     Ordinary groups arrive partitioned by ``keys``, so all of the operator's aggregates and
-    windows share that one shuffle.
+    windows share that one shuffle. If too many groups are oversized to list, all are spread.
+
+    Args:
+        sized_by: a table with about the same groups whose keys are cheaper to read than those of
+            ``rows``, such as the rows before a filter on other columns.
     """
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    hot = find_hot_keys(rows if sized_by is None else sized_by, keys)
+    if hot is None:
         return operator(rows.repartition(*keys), _Windowed())
-    ordinary = operator(rows.where(~is_hot).repartition(*keys), _Windowed())
-    return ordinary.unionByName(operator(rows.where(is_hot), _Spread()))
+    if not hot.is_complete:
+        return operator(rows, _Spread())
+    ordinary = operator(rows.where(~hot.is_listed).repartition(*keys), _Windowed())
+    return ordinary.unionByName(operator(rows.where(hot.is_listed), _Spread()))
 
 
 def as_one_group(rows: DataFrame) -> DataFrame:
@@ -116,5 +125,5 @@ def number_slices(rows: DataFrame, keys: Sequence[str], slice_id: Column, name:
     )
     last_number = F.sum("size").over(Window.partitionBy(*keys).orderBy("_slice"))
     shifts = slices.select(*keys, "_slice", (last_number - F.col("last_serial")).alias("_shift"))
-    shifted = lookup(marked, shifts, [*keys, "_slice"], row_bytes=32)
+    shifted = lookup(marked, shifts, [*keys, "_slice"])
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))

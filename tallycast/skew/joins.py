@@ -4,45 +4,58 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from tallycast.skew.detection import hot_key_test
+from tallycast.core.workspace import materialize
+from tallycast.skew.detection import find_hot_keys
 
 # Session setting: the measured size up to which a lookup table is broadcast.
 MAX_BROADCAST_BYTES = "spark.tallycast.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_BYTES_PER_FIELD = 16
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", row_bytes: int = 256
-) -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with unique keys, whatever its size and the rows' skew.
 
-    A table measured to be small is broadcast. A larger one is joined by shuffle, except for
-    its few rows that match hot keys: those are broadcast, so hot rows stay where they are.
+    The table is computed once and measured where it lies. A small one is broadcast. A larger one
+    is joined by shuffle, except for its few rows that match the hottest keys: those are broadcast,
+    so hot rows stay where they are. Spark's adaptive skew join splits any further large key.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        row_bytes: a generous guess at a table row's size; it limits how many are measured.
     """
     on = list(keys)
     if rows.select(on).dtypes != table.select(on).dtypes:
         raise TypeError(f"hot keys are matched by hash, so both sides need equal types for {on}")
-    small = _copy_if_small(table, row_bytes)
-    if small is not None:
-        return rows.join(F.broadcast(small), on, how)
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    if not set(_steps(table)) <= {"Project", "Filter"}:
+        table = materialize(table)
+    if _is_small(table):
+        return rows.join(F.broadcast(table), on, how)
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
         return rows.join(table, on, how)
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), on, how)
-    return rows.where(~is_hot).join(table, on, how).unionByName(hot)
-
-
-def _copy_if_small(table: DataFrame, row_bytes: int) -> DataFrame | None:
-    """The table as a local relation, so that measuring and using it computes it only once."""
-    spark = table.sparkSession
-    max_bytes = int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    max_rows = max_bytes // row_bytes
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > max_bytes:
-        return None
-    return spark.createDataFrame(head, table.schema) if head.num_rows else table.limit(0)
+    spread = rows.where(hot.is_listed).join(F.broadcast(table.where(hot.is_listed)), on, how)
+    return rows.where(~hot.is_listed).join(table, on, how).unionByName(spread)
+
+
+def _steps(table: DataFrame) -> list[str]:
+    """The kinds of step between the table and its first source."""
+    plan, steps = table._jdf.queryExecution().optimizedPlan(), []
+    while not plan.children().isEmpty():
+        steps.append(plan.nodeName())
+        plan = plan.children().head()
+    return steps
+
+
+def _is_small(stored: DataFrame) -> bool:
+    """Large files tell without being read; otherwise the unpacked bytes are added up."""
+    limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    file_bytes = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if file_bytes > max(limit, _DEFAULT_BROADCAST_BYTES) and "Filter" not in _steps(stored):
+        return False
+    varying = [each.name for each in stored.schema if not isinstance(each.dataType, NumericType)]
+    texts = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying]
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(stored.columns)))
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

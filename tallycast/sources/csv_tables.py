@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast.core.files import check_replaceable
-from tallycast.functions.csv_cells import has_odd_quotes
+from tallycast.functions.csv_cells import opens_quoted_cell
 from tallycast.schemas import FORECAST, PARTY_GROUPS, RESULTS
 
 # A file whose cells may hold line breaks is read by one task, so files are kept moderate.
@@ -68,7 +68,7 @@ def _should_split(spark: SparkSession, path: str) -> bool:
     files = spark.read.format("binaryFile").load(path)
     if files.where(F.col("length") > _LARGE_FILE_BYTES).isEmpty():
         return False
-    return spark.read.text(path).where(has_odd_quotes(F.col("value"))).isEmpty()
+    return spark.read.text(path).where(opens_quoted_cell(F.col("value"))).isEmpty()
 
 
 def write_forecast(forecast: DataFrame, folder: str) -> None:

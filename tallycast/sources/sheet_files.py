@@ -8,18 +8,19 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallycast.core.files import hadoop_path
 from tallycast.core.frames import local_table, require
 from tallycast.core.workspace import materialize
-from tallycast.functions.csv_cells import closes_quoted_cell, has_odd_quotes, opens_quoted_cell
+from tallycast.functions.csv_cells import opens_quoted_cell, stays_in_quoted_cell
 from tallycast.schemas import LAYOUTS, SHEETS, SHEET_LINES
 from tallycast.skew import lookup, number_rows, number_slices
 
 # line_id is sheet_id * LINES_PER_SHEET + the line's number in its file, counted from 1.
 LINES_PER_SHEET = 10**12
+_LINES_PER_STRETCH = 100_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def read_sheet_files(
 
     filled = records.where(F.col("line_text") != "")
     starts = filled.groupBy("sheet_id").agg(F.min("line_id").alias("header_id"))
-    records = lookup(records, starts, ["sheet_id"], "inner", row_bytes=32)
+    records = lookup(records, starts, ["sheet_id"], "inner")
     headers = records.where(F.col("line_id") == F.col("header_id"))
     sheets = listed.join(headers, "sheet_id", "left").withColumn(
         "header_line", F.coalesce("line_text", F.lit(""))
@@ -81,34 +82,69 @@ def _file_uri(spark: SparkSession, path: str) -> str:
     return re.sub(r"\A(\w+):/+", r"\1:/", system.makeQualified(location).toUri().toString())
 
 
+def _carry_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Chain steps that each say whether they end quoted ``from_plain`` and ``from_quoted`` text.
+
+    Afterwards both columns say so for all steps up to this one. A step either fixes the state,
+    keeps it or swaps it, so the last fixed state and the number of swaps since then decide.
+    """
+    plain, quoted = F.col("from_plain"), F.col("from_quoted")
+    swapped = steps.withColumn("swapped", F.count_if(plain & ~quoted).over(order) % 2 == 1)
+    fixed = F.last(F.when(plain == quoted, plain != F.col("swapped")), ignorenulls=True).over(order)
+    return swapped.withColumns(
+        {
+            name: F.coalesce(fixed, F.lit(start)) != F.col("swapped")
+            for name, start in (("from_plain", False), ("from_quoted", True))
+        }
+    )
+
+
+def _record_ends(quoting: DataFrame) -> DataFrame:
+    """The first and the last line of every record that runs over several lines.
+
+    States are carried through stretches of lines and then from stretch to stretch, so that no
+    task gets a whole sheet.
+    """
+    stretch = ["sheet_id", "stretch"]
+    by_line = Window.partitionBy(*stretch).orderBy("line_id")
+    by_stretch = Window.partitionBy("sheet_id").orderBy("stretch")
+    placed = quoting.withColumn("stretch", F.expr(f"line_id div {_LINES_PER_STRETCH}"))
+    lines = _carry_states(placed, by_line)
+    whole = [F.max_by(name, "line_id").alias(name) for name in ("from_plain", "from_quoted")]
+    entries = _carry_states(lines.groupBy(*stretch).agg(*whole), by_stretch).select(
+        *stretch, F.lag("from_plain", 1, False).over(by_stretch).alias("entered_quoted")
+    )
+    after = F.when(F.col("entered_quoted"), F.col("from_quoted")).otherwise(F.col("from_plain"))
+    before = F.coalesce(F.lag(after).over(by_line), "entered_quoted")
+    marked = lines.join(entries, stretch).withColumn("turns", before != after)
+    return materialize(marked.where("turns").select("sheet_id", "line_id"))
+
+
 def _join_broken_records(lines: DataFrame) -> DataFrame:
     """Merge the lines of each multi-line record under the id of its first line.
 
-    Only a record's first and last line have an odd number of quotes, so such lines pair up in
-    file order. If they do not, the quoting is broken and the job fails rather than guess.
+    A quote opens a cell only at the cell's start; anywhere else it is text. A quoted cell that is
+    still open at the end of its file fails the job, rather than swallow the lines after it.
     """
     text = F.col("line_text")
-    ends = materialize(
-        lines.where(has_odd_quotes(text))
-        .select(
+    quoting = materialize(
+        lines.where(text.contains('"')).select(
             "sheet_id",
             "line_id",
-            opens_quoted_cell(text).alias("opens"),
-            closes_quoted_cell(text).alias("closes"),
+            opens_quoted_cell(text).alias("from_plain"),
+            stays_in_quoted_cell(text).alias("from_quoted"),
         )
-        .where(F.col("opens") | F.col("closes"))
     )
-    if ends.where("opens").isEmpty():
+    if quoting.where("from_plain").isEmpty():
         return lines
 
-    fits = F.when(F.col("nth") % 2 == 1, F.col("opens")).otherwise(F.col("closes"))
     spans = (
-        number_rows(ends, ["sheet_id"], ["line_id"], "nth")
+        number_rows(_record_ends(quoting), ["sheet_id"], ["line_id"], "nth")
         .groupBy("sheet_id", F.ceil(F.col("nth") / 2))
         .agg(
             F.min("line_id").alias("record_id"),
             F.max("line_id").alias("last_id"),
-            (F.count_if(fits) == 2).alias("paired"),
+            (F.count("*") == 2).alias("paired"),
         )
     )
     complaint = F.format_string(
@@ -121,9 +157,9 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
     joined = (
-        lookup(lines, parts, ["line_id"], "inner", row_bytes=32)
+        lookup(lines, parts, ["line_id"], "inner")
         .groupBy("record_id", "sheet_id")
         .agg(F.array_join(in_order, "\n").alias("line_text"))
         .withColumnRenamed("record_id", "line_id")
     )
-    return lookup(lines, parts, ["line_id"], "left_anti", row_bytes=32).unionByName(joined)
+    return lookup(lines, parts, ["line_id"], "left_anti").unionByName(joined)

@@ -14,6 +14,7 @@ from tallycast.schemas import TABLES
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
+    "BOOLEAN": "boolean",
     "INTEGER": "int",
     "BIGINT": "bigint",
     "DOUBLE": "double",
@@ -49,23 +50,25 @@ def write_tables(folder, tables, files=3):
 
 @contextmanager
 def settings(spark, values):
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
+        for key, value in before.items():
             spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 def run_sql(data_dir, statement):
     """The statement's (name, Spark type) pairs and rows, over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         result = database.sql(statement)
         types = [_SPARK_TYPES.get(str(kind)) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()

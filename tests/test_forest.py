@@ -1,5 +1,6 @@
 """Fitting, scoring, saving and loading, with small forests on awkward data."""
 
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tallycast.config import ForestSettings, Periods, TrainingSettings
 from tallycast.ml.baseline import logistic_baseline
-from tallycast.ml.forest import MAX_FOREST_BYTES
 from tallycast.ml.model import WinnerModel, training_features
+from tallycast.ml.splits import bounded_per_class, class_sizes
 from tallycast.operators.features import build_features
 from tallycast.plans.evaluation import evaluate
 from tallycast.plans.forecast import forecast, forecast_from_projection
 from tallycast.queries import features_sql, models, projection_sql
 from tallycast.schemas import RESULTS
+from tallycast.skew import MAX_BROADCAST_BYTES
 from tallycast.sources.tables import read_archive, read_table
 from tests.helpers import assert_rows, calls_by_hand, frame, run_sql, settings
 
@@ -38,13 +40,13 @@ def probabilities(model, features):
     return {row[:2]: row.probabilities for row in model.score(features).collect()}
 
 
-def test_batch_scoring_equals_mllibs_own(model, features):
+def test_scores_are_the_votes_of_all_saved_groves(model, features, tmp_path):
     vectors = model.examples(features).select(
         "constituency", "party", array_to_vector("features").alias("features")
     )
     votes = {}
-    for grove in model.forest.groves:
-        loaded = RandomForestClassificationModel.load(f"{model.forest.folder}/{grove.name}")
+    for grove in model.forest.save(str(tmp_path)).groves:
+        loaded = RandomForestClassificationModel.load(f"{tmp_path}/{grove.name}")
         for row in loaded.transform(vectors).collect():
             votes[row[:2]] = votes.get(row[:2], 0) + row.rawPrediction.toArray()
     found = probabilities(model, features)
@@ -53,10 +55,61 @@ def test_batch_scoring_equals_mllibs_own(model, features):
     assert all(np.allclose(found[key], votes[key] / 30, rtol=0, atol=1e-12) for key in votes)
 
 
-def test_a_forest_too_large_to_broadcast_scores_alike_in_passes(spark, model, features):
-    with settings(spark, {MAX_FOREST_BYTES: 1}):
-        in_passes = probabilities(model, features)
-    assert in_passes == probabilities(model, features)
+def with_forest(**changes):
+    return replace(SMALL, forest=replace(SMALL.forest, **changes))
+
+
+def test_scoring_is_one_pass_in_the_jvm(model, features, capsys):
+    model.score(features).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Python" not in plan
+
+
+def test_no_session_setting_changes_the_model(spark, model, features):
+    with settings(spark, {MAX_BROADCAST_BYTES: 1, "spark.sql.shuffle.partitions": 3}):
+        frugal = probabilities(WinnerModel.train(features, SMALL), features)
+    assert frugal == probabilities(model, features)
+
+
+def test_a_fit_over_several_partitions_learns_and_is_repeatable(model, features):
+    spread = with_forest(rows_per_partition=features.count() // 4)
+    first = WinnerModel.train(features, spread)
+    second = WinnerModel.train(features.repartition(3), spread)
+    assert probabilities(first, features) == probabilities(second, features)
+    hits = [
+        each.score(features).where("predicted_winner = winning_party").count()
+        for each in (first, model)
+    ]
+    assert hits[0] >= 0.85 * hits[1]
+
+
+def test_the_forest_stops_growing_at_the_bound_and_still_scores_every_row(features):
+    bounded, nodes = with_forest(trees=10, max_depth=20, max_training_rows=600), []
+    for copies in (20, 200):
+        place = F.concat_ws(" ", "constituency", "copy")
+        label = F.pmod(F.xxhash64(place), F.lit(3)).cast("string")
+        grown = features.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+        grown = grown.withColumns({"constituency": place, "winning_party": label})
+        model = WinnerModel.train(grown, bounded)
+        nodes.append(sum(grove.nodes for grove in model.forest.groves))
+        assert model.forest.shape().agg(F.avg("n_rows_drawn")).first()[0] == pytest.approx(600, 0.1)
+        assert model.score(grown).where("predicted_winner IS NOT NULL").count() == grown.count()
+    assert nodes[1] == pytest.approx(nodes[0], rel=0.2)
+
+
+def test_the_bound_thins_large_classes_evenly_and_spares_small_ones(spark):
+    sizes = {"rare": 3, "middling": 80, "large": 500}
+    rows = [(str(n), "p", label) for label, size in sizes.items() for n in range(size)]
+    table = frame(spark, "constituency string, party string, winning_party string", rows)
+    drawn = bounded_per_class(table, 100, seed=1)
+    assert_rows(class_sizes(drawn), [("rare", 3), ("middling", 48), ("large", 48)])
+    assert_rows(bounded_per_class(table.repartition(5), 100, seed=1), drawn.collect())
+    assert bounded_per_class(table, 583, seed=1).count() == 583
+
+
+def test_too_many_classes_are_refused_by_name_of_the_setting(features):
+    with pytest.raises(ValueError, match="max_classes"):
+        WinnerModel.train(features, with_forest(max_classes=2))
 
 
 def test_a_score_does_not_depend_on_the_other_rows(model, features):

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallycast.skew import MAX_GROUP_ROWS, lookup, number_rows
-from tallycast.skew.detection import hot_key_test
+from tallycast.skew import MAX_GROUP_ROWS, detection, lookup, number_rows
+from tallycast.skew.detection import find_hot_keys
 from tests.helpers import assert_rows, frame, settings
 
 
@@ -20,8 +20,9 @@ def skewed(spark, n):
 
 def test_only_oversized_groups_are_hot(spark):
     rows = skewed(spark, 1_200_000)
-    assert_rows(rows.where(hot_key_test(rows, ["key"])).select("key").distinct(), [(-1,)])
-    assert hot_key_test(rows.where("key >= 0"), ["key"]) is None
+    hot = find_hot_keys(rows, ["key"])
+    assert_rows(rows.where(hot.is_listed).select("key").distinct(), [(-1,)])
+    assert find_hot_keys(rows.where("key >= 0"), ["key"]) is None
 
 
 def test_numbering_splits_even_exact_copies_among_tasks(spark):
@@ -52,3 +53,25 @@ def test_a_few_very_wide_rows_are_not_broadcast(spark, tight_limits, capsys):
 def test_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="equal types"):
         lookup(skewed(spark, 6), frame(spark, "key int, label string", [(1, "a")]), ["key"])
+
+
+def test_more_hot_keys_than_can_be_listed_are_all_spread(spark, monkeypatch, capsys):
+    rows = spark.range(900).select((F.col("id") % 3).alias("key"), "id")
+    monkeypatch.setattr(detection, "_MOST_LISTED_KEYS", 2)
+    with settings(spark, {MAX_GROUP_ROWS: 50}):
+        numbered = number_rows(rows, ["key"], ["id"], "position")
+    numbered.explain()
+    assert "row_number" not in capsys.readouterr().out
+    assert_rows(numbered, [(n % 3, n, n // 3 + 1) for n in range(900)])
+
+
+def test_a_large_lookup_table_is_measured_without_fetching_it(spark, tight_limits, monkeypatch):
+    rows, fetched = spark.range(500), []
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "toArrow", None)
+    monkeypatch.setattr(
+        type(rows), "collect", lambda self: fetched.append(collect(self)) or fetched[-1]
+    )
+    joined = lookup(rows, rows.groupBy("id").count(), ["id"])
+    assert sum(map(len, fetched)) == 1
+    assert joined.where("count = 1").count() == 500
