@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LARGEST_COUNT = 2**63 - 1
+_BEYOND_COUNTING = 2.0**63
 
 
 def or_zero(value: Column | str) -> Column:
@@ -49,9 +49,15 @@ def signed_margin(
 
 
 def whole_votes(value: Column) -> Column:
-    """Truncate toward zero. A runaway trend saturates instead of failing the job."""
-    saturated = F.signum(value).cast("bigint") * _LARGEST_COUNT
-    return F.when(F.abs(value) < float(_LARGEST_COUNT), value.cast("bigint")).otherwise(saturated)
+    """Truncate toward zero. A figure beyond 64 bits fails the job and names its constituency."""
+    complaint = F.format_string("%s votes in '%s' are too many to count", value, "constituency")
+    too_many = F.abs(value) >= _BEYOND_COUNTING
+    return F.when(too_many, F.raise_error(complaint)).otherwise(value.cast("bigint"))
+
+
+def wide(count: str) -> Column:
+    """A count in a type in which sums cannot overflow."""
+    return F.col(count).cast("decimal(28,0)")
 
 
 def continue_trend(before: Column, after: Column) -> Column:
@@ -66,6 +72,5 @@ def continue_trend(before: Column, after: Column) -> Column:
 
 def rescaled(votes: Column, votes_sum: Column, total: Column) -> Column:
     """Votes scaled so that they add up to the total, less the remainders lost to truncation."""
-    return F.when(votes_sum > 0, whole_votes(votes * F.try_divide(total, votes_sum))).otherwise(
-        votes
-    )
+    factor = F.try_divide(total, votes_sum.cast("double"))
+    return F.when(votes_sum > 0, whole_votes(votes * factor)).otherwise(votes)

@@ -12,23 +12,23 @@ from pyspark.sql import functions as F
 
 from tallycast.config import GrowthRates, Periods
 from tallycast.core.frames import fan_out, record
-from tallycast.functions.measures import continue_trend, rescaled, whole_votes
+from tallycast.functions.measures import continue_trend, rescaled, whole_votes, wide
 from tallycast.functions.ordering import leading_party
 from tallycast.operators.history import in_year, turnout_change
-from tallycast.operators.results import complete_rows, period_slice
+from tallycast.operators.results import by_result_group, complete_rows, in_years
 from tallycast.schemas import CANDIDACY, CONSTITUENCY, CONTEST, RESULTS, RESULT_KEY
-from tallycast.skew import Groups, by_group, lookup
+from tallycast.skew import Groups, lookup
 
 UNDECIDED = "Unknown"
 # Beyond this, floating point no longer counts single votes reliably.
 LARGEST_TURNOUT = 10**15
 
 
-def _next_total(growth: GrowthRates) -> Column:
+def _next_total(growth: GrowthRates, largest: int | None = None) -> Column:
+    """The projected turnout; null if it would lie beyond ``largest``."""
     before, after = F.col("total_votes_prev"), F.col("total_votes_cur")
-    return whole_votes(
-        F.when(before > 0, continue_trend(before, after)).otherwise(after * growth.turnout)
-    )
+    trend = F.when(before > 0, continue_trend(before, after)).otherwise(after * growth.turnout)
+    return whole_votes(trend if largest is None else F.when(F.abs(trend) < largest + 1, trend))
 
 
 def _trend_inputs(
@@ -64,17 +64,18 @@ def _grow(parties: DataFrame, growth: GrowthRates, next_total: Column) -> DataFr
         .otherwise(after * growth.zero_base)
     )
     basis = F.when(before > 0, "trend").when(before.isNull(), "newcomer").otherwise("zero_base")
-    raw, total = F.col("raw_votes"), F.col("projected_total")
-    limited = F.when(raw.isNotNull() & total.isNotNull(), F.greatest(F.least(raw, total), F.lit(0)))
+    raw, total = F.col("trend_votes"), F.col("projected_total")
+    # A runaway trend stays a floating-point number until the turnout has limited it.
+    limited = F.greatest(F.least(raw, total), F.lit(0)).cast("bigint")
     return parties.withColumns(
-        {"basis": basis, "raw_votes": whole_votes(trend), "projected_total": next_total}
-    ).withColumn("projected_votes", limited)
+        {"basis": basis, "trend_votes": trend, "projected_total": next_total}
+    ).withColumn("projected_votes", F.when(raw.isNotNull() & total.isNotNull(), limited))
 
 
 def _rescale(grown: DataFrame, groups: Groups, contest: Sequence[str]) -> DataFrame:
     """Add ``votes_next``, the limited votes scaled to add up to the projected total."""
     votes = rescaled(F.col("projected_votes"), F.col("votes_sum"), F.col("projected_total"))
-    summed = groups.attach(grown, contest, votes_sum=F.sum("projected_votes"))
+    summed = groups.attach(grown, contest, votes_sum=F.sum(wide("projected_votes")))
     return summed.withColumn("votes_next", votes).drop("votes_sum")
 
 
@@ -87,7 +88,7 @@ def _per_constituency(
         parties = _trend_inputs(rows, groups, CONSTITUENCY, periods.prev, periods.cur)
         return project(parties.where(F.col("votes_cur").isNotNull()), groups)
 
-    return by_group(period_slice(results, periods.prev, periods.cur), CONSTITUENCY, operator)
+    return by_result_group(in_years(results, periods.prev, periods.cur), CONSTITUENCY, operator)
 
 
 def _next_election(results: DataFrame, periods: Periods, growth: GrowthRates) -> DataFrame:
@@ -112,7 +113,8 @@ def project_votes(
     grown = _per_constituency(
         results, periods, lambda parties, _: _grow(parties, growth, _next_total(growth))
     )
-    return grown.select(*CANDIDACY, "basis", "raw_votes", "projected_votes", "projected_total")
+    raw_votes = whole_votes(F.col("trend_votes")).alias("raw_votes")
+    return grown.select(*CANDIDACY, "basis", raw_votes, "projected_votes", "projected_total")
 
 
 def rescale_to_total(results: DataFrame) -> DataFrame:
@@ -120,11 +122,11 @@ def rescale_to_total(results: DataFrame) -> DataFrame:
 
     def totals(rows: DataFrame, groups: Groups) -> DataFrame:
         return groups.attach(
-            rows, CONTEST, contest_total=F.max("total_votes"), votes_sum=F.sum("votes")
+            rows, CONTEST, contest_total=F.max("total_votes"), votes_sum=F.sum(wide("votes"))
         )
 
     scaled = rescaled(F.col("votes"), F.col("votes_sum"), F.col("contest_total"))
-    return by_group(complete_rows(results).drop("winning_party"), CONTEST, totals).select(
+    return by_result_group(results, CONTEST, totals).select(
         *RESULT_KEY, "votes", "contest_total", scaled.alias("rescaled_votes")
     )
 
@@ -155,9 +157,7 @@ def project_many_periods(
     Compound growth runs away from a tiny base, so a constituency's projection ends at the
     first election whose turnout would exceed ``largest_turnout``, unless that is None.
     """
-    total = _next_total(growth)
-    if largest_turnout is not None:
-        total = F.when(F.abs(total) <= largest_turnout, total)
+    total = _next_total(growth, largest_turnout)
     years = [periods.shifted(step).next for step in range(elections)]
 
     def project(parties: DataFrame, groups: Groups) -> DataFrame:
@@ -186,22 +186,29 @@ def project_with_winners(
     return project_many_periods(results, 1, periods, growth, largest_turnout=None)
 
 
+def trend_leaders(
+    results: DataFrame, periods: Periods = Periods(), growth: GrowthRates = GrowthRates()
+) -> DataFrame:
+    """Per constituency: the ``incumbent`` that leads it now, and its projected ``trend_winner``."""
+    parties = _next_election(results, periods, growth)
+    return parties.groupBy(*CONSTITUENCY).agg(
+        leading_party("votes_cur").alias("incumbent"),
+        leading_party("votes_next").alias("trend_winner"),
+    )
+
+
 def projected_seats(
     results: DataFrame, periods: Periods = Periods(), growth: GrowthRates = GrowthRates()
 ) -> DataFrame:
     """Per party: the seats it leads now and in the projection, and its gains and losses."""
-    leaders = (
-        _next_election(results, periods, growth)
-        .groupBy(*CONSTITUENCY)
-        .agg(leading_party("votes_cur").alias("now"), leading_party("votes_next").alias("then"))
-    )
+    leaders = trend_leaders(results, periods, growth)
     projected, changed = F.col("projected"), F.col("changed")
     return (
         leaders.select(
-            (F.col("now") != F.col("then")).alias("changed"),
+            (F.col("incumbent") != F.col("trend_winner")).alias("changed"),
             fan_out(
-                record(party=F.col("now"), projected=False),
-                record(party=F.col("then"), projected=True),
+                record(party=F.col("incumbent"), projected=False),
+                record(party=F.col("trend_winner"), projected=True),
             ),
         )
         .groupBy("party")
@@ -248,7 +255,7 @@ def projection_backtest(
     projected_lead = F.col("party") == F.col("projected_leader")
     actual_lead = F.col("party") == F.col("actual_leader")
     return (
-        by_group(rows, CONSTITUENCY, compare)
+        by_result_group(results, CONSTITUENCY, compare)
         .where(error.isNotNull())
         .groupBy(target.alias("year"), "party")
         .agg(
