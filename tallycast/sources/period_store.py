@@ -1,36 +1,58 @@
 """The results archive partitioned by year, so that one election is read or replaced alone."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.core.files import check_replaceable, exists
+from tallycast.core.files import CommitLog
+from tallycast.core.frames import union_all
 from tallycast.schemas import RESULTS
 
 
 class PeriodStore:
-    """A folder holding the long results table, one subfolder per year."""
+    """A folder holding the long results table by year.
+
+    Every write goes to a fresh subfolder and counts only once it is committed. A job that stops
+    midway therefore leaves readers the last whole table, and can simply be run again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._log = CommitLog(spark, folder)
 
     def is_loaded(self) -> bool:
-        return exists(self._spark, f"{self._folder}/_SUCCESS")
+        return self._log.latest() is not None
 
     def load(self, results: DataFrame) -> None:
-        """Store all years. The folder must not exist yet."""
-        results.select(RESULTS.names).write.partitionBy("year").parquet(self._folder)
+        """Make these rows the whole table."""
+        self._log.append({"loaded": self._write(results), "replaced": {}})
 
     def replace(self, year: int, results: DataFrame) -> None:
-        """Make the given rows of that year its only ones. Other years' files are not touched.
-
-        Writing to the year's own folder also empties a year that no longer has rows, which a
-        dynamic partition overwrite would leave as it was.
-        """
-        rows = results.select(RESULTS.names).where(F.col("year") == year).drop("year")
-        folder = f"{self._folder}/year={year:d}"
-        check_replaceable(self._spark, folder)
-        rows.write.parquet(folder, mode="overwrite")
+        """Make the given rows of that year its only ones. Other years' files are not touched."""
+        state = self._state()
+        state["replaced"][str(year)] = self._write(results.where(F.col("year") == year))
+        self._log.append(state)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(RESULTS).parquet(self._folder).select(RESULTS.names)
+        """The table as of the last commit. A filter on the year reads that year's files alone."""
+        state, year = self._state(), F.col("year")
+        still_valid = year.isNull() | ~year.isin([int(each) for each in state["replaced"]])
+        loaded = self._read(state["loaded"]).where(still_valid)
+        return union_all(loaded, *map(self._read, state["replaced"].values()))
+
+    def _state(self) -> dict:
+        state = self._log.latest()
+        if state is None:
+            raise FileNotFoundError(f"no results have been loaded into {self._folder}")
+        return state
+
+    def _write(self, results: DataFrame) -> str:
+        version = f"version-{uuid4().hex}"
+        results.select(RESULTS.names).write.partitionBy("year").parquet(f"{self._folder}/{version}")
+        return version
+
+    def _read(self, version: str) -> DataFrame:
+        stored = self._spark.read.schema(RESULTS).parquet(f"{self._folder}/{version}")
+        return stored.select(RESULTS.names)

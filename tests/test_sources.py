@@ -1,6 +1,9 @@
 """CSV hand-overs, sheet files, the period store and scratch space."""
 
+import csv
+import io
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -9,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tallycast.core.files import CommitLog
 from tallycast.core.workspace import application_folder, materialize, scratch_scope
+from tallycast.functions.csv_cells import split_record
 from tallycast.plans.archive import append_projected_period
 from tallycast.schemas import FORECAST, RESULTS
-from tallycast.sources import csv_tables
+from tallycast.sources import csv_tables, sheet_files
 from tallycast.sources.period_store import PeriodStore
 from tallycast.sources.sheet_files import LINES_PER_SHEET, SheetFile, read_sheet_files
 from tests import small_election
@@ -88,6 +92,28 @@ def test_a_split_sheet_file_keeps_its_order_and_its_multi_line_records(spark, tm
     assert found[-1].line_id == 2 * LINES_PER_SHEET + 2
 
 
+def assert_read_like_the_csv_module(spark, folder, texts):
+    files = [sheet_file(folder, f"{n}.csv", f"Name\n{text}") for n, text in enumerate(texts)]
+    _, lines = read_sheet_files(spark, files)
+    found = lines.orderBy("line_id").select(split_record(F.col("line_text"))).collect()
+    expected = [cells or [""] for text in texts for cells in csv.reader(io.StringIO(text))]
+    assert [row[0] for row in found] == expected
+
+
+def test_a_bare_quote_is_text_beside_a_multi_line_cell_and_in_another_file(spark, tmp_path):
+    texts = ['O"Hara,"x\ny",7,10\n', 'A,Raj 5",7,10\n', 'B,"x\ny" z,"\n",1\nC,5",2\n']
+    assert_read_like_the_csv_module(spark, tmp_path, texts)
+
+
+def test_any_quoting_reads_like_the_csv_module_across_splits(spark, tmp_path, monkeypatch):
+    draw = Random(3)
+    # Made up for the test: a jumble of CSV punctuation, whose end closes any open cell.
+    texts = ["".join(draw.choices('aa,,""\n', k=3000)) + 'a"\n' for _ in range(3)]
+    monkeypatch.setattr(sheet_files, "_LINES_PER_STRETCH", 3)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        assert_read_like_the_csv_module(spark, tmp_path, texts)
+
+
 def test_empty_lines_before_the_header_and_empty_files_do_no_harm(spark, tmp_path):
     files = [sheet_file(tmp_path, "a.csv", "\n\nName\nAsh\n"), sheet_file(tmp_path, "b.csv", "")]
     sheets, lines = read_sheet_files(spark, files)
@@ -112,7 +138,7 @@ def test_a_rerun_replaces_only_the_projected_period(spark, results, tmp_path):
     stale = frame(spark, RESULTS, [("Stale", 2026, "Red", 1, 1, "Red")])
     store = PeriodStore(spark, str(tmp_path / "store"))
     store.load(results.union(stale))
-    past_files = {path: path.stat().st_mtime_ns for path in tmp_path.glob("store/year=2021/*")}
+    past_files = {path: path.stat().st_mtime_ns for path in tmp_path.glob("store/*/year=2021/*")}
     once = append_projected_period(store).collect()
     assert_rows(append_projected_period(store), once)
     assert_rows(store.read().where("year < 2026"), small_election.RESULTS)
@@ -120,6 +146,22 @@ def test_a_rerun_replaces_only_the_projected_period(spark, results, tmp_path):
     assert past_files and all(path.stat().st_mtime_ns == at for path, at in past_files.items())
 
 
+def test_a_stopped_load_or_replace_leaves_the_last_whole_table(spark, results, tmp_path):
+    def stopping(rows):
+        return rows.where(F.assert_true(F.col("constituency") != "Delta").isNull())
+
+    store, source = PeriodStore(spark, str(tmp_path)), materialize(results.repartition(4))
+    with pytest.raises(PySparkException):
+        store.load(stopping(source))
+    assert not store.is_loaded()
+    store.load(source)
+    finished = append_projected_period(store).collect()
+    with pytest.raises(PySparkException):
+        store.replace(2026, stopping(source.withColumn("year", F.lit(2026))))
+    assert_rows(store.read(), finished)
+    assert_rows(append_projected_period(store), finished)
+
+
 def test_an_empty_projection_empties_its_period(spark, tmp_path):
     store = PeriodStore(spark, str(tmp_path / "store"))
     store.load(frame(spark, RESULTS, [("Stale", 2026, "Red", 1, 1, "Red")]))
