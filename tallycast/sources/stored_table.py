@@ -7,42 +7,33 @@ overwritten, so a job that stops at any point leaves the table as of its last co
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast.core.files import CommitLog, exists
-from tallycast.skew import lookup
+from tallycast.sources.keyed import matching, write_sorted
 
 # This many segments of one generation are rewritten as one of the next, so that both the number
 # of segments and the number of times a row is rewritten grow logarithmically.
 _SEGMENTS_PER_GENERATION = 8
-# Buckets prune reads but do not limit parallelism, so more would mainly add small files.
-_MOST_BUCKETS = 128
 
 
 class StoredTable:
     """A table with one row per key, written by one job at a time.
 
     Args:
-        keys: the key columns. Rows are bucketed by the first, to prune ``read_matching``.
-        buckets: number of buckets of a new table; by default one per core, within a limit.
+        keys: the key columns. Segments are sorted by them, to prune ``read_matching``.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        buckets: int | None = None,
+        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]
     ):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._values = [name for name in self._schema.names if name not in keys]
-        self._new_buckets = buckets or min(spark.sparkContext.defaultParallelism, _MOST_BUCKETS)
         self._log = CommitLog(spark, folder)
 
     def is_new(self) -> bool:
@@ -56,15 +47,9 @@ class StoredTable:
 
     def read_matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that agree with any given row in the leading key columns ``on``."""
-        state = self._state()
-        scan = self._scan(state["segments"])
-        if state["segments"]:
-            wanted = rows.select(*on).distinct()
-            if state["buckets"] > 1:
-                touched = rows.select(self._bucket(state)).distinct().take(state["buckets"])
-                scan = scan.where(F.col("bucket").isin([row.bucket for row in touched]))
-            scan = lookup(scan, wanted, on, "left_semi")
-        return self._newest(scan, state["segments"])
+        segments = self._state()["segments"]
+        scan = self._scan(segments)
+        return self._newest(matching(scan, rows, on) if segments else scan, segments)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows, at most one per key. A replayed last batch is skipped."""
@@ -95,10 +80,7 @@ class StoredTable:
         return [folder for folder in earlier if exists(self._spark, folder)]
 
     def _state(self) -> dict:
-        return self._log.latest() or {"buckets": self._new_buckets, "batch_id": -1, "segments": []}
-
-    def _bucket(self, state: dict) -> Column:
-        return F.pmod(F.xxhash64(self._keys[0]), state["buckets"]).cast("int").alias("bucket")
+        return self._log.latest() or {"batch_id": -1, "segments": []}
 
     def _segment_folder(self, number: int) -> str:
         return f"{self._folder}/segment={number}"
@@ -109,9 +91,7 @@ class StoredTable:
         while exists(self._spark, self._segment_folder(number)):
             number += 1
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        # Rebalancing gives a small bucket one file and splits a hot one among many tasks.
-        bucketed = typed.select("*", self._bucket(state)).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(self._segment_folder(number))
+        write_sorted(typed, self._keys, self._segment_folder(number))
         return {"number": number, "generation": generation}
 
     @staticmethod
@@ -120,7 +100,7 @@ class StoredTable:
         return youngest if len(youngest) >= _SEGMENTS_PER_GENERATION else []
 
     def _scan(self, segments: list[dict]) -> DataFrame:
-        schema = StructType(list(self._schema)).add("segment", "long").add("bucket", "integer")
+        schema = StructType(list(self._schema)).add("segment", "long")
         if not segments:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self._spark.range(1).select(nulls).limit(0)

@@ -12,7 +12,7 @@ from tallycast.operators.count_feed import latest_counts, message_votes
 from tallycast.operators.results import period_slice
 from tallycast.operators.standings import contest_leaders
 from tallycast.schemas import CONSTITUENCY, CONTEST, COUNT_UPDATES, RESULT_KEY
-from tallycast.skew import lookup
+from tallycast.sources.keyed import matching, sorted_copy
 from tallycast.streaming.job import StreamJob, first_deliveries
 
 _COUNTS = """
@@ -58,19 +58,18 @@ class SeatTally(LatestCounts):
         super().__init__(results.sparkSession, folder)
         self._year = periods.next
         leaders = contest_leaders(period_slice(results, periods.cur))
-        self._incumbents = materialize(
-            leaders.select("constituency", F.col("leader").alias("incumbent"))
+        self._incumbents = sorted_copy(
+            leaders.select("constituency", F.col("leader").alias("incumbent")), CONSTITUENCY
         )
         self.leads = self.table("leads", _LEADS, CONSTITUENCY)
-        self.tally = self.table("tally", _TALLY, ["party"], buckets=1)
+        self.tally = self.table("tally", _TALLY, ["party"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return super().prepare(source.where(F.col("year") == self._year))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
-        touched = batch.select(*CONSTITUENCY).distinct()
-        incumbents = lookup(self._incumbents, touched, CONSTITUENCY, "left_semi")
+        incumbents = matching(self._incumbents, batch, CONSTITUENCY)
         new_leads = materialize(
             self.counts.read_matching(batch, CONSTITUENCY)
             .groupBy(*CONSTITUENCY)
@@ -124,12 +123,12 @@ class CountAudit(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_minutes: int = 15):
         super().__init__(spark, folder)
         self._late_minutes = late_minutes
-        self.hours = self.table("hours", _HOURS, ["hour_start"], buckets=1)
+        self.hours = self.table("hours", _HOURS, ["hour_start"])
         self.warnings = self.table("warnings", COUNT_UPDATES, ["update_id"])
         self._contest_hours = self.table("contest_hours", _CONTEST_HOURS, _CONTEST_HOUR)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return first_deliveries(source)
+        return first_deliveries(source, ["update_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         messages = batch.withColumn("hour_start", _hour_start(F.col("reported_at")))

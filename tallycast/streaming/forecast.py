@@ -10,8 +10,8 @@ from tallycast.operators.calls import call_constituencies
 from tallycast.operators.features import build_scoring_features
 from tallycast.operators.parties import party_profiles
 from tallycast.operators.results import period_slice
-from tallycast.schemas import CANDIDACY, CONSTITUENCY, FORECAST
-from tallycast.skew import lookup
+from tallycast.schemas import CANDIDACY, CONSTITUENCY, FORECAST, RESULT_KEY
+from tallycast.sources.keyed import matching, sorted_copy
 from tallycast.streaming.job import StreamJob
 
 _SCORED = """
@@ -33,7 +33,7 @@ class LiveForecast(StreamJob):
         super().__init__(results.sparkSession, folder)
         self._model = WinnerModel.load(self.spark, model_folder, pin=f"{folder}/model")
         periods = self._model.settings.periods
-        self._history = period_slice(results, periods.prev, periods.cur)
+        self._history = sorted_copy(period_slice(results, periods.prev, periods.cur), RESULT_KEY)
         self._profiles = materialize(party_profiles(results, party_groups, periods.cur))
         self.scored = self.table("scored", _SCORED, CANDIDACY)
         self.forecast = self.table("forecast", FORECAST, CONSTITUENCY)
@@ -50,12 +50,11 @@ class LiveForecast(StreamJob):
         checked = materialize(encoded.select(*batch.columns, reason.alias("reason")))
         keys = checked.where(F.col("reason") == "known")
 
-        places = keys.select(*CONSTITUENCY).distinct()
-        history = materialize(lookup(self._history, places, CONSTITUENCY, "left_semi"))
+        history = materialize(matching(self._history, keys, CONSTITUENCY))
         features = build_scoring_features(
             keys, history, self._profiles, model.settings.periods, model.settings.features
         )
-        self.scored.upsert(model.score(features), batch_id)
+        self.scored.upsert(materialize(model.score(features)), batch_id)
         rivals = self.scored.read_matching(keys, CONSTITUENCY)
         self.forecast.upsert(call_constituencies(rivals), batch_id)
         self.set_aside.upsert(checked.where(F.col("reason") != "known"), batch_id)

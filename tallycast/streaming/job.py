@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallycast.core.session import session_defaults
 from tallycast.core.workspace import scratch_folder, scratch_scope
 from tallycast.sources.stored_table import StoredTable
 
+# Data is accepted however late it is, so state never expires and has to live off the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and output tables all lie in one folder.
@@ -39,25 +48,24 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval``, stop once the present input is processed."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(source)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._handle)
-            .trigger(**trigger)
-            .start()
-        )
+        with session_defaults(self.spark, _STATE_ON_DISK):
+            return (
+                self.prepare(source)
+                .writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .foreachBatch(self._handle)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
         self.start(source).awaitTermination()
         return self.result()
 
-    def table(
-        self, name: str, schema: StructType | str, keys: Sequence[str], buckets: int | None = None
-    ) -> StoredTable:
+    def table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> StoredTable:
         """One of the job's stored tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, buckets)
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is computed once, and read back in the job's own session because Spark
@@ -68,12 +76,14 @@ class StreamJob(ABC):
             self.process(self.spark.read.schema(batch.schema).parquet(folder), batch_id)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first arrives.
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, in the micro-batch in which it first arrives. Rows of one key are copies.
 
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges them
     beforehand, and a row is new if all its copies so far bear the same batch time.
     """
     arrivals = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    return arrivals.groupBy(stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+    values = [F.first(name).alias(name) for name in stream.columns if name not in keys]
+    merged = arrivals.groupBy(*keys).agg(is_new.alias("_new"), *values)
+    return merged.where("_new").select(stream.columns)

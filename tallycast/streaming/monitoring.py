@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators.evaluation import (
     MODEL_CLASS,
+    MODEL_CONTEST,
     PREDICTION,
     class_counts,
     confusion_counts,
@@ -20,10 +21,10 @@ class ClassAccuracy(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.classes = self.table("classes", _CLASSES, MODEL_CLASS, buckets=1)
+        self.classes = self.table("classes", _CLASSES, MODEL_CLASS)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return first_deliveries(declared(source).select(*PREDICTION))
+        return first_deliveries(declared(source).select(*PREDICTION), (*MODEL_CONTEST, "party"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.classes.accumulate(class_counts(confusion_counts(batch)), batch_id)

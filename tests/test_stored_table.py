@@ -2,22 +2,25 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallycast.core.files import CommitLog
 from tallycast.plans.archive import MergedResults
 from tallycast.queries import archive_sql
+from tallycast.sources import keyed
 from tallycast.sources.stored_table import StoredTable
 from tallycast.sources.tables import read_archive, read_table
-from tests.helpers import assert_matches_sql, assert_rows, frame
+from tests.helpers import assert_matches_sql, assert_rows, frame, settings
 
 COLUMNS = "place string, party string, votes bigint"
+NAMES = ("place", "party", "votes")
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), COLUMNS, ["place", "party"], buckets=3)
+    return StoredTable(spark, str(tmp_path), COLUMNS, ["place", "party"])
 
 
 def test_many_upserts_behave_like_a_dictionary_and_are_compacted(spark, table, tmp_path):
@@ -31,7 +34,7 @@ def test_many_upserts_behave_like_a_dictionary_and_are_compacted(spark, table, t
     assert len(CommitLog(spark, str(tmp_path)).latest()["segments"]) == 3
     assert table.obsolete_folders() == [f"{tmp_path}/segment={number}" for number in range(8)]
 
-    reopened = StoredTable(spark, str(tmp_path), COLUMNS, ["place", "party"], buckets=64)
+    reopened = StoredTable(spark, str(tmp_path), COLUMNS, ["place", "party"])
     wanted = frame(spark, "place string", [("c",), ("c",), ("z",)])
     matching = [(*key, votes) for key, votes in expected.items() if key[0] == "c"]
     assert matching
@@ -63,3 +66,28 @@ def test_merging_in_any_batches_and_again_gives_one_table(spark, odd_dir, tmp_pa
         stored.merge(updates.where(F.col("update_id") % 3 == third))
     assert_matches_sql(stored.read(), odd_dir, archive_sql.MERGED_RESULTS)
     assert_rows(stored.set_aside(), updates.where("total_votes IS NULL").distinct().collect())
+
+
+def large_rows(spark):
+    """A third of the rows lie in one place; every other place has at most two."""
+    number = F.col("id")
+    place = F.when(number % 3 == 0, "hot").otherwise(F.md5(F.floor(number / 2).cast("string")))
+    return spark.range(120_000).select(place, number.cast("string"), number).toDF(*NAMES)
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "_ROWS_PER_GROUP", 200)
+    table.upsert(large_rows(spark))
+    wanted = large_rows(spark).where("votes < 60 AND place <> 'hot'")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = table.read_matching(wanted, ["place"])
+        assert_rows(found, wanted.collect())
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 31 * 200
+
+
+def test_a_hot_leading_key_is_written_by_several_tasks(spark, table, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        table.upsert(large_rows(spark))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("segment=0/*.parquet")]
+    assert sum(sizes) == 120_000 and max(sizes) < 25_000

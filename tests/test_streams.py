@@ -121,3 +121,12 @@ def test_a_file_that_arrives_years_late_is_still_read(spark, odd_dir, tmp_path):
         running.processAllAvailable()
         running.stop()
     assert_matches_sql(job.result(), odd_dir, streams_sql.LATEST_COUNTS)
+
+
+def test_state_is_kept_in_rocksdb_under_the_message_id(spark, odd_dir, tmp_path):
+    job = streaming.CountAudit(spark, str(tmp_path))
+    job.catch_up(stream_table(spark, odd_dir, "count_updates"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
+    assert state.schema["key"].dataType.names == ["update_id"]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
