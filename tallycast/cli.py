@@ -29,6 +29,7 @@ from tallycast.plans.evaluation import evaluate_from_csv
 from tallycast.plans.forecast import forecast_from_csv
 from tallycast.plans.output import JobOutput
 from tallycast.plans.preprocess import preprocess_files
+from tallycast.plans.review import review_forecast
 from tallycast.plans.training import load_results, train_from_csv
 from tallycast.queries import (
     archive,
@@ -70,6 +71,7 @@ _PATHS = {
     "results": "the long results table as CSV",
     "party-groups": "CSV of party,group_name with the national and regional parties",
     "model": "folder of the saved model",
+    "forecast": "the forecast as it was published, as CSV",
     "output": "folder for the job's output",
     "data": "folder of the input tables, each named <table>.parquet",
     "store": "folder of the stored results table; the first run fills it from the archive",
@@ -119,6 +121,13 @@ def _forecast(spark: SparkSession, args: Namespace) -> JobOutput:
     return forecast_from_csv(spark, args.results, groups, args.model, args.output, growth, options)
 
 
+def _review(spark: SparkSession, args: Namespace) -> JobOutput:
+    """Judge a published forecast against the count feed."""
+    results, updates = read_archive(spark, args.data), read_table(spark, args.data, "count_updates")
+    periods, growth = _settings(Periods, args), _settings(GrowthRates, args)
+    return review_forecast(results, updates, args.forecast, args.output, periods, growth)
+
+
 def _all(spark: SparkSession, args: Namespace) -> JobOutput:
     """Preprocess, train, evaluate and forecast, resuming after the last finished stage."""
     files, groups, growth = _sheet_files(args), _groups(spark, args), _settings(GrowthRates, args)
@@ -227,6 +236,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("train", _train, "results party-groups model", *training)
     add("evaluate", _evaluate, "results party-groups model output")
     forecast = add("forecast", _forecast, "results party-groups model output", GrowthRates())
+    add("review", _review, "forecast data output", Periods(), GrowthRates())
     everything = add("all", _all, "party-groups output", *training, GrowthRates())
     add("backtest", _backtest, "results party-groups output", *held_out)
     add("cross-validate", _cross_validate, "results party-groups output", *held_out)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.core.workspace import materialize
+from tallycast.core.workspace import materialize, releases_scratch
 from tallycast.functions.measures import flag
 from tallycast.functions.ordering import first_row
 from tallycast.ml.model import WinnerModel, training_features
@@ -13,6 +13,7 @@ from tallycast.plans.training import load_results, stored_predictions
 from tallycast.sources.csv_tables import read_csv, write_csv
 
 
+@releases_scratch
 def evaluate_from_csv(
     spark: SparkSession, results_csv: str, party_groups: DataFrame, model_folder: str, output: str
 ) -> JobOutput:
@@ -20,6 +21,7 @@ def evaluate_from_csv(
     return evaluate(load_results(spark, results_csv), party_groups, model_folder, output)
 
 
+@releases_scratch
 def evaluate(
     results: DataFrame, party_groups: DataFrame, model_folder: str, output: str
 ) -> JobOutput:

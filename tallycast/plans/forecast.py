@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import FeatureOptions, GrowthRates
-from tallycast.core.workspace import materialize
+from tallycast.core.workspace import materialize, releases_scratch
 from tallycast.functions.measures import won
 from tallycast.ml.model import WinnerModel
 from tallycast.operators import calls
 from tallycast.operators.evaluation import as_model
-from tallycast.operators.features import build_features, build_scoring_features
-from tallycast.operators.parties import party_profiles
+from tallycast.operators.features import build_features
 from tallycast.operators.projection import project_next_period, project_with_winners
 from tallycast.operators.results import period_slice
 from tallycast.plans.output import JobOutput, Report, publish_reports
@@ -25,6 +24,7 @@ def _score_and_call(model: WinnerModel, features: DataFrame) -> DataFrame:
     return calls.call_constituencies(materialize(needed))
 
 
+@releases_scratch
 def forecast_from_csv(
     spark: SparkSession,
     results_csv: str,
@@ -39,6 +39,7 @@ def forecast_from_csv(
     return forecast(results, party_groups, model_folder, output, growth, options)
 
 
+@releases_scratch
 def forecast(
     results: DataFrame,
     party_groups: DataFrame,
@@ -60,11 +61,10 @@ def forecast(
     spark = results.sparkSession
     model = WinnerModel.load(spark, model_folder)
     periods, options = model.settings.periods, options or model.settings.features
-    projection = materialize(project_next_period(results, periods, growth))
-    profiles = party_profiles(results, party_groups, periods.cur)
-    features = build_scoring_features(projection, results, profiles, periods, options)
-    write_forecast(_score_and_call(model, features), f"{output}/forecast")
-    write_results(projection, f"{output}/projection")
+    # The projection fields exactly the current candidacies, so their features serve for it.
+    calls_made = _score_and_call(model, build_features(results, party_groups, periods, options))
+    write_results(project_next_period(results, periods, growth), f"{output}/projection")
+    write_forecast(calls_made, f"{output}/forecast")
 
     published = read_forecast(spark, f"{output}/forecast")
     called = materialize(as_model(published))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.core.workspace import materialize
+from tallycast.core.workspace import materialize, releases_scratch
 from tallycast.operators import quality
 from tallycast.operators.sheets import (
     FILE_ORDER,
@@ -28,6 +28,7 @@ class JunkCountError(ValueError):
     """A strict run met a total, or a triplet's count, that is not a number."""
 
 
+@releases_scratch
 def preprocess_files(
     spark: SparkSession, files: Sequence[SheetFile], output: str, strict: bool = False
 ) -> JobOutput:
@@ -35,6 +36,7 @@ def preprocess_files(
     return preprocess(*read_sheet_files(spark, files), output, strict)
 
 
+@releases_scratch
 def preprocess(sheets: DataFrame, lines: DataFrame, output: str, strict: bool = False) -> JobOutput:
     """Clean and unpivot all sheets, name each contest's winner, audit and publish the results.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.core.workspace import scratch_folder
+from tallycast.core.workspace import keeps_only_result, output_folder, releases_scratch
 from tallycast.operators import quality, respelling, results
 from tallycast.plans.archive import MergedResults
 from tallycast.sources.csv_tables import read_results, write_results
@@ -49,11 +49,13 @@ def unmatched_constituencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return respelling.unmatched_constituencies(read_archive(spark, data_dir))
 
 
+@keeps_only_result
 def link_respelled_constituencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lasting name for every chain of respellings across all elections."""
     return respelling.link_respelled_constituencies(read_archive(spark, data_dir))
 
 
+@keeps_only_result
 def unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with every respelled place under its latest name, its history restored."""
     return respelling.unify_spellings(read_archive(spark, data_dir))
@@ -61,14 +63,15 @@ def unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after publishing it as CSV and reading it back, any empty cell as null."""
-    folder = scratch_folder(spark, "results")
+    folder = output_folder(spark, "results")
     write_results(read_archive(spark, data_dir), folder)
     return read_results(spark, folder, keep_empty_text=False)
 
 
+@releases_scratch
 def merge_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored archive after upserting the count feed and deciding touched contests anew."""
-    stored = MergedResults(spark, scratch_folder(spark, "merged"))
+    stored = MergedResults(spark, output_folder(spark, "merged"))
     stored.start_from(read_archive(spark, data_dir))
     stored.merge(read_table(spark, data_dir, "count_updates"))
     return stored.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.config import FeatureOptions, Periods, TrainingSettings
-from tallycast.core.workspace import materialize
+from tallycast.core.workspace import keeps_only_result, materialize
 from tallycast.ml import drift, encoding, splits
 from tallycast.ml.model import training_features
 from tallycast.operators import features, history, parties
@@ -92,11 +92,13 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.class_distribution(_labelled(spark, data_dir))
 
 
+@keeps_only_result
 def fit_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable number for every constituency, party and winner of the feature table."""
     return encoding.fit_encoders(_labelled(spark, data_dir))
 
 
+@keeps_only_result
 def apply_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training codes of each nominated candidacy, showing the names that have none."""
     current = period_slice(read_archive(spark, data_dir), _CURRENT)
@@ -104,6 +106,7 @@ def apply_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.apply_encoders(_nominations(spark, data_dir), encoders)
 
 
+@keeps_only_result
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature row's label as the model's class number, and that number as a name again."""
     labelled = materialize(_labelled(spark, data_dir))
@@ -112,6 +115,7 @@ def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.decode_labels(coded, encoders, "target", "target_encoded", splits.LABEL)
 
 
+@keeps_only_result
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current candidacy's 27 model inputs as one array, with its encoded label."""
     results = read_archive(spark, data_dir)
@@ -120,6 +124,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.select(*CANDIDACY, "features", "target_encoded")
 
 
+@keeps_only_result
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature row's place in an 80 to 20 split that keeps every class's proportion."""
     return splits.stratified_split(materialize(_labelled(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.core.workspace import materialize, scratch_folder
+from tallycast.core.workspace import keeps_only_result, materialize, output_folder
 from tallycast.operators import sheets, tallies
 from tallycast.operators.standings import attach_winner
 from tallycast.plans.preprocess import preprocess
@@ -16,7 +16,7 @@ def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sheets as one audited results table with winners, read back from the published CSV."""
-    output = scratch_folder(spark, "preprocess")
+    output = output_folder(spark, "preprocess")
     return preprocess(*read_sheets(spark, data_dir), output).table
 
 
@@ -73,6 +73,7 @@ def screen_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("tally_id", "verdict", "votes", "total_votes")
 
 
+@keeps_only_result
 def tallies_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tallies of all years that pass the screen, as a clean results table with winners."""
     kept = tallies.kept_tallies(_tallies(spark, data_dir))

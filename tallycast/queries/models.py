@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 from tallycast.config import TrainingSettings
 from tallycast.core.files import CommitLog, fingerprint
-from tallycast.core.workspace import application_folder, scratch_folder
+from tallycast.core.workspace import (
+    application_folder,
+    keeps_only_result,
+    output_folder,
+    releases_scratch,
+    scratch_folder,
+)
 from tallycast.ml.encoding import ENCODED_COLUMNS, encode
 from tallycast.ml.model import WinnerModel, training_features
-from tallycast.plans import end_to_end, evaluation, experiments, forecast, training
+from tallycast.operators import odds
+from tallycast.plans import end_to_end, evaluation, experiments, forecast, review, training
 from tallycast.schemas import CANDIDACY
 from tallycast.sources.tables import read_archive, read_sheets, read_table, table_path
 
@@ -35,6 +42,7 @@ def _model_folder(spark: SparkSession, data_dir: str) -> str:
     return f"{application_folder(spark)}/model-{version}"
 
 
+@releases_scratch
 def saved_model_folder(spark: SparkSession, data_dir: str) -> str:
     """The folder of the default model for a data folder, trained now if it is not there yet."""
     folder = _model_folder(spark, data_dir)
@@ -43,10 +51,16 @@ def saved_model_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def tuned_model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where ``tune_forest`` saves the best model for a data folder, for ``WinnerModel.load``."""
+    return f"{_model_folder(spark, data_dir)}-tuned"
+
+
 def _saved_model(spark: SparkSession, data_dir: str) -> WinnerModel:
     return WinnerModel.load(spark, saved_model_folder(spark, data_dir))
 
 
+@keeps_only_result
 def run_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the winner model; every feature row with its split and prediction."""
     output = training.train(*_inputs(spark, data_dir), _model_folder(spark, data_dir))
@@ -55,25 +69,46 @@ def run_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the saved model; each constituency with its actual and predicted winner."""
-    model, output = saved_model_folder(spark, data_dir), scratch_folder(spark, "evaluation")
+    model, output = saved_model_folder(spark, data_dir), output_folder(spark, "evaluation")
     return evaluation.evaluate(*_inputs(spark, data_dir), model, output).table
 
 
 def run_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's call for every constituency, read back from the published CSV."""
-    model, output = saved_model_folder(spark, data_dir), scratch_folder(spark, "forecast")
+    model, output = saved_model_folder(spark, data_dir), output_folder(spark, "forecast")
     return forecast.forecast(*_inputs(spark, data_dir), model, output).table
 
 
+def run_forecast_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published forecast, the plain trend and the incumbents, judged against the count."""
+    model, published = saved_model_folder(spark, data_dir), output_folder(spark, "forecast")
+    forecast.forecast(*_inputs(spark, data_dir), model, published)
+    return review.review_forecast(
+        read_archive(spark, data_dir),
+        read_table(spark, data_dir, "count_updates"),
+        f"{published}/forecast",
+        output_folder(spark, "review"),
+    ).table
+
+
+@keeps_only_result
+def seat_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each party's expected seats, likely range and chance of a majority by the saved model."""
+    model = _saved_model(spark, data_dir)
+    return odds.seat_odds(model.score(_features(spark, data_dir)), model.classes)
+
+
+@keeps_only_result
 def run_sheets_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four jobs, from the raw sheets on; the forecast beside each place's last winner."""
     return end_to_end.sheets_to_forecast(
         lambda: read_sheets(spark, data_dir),
         read_table(spark, data_dir, "party_groups"),
-        scratch_folder(spark, "end-to-end"),
+        output_folder(spark, "end-to-end"),
     )
 
 
+@keeps_only_result
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's class probabilities and prediction for every current candidacy."""
     scored = _saved_model(spark, data_dir).score(_features(spark, data_dir))
@@ -92,6 +127,7 @@ def forest_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved_model(spark, data_dir).forest.shape()
 
 
+@keeps_only_result
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidacy's prediction by a freshly fitted model and by its saved and loaded copy."""
     features, folder = _features(spark, data_dir), scratch_folder(spark, "model")
@@ -121,26 +157,30 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def forecast_from_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's calls from projected votes, beside the plain trend's winners."""
     model = _saved_model(spark, data_dir)
     return forecast.forecast_from_projection(*_inputs(spark, data_dir), model)
 
 
+@keeps_only_result
 def forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls for the current election made only from earlier ones, beside what happened."""
-    return experiments.backtest(*_inputs(spark, data_dir), scratch_folder(spark, "backtest")).table
+    return experiments.backtest(*_inputs(spark, data_dir), output_folder(spark, "backtest")).table
 
 
+@keeps_only_result
 def grouped_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidacy's prediction by a forest that has never seen its constituency."""
-    output = experiments.cross_validate(*_inputs(spark, data_dir), scratch_folder(spark, "folds"))
+    output = experiments.cross_validate(*_inputs(spark, data_dir), output_folder(spark, "folds"))
     return output.table.select(*_LABELLED, "fold", "predicted_winner")
 
 
+@keeps_only_result
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidacy's prediction by a linear model trained on the forest's own rows."""
-    model, folder = _saved_model(spark, data_dir), scratch_folder(spark, "baseline")
+    model, folder = _saved_model(spark, data_dir), output_folder(spark, "baseline")
     output = experiments.compare_with_logistic(*_inputs(spark, data_dir), model, folder)
     return output.table.select(
         *_LABELLED, "data_split", "predicted_winner", "prediction_confidence"
@@ -148,5 +188,5 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out accuracy of every forest setting tried; the best is trained and saved."""
-    return experiments.tune(*_inputs(spark, data_dir), scratch_folder(spark, "tuned")).table
+    """The held-out accuracy of each setting tried; the best goes to ``tuned_model_folder``."""
+    return experiments.tune(*_inputs(spark, data_dir), tuned_model_folder(spark, data_dir)).table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.config import Periods
-from tallycast.core.workspace import scratch_folder
+from tallycast.core.workspace import output_folder, releases_scratch
 from tallycast.operators import projection
 from tallycast.plans import archive
 from tallycast.sources.period_store import PeriodStore
@@ -45,8 +45,9 @@ def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return projection.projection_backtest(read_archive(spark, data_dir), Periods().gap)
 
 
+@releases_scratch
 def append_projected_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive, stored by year, after adding the projected election as one more period."""
-    store = PeriodStore(spark, scratch_folder(spark, "periods"))
+    store = PeriodStore(spark, output_folder(spark, "periods"))
     store.load(read_archive(spark, data_dir))
     return archive.append_projected_period(store)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.config import Periods
-from tallycast.operators import count_feed, parties, standings
+from tallycast.operators import count_feed, parties, standings, swing
 from tallycast.sources.tables import read_archive, read_table
 
 _PERIODS = Periods()
@@ -49,6 +49,11 @@ def swing_constituencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.swing_constituencies(read_archive(spark, data_dir))
 
 
+def uniform_swing_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seats each party would lead with up to ten points more or less wherever it stands."""
+    return swing.uniform_swing_seats(read_archive(spark, data_dir), _PERIODS.cur)
+
+
 def party_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's seats won, seats contested and mean share in the current election."""
     return parties.party_strength(read_archive(spark, data_dir), _PERIODS.cur)

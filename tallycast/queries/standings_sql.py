@@ -99,3 +99,27 @@ SELECT year, party, contested, seats_won, votes, vote_share,
        comparable * (contested - retained) AS n_entered,
        comparable * (contested_before - retained) AS n_left
 FROM paired"""
+
+# Votes are scaled by 100 and by the rivals' sum, so that they stay whole numbers.
+SEATS_UNDER_SWING = f"""
+WITH {ARCHIVE}, field AS (
+    SELECT constituency, party, votes::HUGEINT AS votes,
+           sum(votes) OVER w - votes AS others, min(votes) OVER w AS fewest
+    FROM keyed WHERE year = 2021 WINDOW w AS (PARTITION BY constituency)
+), moved AS (
+    SELECT *, others > 0 AND fewest >= 0 AS moves,
+           least(greatest((votes + others) * swing, -100 * votes), 100 * others) AS hundredths
+    FROM field, range(-10, 11) AS swings(swing)
+), leaders AS (
+    SELECT m.party, swing, f.party AS leader
+    FROM moved m JOIN field f USING (constituency)
+    QUALIFY row_number() OVER (
+        PARTITION BY constituency, m.party, swing
+        ORDER BY CASE WHEN NOT moves THEN f.votes
+                      WHEN f.party = m.party THEN (100 * f.votes + hundredths) * m.others
+                      ELSE f.votes * (100 * m.others - hundredths) END DESC, f.party) = 1
+), tallied AS (
+    SELECT party, swing, count(*) FILTER (leader = party) AS seats FROM leaders GROUP BY ALL)
+SELECT party, swing::INTEGER AS swing_points, seats,
+       seats - max(if(swing = 0, seats, NULL)) OVER (PARTITION BY party) AS seat_change
+FROM tallied"""

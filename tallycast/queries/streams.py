@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast import streaming
-from tallycast.core.workspace import scratch_folder
+from tallycast.core.workspace import output_folder, releases_scratch
 from tallycast.queries.models import saved_model_folder
 from tallycast.sources.tables import read_archive, read_table, stream_table
 
@@ -11,40 +11,42 @@ from tallycast.sources.tables import read_archive, read_table, stream_table
 def stream_sheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results table, with winners, built from sheet lines as they arrive."""
     sheets = read_table(spark, data_dir, "sheets")
-    job = streaming.SheetIngest(sheets, scratch_folder(spark, "sheet-ingest"))
+    job = streaming.SheetIngest(sheets, output_folder(spark, "sheet-ingest"))
     return job.catch_up(stream_table(spark, data_dir, "sheet_lines"))
 
 
 def stream_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's latest count per contest, despite late, corrected and repeated messages."""
-    job = streaming.LatestCounts(spark, scratch_folder(spark, "latest-counts"))
+    job = streaming.LatestCounts(spark, output_folder(spark, "latest-counts"))
     return job.catch_up(stream_table(spark, data_dir, "count_updates"))
 
 
+@releases_scratch
 def stream_seat_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seats each party leads, holds, gains and loses in the running count."""
-    job = streaming.SeatTally(read_archive(spark, data_dir), scratch_folder(spark, "seat-tally"))
+    job = streaming.SeatTally(read_archive(spark, data_dir), output_folder(spark, "seat-tally"))
     return job.catch_up(stream_table(spark, data_dir, "count_updates"))
 
 
 def stream_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of the count feed: messages, contests, latecomers and impossible figures."""
-    job = streaming.CountAudit(spark, scratch_folder(spark, "count-audit"))
+    job = streaming.CountAudit(spark, output_folder(spark, "count-audit"))
     return job.catch_up(stream_table(spark, data_dir, "count_updates"))
 
 
+@releases_scratch
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's call per constituency, revised as nominations are filed."""
     job = streaming.LiveForecast(
         read_archive(spark, data_dir),
         read_table(spark, data_dir, "party_groups"),
         saved_model_folder(spark, data_dir),
-        scratch_folder(spark, "live-forecast"),
+        output_folder(spark, "live-forecast"),
     )
     return job.catch_up(stream_table(spark, data_dir, "nominations"))
 
 
 def stream_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's precision and recall per party, revised as predictions are logged."""
-    job = streaming.ClassAccuracy(spark, scratch_folder(spark, "class-accuracy"))
+    job = streaming.ClassAccuracy(spark, output_folder(spark, "class-accuracy"))
     return job.catch_up(stream_table(spark, data_dir, "logged_predictions"))

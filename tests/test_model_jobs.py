@@ -12,7 +12,7 @@ from tallycast.ml.encoding import MODEL_INPUTS
 from tallycast.ml.model import WinnerModel
 from tallycast.plans.evaluation import evaluate
 from tallycast.plans.forecast import forecast
-from tallycast.queries import models, projection_sql
+from tallycast.queries import models, projection_sql, standings_sql
 from tallycast.sources.tables import read_archive, read_table
 from tests.helpers import assert_rows, calls_by_hand, mean_recall, run_sql
 
@@ -94,7 +94,41 @@ def test_evaluation_agrees_with_the_scored_rows(inputs, model_folder, scored, tm
     assert reports["row_accuracy"].where("data_split = 'all'").first().n_correct == hits.total()
     by_first_row = reports["contest_accuracy"].where("pick = 'first'").first()
     assert by_first_row.n_correct == sum(row[3] for row in expected)
-    assert reports["confusion_matrix"].count() == 100
+    check_class_reports(reports, scored)
+    samples = [
+        (correct, number, *row[:3])
+        for correct in (0, 1)
+        for number, row in enumerate(sorted(r for r in expected if r[3] == correct)[:10], 1)
+    ]
+    assert_rows(reports["outcome_samples"].drop("model_name"), samples)
+
+
+def check_class_reports(reports, scored):
+    def scores(hits, predicted, support):
+        return hits / max(predicted, 1), hits / support, 2 * hits / (predicted + support)
+
+    cells = Counter((row.winning_party, row.predicted_winner) for row in scored)
+    actual = Counter(row.winning_party for row in scored)
+    predicted = Counter(row.predicted_winner for row in scored)
+    top = sorted(actual, key=lambda name: (-actual[name], name))[:10]
+    matrix = reports["confusion_matrix"].select("actual_party", "predicted_party", "n_rows")
+    assert_rows(matrix, [(one, other, cells[one, other]) for one in top for other in top])
+
+    counts = np.array([(cells[name, name], predicted[name], actual[name]) for name in top])
+    per_class, support = [scores(*each) for each in counts], counts[:, 2]
+    assert_rows(
+        reports["class_report"].drop("model_name"),
+        [(name, n + 1, *per_class[n], support[n]) for n, name in enumerate(top)],
+    )
+    averages = {
+        "micro": scores(*counts.sum(axis=0)),
+        "macro": np.mean(per_class, axis=0),
+        "weighted": np.average(per_class, axis=0, weights=support),
+    }
+    assert_rows(
+        reports["class_averages"].drop("model_name"),
+        [(kind, *values, support.sum()) for kind, values in averages.items()],
+    )
 
 
 def test_the_forecast_calls_from_the_scored_rows(inputs, model_folder, scored, tmp_path):
@@ -103,7 +137,46 @@ def test_the_forecast_calls_from_the_scored_rows(inputs, model_folder, scored, t
     assert_rows(output.table, expected)
     seats = output.reports["seats"].select("predicted_winning_party", "seats")
     assert_rows(seats, Counter(row[1] for row in expected).items())
-    assert output.reports["confidence_extremes"].count() == 20
+    sureness = [row[2] for row in expected]
+    summary = len(sureness), np.mean(sureness), min(sureness), max(sureness)
+    assert_rows(output.reports["confidence"].drop("model_name"), [summary])
+    extremes = [
+        (name, rank, *row[:3])
+        for name, sign in (("most", -1), ("least", 1))
+        for rank, row in enumerate(sorted(expected, key=lambda r: (sign * r[2], r[0]))[:10], 1)
+    ]
+    assert_rows(output.reports["confidence_extremes"].drop("model_name"), extremes)
+
+
+def test_the_review_holds_the_saved_models_forecast_and_the_count(spark, supplied_dir, scored):
+    reviewed = models.run_forecast_review(spark, supplied_dir)
+    called = reviewed.where("review_status <> 'not_forecast'")
+    assert_rows(
+        called.select("constituency", "predicted_winning_party", "confidence"),
+        [row[:3] for row in calls_by_hand(scored)],
+    )
+    _, winners = run_sql(supplied_dir, standings_sql.COUNTED_WINNERS)
+    counted = reviewed.where("review_status <> 'not_counted'")
+    expected = [(row[0], row[2]) for row in winners if row[1] == 2026]
+    assert_rows(counted.select("constituency", "actual_winner"), expected)
+
+
+def test_seat_odds_add_up_to_the_assembly(spark, supplied_dir, scored):
+    odds, calls = models.seat_odds(spark, supplied_dir).collect(), calls_by_hand(scored)
+    called = Counter(row[1] for row in calls)
+    assert {row.party for row in odds} == {row.winning_party for row in scored}
+    assert all(row.seats_called == called[row.party] for row in odds)
+    assert sum(row.expected_seats for row in odds) == pytest.approx(len(calls))
+    assert all(row.seats_low <= row.expected_seats <= row.seats_high + 1 for row in odds)
+
+
+def test_tuning_tries_the_production_forest_and_saves_the_best_to_be_found(spark, odd_dir):
+    tried = models.tune_forest(spark, odd_dir).collect()
+    assert (200, 20, 5) in [row[:3] for row in tried]
+    (best,) = [row for row in tried if row.is_best]
+    assert best.balanced_accuracy == max(row.balanced_accuracy for row in tried)
+    saved = WinnerModel.load(spark, models.tuned_model_folder(spark, odd_dir)).settings.forest
+    assert (saved.trees, saved.max_depth, saved.min_leaf_rows) == best[:3]
 
 
 @pytest.mark.parametrize("job", [evaluate, forecast])

@@ -34,6 +34,7 @@ SIZE_AWARE = {
     standings.contest_standings: standings_sql.STANDINGS,
     standings.winning_margins: standings_sql.WINNING_MARGINS,
     standings.swing_constituencies: standings_sql.CONSTITUENCY_SWINGS,
+    standings.uniform_swing_seats: standings_sql.SEATS_UNDER_SWING,
     standings.party_trends: standings_sql.PARTY_TRENDS,
     features.attach_party_strength: features_sql.CANDIDACY_STRENGTH,
     features.flag_parties: features_sql.PARTY_FLAGS,
