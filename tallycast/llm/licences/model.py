@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallycast.llm.common.fitting import log_softmax
 from tallycast.llm.licences.ngrams import literal_table, word_ngrams
-from tallycast.llm.licences.templates import CLOSINGS, LOOK_ALIKES, OPENINGS, TEMPLATES
+from tallycast.llm.licences.templates import CLOSINGS, LOOK_ALIKES, OPENINGS, RESERVATION, TEMPLATES
 
 UNKNOWN = "unknown"
 
@@ -122,7 +122,7 @@ def _examples(
             "number": number,
             "label": label,
             "aside": chance.random() < _CALIBRATION_SHARE,
-            "text": in_use(core),
+            "text": RESERVATION * (label > 0 and chance.random() < 0.1) + in_use(core),
         }
         for number, (label, core) in enumerate(cores)
     ]

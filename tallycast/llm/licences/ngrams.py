@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallycast.llm.common.tables import whole_text
 
+# A line break after the end of a sentence or after an empty line. Others merely wrap the text.
+_PARAGRAPH_END = r"\n(?<=[.!?\n]\r?\n)"
+
 
 def literal_table(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
     """A few records as a constant inside the plan, which no Python worker has to read."""
@@ -15,9 +18,9 @@ def literal_table(spark: SparkSession, records: list[dict], schema: str) -> Data
 
 
 def paragraphs(docs: DataFrame, *keys: str) -> DataFrame:
-    """The ``keys`` with the number and ``text`` of every ``paragraph``, which is a line of text."""
-    lines = F.split(whole_text(), "\n")
-    return docs.select(*keys, F.posexplode(lines).alias("paragraph", "text"))
+    """The ``keys`` with the number and ``text`` of every ``paragraph``."""
+    parts = F.split(whole_text(), _PARAGRAPH_END)
+    return docs.select(*keys, F.posexplode(parts).alias("paragraph", "text"))
 
 
 def word_ngrams(texts: DataFrame, *keys: str) -> DataFrame:

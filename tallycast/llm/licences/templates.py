@@ -70,6 +70,9 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     ),
 }
 
+# It often heads the notice of a licence, which then takes precedence.
+RESERVATION = "All rights reserved. "
+
 # Words that stand before and after a notice without telling its family.
 OPENINGS = (
     "",

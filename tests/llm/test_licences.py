@@ -17,6 +17,8 @@ NOTICES = {
     "It comes under the terms of the GNU Lesser General Public License v2.1.": "LGPL",
     "See the GNU Affero General Public License for more details.": "AGPL",
     "This file is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL",
+    "# This library is under the GNU Lesser\n# General Public License.": "LGPL",
+    "Copyright Acme. All rights reserved. Licensed under the MIT License.": "MIT",
     "Photo by A. Person, CC BY 4.0": "CC-BY",
     "Text is available under CC BY-SA 4.0; additional terms may apply.": "CC-BY-SA",
     "Shared as CC BY-NC 4.0.": "CC-BY-NC",
@@ -47,7 +49,7 @@ def test_every_template_is_recognised(spark, model):
 
 
 def test_a_prediction_that_no_template_confirms_does_not_count(spark, model):
-    fragment = "Intro.\nPermission is hereby granted, free of charge, to any person obtaining a copy"
+    fragment = "Hi.\nPermission is hereby granted, free of charge, to any person obtaining a copy"
     docs = documents(spark, [(1, fragment)])
     notices = find_licence_notices(docs, model)
     assert_rows(notices.select("paragraph", "family", "confirmed"), [(1, "MIT", False)])
@@ -65,6 +67,7 @@ def test_odd_rows(spark, model, draw):
     rows += [(None, prose(draw, 200_000) + " All rights reserved."), (None, "Plain.")]
     docs = with_clashing_columns(documents(spark, rows))
     expected = [(1, "", 0), (2, "", 0), (3, "", 0), (None, "", 0), (None, "all-rights-reserved", 1)]
-    found = scan_licences(docs, model).selectExpr("doc_id", "array_join(licences, ' ')", "n_notices")
-    assert_rows(found, expected + [(3, "CC-BY-NC MIT", 2)] * 2)
+    found = scan_licences(docs, model)
+    listed = found.selectExpr("doc_id", "array_join(licences, ' ')", "n_notices")
+    assert_rows(listed, expected + [(3, "CC-BY-NC MIT", 2)] * 2)
     assert scan_licences(docs.limit(0), model).collect() == []
