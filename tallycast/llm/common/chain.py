@@ -14,7 +14,11 @@ from tallycast.llm.common.fitting import log_softmax, minimise
 
 @dataclass(frozen=True)
 class ChainField:
-    """``weights`` score the label true; ``transitions[a, b]`` scores label b after label a."""
+    """``weights`` score the label true; ``transitions[a, b]`` scores label b after label a.
+
+    Inference takes the items' ``logits``, their features times the weights, so that the features
+    of a long sequence never have to be held at once.
+    """
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -31,7 +35,7 @@ class ChainField:
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             field = cls(point[:-4], point[-4:].reshape(2, 2))
-            scores = field._scores(features)
+            scores = _both_labels(features @ field.weights)
             forward = field._forward(scores, steps, np.logaddexp)
             backward = field._backward(scores, steps)
             chances = np.exp(log_softmax(forward + backward))[:, 1]
@@ -43,24 +47,21 @@ class ChainField:
         best = minimise(objective, features.shape[1] + 4, ridge)
         return cls(best[:-4], best[-4:].reshape(2, 2))
 
-    def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def marginals(self, logits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each item's chance of the label true, by the forward-backward algorithm."""
-        scores, steps = self._scores(features), _steps(bounds)
+        scores, steps = _both_labels(logits), _steps(bounds)
         both = self._forward(scores, steps, np.logaddexp) + self._backward(scores, steps)
         return np.exp(log_softmax(both))[:, 1]
 
-    def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def decode(self, logits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The likeliest labels of each sequence, by the Viterbi algorithm. Ties give false."""
         steps = _steps(bounds)
-        best = self._forward(self._scores(features), steps, np.maximum)
+        best = self._forward(_both_labels(logits), steps, np.maximum)
         labels = best.argmax(axis=1)
         for items in reversed(steps):
             labels[items - 1] = (best[items - 1] + self.transitions.T[labels[items]]).argmax(axis=1)
         return labels.astype(bool)
 
-    def _scores(self, features: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.zeros(len(features)), features @ self.weights])
-
     def _forward(self, scores: np.ndarray, steps: list[np.ndarray], merge: np.ufunc) -> np.ndarray:
         totals = scores.copy()
         for items in steps:
@@ -76,6 +77,10 @@ class ChainField:
         return totals
 
 
+def _both_labels(logits: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.zeros(len(logits)), logits])
+
+
 def _steps(bounds: np.ndarray) -> list[np.ndarray]:
     """The rows that come second in their sequence, those that come third, and so on."""
     places = np.arange(bounds[-1]) - bounds[owners(bounds)]

@@ -3,6 +3,7 @@
 The model has a fixed size, and extraction is one pass over the pages without a shuffle.
 """
 
+from array import array
 from difflib import SequenceMatcher
 from functools import partial
 from itertools import compress
@@ -12,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.common.arrays import bounds_of
+from tallycast.llm.common.arrays import bounds_of, owners, segment_sums
 from tallycast.llm.common.chain import ChainField
 from tallycast.llm.common.sampling import SampleBound, first_texts
 from tallycast.llm.common.tables import annotate, whole_text
 from tallycast.llm.extraction.blocks import read_blocks
-from tallycast.llm.extraction.features import N_FEATURES, feature_matrix
+from tallycast.llm.extraction.features import N_FEATURES, feature_numbers
 
 
 def fit_extractor(
@@ -33,17 +34,20 @@ def fit_extractor(
         F.xxhash64("html").alias("draw"),
     )
     htmls, main_texts = first_texts(pages, sample)
-    texts, features, bounds = _read_pages(htmls)
-    labels = np.zeros(len(features), bool)
+    texts, numbers, block_bounds = _read_pages(htmls)
+    bounds = bounds_of([len(blocks) for blocks in texts])
+    labels = np.zeros(bounds[-1], bool)
     for blocks, main_text, first in zip(texts, main_texts, bounds):
         matcher = SequenceMatcher(None, blocks, main_text.split("\n"), autojunk=False)
         for start, _, size in matcher.get_matching_blocks():
             labels[first + start : first + start + size] = True
 
-    used, weights = features.any(axis=0), np.zeros(N_FEATURES)
-    field = ChainField.fit(features[:, used].astype(float), labels, bounds, ridge)
+    used, columns = np.unique(numbers, return_inverse=True)
+    features = np.zeros((len(labels), len(used)))
+    features[owners(block_bounds), columns] = 1
+    field, weights = ChainField.fit(features, labels, bounds, ridge), np.zeros(N_FEATURES)
     weights[used] = field.weights
-    return ChainField(weights.astype(np.float32), field.transitions)
+    return ChainField(weights, field.transitions)
 
 
 def extract_main_text(pages: DataFrame, extractor: ChainField) -> DataFrame:
@@ -59,17 +63,21 @@ def extract_main_text(pages: DataFrame, extractor: ChainField) -> DataFrame:
 
 
 def _read_pages(htmls: pa.Array) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
-    """Each page's block texts; the features of all blocks; the bounds of each page in them."""
-    texts, features = [], [np.zeros((0, N_FEATURES), np.uint8)]
+    """Each page's block texts, the feature numbers of all blocks, and each block's bounds."""
+    texts, numbers, counts = [], array("i"), []
     for html in htmls.to_pylist():
         elements, blocks = read_blocks(html)
         texts.append([block.text for block in blocks])
-        features.append(feature_matrix(elements, blocks))
-    return texts, np.concatenate(features), bounds_of([len(blocks) for blocks in texts])
+        for features in feature_numbers(elements, blocks):
+            numbers.extend(features)
+            counts.append(len(features))
+    return texts, np.asarray(numbers), bounds_of(counts)
 
 
 def _extract(extractor: ChainField, htmls: pa.Array):
-    texts, features, bounds = _read_pages(htmls)
-    labels = np.split(extractor.decode(features, bounds), bounds[1:-1])
+    texts, numbers, block_bounds = _read_pages(htmls)
+    bounds = bounds_of([len(blocks) for blocks in texts])
+    logits = segment_sums(extractor.weights[numbers], block_bounds)
+    labels = np.split(extractor.decode(logits, bounds), bounds[1:-1])
     main = ["\n".join(compress(blocks, kept)) for blocks, kept in zip(texts, labels)]
     return main, [len(text) for text in main], np.diff(bounds)

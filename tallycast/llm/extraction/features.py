@@ -5,11 +5,9 @@ import zlib
 from bisect import bisect
 from collections.abc import Iterator
 
-import numpy as np
-
 from tallycast.llm.extraction.blocks import Block, Element
 
-N_FEATURES = 1024
+N_FEATURES = 1 << 16
 
 # The tags, and the words in class names, ids and roles, that announce each part of a page.
 _TAG_CUES = {
@@ -45,12 +43,10 @@ _SHORT_BLOCK = 300
 _WHOLE_PAGE = ("", "html", "body")
 
 
-def feature_matrix(elements: list[Element], blocks: list[Block]) -> np.ndarray:
-    """A row of hashed indicator features for each block."""
-    matrix = np.zeros((len(blocks), N_FEATURES), np.uint8)
-    for row, names in zip(matrix, block_features(elements, blocks)):
-        row[[zlib.crc32(name.encode()) % N_FEATURES for name in names]] = 1
-    return matrix
+def feature_numbers(elements: list[Element], blocks: list[Block]) -> Iterator[list[int]]:
+    """Each block's features, hashed to numbers below ``N_FEATURES``."""
+    for names in block_features(elements, blocks):
+        yield sorted({zlib.crc32(name.encode()) % N_FEATURES for name in names})
 
 
 def block_features(elements: list[Element], blocks: list[Block]) -> Iterator[list[str]]:

@@ -6,6 +6,7 @@ curve turns that share into the chance of a good label. Scoring is one pass with
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,7 @@ _KIND_OF_BYTE = bytes(
 _COMMON_WORDS = 200
 _KNOTS = (-1.0, 1.0)
 _SPLICED_SHARE = 0.15
+_LINES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -58,18 +60,25 @@ class _Lines:
         total = np.maximum(segment_sums(self.lengths, self.bounds), 1)
         return segment_sums(chances * self.lengths, self.bounds) / total
 
-    def own_features(self, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
-        """Standardised measures with hinges, so that too much and too little can both be bad."""
-        scaled = (self.measures - centre) / spread
-        hinges = [np.maximum((scaled - knot) * np.sign(knot), 0) for knot in _KNOTS]
-        return np.column_stack([np.ones(len(scaled)), scaled, *hinges])
+    def features(self, centre: np.ndarray, spread: np.ndarray) -> Iterator[np.ndarray]:
+        """For some lines at a time: their own features, then their two neighbours' measures."""
+        nothing = np.zeros((1, len(centre)))
+        scaled = np.vstack([(self.measures - centre) / spread, nothing])
+        before, after = np.arange(len(self.measures)) + np.array([[-1], [1]])
+        before[self.bounds[:-1]] = after[self.bounds[1:] - 1] = -1
+        for start in range(0, len(before), _LINES_AT_ONCE):
+            part = slice(start, min(start + _LINES_AT_ONCE, len(before)))
+            yield np.hstack([_with_hinges(scaled[part]), scaled[before[part]], scaled[after[part]]])
 
-    def features(self, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
-        """Each line's own features, then the measures of its two neighbours in the text."""
-        scaled = (self.measures - centre) / spread
-        before, after = np.roll(scaled, 1, axis=0), np.roll(scaled, -1, axis=0)
-        before[self.bounds[:-1]] = after[self.bounds[1:] - 1] = 0
-        return np.column_stack([self.own_features(centre, spread), before, after])
+    def chances(self, field: ChainField, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        logits = [features @ field.weights for features in self.features(centre, spread)]
+        return field.marginals(np.concatenate(logits), self.bounds)
+
+
+def _with_hinges(scaled: np.ndarray) -> np.ndarray:
+    """Standardised measures with hinges, so that too much and too little can both be bad."""
+    hinges = [np.maximum((scaled - knot) * np.sign(knot), 0) for knot in _KNOTS]
+    return np.column_stack([np.ones(len(scaled)), scaled, *hinges])
 
 
 @dataclass(frozen=True)
@@ -85,7 +94,7 @@ class QualityModel:
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """Each text's score and good share, and the chance of each of its lines being good."""
         lines = _Lines.of(texts, self.common_words)
-        chances = self.field.marginals(lines.features(self.centre, self.spread), lines.bounds)
+        chances = lines.chances(self.field, self.centre, self.spread)
         share = lines.weighted_share(chances)
         return sigmoid(_curve_inputs(share) @ self.curve), share, to_lists(chances, lines.bounds)
 
@@ -105,12 +114,12 @@ def fit_quality_model(
     lines = _Lines.of(texts, common_words)
     centre, spread = lines.measures.mean(axis=0), np.maximum(lines.measures.std(axis=0), 0.02)
 
-    line_labels = _label_lines(lines.own_features(centre, spread), lines, is_good, ridge)
+    line_labels = _label_lines((lines.measures - centre) / spread, lines, is_good, ridge)
     order = _spliced_order(len(line_labels))
     spliced = _Lines(lines.measures[order], lines.lengths[order], lines.bounds)
-    features = spliced.features(centre, spread)
+    features = np.vstack(list(spliced.features(centre, spread)))
     field = ChainField.fit(features, line_labels[order], spliced.bounds, ridge)
-    share = lines.weighted_share(field.marginals(lines.features(centre, spread), lines.bounds))
+    share = lines.weighted_share(lines.chances(field, centre, spread))
     curve = fit_logistic(_curve_inputs(share), is_good.astype(float), ridge=0.01)
     return QualityModel(common_words, centre, spread, field, curve)
 
@@ -127,14 +136,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _label_lines(
-    features: np.ndarray, lines: _Lines, is_good: np.ndarray, ridge: float
+    scaled: np.ndarray, lines: _Lines, is_good: np.ndarray, ridge: float
 ) -> np.ndarray:
     """Hand the documents' labels down to their lines.
 
     A bad document may hold ordinary lines too. Those that look like the lines of good documents
     are cleared, unless that would leave next to nothing to explain the document's label.
     """
-    document = owners(lines.bounds)
+    document, features = owners(lines.bounds), _with_hinges(scaled)
     looks_good = features @ fit_logistic(features, is_good[document].astype(float), ridge) > 0
     explained = lines.weighted_share(~looks_good) >= 0.1
     return is_good[document] | (looks_good & explained[document])

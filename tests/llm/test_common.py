@@ -48,8 +48,8 @@ def test_the_chain_agrees_with_listing_every_labelling():
         weights = np.exp(paths @ scores + field.transitions[paths[:, :-1], paths[:, 1:]].sum(1))
         marginals += list(weights @ paths / weights.sum())
         best += list(paths[weights.argmax()])
-    assert field.marginals(features, bounds) == pytest.approx(marginals)
-    assert field.decode(features, bounds).tolist() == best
+    assert field.marginals(features @ field.weights, bounds) == pytest.approx(marginals)
+    assert field.decode(features @ field.weights, bounds).tolist() == best
 
 
 def test_the_chain_learns_that_neighbours_agree():
@@ -57,13 +57,14 @@ def test_the_chain_learns_that_neighbours_agree():
     labels = np.repeat(random.random(300) < 0.5, 10)
     features = np.column_stack([labels + random.normal(size=3000) * 0.7, np.ones(3000)])
     field = ChainField.fit(features[:2000], labels[:2000], np.arange(0, 2001, 50), ridge=0.1)
-    decoded = field.decode(features[2000:], np.arange(0, 1001, 50))
+    decoded = field.decode(features[2000:] @ field.weights, np.arange(0, 1001, 50))
     assert np.mean((features[2000:, 0] > 0.5) == labels[2000:]) < 0.8
     assert np.mean(decoded == labels[2000:]) > 0.88
 
 
 def test_a_sample_keeps_its_bounds_and_whole_texts_and_can_be_balanced(spark):
-    docs = documents(spark, [(n, f"{n:04d}" * 25, "rare" if n < 60 else "usual") for n in range(900)])
+    rows = [(n, f"{n:04d}" * 25, "rare" if n < 60 else "usual") for n in range(900)]
+    docs = documents(spark, rows)
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     texts, names = labelled_sample(docs, labels, SampleBound(80, 10**6), balanced=True)
     assert len(texts) == 80 and 25 <= Counter(names)["rare"] <= 55
@@ -83,7 +84,8 @@ def test_components_are_the_same_however_few_links_fit_in_a_task(spark, draw, ma
 
 def test_every_two_nodes_of_different_groups_meet_in_exactly_one_bounded_tile(spark, draw):
     buckets = {n: {0} | set(draw.sample(range(1, 40), 3)) for n in range(150)}
-    nodes = frame(spark, "node long, first_id long, buckets array<long>", [(n, n, list(b)) for n, b in buckets.items()])
+    rows = [(node, node, list(own)) for node, own in buckets.items()]
+    nodes = frame(spark, "node long, first_id long, buckets array<long>", rows)
     grouped = store(shared_buckets(nodes).withColumn("group", F.greatest("node", F.lit(90))))
     seats = store(seat_in_tiles(grouped, block_rows=8))
 

@@ -35,7 +35,8 @@ def test_list_decoding_finds_exactly_the_filters_above_the_height():
     scores = first[:, :, None, None] + second[:, None, :, None] + third[:, None, None, :]
     scores = scores.reshape(50, -1)
     expected = np.argwhere((scores >= 2.0) | (scores == scores.max(axis=1, keepdims=True)))
-    assert len(expected) > 200 and np.array_equal(np.column_stack(code.list_decode(units)), expected)
+    assert len(expected) > 200
+    assert np.array_equal(np.column_stack(code.list_decode(units)), expected)
 
 
 @pytest.mark.parametrize(("dimensions", "n_vectors"), [(3, 100), (64, 10**4), (384, 10**5)])
@@ -43,7 +44,8 @@ def test_recall_at_the_threshold_holds_for_any_shape(dimensions, n_vectors):
     random = np.random.default_rng(1)
     filters = CapFilters.design(dimensions, n_vectors, cosine=0.9, recall=0.98, seed=0)
     units = unit_rows(random.normal(size=(600, dimensions)))
-    one, other = (set(zip(*filters.passed(each))) for each in (units, at_cosine(random, units, 0.9)))
+    partners = at_cosine(random, units, 0.9)
+    one, other = (set(zip(*filters.passed(each))) for each in (units, partners))
     assert len({row for row, _ in one & other}) >= 0.95 * len(units)
 
 

@@ -31,7 +31,10 @@ def test_held_out_texts_are_named_and_kept(spark, model):
 
 def test_scores_match_the_hit_rate_under_noisy_labels(spark, draw):
     def noisy(rows):
-        return [(n, t, draw.choice(list(SYLLABLES)) if draw.random() < 0.3 else lang) for n, t, lang in rows]
+        return [
+            (number, text, draw.choice(list(SYLLABLES)) if draw.random() < 0.3 else lang)
+            for number, text, lang in rows
+        ]
 
     training = [(n + 1000 * k, *rest) for k in range(5) for n, *rest in noisy(labelled(k, 16))]
     unsure = fit_language_model(documents(spark, training), QUICK)
@@ -53,8 +56,10 @@ def test_an_unknown_script_is_rejected_but_still_named(spark, model):
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 — €_"), *[(None, "Schungein verlich", "fr")] * 2]
     docs = with_clashing_columns(documents(spark, rows))
-    found = identify_language(docs, model).selectExpr("doc_id", "lang_pred", "score > 0", "rejected")
-    assert_rows(found, [(n, "und", False, True) for n in (1, 2, 3)] + [(None, "de", True, False)] * 2)
+    assert_rows(
+        identify_language(docs, model).selectExpr("doc_id", "lang_pred", "score > 0", "rejected"),
+        [(n, "und", False, True) for n in (1, 2, 3)] + [(None, "de", True, False)] * 2,
+    )
     assert identify_language(docs.limit(0), model).collect() == []
 
 

@@ -50,7 +50,8 @@ def test_a_natural_histogram_is_packed_next_to_the_lower_bound():
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_unpack_to_the_tokenizers_own_ids(spark, draw, tokenizer_dir, file):
-    odd = "ΟΔΟΣ İz e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}it's\xa0x\x1c\x00 <|endoftext|>𝒜"
+    accent = "\N{COMBINING ACUTE ACCENT}"
+    odd = f"ΟΔΟΣ İz e{accent} {accent}it's\xa0x\x1c\x00 <|endoftext|>𝒜"
     rows = [(n, prose(draw, draw.randint(1, 30), "de")) for n in range(150)]
     rows += [(200, None), (201, ""), (202, " \n"), (203, odd), (204, prose(draw, 30_000))]
     rows += [(205, "a " * 63), (206, "a " * 64), (None, "no id"), *[(207, "twice")] * 2]
@@ -58,7 +59,8 @@ def test_sequences_unpack_to_the_tokenizers_own_ids(spark, draw, tokenizer_dir,
     pieces = cut_into_pieces(with_clashing_columns(documents(spark, rows)), path, max_tokens=64)
     packed = pack_pieces(with_clashing_columns(pieces), max_tokens=64)
 
-    sequences = {row[0]: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     found = Counter(
         (*row[:3], *sequences[row.sequence_id][row.offset : row.offset + row.length])
         for row in packed.collect()

@@ -39,7 +39,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data_dir):
     docs = source = with_clashing_columns(documents(spark, CLEAN + PLANTED))
     *filters, (_, pack) = corpus_pipeline.STAGES
     left = set(by_id(docs, "text"))
-    for (_, stage), removed in zip(filters, [{100, 101, 102}, {110, 111}, {122}, {130}], strict=True):
+    removals = [{100, 101, 102}, {110, 111}, {122}, {130}]
+    for (_, stage), removed in zip(filters, removals, strict=True):
         docs, left = materialize(stage(spark, docs, data_dir)), left - removed
         assert docs.dtypes == source.dtypes
         assert set(by_id(docs, "text")) == left

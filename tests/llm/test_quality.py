@@ -45,11 +45,13 @@ def test_lines_are_judged_singly_and_weighed_by_length(spark, model, draw):
     lines = [prose(draw, 30), prose(draw, 60), SPOILERS[0](prose(draw, 30)), prose(draw, 20)]
     row = score_quality(documents(spark, [(1, "\n".join(lines))]), model).first()
     assert [score > 0.5 for score in row.line_scores] == [True, True, False, True]
-    assert row.good_share == pytest.approx(np.average(row.line_scores, weights=list(map(len, lines))))
+    lengths = [len(line) for line in lines]
+    assert row.good_share == pytest.approx(np.average(row.line_scores, weights=lengths))
 
 
 def test_odd_rows(spark, model, draw):
-    spoiled_late = "\n".join([prose(draw, 30)] * 5 + [SPOILERS[1](prose(draw, 30)) for _ in range(6000)])
+    spoiled = [SPOILERS[1](prose(draw, 30)) for _ in range(6000)]
+    spoiled_late = "\n".join([prose(draw, 30)] * 5 + spoiled)
     rows = [(1, None), (2, ""), (3, "\n\n"), (4, spoiled_late), *[(None, prose(draw, 40))] * 2]
     docs = with_clashing_columns(documents(spark, rows))
     found = score_quality(docs, model).selectExpr("doc_id", "score > 0.5", "size(line_scores)")
@@ -60,4 +62,5 @@ def test_odd_rows(spark, model, draw):
 
 def test_without_labels_every_text_is_undecided(spark):
     model = fit_quality_model(documents(spark, []), frame(spark, LABELS, []))
-    assert score_quality(documents(spark, [(1, "Any text.")]), model).first().score == pytest.approx(0.5)
+    scored = score_quality(documents(spark, [(1, "Any text.")]), model)
+    assert scored.first().score == pytest.approx(0.5)

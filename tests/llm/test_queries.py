@@ -28,8 +28,9 @@ def test_query_matches_its_sql_on_odd_rows(spark, draw, tmp_path, query):
     passage = prose(draw, 55, "fr")
     texts = [None, "", f"\t{passage}\x0b\xa0 ", f"É\r\n{passage}  \x1cend\x0c", passage.upper()]
     documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
-    items = [(10, passage), (9, "END"), (9, "é"), (2, None)]
-    frame(spark, "item_id bigint, text string", items).write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(10, passage), (9, "END"), (9, "é"), (2, None)]
+    items = frame(spark, "item_id bigint, text string", rows)
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
     assert_matches_sql(query(spark, str(tmp_path)), tmp_path, EXACT[query])
 
 

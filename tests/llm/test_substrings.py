@@ -46,9 +46,10 @@ def test_equal_windows_get_equal_symbols_whatever_surrounds_them(seed, alphabet,
 
     def made_up(size):
         motif = random.integers(1, alphabet + 1, random.choice([3, 7, 200]))
-        return mix(np.resize(motif.repeat(random.integers(1, 3, len(motif))), size).astype(np.uint64))
+        with_runs = motif.repeat(random.integers(1, 3, len(motif)))
+        return mix(np.resize(with_runs, size).astype(np.uint64))
 
-    passage, before, after = made_up(120), made_up(random.integers(60)), made_up(random.integers(60))
+    passage, before, after = map(made_up, [120, *random.integers(60, size=2)])
     alone = window_symbols(passage, window)
     inside = window_symbols(np.concatenate([before, passage, after]), window)
     assert np.array_equal(inside[len(before) :][: len(alone)], alone)
