@@ -10,6 +10,8 @@ from tallycast.skew import lookup
 
 _ROWS_PER_GROUP = 50_000
 _MOST_PUSHED_KEYS = 1000
+# A timestamp would pick up a time zone on its way through Python.
+_EXACT_AS_LITERALS = ("string", "int", "bigint")
 
 
 def write_sorted(rows: DataFrame, keys: Sequence[str], folder: str) -> None:
@@ -35,9 +37,10 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     groups that lack them. With many values most groups would be read anyway, and a join does it.
     """
     leading, *others = keys
-    values = wanted.select(leading).distinct().take(_MOST_PUSHED_KEYS + 1)
-    if len(values) <= _MOST_PUSHED_KEYS:
-        rows = rows.where(F.col(leading).isin([value for (value,) in values]))
-        if not others:
-            return rows
+    if dict(rows.dtypes)[leading] in _EXACT_AS_LITERALS:
+        values = wanted.select(leading).distinct().take(_MOST_PUSHED_KEYS + 1)
+        if len(values) <= _MOST_PUSHED_KEYS:
+            rows = rows.where(F.col(leading).isin([value for (value,) in values]))
+            if not others:
+                return rows
     return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
