@@ -2,25 +2,26 @@
 
 A *node* is one distinct text or vector, with a list of ``buckets``. Most crowded buckets hold near
 copies of one thing, so each node is first compared with a single leader, and nodes that match it
-form a *group* whose members need no comparing. What remains of each bucket is cut into *tiles* of
-bounded size, which tasks work on as matrices. Nothing is capped: every two nodes of different
-groups that share a bucket meet in exactly one tile.
+form a *group* whose members need no comparing. One crowd fills many buckets, so the buckets that
+still hold several groups are pooled, by their largest group, into *venues*. A venue is cut into
+*tiles* of bounded size, which tasks work on as matrices. Nothing is capped: every two nodes of
+different groups that share enough buckets meet in exactly one tile.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.core.frames import record
-from tallycast.llm.common.arrays import bounds_of, from_lists, owners, ranges
+from tallycast.llm.common.arrays import bounds_of, from_lists, owners
 from tallycast.llm.common.tables import arrow_schema, record_batch, store
 
-TILE = ("bucket", "low_block", "high_block")
-# A node's place in a tile; ``turn`` is the bucket's position in the node's list.
-SEAT = "bucket bigint, low_block int, high_block int, block int, turn int, node bigint"
+TILE = ("venue", "low_block", "high_block")
+# A node's place in a tile, with the node's ``earlier`` venues.
+SEAT = "venue bigint, low_block int, high_block int, block int, earlier array<bigint>, node bigint"
 
 # Takes the rows of some tiles and the matrix of the pairs among them that are to be compared.
 TileFunction = Callable[[pa.RecordBatch, np.ndarray], Sequence]
@@ -31,20 +32,30 @@ _ROWS_AT_ONCE = 128
 def shared_buckets(nodes: DataFrame, min_shared: int = 1) -> DataFrame:
     """The nodes that have at least ``min_shared`` buckets with company, and those ``buckets``.
 
-    Buckets are listed from the emptiest to the fullest, in one order for all nodes.
-    ``centrality`` is the sum of their sizes, and ``first_id`` is handed through.
+    Buckets are listed emptiest first, in one order for all nodes. Two that share
+    ``min_shared`` buckets still share one if each stays out of its fullest ``min_shared - 1``, so
+    only the first ``n_entered`` count as entered; that empties the buckets that mere boilerplate
+    fills. ``centrality`` is the sum of the entered buckets' sizes. ``first_id`` is handed through.
     """
     members = nodes.select("node", "first_id", F.explode("buckets").alias("bucket"))
     crowds = store(members.groupBy("bucket").count().where(F.col("count") > 1))
     in_order = F.sort_array(F.collect_list(F.struct("count", "bucket")))
-    return (
-        members.join(crowds, "bucket")
-        .groupBy("node", "first_id")
-        .agg(in_order["bucket"].alias("buckets"), F.sum("count").alias("centrality"))
-        .where(F.size("buckets") >= min_shared)
+    shared = members.join(crowds, "bucket").groupBy("node", "first_id").agg(in_order.alias("all"))
+    n_entered = F.size("all") - (min_shared - 1)
+    sizes = F.slice("all.count", 1, n_entered)
+    return shared.where(n_entered > 0).select(
+        "node",
+        "first_id",
+        F.col("all.bucket").alias("buckets"),
+        n_entered.alias("n_entered"),
+        F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("centrality"),
     )
 
 
+def _entered() -> Column:
+    return F.explode(F.slice("buckets", 1, "n_entered")).alias("bucket")
+
+
 def with_leaders(nodes: DataFrame, *columns: str) -> DataFrame:
     """Add ``leader``: the ``node`` and ``columns`` of the most central node in a node's buckets.
 
@@ -53,7 +64,7 @@ def with_leaders(nodes: DataFrame, *columns: str) -> DataFrame:
     merit = record(
         centrality=F.col("centrality"), seniority=F.bitwise_not("first_id"), node=F.col("node")
     )
-    members = nodes.select("node", merit.alias("merit"), F.explode("buckets").alias("bucket"))
+    members = nodes.select("node", merit.alias("merit"), _entered())
     best = store(members.groupBy("bucket").agg(F.max("merit").alias("best")))
     chosen = members.join(best, "bucket").groupBy("node").agg(F.max("best")["node"].alias("led_by"))
     leaders = nodes.select(
@@ -62,38 +73,26 @@ def with_leaders(nodes: DataFrame, *columns: str) -> DataFrame:
     return nodes.join(chosen, "node").join(leaders, "led_by").drop("led_by")
 
 
-def seat_in_tiles(nodes: DataFrame, block_rows: int, min_shared: int = 1) -> DataFrame:
-    """The ``SEAT`` rows for nodes that have ``buckets`` from ``shared_buckets`` and a ``group``.
-
-    Two nodes that share ``min_shared`` buckets still meet if each stays out of its fullest
-    ``min_shared - 1``, so they do; that empties the buckets that mere boilerplate fills.
+def seat_in_tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
+    """The ``SEAT`` rows for nodes from ``shared_buckets`` that have been given a ``group``.
 
-    A large bucket is cut into blocks of about ``block_rows``, with a tile for every two blocks.
-    Its largest group has blocks of its own, which get no tiles with each other.
+    A large venue is cut into blocks of about ``block_rows``, with a tile for every two blocks.
+    The group that it is named after has blocks of its own, which get no tiles with each other.
     """
-    entered = F.slice("buckets", 1, F.size("buckets") - (min_shared - 1))
-    members = nodes.select("node", "group", F.posexplode(entered).alias("turn", "bucket"))
-    size, largest = F.sum("count"), F.max("count")
-    is_cut = size > 2 * block_rows
-    mixed = store(
-        members.groupBy("bucket", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            (size > largest).alias("is_mixed"),
-            F.when(is_cut, F.max_by("group", "count")).alias("majority"),
-            F.when(is_cut, F.ceil((size - largest) / block_rows)).otherwise(1).alias("n_open"),
-            F.when(is_cut, F.ceil(largest / block_rows)).otherwise(0).alias("n_closed"),
-        )
-        .where("is_mixed")
+    visits = store(_venues(nodes)).select("*", F.posexplode("venues").alias("turn", "venue"))
+    is_host, is_cut = F.col("group") == F.col("venue"), F.count("*") > 2 * block_rows
+    layouts = visits.groupBy("venue").agg(
+        F.when(is_cut, F.ceil(F.count_if(~is_host) / block_rows)).otherwise(1).alias("n_open"),
+        F.when(is_cut, F.ceil(F.count_if(is_host) / block_rows)).otherwise(0).alias("n_closed"),
     )
     n_open, n_closed, draw = F.col("n_open"), F.col("n_closed"), F.xxhash64("node")
-    is_closed = F.col("group").eqNullSafe(F.col("majority"))
+    is_closed = is_host & (n_closed > 0)
     block = F.when(is_closed, n_open + F.pmod(draw, n_closed)).otherwise(F.pmod(draw, n_open))
     n_partners = F.when(is_closed, n_open).otherwise(n_open + n_closed).cast("int")
     partners = F.explode(F.sequence(F.lit(0), n_partners - 1))
     return (
-        members.join(mixed, "bucket")
+        visits.join(store(layouts), "venue")
+        .withColumn("earlier", F.slice("venues", 1, "turn"))
         .select("*", block.cast("int").alias("block"), partners.alias("partner"))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
@@ -101,21 +100,36 @@ def seat_in_tiles(nodes: DataFrame, block_rows: int, min_shared: int = 1) -> Dat
     )
 
 
+def _venues(nodes: DataFrame) -> DataFrame:
+    """Each node's ``venues`` in order: the largest group of each of its mixed buckets."""
+    members = nodes.select("node", "group", _entered())
+    largest = F.max(F.struct("count", "group"))["group"]
+    hosts = (
+        members.groupBy("bucket", "group")
+        .count()
+        .groupBy("bucket")
+        .agg(F.when(F.count("*") > 1, largest).alias("venue"))
+        .dropna()
+    )
+    venues = F.sort_array(F.collect_set("venue")).alias("venues")
+    return members.join(store(hosts), "bucket").groupBy("node", "group").agg(venues)
+
+
 def compare_in_tiles(
-    seats: DataFrame, nodes: DataFrame, function: TileFunction, schema: str
+    seats: DataFrame, nodes: DataFrame, function: TileFunction, schema: str, min_shared: int = 1
 ) -> DataFrame:
     """Run ``function`` over all tiles. ``nodes`` has ``buckets``, ``group`` and what it needs."""
     produced = arrow_schema(schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
-            yield record_batch(function(rows, _pairs_to_compare(rows)), produced)
+            yield record_batch(function(rows, _pairs_to_compare(rows, min_shared)), produced)
 
     seated = seats.join(nodes, "node").repartition(*TILE).sortWithinPartitions(*TILE, "node")
     return seated.mapInArrow(compare, schema)
 
 
-def overlaps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _overlaps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For every two different segments, how many values they have in common."""
     _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
     columns, repeated = np.cumsum(counts > 1) - 1, counts[codes] > 1
@@ -142,12 +156,10 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rest
 
 
-def _pairs_to_compare(rows: pa.RecordBatch) -> np.ndarray:
-    """Each pair of one tile once, unless it is of one group or has met in an earlier bucket."""
+def _pairs_to_compare(rows: pa.RecordBatch, min_shared: int) -> np.ndarray:
+    """Each candidate pair of one tile once, unless it is of one group or has met earlier."""
     block, group, tile = rows["block"].to_numpy(), rows["group"].to_numpy(), _tile_numbers(rows)
     on_diagonal = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
-    buckets, bounds = from_lists(rows["buckets"])
-    turns = rows["turn"].to_numpy()
-    met_before = overlaps(buckets[ranges(bounds[:-1], turns)], bounds_of(turns)) > 0
     together = (tile[:, None] == tile) & ((block[:, None] != block) | on_diagonal)
-    return np.triu(together & (group[:, None] != group) & ~met_before, 1)
+    is_new = (group[:, None] != group) & (_overlaps(*from_lists(rows["earlier"])) == 0)
+    return np.triu(together & is_new & (_overlaps(*from_lists(rows["buckets"])) >= min_shared), 1)

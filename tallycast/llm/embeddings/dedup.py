@@ -86,7 +86,8 @@ def _findings(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     led = annotate(led, _cosines, "cosine double", F.col("vector"), F.col("leader.vector"))
     within_half_angle = F.col("cosine") > math.sqrt((1 + threshold) / 2) + 1e-9
     group = F.when(within_half_angle, F.col("leader.node")).otherwise(F.col("node"))
-    grouped = store(led.select("node", "buckets", "copies", "vector", group.alias("group")))
+    needed = "node", "buckets", "n_entered", "copies", "vector"
+    grouped = store(led.select(*needed, group.alias("group")))
 
     sizes = store(grouped.groupBy("group").agg(F.sum("copies").alias("size")))
     within = grouped.join(sizes, "group").select("node", F.col("size") - F.col("copies"), "group")

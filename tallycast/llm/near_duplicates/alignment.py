@@ -21,6 +21,9 @@ def within_distance(first: np.ndarray, second: np.ndarray, allowed: int) -> bool
     surplus = len(columns) - len(rows)
     if surplus > allowed:
         return False
+    rows, columns = _without_common_ends(rows, columns)
+    if len(columns) <= allowed:
+        return True
     slack = int(allowed - surplus) // 2
 
     # The band holds the rows from top to bottom; top_cost is the distance just above them.
@@ -49,6 +52,13 @@ def within_distance(first: np.ndarray, second: np.ndarray, allowed: int) -> bool
     return True
 
 
+def _without_common_ends(shorter: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    for _ in range(2):
+        alike = np.append(shorter == longer[: len(shorter)], False).argmin()
+        shorter, longer = shorter[alike:][::-1], longer[alike:][::-1]
+    return shorter, longer
+
+
 def _net_rise(rises: int, falls: int, n_rows: int) -> int:
     upper = (1 << n_rows) - 1
     return (rises & upper).bit_count() - (falls & upper).bit_count()

@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.core.workspace import keeps_only_result
-from tallycast.llm.common.arrays import from_lists, to_lists
+from tallycast.llm.common.arrays import to_lists
 from tallycast.llm.common.buckets import (
     SEAT,
     compare_in_tiles,
-    overlaps,
     seat_in_tiles,
     shared_buckets,
     with_leaders,
@@ -108,13 +107,14 @@ def _links(suspects: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     compared = map(F.col, ["words", "buckets", "leader.words", "leader.buckets"])
     led = annotate(led, partial(_follows, settings), "follows boolean", *compared)
     group = F.when(F.col("follows"), F.col("leader.node")).otherwise(F.col("node"))
-    grouped = store(led.select("node", "buckets", "words", group.alias("group")))
+    grouped = store(led.select("node", "buckets", "n_entered", "words", group.alias("group")))
 
     # Tiles are first screened by their sketches, so that words travel only to where they count.
-    seats = seat_in_tiles(grouped, settings.block_rows, settings.min_agreeing)
-    screen = partial(_seats_with_candidates, settings, arrow_schema(SEAT).names)
-    seats = store(compare_in_tiles(seats, grouped.drop("words"), screen, SEAT))
-    across = compare_in_tiles(seats, grouped, partial(_align, settings), "a bigint, b bigint")
+    seats, agreeing = seat_in_tiles(grouped, settings.block_rows), settings.min_agreeing
+    screen = partial(_seats_with_candidates, arrow_schema(SEAT).names)
+    seats = store(compare_in_tiles(seats, grouped.drop("words"), screen, SEAT, agreeing))
+    align = partial(_align, settings)
+    across = compare_in_tiles(seats, grouped, align, "a bigint, b bigint", agreeing)
     return across.union(grouped.select("node", "group"))
 
 
@@ -148,14 +148,7 @@ def _follows(settings: NearDuplicateSettings, *columns: pa.Array):
     return [follows]
 
 
-def _candidates(settings: NearDuplicateSettings, rows: pa.RecordBatch, pairs: np.ndarray):
-    return pairs & (overlaps(*from_lists(rows["buckets"])) >= settings.min_agreeing)
-
-
-def _seats_with_candidates(
-    settings: NearDuplicateSettings, seat: list[str], rows: pa.RecordBatch, pairs: np.ndarray
-):
-    pairs = _candidates(settings, rows, pairs)
+def _seats_with_candidates(seat: list[str], rows: pa.RecordBatch, pairs: np.ndarray):
     return rows.select(seat).filter(pairs.any(axis=0) | pairs.any(axis=1)).columns
 
 
@@ -163,7 +156,7 @@ def _align(settings: NearDuplicateSettings, rows: pa.RecordBatch, pairs: np.ndar
     """Align the candidates that are not connected yet, so the links found form a forest."""
     nodes, words = rows["node"].to_numpy(), rows["words"]
     groups, links = rows["group"].to_numpy().copy(), []
-    for one, other in np.argwhere(_candidates(settings, rows, pairs)).tolist():
+    for one, other in np.argwhere(pairs).tolist():
         if groups[one] != groups[other] and _similar(words[one], words[other], settings):
             groups[groups == groups[other]] = groups[one]
             links.append((nodes[one], nodes[other]))
