@@ -30,6 +30,7 @@ _MOST_FITS_AT_ONCE = 8
 _SEED_STRIDE = 1_000_003
 # Every scoring task first unpacks the forest, which takes about as long as scoring so many rows.
 _LEAST_ROWS_PER_TASK = 10_000
+_MOST_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -111,9 +112,10 @@ class Forest:
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Scoring costs far more per row than Spark's partition sizes allow for."""
         stored = materialize(rows)
-        worthwhile = math.ceil(stored.count() / _LEAST_ROWS_PER_TASK)
-        tasks = max(1, min(worthwhile, self.spark.sparkContext.defaultParallelism))
-        return stored if worthwhile > 100 * tasks else stored.repartition(tasks, *CANDIDACY)
+        n_rows, cores = stored.count(), self.spark.sparkContext.defaultParallelism
+        busy_cores = min(_partitions(n_rows, _LEAST_ROWS_PER_TASK), cores)
+        tasks = max(busy_cores, _partitions(n_rows, _MOST_ROWS_PER_TASK))
+        return stored.repartition(tasks, *CANDIDACY)
 
 
 def _partitions(n_rows: int, rows_per_partition: int) -> int:

@@ -19,7 +19,7 @@ from tallycast.sources.csv_tables import read_forecast, write_forecast, write_re
 
 
 def _score_and_call(model: WinnerModel, features: DataFrame) -> DataFrame:
-    scored = model.score(materialize(features))
+    scored = model.score(features)
     needed = scored.select(*CANDIDACY, "predicted_winner", "prediction_confidence")
     return calls.call_constituencies(materialize(needed))
 
