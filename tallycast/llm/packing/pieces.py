@@ -1,6 +1,6 @@
 """Tokenizing documents, and cutting only those that cannot fit in one sequence."""
 
-from functools import partial
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallycast.llm.common.arrays import bounds_of, owners
-from tallycast.llm.common.tables import expand, whole_text
+from tallycast.llm.common.arrays import bounds_of, from_lists, owners, to_lists
+from tallycast.llm.common.tables import arrow_schema, record_batch, slices, whole_text
 from tallycast.llm.common.words import Words
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID = np.dtype("<u4")
-_MOST_REMEMBERED_WORDS = 700_000
+_WORDS_PER_CALL = 256
 _SPACING_PROBE = " Two  words,\tthen\n\nit's 42 . "
 
 
@@ -36,49 +36,56 @@ def cut_into_pieces(
         tokenizer_file: a ``tokenizers`` JSON file. It is read here and sent to the executors.
     """
     encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    schema = arrow_schema(_PIECES)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, doc_ids = zip(*slices(*batch.columns))
+            for tokens, own_ids in zip(encoder.encode(texts), doc_ids):
+                yield record_batch(_cut(*tokens, own_ids, max_tokens, end_id), schema)
+
     texts = docs.select(whole_text().alias("text"), F.col("doc_id").cast("bigint"))
-    return expand(texts, partial(_cut, encoder, max_tokens, end_id), _PIECES)
+    return texts.mapInArrow(cut, _PIECES)
 
 
 class _Encoder:
-    """A tokenizer that, if it ignores white space, encodes each distinct word once per task."""
+    """A tokenizer that, if it ignores white space, encodes each distinct word of a batch once."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == b"".join(words)
-        self._known: dict[str, bytes] = {}
-
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of all texts, and the bounds of each text in them."""
-        if self._by_word:
-            words = Words.split(texts)
-            codes, vocabulary = words.encode()
-            parts, bounds = self._encode_words(vocabulary).take(codes), words.bounds
-        else:
-            parts = pa.array(self._encode(texts.to_pylist()), pa.large_binary())
-            bounds = np.arange(len(texts) + 1)
-        _, offsets, data = parts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[bounds] // _ID.itemsize
-        return np.frombuffer(data, _ID, count=bounds[-1]), bounds
-
-    def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
-        if len(self._known) > _MOST_REMEMBERED_WORDS:
-            self._known.clear()
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-
-
-def _cut(encoder: _Encoder, max_tokens: int, end_id: int, texts: pa.Array, doc_ids: pa.Array):
-    ids, bounds = encoder.ids(texts)
+        by_word = self._encode_words(pa.array(_SPACING_PROBE.split()))
+        self._ignores_spacing = by_word.values == self._encode_texts([_SPACING_PROBE]).values
+
+    def encode(self, parts: tuple[pa.Array, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each part of a batch: the token ids of its texts, and the bounds of each text."""
+        if not self._ignores_spacing:
+            yield from (from_lists(self._encode_texts(texts.to_pylist())) for texts in parts)
+            return
+        split = [(*words.encode(), words.bounds) for words in map(Words.split, parts)]
+        distinct = pa.concat_arrays([vocabulary for _, vocabulary, _ in split]).dictionary_encode()
+        tokens, first = self._encode_words(distinct.dictionary), 0
+        for codes, vocabulary, bounds in split:
+            ids, word_bounds = from_lists(tokens.take(distinct.indices[first:].take(codes)))
+            yield ids, word_bounds[bounds]
+            first += len(vocabulary)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ids, sizes = [np.zeros(0, _ID)], [np.zeros(0, int)]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, _ID))
+            sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+        return to_lists(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
+
+    def _encode_texts(self, texts: list[str]) -> pa.Array:
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return pa.array(ids, pa.list_(pa.uint32()))
+
+
+def _cut(ids: np.ndarray, bounds: np.ndarray, doc_ids: pa.Array, max_tokens: int, end_id: int):
     ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
     piece_bounds = bounds_of(-(-sizes // max_tokens))
     document = owners(piece_bounds)
