@@ -125,8 +125,9 @@ def compare_in_tiles(
         for rows in _whole_tiles(batches):
             yield record_batch(function(rows, _pairs_to_compare(rows, min_shared)), produced)
 
-    seated = seats.join(nodes, "node").repartition(*TILE).sortWithinPartitions(*TILE, "node")
-    return seated.mapInArrow(compare, schema)
+    # Ranges hold equally many rows, where hashing could give one task several full tiles.
+    seated = seats.join(nodes, "node").repartitionByRange(*TILE)
+    return seated.sortWithinPartitions(*TILE, "node").mapInArrow(compare, schema)
 
 
 def _overlaps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
