@@ -61,7 +61,7 @@ def link_embeddings(
     )
     keyed, unusable = rows.where(F.isnotnull("key")), rows.where(F.isnull("key"))
 
-    lengths = keyed.groupBy(F.size("vector")).count().collect()
+    lengths = keyed.groupBy(F.size("vector")).count().where(F.col("count") > 1).collect()
     filters = {size: CapFilters.design(size, n, threshold, recall, seed) for size, n in lengths}
     decode = partial(_decode, filters)
     nodes = distinct_nodes(keyed, "vector")
@@ -100,33 +100,36 @@ def _findings(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     return across.union(within)
 
 
-def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors as rows padded with zeros, and their true lengths."""
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """The vectors as rows, padded with zeros."""
     values, bounds = from_lists(vectors)
     row, lengths = owners(bounds), np.diff(bounds)
     matrix = np.zeros((len(lengths), lengths.max()))
     matrix[row, np.arange(len(values)) - bounds[row]] = values
-    return matrix, lengths
+    return matrix
 
 
 def _decode(filters: dict[int, CapFilters], vectors: pa.Array):
-    """Each vector's buckets: a hash of its length and of every filter that it passes."""
-    matrix, lengths = _matrix(vectors)
-    found = []
-    for length in np.unique(lengths).tolist():
+    """Each vector's buckets: a hash of its length and of every filter that it passes.
+
+    A vector that is alone in its length has no filters, and needs none.
+    """
+    lengths, found = vectors.value_lengths().to_numpy(), [np.zeros((2, 0), np.int64)]
+    for length in filters.keys() & set(lengths.tolist()):
         own = np.flatnonzero(lengths == length)
-        rows, passed = filters[length].passed(matrix[own, :length])
+        rows, passed = filters[length].passed(_matrix(vectors.take(own)))
         found.append((own[rows], combine(passed.view(np.uint64), length).view(np.int64)))
     rows, keys = map(np.concatenate, zip(*found))
-    return [to_lists(keys[np.argsort(rows, kind="stable")], bounds_of(np.bincount(rows)))]
+    bounds = bounds_of(np.bincount(rows, minlength=len(vectors)))
+    return [to_lists(keys[np.argsort(rows, kind="stable")], bounds)]
 
 
 def _cosines(vectors: pa.Array, others: pa.Array):
-    return [(unit_rows(_matrix(vectors)[0]) * unit_rows(_matrix(others)[0])).sum(axis=1)]
+    return [(unit_rows(_matrix(vectors)) * unit_rows(_matrix(others))).sum(axis=1)]
 
 
 def _verify(threshold: float, rows: pa.RecordBatch, pairs: np.ndarray):
-    units = unit_rows(_matrix(rows["vector"])[0])
+    units = unit_rows(_matrix(rows["vector"]))
     one, other = np.nonzero(pairs & (units @ units.T >= threshold))
     node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     linked, joins = least_reachable(node[one], node[other])
