@@ -54,11 +54,11 @@ class LowerWords:
         return pc.utf8_slice_codeunits(self.vocabulary, 0, length) if length else self.vocabulary
 
     def hits(self, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per text: its number of different listed words, and their share of its words."""
+        """Per text: its number of listed words, and how many different ones they are."""
         places = np.flatnonzero(listed[self.codes])
         bounds = np.searchsorted(places, self.bounds)
         _, distinct = distinct_per_segment(self.codes[places], bounds)
-        return np.diff(distinct), np.diff(bounds) / np.maximum(np.diff(self.bounds), 1)
+        return np.diff(bounds), np.diff(distinct)
 
 
 @dataclass(frozen=True)
@@ -81,8 +81,8 @@ BUILT_IN_LEXICONS = tuple(Lexicon(name, words.split()) for name, words in _WORD_
 class Panel:
     """Two voters for each lexicon and for all lexicons pooled, and one for each pattern.
 
-    One votes if a text is dense in the lexicon's words, the other only if those words also differ.
-    A pattern votes if it occurs.
+    One votes if a text has two of the lexicon's words and is dense in them, the other only if
+    those words also differ. A pattern votes if it occurs.
     """
 
     lexicons: tuple[Lexicon, ...]
@@ -96,11 +96,12 @@ class Panel:
         """Per text: each voter's vote, and the graded evidence that the votes are cut from."""
         listed = [lexicon.lists(words) for lexicon in self.lexicons]
         found = [words.hits(each) for each in (*listed, np.any(listed, axis=0))]
-        kinds, shares = (np.column_stack(part) for part in zip(*found))
+        hits, kinds = (np.column_stack(part) for part in zip(*found))
+        shares = hits / np.maximum(np.diff(words.bounds), 1)[:, None]
         matched = np.column_stack(
             [pc.match_substring_regex(texts, pattern) for pattern in PATTERNS.values()]
         )
-        dense = shares >= _DENSE_SHARE
+        dense = (hits >= 2) & (shares >= _DENSE_SHARE)
         votes = np.hstack([dense, dense & (kinds >= 2), matched])
         density = np.minimum(shares / (2 * _DENSE_SHARE), 1)
         return votes, np.hstack([votes, density * np.minimum(kinds / 2, 1)])
