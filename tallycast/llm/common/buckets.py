@@ -32,7 +32,7 @@ _ROWS_AT_ONCE = 128
 def shared_buckets(nodes: DataFrame, min_shared: int = 1) -> DataFrame:
     """The nodes that have at least ``min_shared`` buckets with company, and those ``buckets``.
 
-    Buckets are listed emptiest first, in one order for all nodes. Two that share
+    Buckets are listed emptiest first, in one order for all nodes. Two nodes that share
     ``min_shared`` buckets still share one if each stays out of its fullest ``min_shared - 1``, so
     only the first ``n_entered`` count as entered; that empties the buckets that mere boilerplate
     fills. ``centrality`` is the sum of the entered buckets' sizes. ``first_id`` is handed through.

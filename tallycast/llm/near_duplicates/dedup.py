@@ -35,8 +35,8 @@ from tallycast.skew import top_rows
 class NearDuplicateSettings:
     """What counts as a near duplicate. Words lie between white space, and case is ignored.
 
-    With the defaults, texts that share 80% of their shingles fail to become candidates about once
-    in ten billion times, at 60% once in 1,500 times, and at 50% once in 25 times.
+    With the defaults, texts that share 80% of their shingles in the same order practically always
+    become candidates. At 60% they fail once in 1,500 times, and at 50% once in 25 times.
 
     Attributes:
         threshold: the least edit similarity of a link, counted in words.

@@ -3,7 +3,7 @@
 See Ratner et al., "Data programming", NeurIPS 2016. Given the label, each vote depends on at most
 one other vote. That tree of dependencies is the one with most conditional mutual information (Chow
 and Liu, 1968), so voters that echo each other are not counted twice. It is fitted by expectation
-maximisation to the counts of vote patterns, which are few however large the corpus is.
+maximisation to the counts of vote patterns, whose number the voters bound, not the corpus.
 """
 
 from dataclasses import dataclass, replace
