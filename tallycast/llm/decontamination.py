@@ -1,26 +1,37 @@
 """Finding benchmark questions and answers in a corpus with one Aho-Corasick automaton.
 
-Texts are normalised to their words, with A-Z in lower case and one space around each word. ASCII
-characters other than letters and digits only separate words. The automaton holds every window of
-every item, and reads each document once, where it lies; nothing is shuffled.
+Texts are normalised to their words, with A-Z in lower case. ASCII characters other than letters
+and digits only separate words. The automaton reads each document once, where it lies, and nothing
+is shuffled.
+
+Two things keep the automaton small enough for a whole suite of benchmarks. It takes one step per
+word, as each word is spelled by a single letter. And it holds a long item as overlapping *seeds* of
+just over half a window, so placed that every window contains one. The windows around each match
+are then compared word for word, so the result is exact.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import islice, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.common.arrays import bounds_of, covered, owners, to_lists, true_runs
+from tallycast.llm.common.arrays import bounds_of, covered, owners, ranges, to_lists, true_runs
 from tallycast.llm.common.tables import annotate, store, whole_text
 from tallycast.llm.common.words import NOT_PUNCTUATION, Words
 
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, item_ids array<string>, hit_spans {_SPANS}"
+# The automaton tries a state's letters one by one, so more of them would make every step slower.
+_LETTERS = 63
+_MATCHES_AT_ONCE = 1 << 15
 
 
 def find_contamination(
@@ -28,7 +39,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     fields: Sequence[str] = ("text",),
-    max_automaton_bytes: int = 500_000,
+    max_automaton_bytes: int = 10_000_000,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``hit_spans`` to the documents.
 
@@ -43,13 +54,13 @@ def find_contamination(
 
     Args:
         fields: the benchmark's text columns, such as question and answer.
-        max_automaton_bytes: the benchmark text that one automaton may hold; it needs about 600
+        max_automaton_bytes: the benchmark text that one automaton may hold; it needs about 30
             times that much memory in each task. A larger benchmark takes one more pass over the
             corpus for each such share, with the same result.
     """
     earlier = [F.array().cast("array<string>"), F.array().cast(_SPANS)]
     for number, items in enumerate(_shares(benchmark, fields, max_automaton_bytes)):
-        scan = partial(_scan, _Matcher(items, window))
+        scan = partial(_scan, _Benchmark(items, window))
         docs = annotate(store(docs) if number else docs, scan, _FINDINGS, whole_text(), *earlier)
         earlier = [F.col("item_ids"), F.col("hit_spans")]
     return docs
@@ -67,64 +78,111 @@ def _shares(benchmark: DataFrame, fields: Sequence[str], max_bytes: int) -> Iter
 
 
 class _Matcher:
-    """Travels to the tasks as plain items, which are far smaller than their automaton."""
+    """The automaton of some items' seeds, and the sorted table of their windows.
+
+    A word is known by its number, from 1, in the items' vocabulary; all other words are 0.
+    """
 
     def __init__(self, items: pa.Table, window: int):
-        self._items, self._window = items, window
-        self._automaton = None
-
-    def occurrences(self, normalised: str) -> Iterator[tuple[int, tuple[int, frozenset]]]:
-        """For each occurrence of a window: where it ends, its number of words and its items."""
-        if self._automaton is None:
-            self._automaton = self._build()
-        return self._automaton.iter(normalised) if len(self._automaton) else iter(())
-
-    def _build(self) -> ahocorasick.Automaton:
-        words = Words.split(self._items["text"].combine_chunks(), NOT_PUNCTUATION)
-        normalised, gaps = _normalise(words)
-        sources = defaultdict(set)
-        for item, first, count in zip(self._items["item_id"], words.bounds, words.counts.tolist()):
-            size = min(self._window, count)
-            for start in range(first, first + count - size + 1) if count else ():
-                sources[normalised[gaps[start] : gaps[start + size] + 1], size].add(item.as_py())
-        automaton = ahocorasick.Automaton()
-        for (pattern, size), items in sources.items():
-            automaton.add_word(pattern, (size, frozenset(items - {None})))
+        self._window, self._seed = window, window // 2 + 1
+        self._stride = window - self._seed + 1
+        self._item_ids = items["item_id"].combine_chunks()
+        words = Words.split(items["text"].combine_chunks(), NOT_PUNCTUATION)
+        self._vocabulary = pc.ascii_lower(words.encode()[1]).unique()
+        numbers = self._numbered(words)
+        self._automaton = self._automaton_of(_spelled(numbers), words.bounds)
+
+        sizes = np.minimum(words.counts, window)
+        n_windows = np.where(sizes > 0, words.counts - sizes + 1, 0)
+        item = owners(bounds_of(n_windows))
+        self._windows = self._keys(numbers, ranges(words.bounds[:-1], n_windows), sizes[item])
+        self._window_items = item[np.argsort(self._windows)]
+        self._windows.sort()
+
+    def search(self, words: Words) -> tuple[np.ndarray, list[list[str]]]:
+        """Which words are hit, and for each text the ids of the items that hit it."""
+        numbers = self._numbered(words)
+        hit, places = np.zeros(len(words.starts), bool), [set() for _ in words.counts]
+        for starts, sizes in self._candidates(_spelled(numbers)):
+            text = np.searchsorted(words.bounds, starts, side="right") - 1
+            keys = self._keys(numbers, starts, sizes)
+            place = np.searchsorted(self._windows, keys)
+            is_window = self._windows.take(place, mode="clip") == keys
+            found = is_window & (starts + sizes <= words.bounds[text + 1])
+            hit[ranges(starts[found], sizes[found])] = True
+            for own, at in zip(text[found].tolist(), place[found].tolist()):
+                places[own].add(at)
+        return hit, [self._items_with(np.array([*own])) if own else [] for own in places]
+
+    def _numbered(self, words: Words) -> np.ndarray:
+        """The words' numbers, and a window of zeros after them."""
+        codes, spellings = words.encode()
+        known = pc.index_in(pc.ascii_lower(spellings), self._vocabulary).fill_null(-1)
+        return np.pad((known.to_numpy() + 1)[codes], (0, self._window))
+
+    def _automaton_of(self, letters: str, bounds: np.ndarray) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for first, after in pairwise(bounds.tolist()):
+            if after - first >= self._window:
+                for start in range(first, after - self._seed + 1, self._stride):
+                    automaton.add_word(letters[start : start + self._seed])
+            elif after > first:
+                automaton.add_word(letters[first:after])
         automaton.make_automaton()
         return automaton
 
+    def _candidates(self, letters: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Starts and sizes: of each match, as a short item, and of the windows around a seed."""
+        matches = self._automaton.iter(letters) if len(self._automaton) else iter(())
+        while some := list(islice(matches, _MATCHES_AT_ONCE)):
+            last, sizes = np.array(some).T
+            starts = last + 1 - sizes
+            around = (starts[sizes == self._seed, None] - np.arange(self._stride)).ravel()
+            around = around[around >= 0]
+            yield np.append(starts, around), np.append(sizes, np.full(len(around), self._window))
+
+    def _keys(self, numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Runs of words as byte strings of one width, which are equal only for equal runs."""
+        rows = sliding_window_view(numbers, self._window)[starts]
+        rows *= np.arange(self._window) < sizes[:, None]
+        return rows.view(f"S{self._window * rows.itemsize}").ravel()
+
+    def _items_with(self, places: np.ndarray) -> list[str]:
+        """The ids of all items that have one of the windows at these places of the table."""
+        after = np.searchsorted(self._windows, self._windows[places], side="right")
+        items = np.unique(self._window_items[ranges(places, after - places)])
+        return self._item_ids.take(items).drop_null().to_pylist()
+
+
+@dataclass
+class _Benchmark:
+    """Travels to the tasks as plain items, which are far smaller than their matcher."""
+
+    items: pa.Table
+    window: int
+
+    @cached_property
+    def matcher(self) -> _Matcher:
+        return _Matcher(self.items, self.window)
+
 
-def _normalise(words: Words) -> tuple[str, np.ndarray]:
-    """All words between single spaces, one character per byte, and the places of those spaces."""
-    gaps = bounds_of(words.ends - words.starts + 1)
-    is_letter = np.ones(gaps[-1] + 1, bool)
-    is_letter[gaps] = False
-    spaced = np.full(len(is_letter), ord(" "), np.uint8)
-    spaced[is_letter] = words.data[words.in_word]
-    return spaced.tobytes().lower().decode("latin-1"), gaps
+def _spelled(numbers: np.ndarray) -> str:
+    """One letter for each word. Many words share a letter, but none shares that of the unknown."""
+    letters = np.where(numbers > 0, numbers % _LETTERS + 1, 0) + ord("0")
+    return letters.astype(np.uint8).tobytes().decode()
 
 
-def _scan(matcher: _Matcher, texts: pa.Array, known_items: pa.Array, known_spans: pa.Array):
+def _scan(benchmark: _Benchmark, texts: pa.Array, known_items: pa.Array, known_spans: pa.Array):
     """The findings for some texts, merged with what earlier automata found in them."""
     words = Words.split(texts, NOT_PUNCTUATION)
-    normalised, gaps = _normalise(words)
-    items = [set(known) for known in known_items.to_pylist()]
-    edges, ends, sizes = gaps[words.bounds].tolist(), [], []
-    for found, start, stop in zip(items, edges, edges[1:]):
-        for end, (size, sources) in matcher.occurrences(normalised[start : stop + 1]):
-            ends.append(start + end)
-            sizes.append(size)
-            found.update(sources)
-
-    after = np.searchsorted(gaps, ends)
-    hit = covered(after - np.array(sizes, int), after, len(words.starts))
+    hit, found = benchmark.matcher.search(words)
+    items = [sorted({*new, *old}) for new, old in zip(found, known_items.to_pylist())]
     known = known_spans.flatten()
     first = known.field("first_word").to_numpy() + np.repeat(
         words.bounds[:-1], known_spans.value_lengths().to_numpy()
     )
     hit |= covered(first, first + known.field("n_words").to_numpy(), len(hit))
-    n_hit = np.diff(bounds_of(hit)[words.bounds])
-    return words.counts, n_hit, [sorted(found) for found in items], _spans(words, hit)
+    return words.counts, np.diff(bounds_of(hit)[words.bounds]), items, _spans(words, hit)
 
 
 def _spans(words: Words, hit: np.ndarray) -> pa.Array:

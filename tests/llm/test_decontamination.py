@@ -15,10 +15,10 @@ def words_of(text):
     return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
 
 
-def by_brute_force(text, items):
+def by_brute_force(text, items, window=10):
     words, hit, found = words_of(text), set(), set()
     for item_id, item in items:
-        size = min(10, len(words_of(item)))
+        size = min(window, len(words_of(item)))
         windows = set(zip(*(words_of(item)[start:] for start in range(size))))
         for at in range(len(words)):
             if tuple(words[at : at + size]) in windows:
@@ -47,6 +47,37 @@ def test_hits_equal_brute_force_in_one_automaton_or_several(spark, draw, max_aut
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
+@pytest.mark.parametrize("window", [1, 2, 7, 10, 13])
+def test_a_window_is_found_wherever_it_starts_and_one_word_less_is_not(spark, window):
+    words = [f"w{number}" for number in range(40)]
+    texts = [
+        " ".join(words[start : start + size])
+        for start in range(len(words))
+        for size in (window - 1, window)
+    ]
+    items = [(1, " ".join(words))]
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_contamination(docs, frame(spark, ITEMS, items), window)
+    expected = [(n, *by_brute_force(text, items, window)) for n, text in enumerate(texts)]
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
+
+
+def test_words_that_share_a_letter_of_the_automaton_are_told_apart(spark):
+    words = [f"w{number}" for number in range(300)]
+    items = [(1, " ".join(words)), (2, "w7"), (3, " ".join(words[20:30]))]
+    texts = [*words, *(" ".join([*words[20:24], word, *words[25:30]]) for word in words)]
+    found = find_contamination(documents(spark, list(enumerate(texts))), frame(spark, ITEMS, items))
+    expected = [(7, 1, ["2"]), (307, 1, ["2"]), (324, 10, ["1", "3"])]
+    assert_rows(found.where("n_hit > 0").select("doc_id", "n_hit", "item_ids"), expected)
+
+
+def test_a_long_text_made_of_nothing_but_an_item(spark):
+    item = " ".join(f"w{number}" for number in range(25))
+    docs = documents(spark, [(1, f"{item}. " * 20_000)])
+    found = find_contamination(docs, frame(spark, ITEMS, [(4, item)]))
+    assert_rows(found.selectExpr("n_hit", "item_ids", "size(hit_spans)"), [(500_000, ["4"], 1)])
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     items = [("q1", "Wie groß ist Köln?", "A million")]
     benchmark = frame(spark, "item_id string, question string, answer string", items)
