@@ -1,7 +1,8 @@
 """A page as its leaf blocks: the runs of visible text between the edges of block elements."""
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -26,6 +27,8 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# An ARIA label of more words is a title rather than the name of a part of the page.
+_LONGEST_LABEL = 2
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -60,7 +63,8 @@ class _Reader(HTMLParser):
     def __init__(self):
         HTMLParser.__init__(self)
         self.elements, self.blocks = [Element("", 0)], []
-        self._open, self._n_open = [0], Counter()
+        # The open elements are also listed by tag, so that no step walks a deep stack.
+        self._open, self._open_by_tag = [0], defaultdict(list)
         self._pieces, self._holder, self._linked = [], None, 0
 
     def handle_starttag(self, tag, attrs):
@@ -73,11 +77,9 @@ class _Reader(HTMLParser):
         if tag == "a":
             self._pop_through("a")
         if tag in _IMPLIED_ENDS:
-            ended, shields = _IMPLIED_ENDS[tag]
-            tags = (self.elements[each].tag for each in reversed(self._open))
-            nearest = next((each for each in tags if each in ended or each in shields), None)
-            if nearest in ended:
-                self._pop_through(nearest)
+            ended, shield = map(self._innermost, _IMPLIED_ENDS[tag])
+            if ended > shield:
+                self._pop_through(self.elements[ended].tag)
         if tag not in _VOID_TAGS:
             self._push(tag, dict(attrs))
 
@@ -96,7 +98,7 @@ class _Reader(HTMLParser):
         self._pieces.append(data)
         if visible := len(data.strip()):
             self._holder = min(self._open[-1], self._holder or self._open[-1])
-            self._linked += visible if self._n_open["a"] else 0
+            self._linked += visible if self._open_by_tag["a"] else 0
 
     def parse_marked_section(self, i, report=1):
         """Browsers read ``<![...>`` as a comment, where the base class would raise."""
@@ -112,24 +114,28 @@ class _Reader(HTMLParser):
     def _top(self) -> Element:
         return self.elements[self._open[-1]]
 
+    def _innermost(self, tags: set[str]) -> int:
+        return max((at for tag in tags for at in self._open_by_tag[tag][-1:]), default=0)
+
     def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         unseen = self._top().unseen or tag in _UNSEEN_TAGS or bool(hidden)
         names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
+        if (label := attributes.get("aria-label")) and len(label.split()) <= _LONGEST_LABEL:
+            names += f" {label}"
         self.elements.append(Element(tag, self._open[-1], names, unseen))
         self._open.append(len(self.elements) - 1)
-        self._n_open[tag] += 1
+        self._open_by_tag[tag].append(self._open[-1])
 
     def _pop_through(self, tag: str) -> None:
         """End the innermost open ``tag``. A stray inline end tag leaves inner blocks open."""
-        if not self._n_open[tag]:
+        if not self._open_by_tag[tag]:
             return
-        place = len(self._open) - 1
-        while self.elements[self._open[place]].tag != tag:
-            place -= 1
+        place = bisect_left(self._open, self._open_by_tag[tag][-1])
         is_inline = not (_is_block(tag) or self.elements[self._open[place]].unseen)
         ended = slice(place, place + 1 if is_inline else None)
-        self._n_open.subtract(self.elements[each].tag for each in self._open[ended])
+        for each in self._open[ended]:
+            self._open_by_tag[self.elements[each].tag].pop()
         del self._open[ended]
 
     def _end_block(self) -> None:

@@ -6,41 +6,16 @@ from bisect import bisect
 from collections.abc import Iterator
 
 from tallycast.llm.extraction.blocks import Block, Element
+from tallycast.llm.extraction.layout import Layout, is_furniture
 
 N_FEATURES = 1 << 16
 
-# The tags, and the words in class names, ids and roles, that announce each part of a page.
-_TAG_CUES = {
-    "article": "content", "main": "content", "nav": "menu", "menu": "menu", "header": "header",
-    "footer": "footer", "aside": "aside", "dialog": "notice", "form": "form",
-}
-_NAME_CUES = {
-    "comments": "comment comments commentlist discussion disqus replies reply respond responses",
-    "advert": "ad ads adv advert advertisement advertising adverts promo sponsor sponsored",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
-    "form": "form login newsletter search signup subscribe subscription",
-    "aside": "aside complementary popular rail recommended related share sharing side sidebar "
-    "social tags teaser trending widget widgets",
-    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination "
-    "skip toolbar",
-    "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "credits": "author byline dateline meta",
-    "header": "banner head header logo masthead topbar",
-    "content": "article body content entry main post story text",
-}
-_CUE_WORDS = {cue: frozenset(words.split()) for cue, words in _NAME_CUES.items()}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names like "has-sidebar" or "tag-ads" describe an element without saying what it is.
-_MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
-# Ancestors that tell something by themselves.
-_TELLING_TAGS = frozenset([*_TAG_CUES, "blockquote", "figure", "ol", "table", "ul"])
 # Stock phrases of page furniture.
 _STOCK_PHRASE = re.compile(
     r"©|all rights reserved|cookies|privacy policy|subscribe|sign (?:in|up)|log in|read more"
     r"|advertisement|sponsored|share (?:on|this)|\breply\b|\bcomments?\b|\b(?:says|wrote):"
 )
 _SHORT_BLOCK = 300
-_WHOLE_PAGE = ("", "html", "body")
 
 
 def feature_numbers(elements: list[Element], blocks: list[Block]) -> Iterator[list[int]]:
@@ -55,14 +30,13 @@ def block_features(elements: list[Element], blocks: list[Block]) -> Iterator[lis
     Text features are paired with the block's zone, because a short line or a link means one thing
     inside an article and another thing outside it.
     """
-    tags, cues = _inherited(elements, blocks)
-    furniture = [bool(own - {"content"}) for own in cues]
-    core = _core(elements, blocks, furniture, cues)
+    layout = Layout.of(elements, blocks)
+    tags, cues, core = layout.tags, layout.cues, layout.core
     inside = [place for place, block in enumerate(blocks) if core[block.element]] or [0]
     for place, block in enumerate(blocks):
         at = block.element
         side = "core" if core[at] else "before" if place < inside[0] else "after"
-        zone = "furniture" if furniture[at] else "content" if cues[at] else "plain"
+        zone = "furniture" if is_furniture(cues[at]) else "content" if cues[at] else "plain"
         own = [
             "any",
             f"tag={elements[at].tag}",
@@ -84,77 +58,3 @@ def block_features(elements: list[Element], blocks: list[Block]) -> Iterator[lis
 
 def _is_stock(text: str) -> bool:
     return _STOCK_PHRASE.search(text.lower()) is not None
-
-
-def _own_cue(element: Element) -> str | None:
-    by_tag = _TAG_CUES.get(element.tag)
-    if by_tag not in (None, "content") or element.tag in _WHOLE_PAGE:
-        return by_tag
-    custom_tag = element.tag if "-" in element.tag else ""
-    names = _MODIFIER.sub("", f"{element.names} {custom_tag}")
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    return next((cue for cue, known in _CUE_WORDS.items() if words & known), by_tag)
-
-
-def _totals(elements: list[Element], blocks: list[Block], values: Iterator[float]) -> list[float]:
-    """For each element, the sum of the values of all blocks below it."""
-    totals = [0.0] * len(elements)
-    for block, value in zip(blocks, values):
-        totals[block.element] += value
-    for at in range(len(elements) - 1, 0, -1):
-        totals[elements[at].parent] += totals[at]
-    return totals
-
-
-def _inherited(elements: list[Element], blocks: list[Block]) -> tuple[list[set], list[set]]:
-    """The telling tags and the cues of each element and its ancestors.
-
-    An element that holds the headline and most of the text only wraps the page, whatever it is
-    called, so it announces no furniture.
-    """
-    sizes = _totals(elements, blocks, (len(block.text) for block in blocks))
-    headlines = _totals(elements, blocks, (elements[block.element].tag == "h1" for block in blocks))
-    counts = _totals(elements, blocks, (1 for _ in blocks))
-    tags, cues = [set()], [set()]
-    for at, element in enumerate(elements[1:], 1):
-        cue = _own_cue(element)
-        wraps = headlines[at] and sizes[at] > sizes[0] / 2 and counts[at] > counts[0] / 2
-        is_void = wraps and cue != "content"
-        telling = set() if is_void else _TELLING_TAGS & {element.tag}
-        tags.append(tags[element.parent] | telling)
-        cues.append(cues[element.parent] | (set() if is_void or not cue else {cue}))
-    return tags, cues
-
-
-def _core(
-    elements: list[Element], blocks: list[Block], furniture: list[bool], cues: list[set]
-) -> list[bool]:
-    """Which elements lie in the page's likeliest article.
-
-    That is the element whose children hold most prose, widened to an ``article`` around it, or to
-    the wrapper that adds its headline. Prose in announced content goes before all other prose.
-    """
-    prose = [
-        0 if furniture[block.element] else len(block.text) * (1 - block.link_share)
-        for block in blocks
-    ]
-    announced = [size * bool(cues[block.element]) for block, size in zip(blocks, prose)]
-    merit = [0.0] * len(elements)
-    for block, size in zip(blocks, announced if any(announced) else prose):
-        holder = elements[block.element]
-        is_container = holder.tag in ("article", "main", "div", "section", "td", "body")
-        merit[block.element if is_container else holder.parent] += size
-    headlines = _totals(
-        elements, blocks, (elements[block.element].tag == "h1" for block in blocks)
-    )
-    best = max(range(len(elements)), key=lambda at: merit[at] * (3 if headlines[at] else 1))
-
-    chain = [best]
-    while chain[-1]:
-        chain.append(elements[chain[-1]].parent)
-    wrappers = [at for at in chain[:3] if headlines[at] and elements[at].tag not in _WHOLE_PAGE]
-    root = next((at for at in chain if elements[at].tag == "article"), (*wrappers, best)[0])
-    inside = [root == 0]
-    for at, element in enumerate(elements[1:], 1):
-        inside.append(at == root or inside[element.parent])
-    return inside

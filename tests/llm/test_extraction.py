@@ -13,6 +13,9 @@ SECOND = "Engineers expect the water to fall by Friday, though the footbridge wi
 REMARK = "I have lived here for forty years and I never saw anything like it in all that time."
 STORY = f"Flood\n{FIRST}\n{SECOND}"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/n">News</a></ul>'
+BODY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>"
+THREAD = f"<div id=comments>{f'<p>{REMARK}</p>' * 9}</div>"
+TEASER = f'<article><h3><a href="/o">Other news</a></h3><p>{REMARK}</p></article>'
 
 LAYOUTS = {
     "semantic": f"""<header><h1>The Herald</h1></header><nav>{MENU}</nav><main><article><header>
@@ -32,6 +35,23 @@ LAYOUTS = {
         <tr><td><a href="/i">Imprint</a></table>""",
     "wrapped_in_a_form": f"""<form id=page><nav>{MENU}</nav><div class=story><h1>Flood</h1>
         <p>{FIRST}</p><p>{SECOND}</p></div></form>""",
+    "form_outweighed_by_comments": f"<form><div class=story>{BODY}</div></form>{THREAD}",
+    "article_named_like_furniture": f'<article class="post author-ann">{BODY}</article>{THREAD}',
+    "wrapper_named_like_furniture": f"""<div class="content-sidebar-wrap"><main>{BODY}</main>
+        <aside>{REMARK}</aside></div>{THREAD}""",
+    "comments_as_inner_articles": f"""<article>{BODY}<section><h2>Your views</h2>
+        <article><p>{REMARK}</p></article><article><p>{REMARK}</p></article></section></article>""",
+    "teasers": f"<main><article>{BODY}</article><div><h2>More</h2>{TEASER * 2}</div></main>",
+    "entries_as_inner_articles": f"""<article><h1>Flood</h1><article><p>{FIRST}</p></article>
+        <article><p>{SECOND}</p></article></article>""",
+    "names_in_one_word": f"""<div id=maincontent>{BODY}<div class=adslot>{REMARK}</div>
+        <div class=usercomments><p>{REMARK}</p></div></div><div id=pagefooter>{REMARK}</div>""",
+    "aria_labels": f"""<main aria-label="Flood on the west side">{BODY}
+        <section aria-label="Reader comments"><p>{REMARK}</p></section></main>""",
+    "styling_classes": f"""<div class="text-sm"><p>{REMARK}</p></div><div><h1>Flood</h1>
+        <p class="margin-bottom">{FIRST}</p><p class="border-bottom">{SECOND}</p></div>""",
+    "german_names": f"""<div id=inhalt>{BODY}<div class=werbung>{REMARK}</div>
+        <div id=kommentare><p>{REMARK}</p></div></div>""",
 }
 
 
@@ -80,6 +100,12 @@ def test_blocks_survive_broken_markup(html, blocks):
     assert [block.text for block in read_blocks(html)[1]] == blocks
 
 
+@pytest.mark.parametrize("repeated", ["<li>a</li>", "</b>a<hr>"])
+def test_tags_below_very_deep_markup_are_read(repeated):
+    html = "<b>" * 50_000 + "<div>" * 50_000 + repeated * 50_000
+    assert [block.text for block in read_blocks(html)[1]] == ["a"] * 50_000
+
+
 def test_odd_pages(spark, extractor):
     long = "<article>" + f"<p>{FIRST} 𝒜</p>" * 15_000
     rows = [(1, None, None), (None, "u", ""), (3, "u", f"<nav>{MENU}</nav>"), (4, "u", long)]
