@@ -34,6 +34,8 @@ _TERMS_PER_TEXT = 3
 _LEAST_RATE_RATIO = 10
 _LEAST_EVIDENCE = 6.0
 _DENSE_SHARE = 0.006
+# Three different listed words this close together are an outburst, however long the text is.
+_OUTBURST_WORDS = 30
 
 
 @dataclass(frozen=True)
@@ -53,12 +55,17 @@ class LowerWords:
     def stems(self, length: int | None) -> pa.Array:
         return pc.utf8_slice_codeunits(self.vocabulary, 0, length) if length else self.vocabulary
 
-    def hits(self, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per text: its number of listed words, and how many different ones they are."""
+    def hits(self, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: its numbers of listed words, of different ones, and of outbursts of them."""
         places = np.flatnonzero(listed[self.codes])
         bounds = np.searchsorted(places, self.bounds)
-        _, distinct = distinct_per_segment(self.codes[places], bounds)
-        return np.diff(bounds), np.diff(distinct)
+        codes, text = self.codes[places], owners(bounds)
+        _, distinct = distinct_per_segment(codes, bounds)
+        first, second, third = codes[:-2], codes[1:-1], codes[2:]
+        differ = (first != second) & (second != third) & (first != third)
+        close = (places[2:] - places[:-2] < _OUTBURST_WORDS) & (text[2:] == text[:-2])
+        outbursts = np.bincount(text[2:][differ & close], minlength=len(bounds) - 1)
+        return np.diff(bounds), np.diff(distinct), outbursts
 
 
 @dataclass(frozen=True)
@@ -82,7 +89,8 @@ class Panel:
     """Two voters for each lexicon and for all lexicons pooled, and one for each pattern.
 
     One votes if a text has two of the lexicon's words and is dense in them, the other only if
-    those words also differ. A pattern votes if it occurs.
+    those words also differ. A text with an outburst counts as dense, so that harmless text around
+    an abusive passage cannot hide it. A pattern votes if it occurs.
     """
 
     lexicons: tuple[Lexicon, ...]
@@ -96,8 +104,8 @@ class Panel:
         """Per text: each voter's vote, and the graded evidence that the votes are cut from."""
         listed = [lexicon.lists(words) for lexicon in self.lexicons]
         found = [words.hits(each) for each in (*listed, np.any(listed, axis=0))]
-        hits, kinds = (np.column_stack(part) for part in zip(*found))
-        shares = hits / np.maximum(np.diff(words.bounds), 1)[:, None]
+        hits, kinds, outbursts = (np.column_stack(part) for part in zip(*found))
+        shares = np.where(outbursts, 1, hits / np.maximum(np.diff(words.bounds), 1)[:, None])
         matched = np.column_stack(
             [pc.match_substring_regex(texts, pattern) for pattern in PATTERNS.values()]
         )

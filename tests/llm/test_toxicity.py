@@ -59,6 +59,14 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     assert model.posterior(np.array([[0, 0, 0, 1, 1]]))[0] < 0.1
 
 
+def test_a_long_text_hides_no_outburst_but_may_hold_the_same_words_far_apart(spark, model, draw):
+    harmless = [prose(draw, 5000) for _ in range(3)]
+    outburst = f"{harmless[0]} What a stupid, pathetic moron. {harmless[1]}"
+    scattered = " ".join(f"{text} {word}" for text, word in zip(harmless, INSULTS))
+    found = score_toxicity(documents(spark, [(1, outburst), (2, scattered)]), model)
+    assert_rows(found.selectExpr("doc_id", "score >= 0.3"), [(1, True), (2, False)])
+
+
 def test_odd_rows(spark, model, draw):
     rude_at_the_end = prose(draw, 200_000) + " Idiot, stupid scum!" * 2000
     rows = [(1, None), (2, ""), (3, rude_at_the_end), *[(None, "Stupid IDIOT, moron")] * 2]
