@@ -7,16 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tallycast.llm.common.arrays import bounds_of, from_lists, owners, to_lists
+from tallycast.llm.common.arrays import bounds_of, owners
 from tallycast.llm.common.tables import arrow_schema, record_batch, slices, whole_text
-from tallycast.llm.common.words import Words
+from tallycast.llm.packing.encoder import TOKEN_ID, Encoder
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_ID = np.dtype("<u4")
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = " Two  words,\tthen\n\nit's 42 . "
 
 
 def cut_into_pieces(
@@ -35,7 +31,7 @@ def cut_into_pieces(
     Args:
         tokenizer_file: a ``tokenizers`` JSON file. It is read here and sent to the executors.
     """
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     schema = arrow_schema(_PIECES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,49 +44,12 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, _PIECES)
 
 
-class _Encoder:
-    """A tokenizer that, if it ignores white space, encodes each distinct word of a batch once."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        by_word = self._encode_words(pa.array(_SPACING_PROBE.split()))
-        self._ignores_spacing = by_word.values == self._encode_texts([_SPACING_PROBE]).values
-
-    def encode(self, parts: tuple[pa.Array, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each part of a batch: the token ids of its texts, and the bounds of each text."""
-        if not self._ignores_spacing:
-            yield from (from_lists(self._encode_texts(texts.to_pylist())) for texts in parts)
-            return
-        split = [(*words.encode(), words.bounds) for words in map(Words.split, parts)]
-        distinct = pa.concat_arrays([vocabulary for _, vocabulary, _ in split]).dictionary_encode()
-        tokens, first = self._encode_words(distinct.dictionary), 0
-        for codes, vocabulary, bounds in split:
-            ids, word_bounds = from_lists(tokens.take(distinct.indices[first:].take(codes)))
-            yield ids, word_bounds[bounds]
-            first += len(vocabulary)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, sizes = [np.zeros(0, _ID)], [np.zeros(0, int)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, _ID))
-            sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return to_lists(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
-
-    def _encode_texts(self, texts: list[str]) -> pa.Array:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return pa.array(ids, pa.list_(pa.uint32()))
-
-
 def _cut(ids: np.ndarray, bounds: np.ndarray, doc_ids: pa.Array, max_tokens: int, end_id: int):
     ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
     piece_bounds = bounds_of(-(-sizes // max_tokens))
     document = owners(piece_bounds)
     piece = np.arange(len(document)) - piece_bounds[document]
     length = np.minimum(sizes[document] - piece * max_tokens, max_tokens)
-    buffers = [None, pa.py_buffer(bounds_of(length) * _ID.itemsize), pa.py_buffer(ids)]
+    buffers = [None, pa.py_buffer(bounds_of(length) * TOKEN_ID.itemsize), pa.py_buffer(ids)]
     packed = pa.Array.from_buffers(pa.large_binary(), len(piece), buffers)
     return doc_ids.take(document), piece, piece * max_tokens, length, packed

@@ -3,12 +3,14 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallycast.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from tallycast.llm.packing.encoder import Encoder
 from tallycast.llm.packing.patterns import best_fit, fit_repeats, full_patterns, plan_packing
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -48,6 +50,19 @@ def test_a_natural_histogram_is_packed_next_to_the_lower_bound():
     assert n_sequences(plan_packing(np.bincount(lengths))) <= 1.001 * lengths.sum() / 256
 
 
+@pytest.mark.parametrize("added", [[], ["the.", "ing"]])
+def test_plain_words_get_the_ids_that_they_have_in_a_whole_text(draw, tokenizer_dir, added):
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json"))
+    tokenizer.add_tokens(added)
+    parts = [*"aZs'.,;:!?-7é\n   ", "The", "ing", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
+    encoder = Encoder(tokenizer.to_str())
+    for batch in (texts, [""]):
+        [(ids, bounds)] = encoder.encode((pa.array(batch),))
+        found = [own.tolist() for own in np.split(ids, bounds[1:-1])]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+
+
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_unpack_to_the_tokenizers_own_ids(spark, draw, tokenizer_dir, file):
     accent = "\N{COMBINING ACUTE ACCENT}"
