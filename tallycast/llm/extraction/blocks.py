@@ -118,11 +118,8 @@ class _Reader(HTMLParser):
         return max((at for tag in tags for at in self._open_by_tag[tag][-1:]), default=0)
 
     def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        unseen = self._top().unseen or tag in _UNSEEN_TAGS or bool(hidden)
-        names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
-        if (label := attributes.get("aria-label")) and len(label.split()) <= _LONGEST_LABEL:
-            names += f" {label}"
+        names, hidden = _described(attributes) if attributes else ("", False)
+        unseen = self._top().unseen or tag in _UNSEEN_TAGS or hidden
         self.elements.append(Element(tag, self._open[-1], names, unseen))
         self._open.append(len(self.elements) - 1)
         self._open_by_tag[tag].append(self._open[-1])
@@ -144,5 +141,14 @@ class _Reader(HTMLParser):
         self._pieces, self._holder, self._linked = [], None, 0
 
 
+def _described(attributes: dict[str, str | None]) -> tuple[str, bool]:
+    """The names that attributes give an element, and whether they hide it."""
+    names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
+    if (label := attributes.get("aria-label")) and len(label.split()) <= _LONGEST_LABEL:
+        names += f" {label}"
+    style = attributes.get("style") or ""
+    return names, "hidden" in attributes or _HIDING_STYLE.search(style) is not None
+
+
 def _is_block(tag: str) -> bool:
     return tag in _BLOCK_TAGS or "-" in tag

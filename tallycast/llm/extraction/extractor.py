@@ -5,7 +5,7 @@ The model has a fixed size, and extraction is one pass over the pages without a
 
 from array import array
 from difflib import SequenceMatcher
-from functools import partial
+from functools import cache, partial
 from itertools import compress
 
 import numpy as np
@@ -18,7 +18,7 @@ from tallycast.llm.common.chain import ChainField
 from tallycast.llm.common.sampling import SampleBound, first_texts
 from tallycast.llm.common.tables import annotate, whole_text
 from tallycast.llm.extraction.blocks import read_blocks
-from tallycast.llm.extraction.features import N_FEATURES, feature_numbers
+from tallycast.llm.extraction.features import N_FEATURES, block_traits, feature_numbers
 
 
 def fit_extractor(
@@ -65,10 +65,11 @@ def extract_main_text(pages: DataFrame, extractor: ChainField) -> DataFrame:
 def _read_pages(htmls: pa.Array) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
     """Each page's block texts, the feature numbers of all blocks, and each block's bounds."""
     texts, numbers, counts = [], array("i"), []
+    numbered = cache(feature_numbers)
     for html in htmls.to_pylist():
         elements, blocks = read_blocks(html)
         texts.append([block.text for block in blocks])
-        for features in feature_numbers(elements, blocks):
+        for features in map(numbered, block_traits(elements, blocks)):
             numbers.extend(features)
             counts.append(len(features))
     return texts, np.asarray(numbers), bounds_of(counts)

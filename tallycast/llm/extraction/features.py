@@ -4,6 +4,7 @@ import re
 import zlib
 from bisect import bisect
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from tallycast.llm.extraction.blocks import Block, Element
 from tallycast.llm.extraction.layout import Layout, is_furniture
@@ -18,43 +19,64 @@ _STOCK_PHRASE = re.compile(
 _SHORT_BLOCK = 300
 
 
-def feature_numbers(elements: list[Element], blocks: list[Block]) -> Iterator[list[int]]:
-    """Each block's features, hashed to numbers below ``N_FEATURES``."""
-    for names in block_features(elements, blocks):
-        yield sorted({zlib.crc32(name.encode()) % N_FEATURES for name in names})
+class Traits(NamedTuple):
+    """All that a block's features depend on. Most blocks share theirs with many others."""
 
+    side: str
+    ancestors: frozenset[str]
+    cues: frozenset[str]
+    tag: str
+    length: int
+    links: int
+    is_sentence: bool
+    is_stock: bool
 
-def block_features(elements: list[Element], blocks: list[Block]) -> Iterator[list[str]]:
-    """The names of each block's features.
+
+def block_traits(elements: list[Element], blocks: list[Block]) -> Iterator[Traits]:
+    """The traits of each block. Its ``side`` is the page's core, or before or after that."""
+    layout = Layout.of(elements, blocks)
+    first = next((place for place, block in enumerate(blocks) if layout.core[block.element]), 0)
+    for place, block in enumerate(blocks):
+        at, text = block.element, block.text
+        yield Traits(
+            side="core" if layout.core[at] else "before" if place < first else "after",
+            ancestors=layout.tags[at],
+            cues=layout.cues[at],
+            tag=elements[at].tag,
+            length=bisect((12, 40, 120, _SHORT_BLOCK), len(text)),
+            links=bisect((0.01, 0.4, 0.8), block.link_share),
+            is_sentence=text[-1] in ".!?",
+            is_stock=len(text) < _SHORT_BLOCK and _STOCK_PHRASE.search(text.lower()) is not None,
+        )
+
+
+def feature_numbers(traits: Traits) -> list[int]:
+    """A block's features, hashed to numbers below ``N_FEATURES``."""
+    return sorted({zlib.crc32(name.encode()) % N_FEATURES for name in feature_names(traits)})
+
+
+def feature_names(traits: Traits) -> list[str]:
+    """The names of a block's features.
 
     Text features are paired with the block's zone, because a short line or a link means one thing
     inside an article and another thing outside it.
     """
-    layout = Layout.of(elements, blocks)
-    tags, cues, core = layout.tags, layout.cues, layout.core
-    inside = [place for place, block in enumerate(blocks) if core[block.element]] or [0]
-    for place, block in enumerate(blocks):
-        at = block.element
-        side = "core" if core[at] else "before" if place < inside[0] else "after"
-        zone = "furniture" if is_furniture(cues[at]) else "content" if cues[at] else "plain"
-        own = [
-            "any",
-            f"tag={elements[at].tag}",
-            f"length={bisect((12, 40, 120, _SHORT_BLOCK), len(block.text))}",
-            f"links={bisect((0.01, 0.4, 0.8), block.link_share)}",
-            f"sentence={block.text[-1] in '.!?'}",
-            f"stock={len(block.text) < _SHORT_BLOCK and _is_stock(block.text)}",
-        ]
-        yield [
-            zone,
-            side,
-            *(f"{side} {zone} {name}" for name in own),
-            *(f"under {tag}" for tag in tags[at]),
-            *(f"{zone} under {tag}" for tag in tags[at]),
-            *(f"cue {cue}" for cue in cues[at]),
-            *(f"{side} {cue} {elements[at].tag}" for cue in cues[at]),
-        ]
-
-
-def _is_stock(text: str) -> bool:
-    return _STOCK_PHRASE.search(text.lower()) is not None
+    side, cues = traits.side, traits.cues
+    zone = "furniture" if is_furniture(cues) else "content" if cues else "plain"
+    own = [
+        "any",
+        f"tag={traits.tag}",
+        f"length={traits.length}",
+        f"links={traits.links}",
+        f"sentence={traits.is_sentence}",
+        f"stock={traits.is_stock}",
+    ]
+    return [
+        zone,
+        side,
+        *(f"{side} {zone} {name}" for name in own),
+        *(f"under {tag}" for tag in traits.ancestors),
+        *(f"{zone} under {tag}" for tag in traits.ancestors),
+        *(f"cue {cue}" for cue in cues),
+        *(f"{side} {cue} {traits.tag}" for cue in cues),
+    ]

@@ -49,8 +49,8 @@ class Layout:
     ``core`` marks the elements that lie in the page's likeliest article.
     """
 
-    tags: list[set[str]]
-    cues: list[set[str]]
+    tags: list[frozenset[str]]
+    cues: list[frozenset[str]]
     core: list[bool]
 
     @classmethod
@@ -67,7 +67,7 @@ class Layout:
         return cls(page.inherited(tags), inherited, page.core(inherited))
 
 
-def is_furniture(cues: set[str]) -> bool:
+def is_furniture(cues: frozenset[str]) -> bool:
     """Whether any of the cues announces something other than content."""
     return bool(cues - {"content"})
 
@@ -95,9 +95,9 @@ class _Page:
         self._n_blocks = self._totals(1 for _ in blocks)
         self._headlines = self._totals(elements[block.element].tag == "h1" for block in blocks)
 
-    def inherited(self, marks: list[str | None]) -> list[set[str]]:
+    def inherited(self, marks: list[str | None]) -> list[frozenset[str]]:
         """The marks of each element and its ancestors."""
-        found = [set()]
+        found = [frozenset()]
         for element, mark in zip(self._elements[1:], marks[1:]):
             found.append(found[element.parent] | {mark} if mark else found[element.parent])
         return found
@@ -143,7 +143,7 @@ class _Page:
         parents = {self._elements[at].parent for at in lesser}
         return [*lesser, *(at for at in parents if others[at] == subheadings[at] == 1)]
 
-    def core(self, cues: list[set[str]]) -> list[bool]:
+    def core(self, cues: list[frozenset[str]]) -> list[bool]:
         """Which elements lie in the one whose children hold most prose.
 
         That is widened to an ``article`` around it, or to the wrapper that adds its headline.
