@@ -79,8 +79,9 @@ class ForestSettings:
         min_leaf_fraction: share of the total weight per leaf, for smaller trees still.
         bootstrap_fraction: size of each tree's bootstrap draw relative to the training set.
         max_bins: candidate thresholds per input. More are slower and somewhat more accurate.
-        max_training_rows: the most rows to learn from. Beyond it, the largest classes are thinned
-            by a seeded draw. It bounds the model's size and fitting time; all rows are scored.
+        max_training_rows: the most rows that a grove learns from. Beyond it, the largest classes
+            are thinned by a seeded draw, another for each grove. It bounds the model's size and
+            fitting time; all rows are scored.
         max_classes: the most different winners. Every tree node holds a count per class, so
             training refuses more instead of running out of memory.
         trees_per_grove: trees in each of the MLlib forests that are fitted side by side.

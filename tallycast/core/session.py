@@ -45,6 +45,15 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A twin of the session with some settings changed, which other threads do not see."""
+    twin = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - twin.conf.getAll.items())
+    for key, value in (inherited | settings).items():
+        twin.conf.set(key, value)
+    return twin
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:
@@ -55,3 +64,8 @@ def concurrently(
             for item in items
         ]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent steps of a job at the same time, and return their results in order."""
+    return concurrently(spark, lambda action: action(), actions)

@@ -17,9 +17,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.core.files import hadoop_path
+from tallycast.core.session import session_with
 
 Outcome = TypeVar("Outcome")
 
+# A file can be split only between row groups.
+_ROWS_PER_SMALL_GROUP = 20_000
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -59,6 +63,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+def materialize_in_splits(rows: DataFrame, split_bytes: int) -> DataFrame:
+    """``materialize`` before work that is costly per row: a scan gives a task ``split_bytes``."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.option("parquet.block.row.count.limit", _ROWS_PER_SMALL_GROUP).parquet(folder)
+    splitting = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": split_bytes // 32,
+    }
+    own, split = (
+        each.read.schema(rows.schema).parquet(folder)
+        for each in (spark, session_with(spark, splitting))
+    )
+    # Files are split by the session that opened them; the union returns them to the caller's.
+    return own.limit(0).union(split)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

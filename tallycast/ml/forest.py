@@ -2,35 +2,33 @@
 
 Deep trees make MLlib's cost per node, not per row, the limit, and more partitions only multiply
 it. The forest is therefore fitted as several smaller ones, *groves*, side by side. Trees are
-independent, so together the groves are the forest that was asked for. It learns from a bounded
-number of rows, so neither its size nor its fitting time keeps growing with the data.
+independent, so together the groves are the forest that was asked for. Each grove learns from its
+own bounded draw of the rows, so neither size nor fitting time keeps growing with the data.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from itertools import groupby
+from itertools import cycle, groupby
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import ForestSettings
-from tallycast.core.frames import computed_once, union_all
-from tallycast.core.session import concurrently
-from tallycast.core.workspace import materialize, scratch_folder
+from tallycast.core.frames import union_all
+from tallycast.core.session import concurrently, side_by_side
+from tallycast.core.workspace import scratch_folder
 from tallycast.ml.encoding import MODEL_INPUTS
-from tallycast.ml.splits import bounded_per_class, with_class_weights
+from tallycast.ml.scoring import scoring_input, with_ballots, with_vote_shares
+from tallycast.ml.splits import bounded_draws, with_class_weights
 from tallycast.schemas import CANDIDACY
 
 _MOST_FITS_AT_ONCE = 8
 # MLlib seeds partition p with seed + p, so the seeds of the groves lie far apart.
 _SEED_STRIDE = 1_000_003
-# Every scoring task first unpacks the forest, which takes about as long as scoring so many rows.
-_LEAST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -70,16 +68,20 @@ class Forest:
         summed = sum(grove.trees * np.array(grove.importances) for grove in self.groves)
         return (summed / (summed.sum() or 1.0)).tolist()
 
-    def shape(self) -> DataFrame:
-        """Per tree: nodes, leaves, rows drawn and smallest leaf, to show what limits its growth."""
+    def node_tables(self) -> list[DataFrame]:
+        """Each grove's nodes as MLlib saves them, with ``tree`` counted through the forest."""
         folder = self.folder or self.save(scratch_folder(self.spark, "forest")).folder
         tables, first_tree = [], 0
         for grove in self.groves:
             saved = self.spark.read.parquet(f"{folder}/{grove.name}/data")
             tables.append(saved.select((F.col("treeID") + first_tree).alias("tree"), "nodeData.*"))
             first_tree += grove.trees
+        return tables
+
+    def shape(self) -> DataFrame:
+        """Per tree: nodes, leaves, rows drawn and smallest leaf, to show what limits its growth."""
         leaf_rows = F.when(F.col("leftChild") < 0, F.col("rawCount"))
-        trees = union_all(*tables).groupBy("tree")
+        trees = union_all(*self.node_tables()).groupBy("tree")
         return trees.agg(
             F.count("*").alias("n_nodes"),
             F.count(leaf_rows).alias("n_leaves"),
@@ -90,32 +92,13 @@ class Forest:
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``: the class shares of each row's leaves, averaged over the trees.
 
-        All groves are applied in one pass. A tree that drew no training row casts no vote.
+        Rows that do not lie in files yet are stored first, while the groves load. A tree that drew
+        no training row casts no vote.
         """
-        scored = self._spread(rows).withColumn("_inputs", array_to_vector("features"))
-        ballots = [f"_votes_{number}" for number in range(len(self.groves))]
-        for ballot, model in zip(ballots, self.models()):
-            model.setFeaturesCol("_inputs").setRawPredictionCol(ballot)
-            scored = model.setProbabilityCol("").setPredictionCol("").transform(scored)
-        scored = computed_once(scored, _ballots=F.array(*map(vector_to_array, ballots)))
-        votes = F.aggregate(
-            "_ballots",
-            F.array_repeat(F.lit(0.0), max(self.n_classes, 2)),
-            lambda so_far, ballot: F.zip_with(so_far, ballot, lambda a, b: a + b),
-        )
-        scored = computed_once(scored, _votes=F.slice(votes, 1, self.n_classes))
-        scored = computed_once(scored, _cast=F.aggregate("_votes", F.lit(0.0), lambda a, b: a + b))
-        even = F.lit(1 / self.n_classes)
-        shares = F.transform("_votes", lambda each: F.coalesce(F.try_divide(each, "_cast"), even))
-        return scored.select(*rows.columns, shares.alias("probabilities"))
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Scoring costs far more per row than Spark's partition sizes allow for."""
-        stored = materialize(rows)
-        n_rows, cores = stored.count(), self.spark.sparkContext.defaultParallelism
-        busy_cores = min(_partitions(n_rows, _LEAST_ROWS_PER_TASK), cores)
-        tasks = max(busy_cores, _partitions(n_rows, _MOST_ROWS_PER_TASK))
-        return stored.repartition(tasks, *CANDIDACY)
+        nodes = [grove.nodes for grove in self.groves]
+        stored, models = side_by_side(self.spark, lambda: scoring_input(rows, nodes), self.models)
+        scored = with_vote_shares(with_ballots(stored, models, nodes), self.n_classes)
+        return scored.select(*rows.columns, "probabilities")
 
 
 def _partitions(n_rows: int, rows_per_partition: int) -> int:
@@ -174,19 +157,26 @@ def _fit_on_same_rows(
     train: DataFrame, n_classes: int, candidates: list[ForestSettings]
 ) -> list[Forest]:
     spark, shared = train.sparkSession, candidates[0]
-    drawn = bounded_per_class(train, shared.max_training_rows, shared.seed)
-    examples = mllib_examples(drawn, n_classes, shared.rows_per_partition).persist()
     # Forests that differ only in their number of trees share their first groves.
     wanted = list(dict.fromkeys(each for one in candidates for each in _grove_settings(one)))
+    seeds = list(dict.fromkeys(each.seed for each in wanted))
+    tables = concurrently(
+        spark,
+        lambda drawn: mllib_examples(drawn, n_classes, shared.rows_per_partition),
+        bounded_draws(train, shared.max_training_rows, seeds),
+    )
+    examples = dict(zip(seeds, cycle(tables)))
     try:
-        # Fill the cache first, or the concurrent fits would each compute the examples.
-        n_rows = examples.count()
+        # Fill the caches first, or the concurrent fits would each compute the examples.
+        n_rows = max(concurrently(spark, lambda table: table.persist().count(), tables))
         if n_rows == 0:
             raise ValueError("there are no training rows to learn from")
         width = fits_at_once(spark, n_rows, shared)
-        grown = dict(zip(wanted, concurrently(spark, lambda s: _grow(examples, s), wanted, width)))
+        fitted = concurrently(spark, lambda each: _grow(examples[each.seed], each), wanted, width)
     finally:
-        examples.unpersist()
+        for table in tables:
+            table.unpersist()
+    grown = dict(zip(wanted, fitted))
 
     def forest(settings: ForestSettings) -> Forest:
         models = [grown[each] for each in _grove_settings(settings)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallycast.config import TrainingSettings
 from tallycast.core.files import CommitLog
 from tallycast.core.frames import local_table
+from tallycast.core.session import side_by_side
 from tallycast.core.workspace import materialize
 from tallycast.ml.encoding import (
     MODEL_INPUTS,
@@ -19,6 +20,7 @@ from tallycast.ml.encoding import (
     restrict_constituencies,
 )
 from tallycast.ml.forest import Forest, Grove, fit_forest
+from tallycast.ml.scoring import stored_for_scoring
 from tallycast.ml.splits import holdout_cutoffs, with_split
 from tallycast.operators.features import build_features
 from tallycast.sources.keyed import write_sorted
@@ -62,13 +64,24 @@ class WinnerModel:
     @classmethod
     def train(cls, features: DataFrame, settings: TrainingSettings) -> "WinnerModel":
         """Fit the encoders on all rows, and the forest on the train rows of a stratified split."""
-        encoders = materialize(fit_encoders(features))
+        return cls.train_on_examples(features, settings)[0]
+
+    @classmethod
+    def train_on_examples(
+        cls, features: DataFrame, settings: TrainingSettings
+    ) -> tuple["WinnerModel", DataFrame]:
+        """``train``, and the ``examples`` of both splits as they were stored for it."""
+        encoders, cutoffs = side_by_side(
+            features.sparkSession,
+            lambda: materialize(fit_encoders(features)),
+            lambda: materialize(holdout_cutoffs(features, settings.split)),
+        )
         classes = class_names(encoders, settings.forest.max_classes)
-        cutoffs = materialize(holdout_cutoffs(features, settings.split))
-        train = with_split(features, cutoffs, settings.split).where(F.col("data_split") == "train")
-        examples = materialize(assemble_examples(train, encoders))
-        forest = fit_forest(examples, len(classes), settings.forest)
-        return cls(forest, encoders, classes, cutoffs, settings)
+        split = with_split(features, cutoffs, settings.split)
+        examples = stored_for_scoring(assemble_examples(split, encoders))
+        train = examples.where(F.col("data_split") == "train")
+        forest = fit_forest(train, len(classes), settings.forest)
+        return cls(forest, encoders, classes, cutoffs, settings), examples
 
     def limited_to(self, rows: DataFrame) -> "WinnerModel":
         """The same model with the codes of only these rows' constituencies, for small batches."""

@@ -4,17 +4,27 @@ Rows are chosen by a seeded hash of their key, so every choice is the same on ev
 the input is ordered or partitioned.
 """
 
+import math
 from bisect import bisect
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.config import SplitSettings
+from tallycast.core.frames import fan_out, local_table, record
 from tallycast.core.workspace import materialize
 from tallycast.functions.measures import flag
 from tallycast.schemas import CANDIDACY
-from tallycast.skew import WHOLE_TABLE, Groups, as_one_group, by_group, lookup, number_rows
+from tallycast.skew import (
+    WHOLE_TABLE,
+    Groups,
+    as_one_group,
+    by_group,
+    lookup,
+    number_rows,
+    top_rows,
+)
 
 LABEL = "winning_party"
 
@@ -75,50 +85,50 @@ def _draw(seed: int, *keys: str) -> Column:
     return F.xxhash64(F.lit(seed), *keys).alias("draw")
 
 
-def holdout_cutoffs(rows: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
-    """Per class with test rows: the last of them in the order of the rows' random draws."""
-
-    def test_rows(sizes: DataFrame) -> DataFrame:
-        return split_sizes(sizes, settings).withColumnRenamed("n_test", "quota")
-
-    return _cutoffs(rows, settings.seed, test_rows)
+def bounded_draws(rows: DataFrame, max_rows: int, seeds: Sequence[int]) -> list[DataFrame]:
+    """Per seed, at most ``max_rows`` of a stored table's rows, and at least one of each class.
 
-
-def bounded_per_class(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` of a stored table's rows, and at least one of each class.
-
-    Small classes stay whole, and the large ones are all thinned to one size.
+    Small classes stay whole, and the large ones are all thinned to one size, each time to other
+    rows. Two scans make all the draws. A table within the bound is its own single draw.
     """
-    sizes = [row.n_rows for row in class_sizes(rows).collect()]
-    if sum(sizes) <= max_rows:
-        return rows
+    sizes = dict(class_sizes(rows).collect())
+    if sum(sizes.values()) <= max_rows:
+        return [rows]
     caps = range(1, max_rows + 1)
-    cap = max(1, bisect(caps, max_rows, key=lambda cap: sum(min(size, cap) for size in sizes)))
-    quota = F.least("n_rows", F.lit(cap))
-    # The complement keeps this draw apart from that of a split with the same seed.
-    cutoffs = _cutoffs(rows, ~seed, lambda classes: classes.withColumn("quota", quota))
-    return materialize(lookup(rows, cutoffs, [LABEL]).where(_is_drawn(~seed)).select(rows.columns))
+    cap = max(1, bisect(caps, max_rows, key=lambda cap: sum(min(n, cap) for n in sizes.values())))
+    # A class's least draws lie below this limit but for a chance of less than one in 10**14.
+    enough = cap + 8 * math.isqrt(cap) + 40
+    limits = [
+        {LABEL: label, "_limit": min(2**64 * enough // size, 2**64 - 1) - 2**63}
+        for label, size in sizes.items()
+    ]
+    limits = local_table(rows.sparkSession, limits, f"{LABEL} string, _limit bigint")
+    # The complement keeps these draws apart from that of a split with the same seed.
+    draws = [record(_nth=nth, _draw=_draw(~seed, *CANDIDACY)) for nth, seed in enumerate(seeds)]
+    likely = lookup(rows, limits, [LABEL]).select("*", fan_out(*draws)).where("_draw <= _limit")
+    drawn = materialize(top_rows(likely, ["_nth", LABEL], ["_draw", *CANDIDACY], cap, "_place"))
+    return [drawn.where(F.col("_nth") == nth).select(rows.columns) for nth in range(len(seeds))]
 
 
 def _is_drawn(seed: int) -> Column:
     return F.struct(_draw(seed, *CANDIDACY), *CANDIDACY) <= F.col("cutoff")
 
 
-def _cutoffs(rows: DataFrame, seed: int, share_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Per class: the last of its rows with least draws, as many as ``share_out`` makes its quota.
+def holdout_cutoffs(rows: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """Per class with test rows: the last of them in the order of the rows' random draws.
 
     Rather than sorting the class, a histogram finds the band in which its quota runs out, and
     only that band is ranked.
     """
-    drawn = rows.select(LABEL, *CANDIDACY, _draw(seed, *CANDIDACY)).withColumn(
+    drawn = rows.select(LABEL, *CANDIDACY, _draw(settings.seed, *CANDIDACY)).withColumn(
         "band", F.shiftright("draw", 64 - _BAND_BITS)
     )
     bands = materialize(drawn.groupBy(LABEL, "band").count())
-    quotas = share_out(bands.groupBy(LABEL).agg(F.sum("count").alias("n_rows")))
+    quotas = split_sizes(bands.groupBy(LABEL).agg(F.sum("count").alias("n_rows")), settings)
     before = F.sum("count").over(Window.partitionBy(LABEL).orderBy("band")) - F.col("count")
     last_bands = (
         bands.join(quotas, LABEL)
-        .withColumn("needed", F.col("quota") - before)
+        .withColumn("needed", F.col("n_test") - before)
         .where(F.col("needed").between(1, F.col("count")))
         .select(LABEL, "band", "needed")
     )

@@ -19,6 +19,7 @@ from tallycast.functions.ordering import MOST_CONFIDENT, first_row
 from tallycast.ml.encoding import assemble_examples, assemble_features, class_names, fit_encoders
 from tallycast.ml.forest import Forest, fit_forest, fit_forests, fits_at_once
 from tallycast.ml.model import predict
+from tallycast.ml.scoring import stored_for_scoring
 from tallycast.ml.splits import LABEL, with_folds
 from tallycast.operators.evaluation import is_hit
 from tallycast.operators.features import build_features
@@ -31,7 +32,7 @@ from tallycast.skew import lookup
 def _folded_examples(features: DataFrame, folds: int, seed: int) -> tuple[DataFrame, DataFrame]:
     encoders = materialize(fit_encoders(features))
     examples = assemble_examples(with_folds(features, folds, seed), encoders)
-    return materialize(examples), encoders
+    return stored_for_scoring(examples), encoders
 
 
 def grouped_cross_validation(

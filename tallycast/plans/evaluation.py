@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.core.session import side_by_side
 from tallycast.core.workspace import materialize, releases_scratch
 from tallycast.functions.measures import flag
 from tallycast.functions.ordering import first_row
-from tallycast.ml.model import WinnerModel, training_features
+from tallycast.ml.model import WinnerModel
 from tallycast.operators import evaluation
+from tallycast.operators.features import build_features
 from tallycast.plans.output import JobOutput, Report, publish_reports
 from tallycast.plans.training import load_results, stored_predictions
 from tallycast.sources.csv_tables import read_csv, write_csv
@@ -33,12 +35,16 @@ def evaluate(
     """
     spark = results.sparkSession
     model = WinnerModel.load(spark, model_folder)
-    features = training_features(results, party_groups, model.settings)
+    periods, options = model.settings.periods, model.settings.features
+    features = build_features(results, party_groups, periods, options)
     scored = stored_predictions(model.score_labelled(features))
     verdicts = _constituency_verdicts(scored)
-    write_csv(verdicts, f"{output}/constituencies")
-    cells = materialize(evaluation.confusion_counts(scored))
-    outcomes = materialize(evaluation.contest_outcomes(scored))
+    cells, outcomes, _ = side_by_side(
+        spark,
+        lambda: materialize(evaluation.confusion_counts(scored)),
+        lambda: materialize(evaluation.contest_outcomes(scored)),
+        lambda: write_csv(verdicts, f"{output}/constituencies"),
+    )
     reports = publish_reports(
         output,
         row_accuracy=Report(evaluation.row_accuracy(scored)),

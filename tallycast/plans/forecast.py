@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import FeatureOptions, GrowthRates
+from tallycast.core.session import side_by_side
 from tallycast.core.workspace import materialize, releases_scratch
 from tallycast.functions.measures import won
 from tallycast.ml.model import WinnerModel
@@ -63,8 +64,12 @@ def forecast(
     periods, options = model.settings.periods, options or model.settings.features
     # The projection fields exactly the current candidacies, so their features serve for it.
     calls_made = _score_and_call(model, build_features(results, party_groups, periods, options))
-    write_results(project_next_period(results, periods, growth), f"{output}/projection")
-    write_forecast(calls_made, f"{output}/forecast")
+    projection = project_next_period(results, periods, growth)
+    side_by_side(
+        spark,
+        lambda: write_results(projection, f"{output}/projection"),
+        lambda: write_forecast(calls_made, f"{output}/forecast"),
+    )
 
     published = read_forecast(spark, f"{output}/forecast")
     called = materialize(as_model(published))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallycast.config import TrainingSettings
 from tallycast.core.workspace import materialize
-from tallycast.ml.model import WinnerModel, training_features
+from tallycast.ml.model import WinnerModel, predict, training_features
 from tallycast.ml.splits import class_distribution
 from tallycast.operators.evaluation import PREDICTION, as_model, row_accuracy
 from tallycast.operators.quality import table_profile
@@ -48,9 +48,9 @@ def train(
     ``plans.experiments`` measures that.
     """
     features = training_features(results, party_groups, settings)
-    model = WinnerModel.train(features, settings)
+    model, examples = WinnerModel.train_on_examples(features, settings)
     model.save(model_folder)
-    scored = stored_predictions(model.score_labelled(features))
+    scored = stored_predictions(predict(model.forest, model.classes, examples))
     top_features = model.feature_importance().where(F.col("in_top_ten") == 1).drop("in_top_ten")
     reports = publish_reports(
         model_folder,

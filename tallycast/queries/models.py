@@ -14,13 +14,15 @@ from tallycast.core.files import CommitLog, fingerprint
 from tallycast.core.workspace import (
     application_folder,
     keeps_only_result,
+    materialize,
     output_folder,
     releases_scratch,
     scratch_folder,
 )
 from tallycast.ml.encoding import ENCODED_COLUMNS, encode
-from tallycast.ml.model import WinnerModel, training_features
+from tallycast.ml.model import WinnerModel
 from tallycast.operators import odds
+from tallycast.operators.features import build_features
 from tallycast.plans import end_to_end, evaluation, experiments, forecast, review, training
 from tallycast.schemas import CANDIDACY
 from tallycast.sources.tables import read_archive, read_sheets, read_table, table_path
@@ -33,7 +35,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_features(*_inputs(spark, data_dir), TrainingSettings())
+    return build_features(*_inputs(spark, data_dir))
 
 
 def _model_folder(spark: SparkSession, data_dir: str) -> str:
@@ -47,7 +49,7 @@ def saved_model_folder(spark: SparkSession, data_dir: str) -> str:
     """The folder of the default model for a data folder, trained now if it is not there yet."""
     folder = _model_folder(spark, data_dir)
     if CommitLog(spark, folder).latest() is None:
-        WinnerModel.train(_features(spark, data_dir), TrainingSettings()).save(folder)
+        WinnerModel.train(materialize(_features(spark, data_dir)), TrainingSettings()).save(folder)
     return folder
 
 
@@ -130,7 +132,7 @@ def forest_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 @keeps_only_result
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidacy's prediction by a freshly fitted model and by its saved and loaded copy."""
-    features, folder = _features(spark, data_dir), scratch_folder(spark, "model")
+    features, folder = materialize(_features(spark, data_dir)), scratch_folder(spark, "model")
     fitted = WinnerModel.train(features, TrainingSettings())
     fitted.save(folder)
     loaded = WinnerModel.load(spark, folder)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tallycast.core.layout import is_plain_scan, scanned_bytes, steps
 from tallycast.core.workspace import materialize
 from tallycast.skew.detection import find_hot_keys
 
@@ -29,7 +30,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     on = list(keys)
     if rows.select(on).dtypes != table.select(on).dtypes:
         raise TypeError(f"hot keys are matched by hash, so both sides need equal types for {on}")
-    if not set(_steps(table)) <= {"Project", "Filter"}:
+    if not is_plain_scan(table):
         table = materialize(table)
     if _is_small(table):
         return rows.join(F.broadcast(table), on, how)
@@ -40,20 +41,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.where(~hot.is_listed).join(table, on, how).unionByName(spread)
 
 
-def _steps(table: DataFrame) -> list[str]:
-    """The kinds of step between the table and its first source."""
-    plan, steps = table._jdf.queryExecution().optimizedPlan(), []
-    while not plan.children().isEmpty():
-        steps.append(plan.nodeName())
-        plan = plan.children().head()
-    return steps
-
-
 def _is_small(stored: DataFrame) -> bool:
     """Large files tell without being read; otherwise the unpacked bytes are added up."""
     limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    file_bytes = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if file_bytes > max(limit, _DEFAULT_BROADCAST_BYTES) and "Filter" not in _steps(stored):
+    is_large = scanned_bytes(stored) > max(limit, _DEFAULT_BROADCAST_BYTES)
+    if is_large and "Filter" not in steps(stored):
         return False
     varying = [each.name for each in stored.schema if not isinstance(each.dataType, NumericType)]
     texts = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying]

@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -62,6 +63,19 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def counted_jobs(spark):
+    """Gives a list that, after the block, holds the ids of the Spark jobs run inside it."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def run_sql(data_dir, statement):
     """The statement's (name, Spark type) pairs and rows, over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -10,9 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tallycast.config import ForestSettings, Periods, TrainingSettings
+from tallycast.ml import forest, scoring
 from tallycast.ml.baseline import logistic_baseline
-from tallycast.ml.model import WinnerModel, training_features
-from tallycast.ml.splits import bounded_per_class, class_sizes
+from tallycast.ml.model import WinnerModel, predict, training_features
+from tallycast.ml.splits import bounded_draws, class_sizes
 from tallycast.operators.features import build_features
 from tallycast.plans.evaluation import evaluate
 from tallycast.plans.forecast import forecast, forecast_from_projection
@@ -20,7 +21,7 @@ from tallycast.queries import features_sql, models, projection_sql
 from tallycast.schemas import RESULTS
 from tallycast.skew import MAX_BROADCAST_BYTES
 from tallycast.sources.tables import read_archive, read_table
-from tests.helpers import assert_rows, calls_by_hand, frame, run_sql, settings
+from tests.helpers import assert_rows, calls_by_hand, counted_jobs, frame, run_sql, settings
 
 SMALL = TrainingSettings(forest=ForestSettings(trees=30, max_depth=6, min_leaf_rows=2))
 
@@ -65,6 +66,36 @@ def test_scoring_is_one_pass_in_the_jvm(model, features, capsys):
     assert plan.count("FileScan") == 1 and "Python" not in plan
 
 
+def test_stored_rows_are_scored_where_they_lie_in_tasks_of_the_set_size(
+    spark, model, features, capsys
+):
+    copies = F.explode(F.sequence(F.lit(1), F.lit(70_000 // features.count())))
+    many = model.examples(features).coalesce(1).withColumn("copy", copies)
+    with settings(spark, {scoring.SCORING_SPLIT_BYTES: 2048}):
+        stored = scoring.stored_for_scoring(many)
+    with counted_jobs(spark) as jobs:
+        scored = predict(model.forest, model.classes, stored)
+    scored.explain()
+    assert not jobs and "Exchange" not in capsys.readouterr().out
+    assert scored.inputFiles() == stored.inputFiles() and len(stored.inputFiles()) == 1
+    tasks = scored.groupBy(F.spark_partition_id()).agg(F.count("predicted_winner")).collect()
+    assert len(tasks) == 4 and sum(row[1] for row in tasks) == many.count()
+    assert scored.sparkSession is spark
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_heavy_forest_is_shared_out_by_grove_with_the_same_scores(model, features, monkeypatch):
+    repeated = features.union(features.limit(3))
+    in_place = model.score(repeated).collect()
+    monkeypatch.setattr(scoring, "_LIGHT_FOREST_NODES", 0)
+    monkeypatch.setattr(scoring, "_BYTES_PER_NODE", 10**6)
+    by_grove = model.score(repeated)
+    folders = {path.rpartition("/")[0] for path in by_grove.inputFiles()}
+    assert len(folders) == 1 + len(model.forest.groves)
+    assert sorted(by_grove.collect()) == sorted(in_place)
+    assert model.score(features.limit(0)).isEmpty()
+
+
 def test_no_session_setting_changes_the_model(spark, model, features):
     with settings(spark, {MAX_BROADCAST_BYTES: 1, "spark.sql.shuffle.partitions": 3}):
         frugal = probabilities(WinnerModel.train(features, SMALL), features)
@@ -101,10 +132,29 @@ def test_the_bound_thins_large_classes_evenly_and_spares_small_ones(spark):
     sizes = {"rare": 3, "middling": 80, "large": 500}
     rows = [(str(n), "p", label) for label, size in sizes.items() for n in range(size)]
     table = frame(spark, "constituency string, party string, winning_party string", rows)
-    drawn = bounded_per_class(table, 100, seed=1)
-    assert_rows(class_sizes(drawn), [("rare", 3), ("middling", 48), ("large", 48)])
-    assert_rows(bounded_per_class(table.repartition(5), 100, seed=1), drawn.collect())
-    assert bounded_per_class(table, 583, seed=1).count() == 583
+    draws = bounded_draws(table, 100, seeds=[1, 2])
+    for drawn in draws:
+        assert_rows(class_sizes(drawn), [("rare", 3), ("middling", 48), ("large", 48)])
+    assert draws[0].intersect(draws[1]).where("winning_party = 'large'").count() < 15
+    assert_rows(bounded_draws(table.repartition(5), 100, seeds=[2])[0], draws[1].collect())
+    assert [drawn.count() for drawn in bounded_draws(table, 583, seeds=[1, 2])] == [583]
+
+
+def test_above_the_bound_each_grove_learns_from_rows_of_its_own(features, monkeypatch):
+    seen, grow = {}, forest._grow
+
+    def watched(examples, grove):
+        seen[grove.seed] = {tuple(row.features[:2]) for row in examples.collect()}
+        return grow(examples, grove)
+
+    monkeypatch.setattr(forest, "_grow", watched)
+    bounded = with_forest(trees=6, trees_per_grove=2, max_training_rows=features.count() // 3)
+    model = WinnerModel.train(features, bounded)
+    first, second, third = seen.values()
+    assert len(first) == len(second) == len(third) <= bounded.forest.max_training_rows
+    assert len(first | second | third) > 1.3 * len(first)
+    again = WinnerModel.train(features.repartition(5), bounded)
+    assert probabilities(again, features) == probabilities(model, features)
 
 
 def test_too_many_classes_are_refused_by_name_of_the_setting(features):
