@@ -26,7 +26,7 @@ from tallycast.plans import experiments
 from tallycast.plans.archive import MergedResults, append_projected_period
 from tallycast.plans.end_to_end import files_to_forecast
 from tallycast.plans.evaluation import evaluate_from_csv
-from tallycast.plans.forecast import forecast_from_csv
+from tallycast.plans.forecast import explain, forecast_from_csv
 from tallycast.plans.output import JobOutput
 from tallycast.plans.preprocess import preprocess_files
 from tallycast.plans.review import review_forecast
@@ -121,6 +121,11 @@ def _forecast(spark: SparkSession, args: Namespace) -> JobOutput:
     return forecast_from_csv(spark, args.results, groups, args.model, args.output, growth, options)
 
 
+def _explain(spark: SparkSession, args: Namespace) -> JobOutput:
+    """Show what each model input adds to every call of the forecast."""
+    return explain(load_results(spark, args.results), _groups(spark, args), args.model, args.output)
+
+
 def _review(spark: SparkSession, args: Namespace) -> JobOutput:
     """Judge a published forecast against the count feed."""
     results, updates = read_archive(spark, args.data), read_table(spark, args.data, "count_updates")
@@ -236,6 +241,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("train", _train, "results party-groups model", *training)
     add("evaluate", _evaluate, "results party-groups model output")
     forecast = add("forecast", _forecast, "results party-groups model output", GrowthRates())
+    add("explain", _explain, "results party-groups model output")
     add("review", _review, "forecast data output", Periods(), GrowthRates())
     everything = add("all", _all, "party-groups output", *training, GrowthRates())
     add("backtest", _backtest, "results party-groups output", *held_out)

@@ -7,7 +7,11 @@ from tallycast.config import FeatureOptions, GrowthRates
 from tallycast.core.session import side_by_side
 from tallycast.core.workspace import materialize, releases_scratch
 from tallycast.functions.measures import won
-from tallycast.ml.model import WinnerModel
+from tallycast.functions.ordering import MOST_CONFIDENT, order_key
+from tallycast.ml.encoding import assemble_features
+from tallycast.ml.explanation import ranked_contributions, with_contributions
+from tallycast.ml.model import WinnerModel, with_prediction
+from tallycast.ml.scoring import stored_for_scoring
 from tallycast.operators import calls
 from tallycast.operators.evaluation import as_model
 from tallycast.operators.features import build_features
@@ -16,7 +20,13 @@ from tallycast.operators.results import period_slice
 from tallycast.plans.output import JobOutput, Report, publish_reports
 from tallycast.plans.training import load_results
 from tallycast.schemas import CANDIDACY
-from tallycast.sources.csv_tables import read_forecast, write_forecast, write_results
+from tallycast.sources.csv_tables import (
+    read_csv,
+    read_forecast,
+    write_csv,
+    write_forecast,
+    write_results,
+)
 
 
 def _score_and_call(model: WinnerModel, features: DataFrame) -> DataFrame:
@@ -95,3 +105,62 @@ def forecast_from_projection(
     features = build_features(extended, party_groups, periods.shifted(1), model.settings.features)
     trend = projection.where(won()).select("constituency", F.col("party").alias("trend_winner"))
     return _score_and_call(model, features).join(trend, "constituency")
+
+
+def explain_calls(results: DataFrame, party_groups: DataFrame, model: WinnerModel) -> DataFrame:
+    """For each call of the forecast, what every model input adds to the called party's chance.
+
+    The row explained is the one that gives the call, and ``party`` is that row's own. ``baseline``
+    is the called party's chance before any input is looked at; with the 27 contributions it adds
+    up to the call's ``confidence``.
+    """
+    settings = model.settings
+    features = build_features(results, party_groups, settings.periods, settings.features)
+    scored = model.forest.with_probabilities(assemble_features(features, model.encoders))
+    call = F.struct(
+        "party",
+        F.col("predicted_winner").alias("predicted_winning_party"),
+        F.col("prediction_confidence").alias("confidence"),
+        "predicted_code",
+        "features",
+    )
+    calling_rows = (
+        with_prediction(scored, model.classes)
+        .groupBy("constituency")
+        .agg(F.min_by(call, order_key(MOST_CONFIDENT)).alias("call"))
+        .select("constituency", "call.*")
+    )
+    explained = with_contributions(stored_for_scoring(calling_rows), model.forest)
+    return ranked_contributions(explained).select(
+        "constituency",
+        "feature_name",
+        "party",
+        "predicted_winning_party",
+        "confidence",
+        "baseline",
+        "feature_value",
+        "contribution",
+        "contribution_rank",
+    )
+
+
+@releases_scratch
+def explain(
+    results: DataFrame, party_groups: DataFrame, model_folder: str, output: str
+) -> JobOutput:
+    """Publish ``explain_calls``, and report which inputs decide the calls for each party.
+
+    Under ``output`` it replaces ``contributions`` and ``reports``.
+    """
+    spark = results.sparkSession
+    explained = materialize(
+        explain_calls(results, party_groups, WinnerModel.load(spark, model_folder))
+    )
+    write_csv(explained, f"{output}/contributions")
+    deciding = explained.groupBy("predicted_winning_party", "feature_name").agg(
+        F.count_if(F.col("contribution_rank") == 1).alias("n_calls_led"),
+        F.avg("contribution").alias("mean_contribution"),
+    )
+    report = Report(deciding.where("n_calls_led > 0"), ["predicted_winning_party", "-n_calls_led"])
+    published = read_csv(spark, f"{output}/contributions", explained.schema)
+    return JobOutput(published, publish_reports(output, deciding_inputs=report))

@@ -81,6 +81,12 @@ def run_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast(*_inputs(spark, data_dir), model, output).table
 
 
+@keeps_only_result
+def explain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each constituency is called as it is: every input's part in the called party's chance."""
+    return forecast.explain_calls(*_inputs(spark, data_dir), _saved_model(spark, data_dir))
+
+
 def run_forecast_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published forecast, the plain trend and the incumbents, judged against the count."""
     model, published = saved_model_folder(spark, data_dir), output_folder(spark, "forecast")

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tallycast.config import ForestSettings, Periods, TrainingSettings
 from tallycast.ml import forest, scoring
 from tallycast.ml.baseline import logistic_baseline
-from tallycast.ml.model import WinnerModel, predict, training_features
+from tallycast.ml.encoding import MODEL_INPUTS
+from tallycast.ml.explanation import with_contributions
+from tallycast.ml.model import WinnerModel, predict, training_features, with_prediction
 from tallycast.ml.splits import bounded_draws, class_sizes
 from tallycast.operators.features import build_features
 from tallycast.plans.evaluation import evaluate
-from tallycast.plans.forecast import forecast, forecast_from_projection
+from tallycast.plans.forecast import explain, forecast, forecast_from_projection
 from tallycast.queries import features_sql, models, projection_sql
 from tallycast.schemas import RESULTS
 from tallycast.skew import MAX_BROADCAST_BYTES
@@ -224,6 +226,59 @@ def test_the_jobs_agree_with_the_scores_on_odd_names(spark, odd_dir, model, feat
     )
 
 
+def credits_by_hand(trees, inputs, called):
+    def chance(node):
+        return node.impurityStats[called] / sum(node.impurityStats)
+
+    credits = [0.0] * len(inputs)
+    for nodes in trees:
+        node = nodes[0]
+        while node.leftChild >= 0:
+            tested, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+            below = nodes[node.leftChild if inputs[tested] <= threshold else node.rightChild]
+            credits[tested] += (chance(below) - chance(node)) / len(trees)
+            node = below
+    return sum(chance(nodes[0]) for nodes in trees) / len(trees), credits
+
+
+def test_an_explanation_follows_the_calling_row_down_every_tree(
+    spark, odd_dir, model, features, tmp_path
+):
+    inputs = read_archive(spark, odd_dir), read_table(spark, odd_dir, "party_groups")
+    model.save(f"{tmp_path}/model")
+    output = explain(*inputs, f"{tmp_path}/model", f"{tmp_path}/why")
+    trees, places = {}, {}
+    for node in (row for table in model.forest.node_tables() for row in table.collect()):
+        trees.setdefault(node.tree, {})[node.id] = node
+    for row in output.table.collect():
+        places.setdefault(row.constituency, {})[row.feature_name] = row
+    examples = model.examples(features).collect()
+    vectors = {(row.constituency, row.party): row.features for row in examples}
+
+    called = calls_by_hand(model.score(features).collect())
+    assert len(places) == len(called)
+    for place, winner, confidence, *_ in called:
+        rows = [places[place][name] for name in MODEL_INPUTS]
+        vector = vectors[place, rows[0].party]
+        baseline, credits = credits_by_hand(trees.values(), vector, model.classes.index(winner))
+        assert {row[3:5] for row in rows} == {(winner, confidence)}
+        assert [row.feature_value for row in rows] == vector
+        assert [row.contribution for row in rows] == pytest.approx(credits, abs=1e-12)
+        assert rows[0].baseline == pytest.approx(baseline) == confidence - sum(credits)
+        by_size = sorted(rows, key=lambda row: -abs(row.contribution))
+        assert [row.contribution_rank for row in by_size] == list(range(1, 28))
+    assert output.reports["deciding_inputs"].agg(F.sum("n_calls_led")).first()[0] == len(called)
+
+
+def test_contributions_add_up_even_if_some_trees_drew_no_rows(features):
+    two_rows = features.where("constituency = 'Hot' AND party IN ('Red', 'Blue')")
+    labelled = two_rows.withColumn("winning_party", F.col("party"))
+    model = WinnerModel.train(labelled, with_forest(min_leaf_rows=1))
+    scored = model.forest.with_probabilities(model.examples(labelled))
+    for row in with_contributions(with_prediction(scored, model.classes), model.forest).collect():
+        assert row.baseline + sum(row.contributions) == pytest.approx(row.prediction_confidence)
+
+
 def test_forecasting_from_the_projection_scores_the_extended_archive(spark, odd_dir, model):
     groups = read_table(spark, odd_dir, "party_groups")
     _, extended = run_sql(odd_dir, projection_sql.ARCHIVE_WITH_PROJECTION)
