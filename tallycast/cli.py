@@ -43,6 +43,7 @@ from tallycast.queries import (
 )
 from tallycast.sources.csv_tables import read_party_groups, read_results
 from tallycast.sources.period_store import PeriodStore
+from tallycast.sources.records import MAX_RECORD_LINES
 from tallycast.sources.sheet_files import SheetFile
 from tallycast.sources.tables import read_archive, read_table, stream_table
 
@@ -99,7 +100,8 @@ def _groups(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _preprocess(spark: SparkSession, args: Namespace) -> JobOutput:
     """Turn wide result sheets into the long results table."""
-    return preprocess_files(spark, _sheet_files(args), args.output, args.strict)
+    files = _sheet_files(args)
+    return preprocess_files(spark, files, args.output, args.strict, args.max_record_lines)
 
 
 def _train(spark: SparkSession, args: Namespace) -> JobOutput:
@@ -262,7 +264,13 @@ def build_parser() -> argparse.ArgumentParser:
             metavar=("PATH", "YEAR", "LAYOUT"),
             help="a wide CSV file, its election year and its layout (pair or triplet); repeatable",
         )
-        command.add_argument("--strict", action="store_true", help="stop at a junk number")
+        command.add_argument("--strict", action="store_true", help="stop at a garbled line")
+    preprocess.add_argument(
+        "--max-record-lines",
+        type=int,
+        default=MAX_RECORD_LINES,
+        help="a quote that stays open over more lines than this costs only its own line",
+    )
     forecast.add_argument(
         "--local-strength",
         action="store_true",

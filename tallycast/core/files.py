@@ -20,6 +20,20 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_path(path: str) -> str:
+    """The path for Spark's readers, which would take some of its characters as a pattern."""
+    return _GLOB_SYNTAX.sub(r"\\\g<0>", path)
+
+
+def first_bytes(spark: SparkSession, path: str, size: int) -> bytes:
+    system, location = hadoop_path(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = hadoop_path(spark, path)
     return system.exists(location)
@@ -30,7 +44,7 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
     system, location = hadoop_path(spark, folder)
     if not system.exists(location):
         return
-    _, output_files = hadoop_path(spark, _GLOB_SYNTAX.sub(r"\\\g<0>", folder) + _OUTPUT_FILES)
+    _, output_files = hadoop_path(spark, literal_path(folder) + _OUTPUT_FILES)
     if len(system.listStatus(location)) > len(system.globStatus(output_files)):
         raise FileExistsError(f"{folder} holds other files than earlier output; not replacing it")
 

@@ -57,7 +57,8 @@ def split_record(record: Column) -> Column:
 
 def opens_quoted_cell(line: Column) -> Column:
     """Whether a line that starts a record ends inside a quoted cell."""
-    return line.rlike(rf'\A(?:{_QUOTED_CELL},|(?!")[^,]*+,)*+"{_QUOTED_TEXT}\z')
+    closed = rf'(?:[^"]++|(?<=[^,])"|"{_QUOTED_TEXT}")*+'
+    return line.contains('"') & line.rlike(rf'\A{closed}"{_QUOTED_TEXT}\z')
 
 
 def stays_in_quoted_cell(line: Column) -> Column:

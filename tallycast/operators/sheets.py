@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallycast.core.frames import computed_once, record
 from tallycast.functions.counts import parse_count, party_votes, stood
-from tallycast.functions.csv_cells import cell_at, is_missing, split_record
+from tallycast.functions.csv_cells import cell_at, is_missing, opens_quoted_cell, split_record
 from tallycast.functions.measures import or_zero
 from tallycast.functions.names import clean_constituency, clean_party, is_blank, is_party
 from tallycast.schemas import LAYOUTS
@@ -22,6 +22,8 @@ from tallycast.skew import lookup
 from tallycast.sources.keyed import matching
 
 FILE_ORDER = ("line_id", "cell_index")
+# The verdicts on lines that are garbled, rather than merely incomplete.
+MALFORMED = ("unclosed_quote", "junk_total", "junk_count")
 
 # Header texts that give the two layouts their shape.
 _PAIR_COUNTS = ["Votes"]
@@ -96,9 +98,9 @@ def parse_lines(sheets: DataFrame, lines: DataFrame) -> DataFrame:
     """Read every line under its sheet's header, giving one row per line.
 
     ``verdict`` is ``accepted`` or the reason for dropping the line: ``unknown_sheet``,
-    ``no_name``, ``no_total``, ``junk_total`` or ``junk_count``. An accepted line has its
-    ``tallies``, an array of (cell_index, party, votes); a dropped one keeps its ``line_text``.
-    A junk count costs a pair line only that party, but a triplet line all of them.
+    ``unclosed_quote``, ``no_name``, ``no_total``, ``junk_total`` or ``junk_count``. An accepted
+    line has its ``tallies``, an array of (cell_index, party, votes); a dropped one keeps its
+    ``line_text``. A junk count costs a pair line only that party, but a triplet line all of them.
     """
     cells, is_pair = F.col("cells"), F.col("is_pair")
 
@@ -124,6 +126,7 @@ def parse_lines(sheets: DataFrame, lines: DataFrame) -> DataFrame:
     )
     verdict = (
         F.when(is_pair.isNull(), "unknown_sheet")
+        .when(opens_quoted_cell(F.col("line_text")), "unclosed_quote")
         .when(F.col("constituency").isNull(), "no_name")
         .when(F.col("no_total"), "no_total")
         .when(F.col("total_votes").isNull(), "junk_total")
@@ -189,7 +192,7 @@ def sheet_line_audit(sheets: DataFrame, parsed: DataFrame) -> DataFrame:
             F.count(verdict).alias("n_lines"),
             F.count_if(verdict == "no_name").alias("n_no_name"),
             F.count_if(verdict == "no_total").alias("n_no_total"),
-            F.count_if(verdict.startswith("junk")).alias("n_junk"),
+            F.count_if(verdict.isin(*MALFORMED)).alias("n_junk"),
             F.count_if(verdict == "accepted").alias("n_accepted"),
             or_zero(F.sum("n_tallies")).alias("n_result_rows"),
         )

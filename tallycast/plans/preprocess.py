@@ -10,6 +10,7 @@ from tallycast.core.workspace import materialize, releases_scratch
 from tallycast.operators import quality
 from tallycast.operators.sheets import (
     FILE_ORDER,
+    MALFORMED,
     dropped_lines,
     parse_lines,
     sheet_line_audit,
@@ -18,7 +19,8 @@ from tallycast.operators.sheets import (
 from tallycast.operators.standings import attach_winner
 from tallycast.plans.output import JobOutput, Report, publish_reports
 from tallycast.schemas import RESULTS
-from tallycast.sources.csv_tables import read_results, write_csv, write_results
+from tallycast.sources.csv_tables import read_csv, write_csv, write_results
+from tallycast.sources.records import MAX_RECORD_LINES
 from tallycast.sources.sheet_files import SheetFile, read_sheet_files
 
 log = logging.getLogger(__name__)
@@ -28,12 +30,20 @@ class JunkCountError(ValueError):
     """A strict run met a total, or a triplet's count, that is not a number."""
 
 
+class UnclosedQuoteError(ValueError):
+    """A strict run met a quoted cell that never ends."""
+
+
 @releases_scratch
 def preprocess_files(
-    spark: SparkSession, files: Sequence[SheetFile], output: str, strict: bool = False
+    spark: SparkSession,
+    files: Sequence[SheetFile],
+    output: str,
+    strict: bool = False,
+    max_record_lines: int = MAX_RECORD_LINES,
 ) -> JobOutput:
     """``preprocess`` for sheets given as CSV files, each with its year and layout."""
-    return preprocess(*read_sheet_files(spark, files), output, strict)
+    return preprocess(*read_sheet_files(spark, files, max_record_lines), output, strict)
 
 
 @releases_scratch
@@ -45,15 +55,14 @@ def preprocess(sheets: DataFrame, lines: DataFrame, output: str, strict: bool =
     ``dropped_lines`` and ``reports``.
 
     Args:
-        strict: stop at a line with a junk number, before anything is written, instead of
-            setting the line aside.
+        strict: stop at a line with a junk number or an unclosed quote, before anything is
+            written, instead of setting the line aside.
     """
     parsed = materialize(parse_lines(sheets, lines))
     dropped = dropped_lines(parsed)
-    if strict:
-        junk = dropped.where(F.col("reason").startswith("junk")).orderBy("line_id").first()
-        if junk:
-            raise JunkCountError(f"{junk.reason} in sheet {junk.sheet_id}, line {junk.line_id}")
+    if strict and (bad := dropped.where(F.col("reason").isin(*MALFORMED)).sort("line_id").first()):
+        error = UnclosedQuoteError if bad.reason == "unclosed_quote" else JunkCountError
+        raise error(f"{bad.reason} in sheet {bad.sheet_id}, line {bad.line_id}")
 
     results = materialize(attach_winner(tally_rows(parsed), FILE_ORDER).select(RESULTS.names))
     write_results(results, f"{output}/results")
@@ -70,4 +79,4 @@ def preprocess(sheets: DataFrame, lines: DataFrame, output: str, strict: bool =
     )
     if excessive := reports["votes_exceed_total"].first().n_rows:
         log.warning("%d result rows have more votes than their contest's total", excessive)
-    return JobOutput(read_results(lines.sparkSession, f"{output}/results"), reports)
+    return JobOutput(read_csv(lines.sparkSession, f"{output}/results", RESULTS), reports)

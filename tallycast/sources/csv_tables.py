@@ -1,16 +1,19 @@
 """CSV with a header: how results, forecasts and reports are published and handed over."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast.core.files import check_replaceable
-from tallycast.functions.csv_cells import opens_quoted_cell
+from tallycast.core.frames import fan_out
+from tallycast.functions.csv_cells import opens_quoted_cell, split_record
 from tallycast.schemas import FORECAST, PARTY_GROUPS, RESULTS
+from tallycast.sources.records import read_records, split_off_headers
 
-# A file whose cells may hold line breaks is read by one task, so files are kept moderate.
+# Written files are kept moderate, so that ``read_csv`` can give each of them to one task.
 _ROWS_PER_FILE = 1_000_000
-_LARGE_FILE_BYTES = 256 * 1024 * 1024
 # Spark reads a quoted empty cell as null unless null is given some other spelling.
 _UNUSED_NULL_SPELLING = chr(0xFFFE) * 2
 
@@ -29,28 +32,52 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    keep_empty_text: bool = True,
-    split_files: bool = False,
+    spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = True
 ) -> DataFrame:
     """Read CSV with a declared schema, failing on a wrong header or a malformed row.
 
+    No file is split, which suits small files and those of ``write_csv``; see ``scan_csv``.
+
     Args:
         keep_empty_text: tell ``""`` from an empty cell; otherwise both are null.
-        split_files: share a large file among many tasks. No cell may then hold a line break.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        escape='"',
-        multiLine=not split_files,
-        nullValue=_UNUSED_NULL_SPELLING if keep_empty_text else "",
+    return _read(spark, path, schema, multiLine="true", **_dialect(keep_empty_text))
+
+
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = True
+) -> DataFrame:
+    """``read_csv`` for files of any size from any tool: each is shared among many tasks.
+
+    A light pass finds the files in which a record runs over several lines. Their records are put
+    together in a scratch table; all other files are read where they lie.
+    """
+    dialect, file = _dialect(keep_empty_text), F.col("_metadata.file_path")
+    by_line = _read(spark, path, schema, **dialect)
+    opening = spark.read.text(path).where(opens_quoted_cell(F.col("value")))
+    broken = [uri for (uri,) in opening.select(file).distinct().collect()]
+    if not broken:
+        return by_line
+
+    headers, records = split_off_headers(read_records(spark, [unquote(uri) for uri in broken]))
+    text, expected = F.col("text"), [name.lower() for name in schema.names]
+    if wrong := headers.where(split_record(F.lower(text)) != F.lit(expected)).first():
+        raise ValueError(f"CSV header does not conform to {schema.names} in {wrong.file}")
+    unclosed = F.format_string("the quote in line %d of %s never closes", "line_no", "file")
+    whole = F.when(opens_quoted_cell(text), F.raise_error(unclosed)).otherwise(text)
+    rows = records.where(F.trim(text) != "").select(
+        fan_out(F.from_csv(whole, schema.toDDL(), dialect))
     )
+    return by_line.where(~file.isin(broken)).select(schema.names).union(rows)
+
+
+def _dialect(keep_empty_text: bool) -> dict[str, str]:
+    null = _UNUSED_NULL_SPELLING if keep_empty_text else ""
+    return {"mode": "FAILFAST", "escape": '"', "nullValue": null}
+
+
+def _read(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    return spark.read.options(**options).csv(path, schema, header=True, enforceSchema=False)
 
 
 def write_results(results: DataFrame, folder: str) -> None:
@@ -59,16 +86,8 @@ def write_results(results: DataFrame, folder: str) -> None:
 
 
 def read_results(spark: SparkSession, path: str, keep_empty_text: bool = True) -> DataFrame:
-    """Read the long results table, splitting oversized files from other tools where possible."""
-    return read_csv(spark, path, RESULTS, keep_empty_text, _should_split(spark, path))
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and no record runs over several lines."""
-    files = spark.read.format("binaryFile").load(path)
-    if files.where(F.col("length") > _LARGE_FILE_BYTES).isEmpty():
-        return False
-    return spark.read.text(path).where(opens_quoted_cell(F.col("value"))).isEmpty()
+    """Read the long results table, whichever tool wrote it."""
+    return scan_csv(spark, path, RESULTS, keep_empty_text)
 
 
 def write_forecast(forecast: DataFrame, folder: str) -> None:

@@ -1,26 +1,25 @@
 """Wide CSV files as the two tables ``sheets`` and ``sheet_lines``.
 
-Files are read as plain text, so that even one huge sheet is split among many tasks. Records
-that a line break inside a quoted cell has cut apart are joined again afterwards.
+Even one huge sheet is split among many tasks, and no fault in one file can harm another.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.core.files import hadoop_path
-from tallycast.core.frames import local_table, require
+from tallycast.core.frames import local_table
 from tallycast.core.workspace import materialize
-from tallycast.functions.csv_cells import opens_quoted_cell, stays_in_quoted_cell
-from tallycast.schemas import LAYOUTS, SHEETS, SHEET_LINES
-from tallycast.skew import lookup, number_rows, number_slices
+from tallycast.functions.csv_cells import opens_quoted_cell
+from tallycast.schemas import LAYOUTS, SHEETS
+from tallycast.skew import lookup
+from tallycast.sources.records import MAX_RECORD_LINES, read_records, split_off_headers
 
 # line_id is sheet_id * LINES_PER_SHEET + the line's number in its file, counted from 1.
 LINES_PER_SHEET = 10**12
-_LINES_PER_STRETCH = 100_000
 
 
 @dataclass(frozen=True)
@@ -37,11 +36,17 @@ class SheetFile:
 
 
 def read_sheet_files(
-    spark: SparkSession, files: Sequence[SheetFile]
+    spark: SparkSession, files: Sequence[SheetFile], max_record_lines: int = MAX_RECORD_LINES
 ) -> tuple[DataFrame, DataFrame]:
     """The ``sheets`` and ``sheet_lines`` tables. Ids rise in the order of files and lines.
 
-    A file's header is its first record that is not empty.
+    A file's header is its first record that is not empty. A line whose quote never closes stands
+    alone, for ``parse_lines`` to drop, and the lines after it are read as usual. If it is the
+    header, it is listed among the lines and its sheet is left without one.
+
+    Args:
+        max_record_lines: a quote that stays open for longer counts as never closing. Set it to 1
+            where no cell holds a line break, and a stray quote cannot swallow any other line.
     """
     uris = [_file_uri(spark, file.path) for file in files]
     if not uris or len(set(uris)) < len(uris):
@@ -49,30 +54,24 @@ def read_sheet_files(
     listed = local_table(
         spark,
         [
-            {"sheet_id": number, "file_name": file.path, "uri": uri, **vars(file)}
+            {"sheet_id": number, "file_name": file.path, "file": uri, **vars(file)}
             for number, (file, uri) in enumerate(zip(files, uris), start=1)
         ],
-        "sheet_id bigint, file_name string, year int, layout string, uri string",
+        "sheet_id bigint, file_name string, year int, layout string, file string",
     )
-    text = spark.read.text([file.path for file in files]).select(
-        F.regexp_replace("_metadata.file_path", r"\A(\w+):/+", "$1:/").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
+    records = read_records(spark, [file.path for file in files], max_record_lines)
+    headers, below = split_off_headers(records)
+    is_broken = opens_quoted_cell(F.col("text"))
+    sheets = listed.join(headers.where(~is_broken), "file", "left").withColumn(
+        "header_line", F.coalesce("text", F.lit(""))
     )
-    numbered = number_slices(text, ["uri"], F.col("block_start"), "line_no")
-    line_id = F.col("sheet_id") * LINES_PER_SHEET + F.col("line_no")
-    lines = lookup(numbered, listed.select("uri", "sheet_id"), ["uri"], "inner")
-    records = _join_broken_records(lines.withColumn("line_id", line_id).select(SHEET_LINES.names))
-
-    filled = records.where(F.col("line_text") != "")
-    starts = filled.groupBy("sheet_id").agg(F.min("line_id").alias("header_id"))
-    records = lookup(records, starts, ["sheet_id"], "inner")
-    headers = records.where(F.col("line_id") == F.col("header_id"))
-    sheets = listed.join(headers, "sheet_id", "left").withColumn(
-        "header_line", F.coalesce("line_text", F.lit(""))
+    body = below.unionByName(headers.where(is_broken))
+    lines = lookup(body, listed.select("file", "sheet_id"), ["file"], "inner").select(
+        (F.col("sheet_id") * LINES_PER_SHEET + F.col("line_no")).alias("line_id"),
+        "sheet_id",
+        F.col("text").alias("line_text"),
     )
-    below = records.where(F.col("line_id") > F.col("header_id"))
-    return materialize(sheets.select(SHEETS.names)), below.select(SHEET_LINES.names)
+    return materialize(sheets.select(SHEETS.names)), lines
 
 
 def _file_uri(spark: SparkSession, path: str) -> str:
@@ -80,86 +79,3 @@ def _file_uri(spark: SparkSession, path: str) -> str:
     if not system.isFile(location):
         raise FileNotFoundError(f"not a sheet file: {path}")
     return re.sub(r"\A(\w+):/+", r"\1:/", system.makeQualified(location).toUri().toString())
-
-
-def _carry_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Chain steps that each say whether they end quoted ``from_plain`` and ``from_quoted`` text.
-
-    Afterwards both columns say so for all steps up to this one. A step either fixes the state,
-    keeps it or swaps it, so the last fixed state and the number of swaps since then decide.
-    """
-    plain, quoted = F.col("from_plain"), F.col("from_quoted")
-    swapped = steps.withColumn("swapped", F.count_if(plain & ~quoted).over(order) % 2 == 1)
-    fixed = F.last(F.when(plain == quoted, plain != F.col("swapped")), ignorenulls=True).over(order)
-    return swapped.withColumns(
-        {
-            name: F.coalesce(fixed, F.lit(start)) != F.col("swapped")
-            for name, start in (("from_plain", False), ("from_quoted", True))
-        }
-    )
-
-
-def _record_ends(quoting: DataFrame) -> DataFrame:
-    """The first and the last line of every record that runs over several lines.
-
-    States are carried through stretches of lines and then from stretch to stretch, so that no
-    task gets a whole sheet.
-    """
-    stretch = ["sheet_id", "stretch"]
-    by_line = Window.partitionBy(*stretch).orderBy("line_id")
-    by_stretch = Window.partitionBy("sheet_id").orderBy("stretch")
-    placed = quoting.withColumn("stretch", F.expr(f"line_id div {_LINES_PER_STRETCH}"))
-    lines = _carry_states(placed, by_line)
-    whole = [F.max_by(name, "line_id").alias(name) for name in ("from_plain", "from_quoted")]
-    entries = _carry_states(lines.groupBy(*stretch).agg(*whole), by_stretch).select(
-        *stretch, F.lag("from_plain", 1, False).over(by_stretch).alias("entered_quoted")
-    )
-    after = F.when(F.col("entered_quoted"), F.col("from_quoted")).otherwise(F.col("from_plain"))
-    before = F.coalesce(F.lag(after).over(by_line), "entered_quoted")
-    marked = lines.join(entries, stretch).withColumn("turns", before != after)
-    return materialize(marked.where("turns").select("sheet_id", "line_id"))
-
-
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Merge the lines of each multi-line record under the id of its first line.
-
-    A quote opens a cell only at the cell's start; anywhere else it is text. A quoted cell that is
-    still open at the end of its file fails the job, rather than swallow the lines after it.
-    """
-    text = F.col("line_text")
-    quoting = materialize(
-        lines.where(text.contains('"')).select(
-            "sheet_id",
-            "line_id",
-            opens_quoted_cell(text).alias("from_plain"),
-            stays_in_quoted_cell(text).alias("from_quoted"),
-        )
-    )
-    if quoting.where("from_plain").isEmpty():
-        return lines
-
-    spans = (
-        number_rows(_record_ends(quoting), ["sheet_id"], ["line_id"], "nth")
-        .groupBy("sheet_id", F.ceil(F.col("nth") / 2))
-        .agg(
-            F.min("line_id").alias("record_id"),
-            F.max("line_id").alias("last_id"),
-            (F.count("*") == 2).alias("paired"),
-        )
-    )
-    complaint = F.format_string(
-        "unbalanced quotes in sheet %d at line %d", "sheet_id", F.col("record_id") % LINES_PER_SHEET
-    )
-    parts = materialize(
-        require(spans, F.col("paired"), complaint).select(
-            "record_id", F.explode(F.sequence("record_id", "last_id")).alias("line_id")
-        )
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
-    joined = (
-        lookup(lines, parts, ["line_id"], "inner")
-        .groupBy("record_id", "sheet_id")
-        .agg(F.array_join(in_order, "\n").alias("line_text"))
-        .withColumnRenamed("record_id", "line_id")
-    )
-    return lookup(lines, parts, ["line_id"], "left_anti").unionByName(joined)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+from collections import Counter
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -14,8 +15,9 @@ from tallycast.core.files import CommitLog
 from tallycast.core.workspace import application_folder, materialize, scratch_scope
 from tallycast.functions.csv_cells import split_record
 from tallycast.plans.archive import append_projected_period
+from tallycast.plans.preprocess import UnclosedQuoteError, preprocess_files
 from tallycast.schemas import FORECAST, RESULTS
-from tallycast.sources import csv_tables, sheet_files
+from tallycast.sources import csv_tables, records
 from tallycast.sources.period_store import PeriodStore
 from tallycast.sources.sheet_files import LINES_PER_SHEET, SheetFile, read_sheet_files
 from tests import small_election
@@ -41,24 +43,56 @@ def test_forecast_keeps_the_text_none_and_every_digit(spark, tmp_path):
     assert csv_tables.read_forecast(spark, str(tmp_path)).collect() == rows
 
 
-@pytest.mark.parametrize(("gap", "is_split"), [(" ", True), ("\n", False)])
-def test_a_large_file_from_another_tool_is_split_if_that_is_safe(
-    spark, tmp_path, monkeypatch, gap, is_split
-):
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_a_large_file_from_another_tool_is_split(spark, tmp_path, gap):
     path = tmp_path / "results.csv"
-    records = [",".join(RESULTS.names), *[f'"A,{gap}""B""",2021,NA,,7,""'] * 200]
-    path.write_bytes("\r\n".join(records).encode())
-    monkeypatch.setattr(csv_tables, "_LARGE_FILE_BYTES", 1000)
+    lines = [",".join(RESULTS.names), *[f'"A,{gap}""B""",2021,NA,,7,""'] * 200]
+    path.write_bytes("\r\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         found = csv_tables.read_results(spark, str(path))
         assert_rows(found, [(f'A,{gap}"B"', 2021, "NA", None, 7, "")] * 200)
-        assert (found.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-
-
-def test_a_csv_with_other_columns_is_refused(spark, tmp_path):
-    path = tmp_path / "swapped.csv"
-    path.write_text("party,year,constituency,votes,total_votes,winning_party\nRed,2021,A,1,2,Red\n")
-    with pytest.raises(Exception, match="header does not conform"):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+            assert found.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_results_with_line_breaks_read_like_the_csv_module_in_many_tasks(spark, tmp_path):
+    draw, expected = Random(5), []
+    # Made up for the test: names that are all CSV punctuation, or look like whole records.
+    pieces = ["a", ",", '"', "\n", "\r\n", "\r", " ", "東", "\nX,2016,Y,1,2,Z\n"]
+    files = {"crlf [1].csv": "\r\n", "lf é%20.csv": "\n", "cr.csv": "\r", "plain.csv": "\n"}
+    for name, ending in files.items():
+        used = pieces[:3] if name == "plain.csv" else pieces
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
+            writer.writerow(RESULTS.names)
+            for n in range(150):
+                place, party, winner = ("".join(draw.choices(used, k=4)) for _ in range(3))
+                writer.writerow([place, 2021, party, n, 2**40, winner])
+            file.write(f'O"Hara,2016,5",1,2,x\rmixed,2016,ends,1,2,x\n{ending}')
+        with open(tmp_path / name, newline="", encoding="utf-8") as file:
+            cells = [row for row in csv.reader(file) if row][1:]
+        expected += [(a, int(b), c, int(d), int(e), f) for a, b, c, d, e, f in cells]
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        found = csv_tables.read_results(spark, str(tmp_path))
+    assert_rows(found, expected)
+    parts = Counter(path.rpartition("/")[0] for path in found.inputFiles())
+    assert max(parts.values()) >= 9
+
+
+@pytest.mark.parametrize("name", ["A", '"A\nB"'])
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("party,year,constituency,votes,total_votes,winning_party\n{}", "header does not conform"),
+        (",".join(RESULTS.names) + "\n{}\nC,soon,Red,1,2,Red", "MALFORMED"),
+        (",".join(RESULTS.names) + '\n{}\n"C,2021,Red,1,2,Red\nD,2021,Red,1,2,Red', "never closes"),
+    ],
+)
+def test_a_csv_with_other_columns_or_a_bad_row_is_refused(spark, tmp_path, name, text, complaint):
+    path = tmp_path / "results.csv"
+    path.write_text(text.format(f"{name},2021,Red,1,2,Red"))
+    with pytest.raises(Exception, match=complaint):
         csv_tables.read_results(spark, str(path)).collect()
 
 
@@ -77,8 +111,8 @@ def sheet_file(folder, name, text):
 
 def test_a_split_sheet_file_keeps_its_order_and_its_multi_line_records(spark, tmp_path):
     shapes = ["plain {},1", '"two\nlines {}",2', 'x,"a\n\n""b"" {}\n","c\nd"', 'O"Brien {},3', ""]
-    records = [shapes[number % 5].format(number) for number in range(400)] + ["last,0"]
-    text = "\n".join(['\N{BYTE ORDER MARK}"Na\nme",Total', *records])
+    below = [shapes[number % 5].format(number) for number in range(400)] + ["last,0"]
+    text = "\n".join(['\N{BYTE ORDER MARK}"Na\nme",Total', *below])
     files = [
         sheet_file(tmp_path, "z é%20.csv", text),
         sheet_file(tmp_path, "a.csv", "Name,Total\r\nonly,1\r\n"),
@@ -88,7 +122,7 @@ def test_a_split_sheet_file_keeps_its_order_and_its_multi_line_records(spark, tm
     headers = [(1, '"Na\nme",Total'), (2, "Name,Total")]
     assert_rows(sheets.select("sheet_id", "header_line"), headers)
     found = sorted(lines.collect())
-    assert [row.line_text for row in found] == [*records, "only,1"]
+    assert [row.line_text for row in found] == [*below, "only,1"]
     assert found[-1].line_id == 2 * LINES_PER_SHEET + 2
 
 
@@ -109,7 +143,7 @@ def test_any_quoting_reads_like_the_csv_module_across_splits(spark, tmp_path, mo
     draw = Random(3)
     # Made up for the test: a jumble of CSV punctuation, whose end closes any open cell.
     texts = ["".join(draw.choices('aa,,""\n', k=3000)) + 'a"\n' for _ in range(3)]
-    monkeypatch.setattr(sheet_files, "_LINES_PER_STRETCH", 3)
+    monkeypatch.setattr(records, "_LINES_PER_STRETCH", 3)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         assert_read_like_the_csv_module(spark, tmp_path, texts)
 
@@ -121,10 +155,53 @@ def test_empty_lines_before_the_header_and_empty_files_do_no_harm(spark, tmp_pat
     assert_rows(lines, [(LINES_PER_SHEET + 4, 1, "Ash")])
 
 
-def test_a_quote_that_never_closes_fails_the_read(spark, tmp_path):
-    file = sheet_file(tmp_path, "a.csv", 'Name,Total\nfine,1\n"open,2\nswallowed,3\n')
-    with pytest.raises(PySparkException, match="unbalanced quotes in sheet 1 at line 3"):
-        read_sheet_files(spark, [file])
+def test_a_quote_that_never_closes_costs_only_its_line_unless_the_run_is_strict(spark, tmp_path):
+    header = "Name,Red,Votes,Total\n"
+    files = [
+        sheet_file(tmp_path, "a.csv", header + '"A\nsh",x,1,9\nBeech,"open,2,9\nCedar,y,3,9\n'),
+        sheet_file(tmp_path, "b.csv", header + '"Elm",z,4,9\n'),
+        sheet_file(tmp_path, "c.csv", '"' + header + "Fir,z,5,9\n"),
+    ]
+    with pytest.raises(UnclosedQuoteError, match=f"sheet 1, line {LINES_PER_SHEET + 4}"):
+        preprocess_files(spark, files, f"{tmp_path}/strict", strict=True)
+    assert not (tmp_path / "strict").exists()
+
+    output = preprocess_files(spark, files, f"{tmp_path}/out")
+    kept = output.table.select("constituency", "votes")
+    assert_rows(kept, [("A Sh", 1), ("Cedar", 3), ("Elm", 4)])
+    dropped = spark.read.csv(f"{tmp_path}/out/dropped_lines", header=True, escape='"')
+    assert_rows(
+        dropped.select("sheet_id", "reason", "line_text"),
+        [
+            ("1", "unclosed_quote", 'Beech,"open,2,9'),
+            ("3", "unclosed_quote", '"' + header.strip()),
+            ("3", "no_total", "Fir,z,5,9"),
+        ],
+    )
+    audit = output.reports["line_audit"].select("sheet_id", "n_lines", "n_junk", "n_accepted")
+    assert_rows(audit, [(1, 3, 1, 2), (2, 1, 0, 1), (3, 2, 1, 0)])
+
+
+def records_by_hand(lines, max_lines):
+    """Each record's first line number and text; the csv module tells where a record ends."""
+    at = 0
+    while at < len(lines):
+        allowed = lines[at : at + max_lines]
+        reader = csv.reader([f"{line}\n" for line in [*allowed, "beyond"]])
+        next(reader)
+        size = reader.line_num if reader.line_num <= len(allowed) else 1
+        yield at + 1, "\n".join(lines[at : at + size])
+        at += size
+
+
+@pytest.mark.parametrize("max_lines", [1, 3, 1000])
+def test_reading_resumes_after_any_quote_left_open(spark, tmp_path, monkeypatch, max_lines):
+    # Made up for the test: a jumble of CSV punctuation, whose end leaves a cell open.
+    text = "".join(Random(max_lines).choices('aa,,""\n\n', k=3000)) + 'a"\n"open\nlast'
+    monkeypatch.setattr(records, "_LINES_PER_STRETCH", 3)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        found = records.read_records(spark, [sheet_file(tmp_path, "a.csv", text).path], max_lines)
+    assert_rows(found.drop("file"), records_by_hand(text.split("\n"), max_lines))
 
 
 def test_sheet_files_must_exist_and_have_a_known_layout(spark, tmp_path):
