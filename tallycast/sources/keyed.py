@@ -1,8 +1,9 @@
-"""Parquet tables laid out so that looking up a few keys reads only a small part of them."""
+"""Parquet tables laid out so that looking up a batch of keys reads only a small part of them."""
 
+from bisect import bisect
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallycast.core.workspace import scratch_folder
@@ -10,6 +11,7 @@ from tallycast.skew import lookup
 
 _ROWS_PER_GROUP = 50_000
 _MOST_PUSHED_KEYS = 1000
+_MOST_PUSHED_RANGES = 128
 # A timestamp would pick up a time zone on its way through Python.
 _EXACT_AS_LITERALS = ("string", "int", "bigint")
 
@@ -33,14 +35,44 @@ def sorted_copy(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` occur in ``wanted``.
 
-    While the first key has few values they are pushed into the scan, which then skips the row
-    groups that lack them. With many values most groups would be read anyway, and a join does it.
+    The first key's values are pushed into the scan, which then skips the row groups that lack
+    them: as a list while they are few, and beyond that as the ranges in which they cluster. A join
+    picks the exact rows. Only keys that are scattered all over the table make it read everything.
     """
     leading, *others = keys
+    key = F.col(leading)
     if dict(rows.dtypes)[leading] in _EXACT_AS_LITERALS:
-        values = wanted.select(leading).distinct().take(_MOST_PUSHED_KEYS + 1)
+        present = wanted.select(key).dropna()
+        drawn = present.distinct().orderBy(F.xxhash64(key)).take(_MOST_PUSHED_KEYS + 1)
+        values = [value for (value,) in drawn]
         if len(values) <= _MOST_PUSHED_KEYS:
-            rows = rows.where(F.col(leading).isin([value for (value,) in values]))
+            rows = rows.where(key.isin(values))
             if not others:
                 return rows
+        else:
+            clusters = present.groupBy(_neighbourhood(key, values).alias("cluster"))
+            ranges = clusters.agg(F.min(key).alias("low"), F.max(key).alias("high")).drop("cluster")
+            ranges = ranges.orderBy("low").take(_MOST_PUSHED_RANGES + 1)
+            if len(ranges) <= _MOST_PUSHED_RANGES:
+                rows = rows.where(_in_ranges(key, ranges))
     return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
+
+
+def _neighbourhood(key: Column, drawn: list[str] | list[int]) -> Column:
+    """The most leading characters or bits of the key that leave a fair draw few values of them."""
+    room = _MOST_PUSHED_RANGES // 2
+    if isinstance(drawn[0], str):
+        lengths = range(1, max(map(len, drawn)) + 1)
+        length = bisect(lengths, room, key=lambda n: len({value[:n] for value in drawn}))
+        return F.substring(key, 1, length)
+    shift = next(n for n in range(64) if len({value >> n for value in drawn}) <= room)
+    return F.shiftright(key.cast("bigint"), shift)
+
+
+def _in_ranges(key: Column, ranges: list[Row]) -> Column:
+    """A search tree over ordered ranges, so that each row costs only a few comparisons."""
+    if len(ranges) == 1:
+        return key.between(*ranges[0])
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    in_lower = (key <= lower[-1].high) & _in_ranges(key, lower)
+    return in_lower | (key >= upper[0].low) & _in_ranges(key, upper)

@@ -86,6 +86,31 @@ def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, table, monkeyp
     assert scan.metrics().apply("numOutputRows").value() <= 31 * 200
 
 
+@pytest.mark.parametrize("kind", ["string", "bigint"])
+@pytest.mark.parametrize(
+    ("batch", "most_read"),
+    [
+        ("n BETWEEN 41000 AND 45999", 5_400),
+        ("n < 2500 OR n >= 117500 OR n = 60000", 5_800),
+        ("n % 24 = 0", 120_000),
+    ],
+)
+def test_thousands_of_keys_read_only_the_stretches_they_lie_in(
+    spark, monkeypatch, kind, batch, most_read
+):
+    monkeypatch.setattr(keyed, "_ROWS_PER_GROUP", 200)
+    number = F.col("id")
+    place = F.format_string("Ward 𝒜%06d", number) if kind == "string" else number * 7 - 300_000
+    rows = spark.range(120_000).select(place.alias("place"), number.alias("n"))
+    stored, wanted = keyed.sorted_copy(rows, ["place"]), rows.where(batch)
+    unnamed = frame(spark, f"place {kind}, n bigint", [(None, 0)])
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = keyed.matching(stored, wanted.union(unnamed), ["place"])
+        assert_rows(found, wanted.collect())
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 5000 <= scan.metrics().apply("numOutputRows").value() <= most_read
+
+
 def test_a_hot_leading_key_is_written_by_several_tasks(spark, table, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         table.upsert(large_rows(spark))
