@@ -1,6 +1,6 @@
 """Profiles and audits of the long results table. They report; they never change a row."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallycast.core.frames import fan_out, record
@@ -21,6 +21,22 @@ def _null_cells() -> Column:
     return sum(F.col(name).isNull().cast("int") for name in RESULTS.names)
 
 
+def audited(results: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and counts that are taken in passing when they are written.
+
+    After the write, the observation holds ``n_rows``, ``n_null_cells`` and ``n_excess_rows``, the
+    rows with more votes than were cast. A task that is run again is counted once.
+    """
+    counts = Observation()
+    watched = results.observe(
+        counts,
+        F.count("*").alias("n_rows"),
+        or_zero(F.sum(_null_cells())).alias("n_null_cells"),
+        F.count(F.when(F.col("votes") > F.col("total_votes"), 1)).alias("n_excess_rows"),
+    )
+    return watched, counts
+
+
 def table_profile(results: DataFrame) -> DataFrame:
     """One row: rows, null cells, years, and exact distinct constituencies and parties."""
     counted = ["year", "constituency", "party"]

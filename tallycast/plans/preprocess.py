@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.core.frames import local_table
+from tallycast.core.session import side_by_side
 from tallycast.core.workspace import materialize, releases_scratch
 from tallycast.operators import quality
 from tallycast.operators.sheets import (
@@ -25,6 +27,8 @@ from tallycast.sources.sheet_files import SheetFile, read_sheet_files
 
 log = logging.getLogger(__name__)
 
+_PREVIEW_ROWS = 10
+
 
 class JunkCountError(ValueError):
     """A strict run met a total, or a triplet's count, that is not a number."""
@@ -51,8 +55,8 @@ def preprocess(sheets: DataFrame, lines: DataFrame, output: str, strict: bool =
     """Clean and unpivot all sheets, name each contest's winner, audit and publish the results.
 
     Lines whose names clean to the same text form one contest, and a tie for first place goes to
-    the party that comes first in the files. Under ``output`` it replaces ``results``,
-    ``dropped_lines`` and ``reports``.
+    the party that comes first in the files. The results are written once, and audited as they
+    pass. Under ``output`` it replaces ``results``, ``dropped_lines`` and ``reports``.
 
     Args:
         strict: stop at a line with a junk number or an unclosed quote, before anything is
@@ -64,19 +68,38 @@ def preprocess(sheets: DataFrame, lines: DataFrame, output: str, strict: bool =
         error = UnclosedQuoteError if bad.reason == "unclosed_quote" else JunkCountError
         raise error(f"{bad.reason} in sheet {bad.sheet_id}, line {bad.line_id}")
 
-    results = materialize(attach_winner(tally_rows(parsed), FILE_ORDER).select(RESULTS.names))
-    write_results(results, f"{output}/results")
-    write_csv(dropped, f"{output}/dropped_lines")
+    spark, tallies = lines.sparkSession, tally_rows(parsed)
+    results, audit = quality.audited(_with_winners(tallies))
+    preview, *_ = side_by_side(
+        spark,
+        lambda: quality.preview_results(_with_winners(_first_contests(parsed)), _PREVIEW_ROWS),
+        lambda: write_results(results, f"{output}/results"),
+        lambda: write_csv(dropped, f"{output}/dropped_lines"),
+    )
+    counts = audit.get
+    if excessive := counts["n_excess_rows"]:
+        log.warning("%d result rows have more votes than their contest's total", excessive)
+    excess = local_table(spark, [{"n_rows": excessive}], "n_rows bigint")
+    totals = {name: F.lit(counts[name]).cast("bigint") for name in ("n_rows", "n_null_cells")}
+    names_only = tallies.withColumn("winning_party", F.lit(None).cast("string"))
     reports = publish_reports(
         output,
-        table_profile=Report(quality.table_profile(results)),
-        period_profile=Report(quality.period_profile(results)),
+        table_profile=Report(quality.table_profile(names_only).withColumns(totals)),
+        period_profile=Report(quality.period_profile(names_only)),
         line_audit=Report(sheet_line_audit(sheets, parsed)),
-        votes_exceed_total=Report(
-            quality.votes_exceed_total(results).agg(F.count("*").alias("n_rows"))
-        ),
-        preview=Report(quality.preview_results(results), ["year"]),
+        votes_exceed_total=Report(excess),
+        preview=Report(preview, ["year"]),
     )
-    if excessive := reports["votes_exceed_total"].first().n_rows:
-        log.warning("%d result rows have more votes than their contest's total", excessive)
-    return JobOutput(read_csv(lines.sparkSession, f"{output}/results", RESULTS), reports)
+    return JobOutput(read_csv(spark, f"{output}/results", RESULTS), reports)
+
+
+def _with_winners(tallies: DataFrame) -> DataFrame:
+    return attach_winner(tallies, FILE_ORDER).select(RESULTS.names)
+
+
+def _first_contests(parsed: DataFrame) -> DataFrame:
+    """All tallies of the first few contests, which are enough to hold the preview's rows."""
+    fruitful = parsed.where(F.size("tallies.votes") > 0).select("year", "constituency")
+    first = fruitful.orderBy("year", "constituency").take(_PREVIEW_ROWS)
+    years, places = ([row[at] for row in first] for at in range(2))
+    return tally_rows(parsed.where(F.col("year").isin(years) & F.col("constituency").isin(places)))
