@@ -41,7 +41,8 @@ from tallycast.queries import (
     standings,
     streams,
 )
-from tallycast.sources.csv_tables import read_party_groups, read_results
+from tallycast.sources.bucketed_archive import BucketedArchive
+from tallycast.sources.csv_tables import read_party_groups
 from tallycast.sources.period_store import PeriodStore
 from tallycast.sources.records import MAX_RECORD_LINES
 from tallycast.sources.sheet_files import SheetFile
@@ -69,7 +70,7 @@ _STREAM_SOURCES = {
 }
 
 _PATHS = {
-    "results": "the long results table as CSV",
+    "results": "the long results table, as CSV or as the folder that `bucket` made",
     "party-groups": "CSV of party,group_name with the national and regional parties",
     "model": "folder of the saved model",
     "forecast": "the forecast as it was published, as CSV",
@@ -104,6 +105,13 @@ def _preprocess(spark: SparkSession, args: Namespace) -> JobOutput:
     return preprocess_files(spark, files, args.output, args.strict, args.max_record_lines)
 
 
+def _bucket(spark: SparkSession, args: Namespace) -> JobOutput:
+    """Store the results by constituency, so that later jobs on them need not shuffle."""
+    stored = BucketedArchive(spark, args.output)
+    stored.load(load_results(spark, args.results), args.buckets)
+    return JobOutput(stored.read())
+
+
 def _train(spark: SparkSession, args: Namespace) -> JobOutput:
     """Train and save the winner model."""
     return train_from_csv(spark, args.results, _groups(spark, args), args.model, _training(args))
@@ -180,7 +188,7 @@ def _project(spark: SparkSession, args: Namespace) -> JobOutput:
     """Add the projected next election to the results stored by year."""
     store = PeriodStore(spark, args.store)
     if not store.is_loaded():
-        store.load(read_results(spark, args.results))
+        store.load(load_results(spark, args.results))
     periods, growth = _settings(Periods, args), _settings(GrowthRates, args)
     return JobOutput(append_projected_period(store, periods, growth))
 
@@ -240,6 +248,7 @@ def build_parser() -> argparse.ArgumentParser:
     training = vars(TrainingSettings()).values()
     held_out = vars(experiments.HELD_OUT_SETTINGS).values()
     preprocess = add("preprocess", _preprocess, "output")
+    bucket = add("bucket", _bucket, "results output")
     add("train", _train, "results party-groups model", *training)
     add("evaluate", _evaluate, "results party-groups model output")
     forecast = add("forecast", _forecast, "results party-groups model output", GrowthRates())
@@ -271,6 +280,7 @@ def build_parser() -> argparse.ArgumentParser:
         default=MAX_RECORD_LINES,
         help="a quote that stays open over more lines than this costs only its own line",
     )
+    bucket.add_argument("--buckets", type=int, help="default: one per shuffle partition")
     forecast.add_argument(
         "--local-strength",
         action="store_true",

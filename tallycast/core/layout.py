@@ -26,18 +26,18 @@ def scanned_bytes(rows: DataFrame) -> int:
 
 def table_property(rows: DataFrame, name: str) -> str | None:
     """A property of the catalog table that is the rows' only source."""
-    table, n_sources = _first_source(rows)
-    if table is None or n_sources > 1 or not table.properties().contains(name):
+    table = _only_table(rows)
+    if table is None or not table.properties().contains(name):
         return None
     return table.properties().apply(name)
 
 
 def bucketing(rows: DataFrame, keys: Sequence[str]) -> tuple[int | str, ...]:
-    """The bucket count and columns of the first source, if its buckets keep each key together.
+    """The bucket count and columns of the only source, if its buckets keep each key together.
 
     They are arguments for ``repartition``, which Spark leaves out where rows already lie that way.
     """
-    table, _ = _first_source(rows)
+    table = _only_table(rows)
     if table is None or table.bucketSpec().isEmpty():
         return ()
     buckets = table.bucketSpec().get()
@@ -45,9 +45,10 @@ def bucketing(rows: DataFrame, keys: Sequence[str]) -> tuple[int | str, ...]:
     return (buckets.numBuckets(), *columns) if set(columns) <= set(keys) else ()
 
 
-def _first_source(rows: DataFrame):
-    """The first source's catalog entry, if it has one, and the number of sources."""
+def _only_table(rows: DataFrame):
+    """The catalog entry of the rows' source, if they have just one and it is a table."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    first = sources.head()
-    is_table = first.nodeName() == "LogicalRelation" and first.catalogTable().isDefined()
-    return first.catalogTable().get() if is_table else None, sources.size()
+    if sources.size() > 1 or sources.head().nodeName() != "LogicalRelation":
+        return None
+    table = sources.head().catalogTable()
+    return table.get() if table.isDefined() else None

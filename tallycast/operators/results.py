@@ -1,14 +1,16 @@
 """The rows of the long results table that the other operators start from."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.config import Periods
 from tallycast.functions.ordering import REPRESENTATIVE, first_row
-from tallycast.schemas import RESULTS, RESULT_KEY
-from tallycast.skew import Groups, by_group
+from tallycast.schemas import CANDIDACY, RESULTS, RESULT_KEY
+from tallycast.skew import Groups, by_group, summarized
 
 
 def complete_rows(results: DataFrame) -> DataFrame:
@@ -27,6 +29,11 @@ def period_slice(results: DataFrame, *years: int) -> DataFrame:
     return complete_rows(in_years(results, *years))
 
 
+def probed_once(results: DataFrame, periods: Periods) -> AbstractContextManager[None]:
+    """For a job on two elections: all operators in the block share one probe of their keys."""
+    return summarized(in_years(results, periods.prev, periods.cur), CANDIDACY)
+
+
 def by_result_group(
     results: DataFrame, keys: Sequence[str], operator: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from tallycast.functions.ordering import first_row
 from tallycast.ml.model import WinnerModel
 from tallycast.operators import evaluation
 from tallycast.operators.features import build_features
+from tallycast.operators.results import probed_once
 from tallycast.plans.output import JobOutput, Report, publish_reports
 from tallycast.plans.training import load_results, stored_predictions
 from tallycast.sources.csv_tables import read_csv, write_csv
@@ -36,8 +37,9 @@ def evaluate(
     spark = results.sparkSession
     model = WinnerModel.load(spark, model_folder)
     periods, options = model.settings.periods, model.settings.features
-    features = build_features(results, party_groups, periods, options)
-    scored = stored_predictions(model.score_labelled(features))
+    with probed_once(results, periods):
+        features = build_features(results, party_groups, periods, options)
+        scored = stored_predictions(model.score_labelled(features))
     verdicts = _constituency_verdicts(scored)
     cells, outcomes, _ = side_by_side(
         spark,

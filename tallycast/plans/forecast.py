@@ -16,7 +16,7 @@ from tallycast.operators import calls
 from tallycast.operators.evaluation import as_model
 from tallycast.operators.features import build_features
 from tallycast.operators.projection import project_next_period, project_with_winners
-from tallycast.operators.results import period_slice
+from tallycast.operators.results import period_slice, probed_once
 from tallycast.plans.output import JobOutput, Report, publish_reports
 from tallycast.plans.training import load_results
 from tallycast.schemas import CANDIDACY
@@ -72,9 +72,10 @@ def forecast(
     spark = results.sparkSession
     model = WinnerModel.load(spark, model_folder)
     periods, options = model.settings.periods, options or model.settings.features
-    # The projection fields exactly the current candidacies, so their features serve for it.
-    calls_made = _score_and_call(model, build_features(results, party_groups, periods, options))
-    projection = project_next_period(results, periods, growth)
+    with probed_once(results, periods):
+        # The projection fields exactly the current candidacies, so their features serve for it.
+        calls_made = _score_and_call(model, build_features(results, party_groups, periods, options))
+        projection = project_next_period(results, periods, growth)
     side_by_side(
         spark,
         lambda: write_results(projection, f"{output}/projection"),
@@ -99,12 +100,14 @@ def forecast_from_projection(
     growth: GrowthRates = GrowthRates(),
 ) -> DataFrame:
     """Calls made with the projected election as model input, beside the plain ``trend_winner``."""
-    periods = model.settings.periods
-    projection = materialize(project_with_winners(results, periods, growth))
-    extended = period_slice(results, periods.cur).unionByName(projection)
-    features = build_features(extended, party_groups, periods.shifted(1), model.settings.features)
+    periods, options = model.settings.periods, model.settings.features
+    with probed_once(results, periods):
+        projection = materialize(project_with_winners(results, periods, growth))
+        extended = period_slice(results, periods.cur).unionByName(projection)
+        features = build_features(extended, party_groups, periods.shifted(1), options)
+        calls_made = _score_and_call(model, features)
     trend = projection.where(won()).select("constituency", F.col("party").alias("trend_winner"))
-    return _score_and_call(model, features).join(trend, "constituency")
+    return calls_made.join(trend, "constituency")
 
 
 def explain_calls(results: DataFrame, party_groups: DataFrame, model: WinnerModel) -> DataFrame:
@@ -115,8 +118,9 @@ def explain_calls(results: DataFrame, party_groups: DataFrame, model: WinnerMode
     up to the call's ``confidence``.
     """
     settings = model.settings
-    features = build_features(results, party_groups, settings.periods, settings.features)
-    scored = model.forest.with_probabilities(assemble_features(features, model.encoders))
+    with probed_once(results, settings.periods):
+        features = build_features(results, party_groups, settings.periods, settings.features)
+        scored = model.forest.with_probabilities(assemble_features(features, model.encoders))
     call = F.struct(
         "party",
         F.col("predicted_winner").alias("predicted_winning_party"),

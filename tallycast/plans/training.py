@@ -9,13 +9,16 @@ from tallycast.ml.model import WinnerModel, predict, training_features
 from tallycast.ml.splits import class_distribution
 from tallycast.operators.evaluation import PREDICTION, as_model, row_accuracy
 from tallycast.operators.quality import table_profile
+from tallycast.operators.results import probed_once
 from tallycast.plans.output import JobOutput, Report, publish_reports
+from tallycast.sources.bucketed_archive import BucketedArchive
 from tallycast.sources.csv_tables import read_results
 
 
-def load_results(spark: SparkSession, results_csv: str) -> DataFrame:
-    """Parse the results CSV once, into a table that a job can scan cheaply many times."""
-    return materialize(read_results(spark, results_csv))
+def load_results(spark: SparkSession, path: str) -> DataFrame:
+    """A table that a job can scan cheaply many times: a bucketed archive, or CSV parsed once."""
+    archive = BucketedArchive(spark, path)
+    return archive.read() if archive.is_loaded() else materialize(read_results(spark, path))
 
 
 def stored_predictions(scored: DataFrame, model_name: str = "forest") -> DataFrame:
@@ -47,8 +50,9 @@ def train(
     election whose winner they name, so the accuracies measure fit, not forecasting skill;
     ``plans.experiments`` measures that.
     """
-    features = training_features(results, party_groups, settings)
-    model, examples = WinnerModel.train_on_examples(features, settings)
+    with probed_once(results, settings.periods):
+        features = training_features(results, party_groups, settings)
+        model, examples = WinnerModel.train_on_examples(features, settings)
     model.save(model_folder)
     scored = stored_predictions(predict(model.forest, model.classes, examples))
     top_features = model.feature_importance().where(F.col("in_top_ten") == 1).drop("in_top_ten")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.core.workspace import keeps_only_result, output_folder, releases_scratch
-from tallycast.operators import quality, respelling, results
+from tallycast.operators import features, projection, quality, respelling, results
 from tallycast.plans.archive import MergedResults
+from tallycast.sources.bucketed_archive import BucketedArchive
 from tallycast.sources.csv_tables import read_results, write_results
 from tallycast.sources.tables import read_archive, read_table
 
@@ -75,3 +76,20 @@ def merge_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     stored.start_from(read_archive(spark, data_dir))
     stored.merge(read_table(spark, data_dir, "count_updates"))
     return stored.read()
+
+
+def _bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = BucketedArchive(spark, output_folder(spark, "bucketed"))
+    stored.load(read_archive(spark, data_dir))
+    return stored.read()
+
+
+def bucketed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive in buckets, and build the labelled features from it without a shuffle."""
+    party_groups = read_table(spark, data_dir, "party_groups")
+    return features.build_features(_bucketed(spark, data_dir), party_groups)
+
+
+def bucketed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive in buckets, and project the next election from it without a shuffle."""
+    return projection.project_next_period(_bucketed(spark, data_dir))

@@ -1,6 +1,5 @@
 """Joins and per-group work that stay parallel when one key holds much of a table."""
 
-from tallycast.skew.detection import MAX_GROUP_ROWS
 from tallycast.skew.groups import (
     WHOLE_TABLE,
     Groups,
@@ -11,6 +10,7 @@ from tallycast.skew.groups import (
     top_rows,
 )
 from tallycast.skew.joins import MAX_BROADCAST_BYTES, lookup
+from tallycast.skew.summary import MAX_GROUP_ROWS, summarized
 
 __all__ = [
     "MAX_BROADCAST_BYTES",
@@ -22,5 +22,6 @@ __all__ = [
     "lookup",
     "number_rows",
     "number_slices",
+    "summarized",
     "top_rows",
 ]

@@ -6,11 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting: the number of rows from which a group is spread over many tasks.
-MAX_GROUP_ROWS = "spark.tallycast.maxGroupRows"
-_DEFAULT_GROUP_ROWS = 100_000
+from tallycast.skew.summary import KeySummary, oversized_groups
 
-_PROBES_PER_FULL_GROUP = 50
 _MOST_LISTED_KEYS = 4096
 
 
@@ -28,21 +25,18 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The oversized groups, or None if there are none.
 
-    Group sizes are estimated from a thin probe of the key columns, which runs one light job.
-    The estimate only chooses between two exact plans for a group; it never affects a result.
+    Unless a ``KeySummary`` tells, group sizes are estimated from a thin probe of the key columns,
+    which runs one light job. The estimate only chooses between two exact plans for a group; it
+    never affects a result.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_GROUP_ROWS)))
-    rate = min(1.0, _PROBES_PER_FULL_GROUP / limit)
+    if summary := KeySummary.known_for(rows):
+        if any(summary.heavy.get(key) == [] for key in keys):
+            return None
+        if len(keys) == 1 and keys[0] in summary.heavy:
+            return HotKeys(summary.is_heavy(keys[0]), is_complete=True)
     key_hash = F.xxhash64(*keys)
-    heaviest = (
-        rows.select(*keys)
-        .sample(fraction=rate, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") > limit * rate)
-        .orderBy(F.desc("count"))
-        .take(_MOST_LISTED_KEYS)
-    )
+    oversized = oversized_groups(rows.select(*keys), key_hash.alias("key_hash"))
+    heaviest = oversized.take(_MOST_LISTED_KEYS)
     if not heaviest:
         return None
     is_listed = key_hash.isin([row.key_hash for row in heaviest])

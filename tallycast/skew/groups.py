@@ -11,6 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallycast.core.layout import bucketing
 from tallycast.core.workspace import materialize
 from tallycast.functions.ordering import sort_keys
 from tallycast.skew.detection import find_hot_keys
@@ -74,18 +75,20 @@ def by_group(
     """Apply an operator that never combines rows of different groups.
 
     Ordinary groups arrive partitioned by ``keys``, so all of the operator's aggregates and
-    windows share that one shuffle. If too many groups are oversized to list, all are spread.
+    windows share that one shuffle, and a table bucketed by them needs none. If too many groups are
+    oversized to list, all are spread.
 
     Args:
         sized_by: a table with about the same groups whose keys are cheaper to read than those of
             ``rows``, such as the rows before a filter on other columns.
     """
     hot = find_hot_keys(rows if sized_by is None else sized_by, keys)
+    partitioning = bucketing(rows, keys) or keys
     if hot is None:
-        return operator(rows.repartition(*keys), _Windowed())
+        return operator(rows.repartition(*partitioning), _Windowed())
     if not hot.is_complete:
         return operator(rows, _Spread())
-    ordinary = operator(rows.where(~hot.is_listed).repartition(*keys), _Windowed())
+    ordinary = operator(rows.where(~hot.is_listed).repartition(*partitioning), _Windowed())
     return ordinary.unionByName(operator(rows.where(hot.is_listed), _Spread()))
 
 

@@ -28,6 +28,8 @@ SIZE_AWARE = {
     archive.contest_audit: archive_sql.CONTEST_FAULTS,
     archive.link_respelled_constituencies: archive_sql.NAME_FAMILIES,
     archive.merge_count_updates: archive_sql.MERGED_RESULTS,
+    archive.bucketed_features: features_sql.LABELLED_FEATURES,
+    archive.bucketed_projection: projection_sql.NEXT_ELECTION,
     standings.contest_winners: standings_sql.COUNTED_WINNERS,
     standings.attach_winner: standings_sql.COUNTED_RESULTS,
     standings.postal_vote_upsets: standings_sql.POSTAL_UPSETS,
