@@ -2,7 +2,7 @@
 
 The ids are always those of encoding each whole text. A tokenizer that ignores white space only has
 to see each distinct word of a batch. If it also folds case and sets punctuation apart, a *plain*
-word, which is ASCII letters and at most one closing mark, goes straight to its model.
+word, which is Latin letters and at most one closing mark, goes straight to its model.
 """
 
 import re
@@ -22,7 +22,8 @@ TOKEN_ID = np.dtype("<u4")
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " Two  words,\tthen\n\nit's 42 . "
 _CLOSING_MARKS = ".,;:!?"
-_PLAIN_WORD = f"^[A-Za-z]+[{_CLOSING_MARKS}]?$"
+# Letters that no Unicode normal form joins with the letter before them.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 
 
 class Encoder:
@@ -34,8 +35,7 @@ class Encoder:
         self._tokenizer.no_padding()
         by_word = _encode_each(self._tokenizer, pa.array(_SPACING_PROBE.split()))
         self._ignores_spacing = by_word.values == self._encode_texts([_SPACING_PROBE]).values
-        has_shortcut = self._ignores_spacing and _only_folds_plain_words(self._tokenizer)
-        self._bare_model = Tokenizer(self._tokenizer.model) if has_shortcut else None
+        self._spellings = _plain_spellings(self._tokenizer) if self._ignores_spacing else {}
 
     def encode(self, parts: tuple[pa.Array, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each part of a batch: the token ids of its texts, and the bounds of each text."""
@@ -51,35 +51,49 @@ class Encoder:
             first += len(vocabulary)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        if self._bare_model is None:
+        if not self._spellings:
             return _encode_each(self._tokenizer, words)
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        letters = "".join(filter(str.isalpha, self._spellings))
+        is_plain = pc.match_substring_regex(words, f"^[{letters}]+[{_CLOSING_MARKS}]?$")
         plain = pc.ascii_lower(pc.if_else(is_plain, words, ""))
         return _end_to_end(
-            _encode_each(self._bare_model, pc.ascii_rtrim(plain, _CLOSING_MARKS)),
-            _encode_each(self._bare_model, pc.ascii_ltrim(plain, string.ascii_lowercase)),
+            self._encode_by_model(pc.ascii_rtrim(plain, _CLOSING_MARKS)),
+            self._encode_by_model(pc.utf8_ltrim(plain, letters)),
             _encode_each(self._tokenizer, pc.if_else(is_plain, "", words)),
         )
 
+    def _encode_by_model(self, parts: pa.Array) -> pa.Array:
+        distinct, ids, bounds = parts.dictionary_encode(), [], [0]
+        tokenize, respelling = self._tokenizer.model.tokenize, str.maketrans(self._spellings)
+        for part in distinct.dictionary.to_numpy(zero_copy_only=False):
+            if part:
+                ids += [token.id for token in tokenize(part.translate(respelling))]
+            bounds.append(len(ids))
+        return to_lists(np.array(ids, TOKEN_ID), bounds).take(distinct.indices)
+
     def _encode_texts(self, texts: list[str]) -> pa.Array:
         ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return pa.array(ids, pa.list_(pa.uint32()))
 
 
-def _only_folds_plain_words(tokenizer: Tokenizer) -> bool:
-    """Whether a plain word reaches the model as its letters in lower case, and then its mark."""
+def _plain_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """How each character of a plain word reaches the model; nothing if that depends on the word."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if any(re.fullmatch(f"[A-Za-z{_CLOSING_MARKS}]+", token) for token in added):
-        return False
+    if any(re.fullmatch(f"[{_LATIN_LETTERS}{_CLOSING_MARKS}]+", token) for token in added):
+        return {}
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return False
+        return {}
 
     def prepared(word: str) -> list[str]:
         normalised = tokenizer.normalizer.normalize_str(word)
         return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
 
-    letters = string.ascii_letters
-    return all(prepared(letters + mark) == [letters.lower(), mark] for mark in _CLOSING_MARKS)
+    letters = "".join(each for each in _LATIN_LETTERS if len(prepared(f"a{each}a")) == 1)
+    spellings = {each: "".join(prepared(each)) for each in letters + _CLOSING_MARKS}
+    spelled = letters.translate(str.maketrans(spellings))
+    folds_case = all(spellings.get(each) == each.lower() for each in string.ascii_letters)
+    adds_up = all(prepared(letters + mark) == [spelled, mark] for mark in _CLOSING_MARKS)
+    return spellings if folds_case and adds_up else {}
 
 
 def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:

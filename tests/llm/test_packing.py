@@ -63,6 +63,16 @@ def test_plain_words_get_the_ids_that_they_have_in_a_whole_text(draw, tokenizer_
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
 
 
+def test_accented_words_take_the_shortcut_to_the_same_ids(draw, tokenizer_dir):
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json"))
+    # Made up for the test: a jumble of Latin letters, marks, controls and a combining accent.
+    characters = [*map(chr, range(0x190)), *" .,; 'Σ\N{COMBINING ACUTE ACCENT}" * 20]
+    texts = ["".join(draw.choices(characters, k=200)) for _ in range(500)]
+    [(ids, bounds)] = Encoder(tokenizer.to_str()).encode((pa.array(texts),))
+    found = [own.tolist() for own in np.split(ids, bounds[1:-1])]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_unpack_to_the_tokenizers_own_ids(spark, draw, tokenizer_dir, file):
     accent = "\N{COMBINING ACUTE ACCENT}"
