@@ -1,7 +1,7 @@
 """Running array functions over DataFrames in bounded slices, and storing what they give."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +88,20 @@ def expand(rows: DataFrame, function: ArrayFunction, schema: str) -> DataFrame:
     return rows.mapInArrow(compute, schema)
 
 
+def stream_records(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Pass each partition, in its order, through a generator that keeps state between rows."""
+    produced = arrow_schema(schema)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = function(record for batch in batches for record in batch.to_pylist())
+        while some := list(islice(made, _SLICE_ROWS)):
+            yield pa.RecordBatch.from_pylist(some, produced)
+
+    return rows.mapInArrow(compute, schema)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared scratch folder, and free the shuffle files that made them.
 
