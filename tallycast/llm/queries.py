@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.core.workspace import output_folder, releases_scratch
 from tallycast.llm.decontamination import find_contamination
 from tallycast.llm.embeddings import link_embeddings
 from tallycast.llm.extraction import extract_main_text, fit_extractor, starter_pages
@@ -14,6 +15,7 @@ from tallycast.llm.near_duplicates import near_duplicate_classes
 from tallycast.llm.packing import cut_into_pieces, pack_pieces
 from tallycast.llm.quality import fit_quality_model, score_quality
 from tallycast.llm.substrings import remove_repeated_passages
+from tallycast.llm.token_shards import TokenStore
 from tallycast.llm.toxicity import fit_toxicity_model, score_toxicity
 from tallycast.sources.tables import table_path
 
@@ -25,6 +27,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The usual tokenizer. Its folder defaults to the environment variable ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_corpus_table(spark, data_dir, "pages")
@@ -53,12 +60,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces, with a checksum in place of their ids.
-
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
-    """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_into_pieces(docs, tokenizer)
+    """The packed pieces, with a checksum in place of their ids."""
+    pieces = cut_into_pieces(docs, tokenizer_file(tokenizer_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -107,6 +110,14 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_embeddings(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+@releases_scratch
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards; each one's place, size and checksum as read back."""
+    shards = TokenStore(spark, output_folder(spark, "tokens"))
+    shards.write(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(), end_id=1)
+    return shards.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Folds follow a checksum of the id, so they are the same on any machine and in any tool."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
