@@ -7,11 +7,20 @@ column of the band is a pair of bit vectors of its rises and falls (Myers, JACM
 import numpy as np
 
 _COLUMNS_AT_ONCE = 64
+# A narrower band would take no less time.
+_FIRST_BAND = 512
 
 
 def are_similar(first: np.ndarray, second: np.ndarray, threshold: float) -> bool:
-    """Whether ``1 - edit distance / longer length`` reaches the threshold."""
-    allowed = int((1 - threshold) * max(len(first), len(second)) + 1e-9)
+    """Whether ``1 - edit distance / longer length`` reaches the threshold.
+
+    The band starts narrow and doubles, so long texts with few edits take linear time.
+    """
+    allowed, band = int((1 - threshold) * max(len(first), len(second)) + 1e-9), _FIRST_BAND
+    while band < allowed:
+        if within_distance(first, second, band):
+            return True
+        band *= 2
     return within_distance(first, second, allowed)
 
 

@@ -25,33 +25,59 @@ from tallycast.llm.common.buckets import (
 )
 from tallycast.llm.common.linkage import distinct_nodes, with_classes
 from tallycast.llm.common.tables import annotate, arrow_schema, content_key, store, whole_text
-from tallycast.llm.common.words import Words
+from tallycast.llm.common.words import Words, utf8_bytes
 from tallycast.llm.near_duplicates.alignment import are_similar
-from tallycast.llm.near_duplicates.sketches import order_min_hashes
-from tallycast.skew import top_rows
+from tallycast.llm.near_duplicates.sketches import (
+    agreement_chance,
+    order_min_hashes,
+    sketches_needed,
+)
+from tallycast.skew import lookup, top_rows
+
+# A Chinese or Japanese character, and the end of a syllable in the scripts from Thai to Khmer.
+_IDEOGRAPH = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+_SYLLABLE_END = r"[\x{0E00}-\x{109F}\x{1780}-\x{17FF}]\p{M}+"
+_FIRST_BYTE_OF_THOSE_SCRIPTS = 0xE0
+_FLAT_IDENTITY = ["identity_low", "identity_high"]
 
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
     """What counts as a near duplicate. Words lie between white space, and case is ignored.
 
-    With the defaults, texts that share 80% of their shingles in the same order practically always
-    become candidates. At 60% they fail once in 1,500 times, and at 50% once in 25 times.
+    Scripts without spaces are cut into characters or syllables, which then count as words.
+
+    Sketches of five-word shingles find texts that are edited in a few places. Edits that are
+    scattered over a fifth of the words spoil two in three of those shingles, so further sketches
+    are made of word pairs: as many as it takes to reach ``recall`` at the threshold itself.
 
     Attributes:
         threshold: the least edit similarity of a link, counted in words.
+        recall: the chance of finding a link at the threshold, if its edits lie at random places.
+        n_sketches: the number of sketches of ``shingle_words``.
         depth: the number of shingles in one sketch.
         min_agreeing: the number of equal sketches that makes two texts candidates.
         block_rows: the size of the blocks that a crowded bucket is cut into; it changes no result.
     """
 
     threshold: float = 0.8
+    recall: float = 0.95
     shingle_words: int = 5
-    depth: int = 2
-    n_sketches: int = 40
-    min_agreeing: int = 6
+    n_sketches: int = 16
+    depth: int = 3
+    min_agreeing: int = 4
     block_rows: int = 128
 
+    def __post_init__(self) -> None:
+        if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("threshold must lie from 0.5 to 1, and recall between 0 and 1")
+
+    def sketches_by_width(self) -> list[tuple[int, int]]:
+        """How many sketches are made of shingles of each number of words."""
+        chance = agreement_chance(self.threshold, 2, self.depth)
+        n_of_pairs = sketches_needed(chance, self.min_agreeing, self.recall)
+        return [(self.shingle_words, self.n_sketches), (2, n_of_pairs)]
+
 
 @keeps_only_result
 def near_duplicate_classes(
@@ -62,7 +88,9 @@ def near_duplicate_classes(
     ``class_id`` is the least ``doc_id`` of the class, and ``kept`` marks that document. Null,
     empty and blank texts are all copies of each other. A null id ranks after all others, and
     different texts with one id are told apart by their key. Repeated rows get equal results and
-    all count in ``class_size``. Other columns are left out, and an empty table stays empty.
+    all count in ``class_size``. Other columns are left out, whatever their names, and an empty
+    table stays empty. Texts of any length are aligned whole, in time that grows with their length
+    times the number of edits between them.
     """
     identified = docs.select(_identity().alias("identity"), whole_text().alias("text"))
     sketched = annotate(
@@ -88,12 +116,26 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()
 ) -> DataFrame:
-    """Exactly one row of each class, unchanged: that of its least ``doc_id``, even if repeated."""
-    firsts = near_duplicate_classes(docs, settings).where("kept")
-    wanted = firsts.select(F.struct(F.col("doc_id").alias("id"), "key").alias("identity"))
-    rows = docs.select(F.struct("*").alias("row"), _identity().alias("identity"))
-    once = top_rows(rows, ["identity"], ["identity"], 1, "copy")
-    return once.join(wanted, "identity", "left_semi").select("row.*")
+    """Exactly one row of each class, unchanged: that of its least ``doc_id``, even if repeated.
+
+    Beyond finding the classes, the rows are shuffled at most once.
+    """
+    classes = near_duplicate_classes(docs, settings)
+    identified = classes.select(*_flat_identity(F.col("key")), "kept")
+    affected = store(identified.groupBy(identified.columns).count().where("count > 1 OR NOT kept"))
+    rows = docs.select(F.struct("*").alias("row"), *_flat_identity(content_key(whole_text())))
+    left = lookup(rows, affected.select(_FLAT_IDENTITY), _FLAT_IDENTITY, "left_anti").select("row")
+    repeated = affected.where("kept").select(_FLAT_IDENTITY)
+    if not repeated.isEmpty():
+        copies = lookup(rows, repeated, _FLAT_IDENTITY, "left_semi")
+        left = left.union(top_rows(copies, _FLAT_IDENTITY, _FLAT_IDENTITY, 1, "copy").select("row"))
+    return left.select("row.*")
+
+
+def _flat_identity(key: Column) -> list[Column]:
+    """An id and a text's key as two plain numbers, which are never null and join without a cast."""
+    with_id = F.xxhash64(key["low"], F.col("doc_id").cast("bigint"))
+    return [value.alias(name) for value, name in zip((with_id, key["high"]), _FLAT_IDENTITY)]
 
 
 def _identity() -> Column:
@@ -119,14 +161,22 @@ def _links(suspects: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    if utf8_bytes(texts)[0].max(initial=0) >= _FIRST_BYTE_OF_THOSE_SCRIPTS:
+        texts = pc.replace_substring_regex(texts, _IDEOGRAPH, r" \0 ")
+        texts = pc.replace_substring_regex(texts, _SYLLABLE_END, r"\0 ")
     words = Words.split(pc.utf8_lower(texts))
     return words.hashes(), words.bounds
 
 
 def _sketch(settings: NearDuplicateSettings, texts: pa.Array):
-    shape = settings.shingle_words, settings.depth, settings.n_sketches
-    sketches = order_min_hashes(*_word_hashes(texts), *shape).view(np.int64)
-    return [to_lists(sketches.ravel(), np.arange(len(texts) + 1) * settings.n_sketches)]
+    words, bounds = _word_hashes(texts)
+    sketches = np.hstack(
+        [
+            order_min_hashes(words, bounds, width, settings.depth, n_sketches).view(np.int64)
+            for width, n_sketches in settings.sketches_by_width()
+        ]
+    )
+    return [to_lists(sketches.ravel(), np.arange(len(texts) + 1) * sketches.shape[1])]
 
 
 def _hash_words(texts: pa.Array):

@@ -5,7 +5,8 @@ MinHash sees a set of shingles. Here each shingle is labelled with its occurrenc
 sketch is several least shingles in the order of the text, so repetition and order both count.
 """
 
-from itertools import pairwise
+import math
+from itertools import count, pairwise
 
 import numpy as np
 
@@ -14,6 +15,22 @@ from tallycast.llm.common.arrays import bounds_of, combine, mix, owners, ranges,
 _MOST_CELLS = 1 << 20
 
 
+def agreement_chance(similarity: float, shingle_words: int, depth: int) -> float:
+    """How often a sketch survives replacements at random places, the edits that harm it most."""
+    intact = similarity**shingle_words
+    return (intact / (2 - intact)) ** depth
+
+
+def sketches_needed(chance: float, min_agreeing: int, recall: float) -> int:
+    """The fewest sketches of which ``min_agreeing`` agree with the probability ``recall``."""
+
+    def too_few_agree(n: int) -> float:
+        short = range(min_agreeing)
+        return sum(math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in short)
+
+    return next(n for n in count(min_agreeing) if too_few_agree(n) <= 1 - recall)
+
+
 def order_min_hashes(
     words: np.ndarray, bounds: np.ndarray, shingle_words: int, depth: int, n_sketches: int
 ) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Near duplicates against aligning every pair in full."""
 
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tallycast.llm.common.arrays import bounds_of, mix
 from tallycast.llm.near_duplicates import (
     NearDuplicateSettings,
+    alignment,
     drop_near_duplicates,
     near_duplicate_classes,
 )
@@ -79,6 +80,55 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, draw):
     assert found.where("kept <> (doc_id = class_id)").isEmpty()
 
 
+def scattered(draw, words, n_edits, kinds):
+    """The words with edits at different random places: replacements, deletions or insertions."""
+    changed = [[word] for word in words]
+    for at in draw.sample(range(len(words)), n_edits):
+        new = f"edit{draw.randrange(10**9)}"
+        changed[at] = {"r": [new], "d": [], "i": [new, words[at]]}[draw.choice(kinds)]
+    return [word for part in changed for word in part]
+
+
+def test_nine_in_ten_links_are_found_at_any_similarity_down_to_the_threshold(spark, draw):
+    texts, pairs = [], {}
+    for percent, kinds, _ in product([22, 20, 15, 10], ["r", "rdi"], range(150)):
+        words = prose(draw, draw.choice([100, 300])).lower().split()
+        both = words, scattered(draw, words, len(words) * percent // 100, kinds)
+        distance = edit_distance(*(np.array([hash(word) for word in each]) for each in both))
+        is_link = 5 * distance <= max(map(len, both))
+        pairs.setdefault((percent, kinds) if is_link else None, []).append(len(texts))
+        texts += map(" ".join, both)
+    found = by_id(near_duplicate_classes(documents(spark, list(enumerate(texts)))), "class_id")
+    merged = {case: np.mean([found[n + 1] == n for n in own]) for case, own in pairs.items()}
+    assert merged.pop(None) == 0
+    assert all(n - class_id in (0, n % 2) for n, class_id in found.items())
+    assert merged.keys() >= set(product([20, 15, 10], ["r", "rdi"]))
+    assert min(merged.values()) >= 0.9, merged
+
+
+def test_scripts_without_spaces_are_compared_in_small_units(spark, draw):
+    texts = []
+    for first, last in [(0x4E00, 0x5200), (0x0E01, 0x0E3A)] * 10:
+        letters = [chr(draw.randint(first, last)) for _ in range(2000)]
+        texts.append("".join(letters))
+        for at in draw.sample(range(2000), 20):
+            letters[at] = chr(first)
+        texts.append("".join(letters))
+    found = near_duplicate_classes(documents(spark, list(enumerate(texts))))
+    assert by_id(found, "class_id") == {n: n - n % 2 for n in range(len(texts))}
+
+
+def test_the_band_grows_only_as_far_as_the_edits_need(monkeypatch):
+    bands, words = [], np.arange(60_000)
+
+    def watched(first, second, band):
+        bands.append(band)
+        return within_distance(first, second, band)
+
+    monkeypatch.setattr(alignment, "within_distance", watched)
+    assert are_similar(words, np.where(words % 100 == 0, -1, words), 0.8) and bands == [512, 1024]
+
+
 def test_a_large_cloud_and_a_long_chain_each_become_one_class(spark, draw):
     original, chain = prose(draw, 120), [prose(draw, 120)]
     for _ in range(79):
