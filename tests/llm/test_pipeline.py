@@ -1,11 +1,15 @@
 """The pipeline on made-up documents with planted copies, passages and benchmark text."""
 
 from random import Random
+from zlib import crc32
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallycast.core.workspace import materialize
+from tallycast.llm.queries import tokenizer_file
 from tests.helpers import frame
 from tests.llm.corpus import SYLLABLES, by_id, documents, edited, prose, with_clashing_columns
 
@@ -58,3 +62,23 @@ def test_the_whole_run(spark, data_dir, rows, packed):
     documents(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
     pieces = corpus_pipeline.run(spark, data_dir).collect()
     assert sorted(piece.doc_id for piece in pieces) == list(packed)
+
+
+def test_every_sequence_can_be_rebuilt_from_the_output_alone(spark, data_dir, tmp_path_factory):
+    output = str(tmp_path_factory.mktemp("published"))
+    documents(spark, CLEAN + PLANTED).write.parquet(f"{data_dir}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, data_dir, output).collect()
+    sequences = by_id(corpus_pipeline.training_sequences(spark, output), "ids")
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in pieces)
+
+    by_document = {}
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset :][: piece.length]
+        assert crc32(ids) == piece.ids_crc32
+        by_document.setdefault(piece.doc_id, []).extend(ids.tolist())
+    cleaned = by_id(spark.read.parquet(f"{output}/documents.parquet"), "text")
+    encode = Tokenizer.from_file(tokenizer_file()).encode
+    assert cleaned[121] == OWN
+    assert by_document == {
+        doc_id: encode(text, add_special_tokens=False).ids + [0] for doc_id, text in cleaned.items()
+    }
