@@ -2,35 +2,45 @@
 
 Every stage takes all that the one before it kept, and all but the last return the columns they
 were given. Stages meet in Parquet tables in the shared folder, so a lost executor never costs more
-than part of one stage. An empty table passes through every stage as an empty table.
+than part of one stage. An empty table passes through every stage as an empty table. Texts of any
+length are judged whole, and further columns pass through unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.core.workspace import keeps_only_result
+from tallycast.core.workspace import keeps_only_result, output_folder, releases_scratch
 from tallycast.llm.decontamination import find_contamination
 from tallycast.llm.language import fit_language_model, identify_language
 from tallycast.llm.near_duplicates import drop_near_duplicates
-from tallycast.llm.queries import packing_manifest, read_corpus_table
+from tallycast.llm.packing import assemble_sequences, cut_into_pieces
+from tallycast.llm.queries import packing_manifest, read_corpus_table, tokenizer_file
 from tallycast.llm.substrings import remove_repeated_passages
+from tallycast.sources.tables import table_path
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the documents' own ``lang`` values rejects, such as null texts."""
+    """Drop what a model of the documents' own ``lang`` values rejects, such as null texts.
+
+    Each row is judged alone by its text, so repeated rows fare alike and null ids or ``lang`` stay.
+    """
     named = identify_language(_beside_rows(docs), fit_language_model(docs))
     return named.where(~F.col("rejected")).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of exact and near copies: that with the least id."""
+    """Keep one row of each class of exact and near copies: that with the least id.
+
+    Repeated rows become one, null and blank texts are copies of each other, and null ids rank last.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document holds, and drop documents left wordless.
 
-    ``n_chars`` follows the new text. A document that loses nothing stays exactly as it was.
+    ``n_chars`` follows the new text. A document that loses nothing stays exactly as it was, as do
+    those with a null id or text. Rows with one id, repeated ones too, take nothing from each other.
     """
     cleaned = remove_repeated_passages(_beside_rows(docs))
     shortened = F.col("row").withField("text", F.col("kept_text"))
@@ -44,13 +54,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a window of a ``benchmark`` item; null texts hold none."""
+    """Drop every document that holds a window of a ``benchmark`` item; null texts hold none.
+
+    Each row is judged alone by its text, so repeated rows fare alike and null ids stay.
+    """
     found = find_contamination(_beside_rows(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return found.where(F.col("n_hit") == 0).select("row.*")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 2048 tokens."""
+    """One row per piece of a document, with its place in a sequence of 2048 tokens.
+
+    A null text is its end id alone, a long one has many pieces, and repeated rows and null ids get
+    places of their own. Further columns are left out.
+    """
     return packing_manifest(docs)
 
 
@@ -63,15 +80,36 @@ STAGES = [
 ]
 
 
-@keeps_only_result
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+@releases_scratch
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the packed pieces.
+
+    It publishes the cleaned ``documents`` and, beside them, these ``pieces``, which is all that
+    ``training_sequences`` needs.
+
+    Args:
+        output: a new folder for both tables; by default, one below ``spark.checkpoint.dir``.
+    """
+    output = output or output_folder(spark, "corpus")
+    *early_filters, last_filter, pack = (stage for _, stage in STAGES)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in early_filters:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
+    for name, stage in (("documents", last_filter), ("pieces", pack)):
+        stage(spark, docs, sf_dir).write.parquet(table_path(output, name))
+        docs = read_corpus_table(spark, output, name)
     return docs
 
 
+def training_sequences(spark: SparkSession, output: str) -> DataFrame:
+    """The token ids of every sequence, from what ``run`` has published in a folder."""
+    cut = cut_into_pieces(read_corpus_table(spark, output, "documents"), tokenizer_file())
+    piece = F.struct("doc_id", "piece", "length", "ids_crc32").cast("string").alias("which")
+    ids = cut.withColumn("ids_crc32", F.crc32("ids")).select(piece, "ids").dropDuplicates(["which"])
+    placed = read_corpus_table(spark, output, "pieces").select("*", piece)
+    return assemble_sequences(placed.join(ids, "which"))
+
+
 def _beside_rows(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the whole ``row``, which their columns cannot replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
