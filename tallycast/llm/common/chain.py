@@ -11,6 +11,8 @@ import numpy as np
 from tallycast.llm.common.arrays import owners
 from tallycast.llm.common.fitting import log_softmax, minimise
 
+_MOST_STEPS = 256
+
 
 @dataclass(frozen=True)
 class ChainField:
@@ -49,18 +51,32 @@ class ChainField:
 
     def marginals(self, logits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each item's chance of the label true, by the forward-backward algorithm."""
-        scores, steps = _both_labels(logits), _steps(bounds)
-        both = self._forward(scores, steps, np.logaddexp) + self._backward(scores, steps)
-        return np.exp(log_softmax(both))[:, 1]
+        scores, mirrored = _both_labels(logits), ChainField(self.weights, self.transitions.T)
+        forward = self._totals(scores, bounds, np.logaddexp)
+        backward = mirrored._totals(scores[::-1], bounds[-1] - bounds[::-1], np.logaddexp)[::-1]
+        return np.exp(log_softmax(forward + backward - scores))[:, 1]
 
     def decode(self, logits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The likeliest labels of each sequence, by the Viterbi algorithm. Ties give false."""
-        steps = _steps(bounds)
-        best = self._forward(_both_labels(logits), steps, np.maximum)
-        labels = best.argmax(axis=1)
-        for items in reversed(steps):
-            labels[items - 1] = (best[items - 1] + self.transitions.T[labels[items]]).argmax(axis=1)
-        return labels.astype(bool)
+        best = self._totals(_both_labels(logits), bounds, np.maximum)
+        # Each item's label, should the next one be false or true; a last item has no next one.
+        pointers = (best[:, :, None] + self.transitions).argmax(axis=1)
+        last = bounds[1:][np.diff(bounds) > 0] - 1
+        pointers[last] = best[last].argmax(axis=1)[:, None]
+        reach = 1
+        while (pointers[:, 0] != pointers[:, 1]).any():
+            pointers[:-reach] = np.take_along_axis(pointers[:-reach], pointers[reach:], axis=1)
+            reach *= 2
+        return pointers[:, 0].astype(bool)
+
+    def _totals(self, scores: np.ndarray, bounds: np.ndarray, merge: np.ufunc) -> np.ndarray:
+        """The forward pass. Short sequences go in step; a long one is halved again and again."""
+        totals = self._forward(scores, _steps(bounds, _MOST_STEPS), merge)
+        for start, end in np.column_stack([bounds[:-1], bounds[1:]])[np.diff(bounds) > _MOST_STEPS]:
+            moves = scores[start:end, None, :] + self.transitions
+            moves[0] = scores[start]
+            totals[start:end] = _running_products(moves, merge)[:, 0]
+        return totals
 
     def _forward(self, scores: np.ndarray, steps: list[np.ndarray], merge: np.ufunc) -> np.ndarray:
         totals = scores.copy()
@@ -81,7 +97,20 @@ def _both_labels(logits: np.ndarray) -> np.ndarray:
     return np.column_stack([np.zeros(len(logits)), logits])
 
 
-def _steps(bounds: np.ndarray) -> list[np.ndarray]:
+def _steps(bounds: np.ndarray, most: int | None = None) -> list[np.ndarray]:
     """The rows that come second in their sequence, those that come third, and so on."""
     places = np.arange(bounds[-1]) - bounds[owners(bounds)]
-    return np.split(np.argsort(places, kind="stable"), np.cumsum(np.bincount(places)))[1:-1]
+    return np.split(np.argsort(places, kind="stable"), np.cumsum(np.bincount(places))[:most])[1:-1]
+
+
+def _running_products(moves: np.ndarray, merge: np.ufunc) -> np.ndarray:
+    """For each of the 2 x 2 ``moves``, the merged scores of all paths through those up to it."""
+
+    def then(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return merge(first[:, :, :1] + second[:, :1, :], first[:, :, 1:] + second[:, 1:, :])
+
+    products = moves.copy()
+    if len(moves) > 1:
+        products[1::2] = _running_products(then(moves[:-1:2], moves[1::2]), merge)
+        products[2::2] = then(products[1:-1:2], moves[2::2])
+    return products

@@ -129,7 +129,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     ``line_scores`` has each line's chance of being good, in text order. A null or empty text is
     one empty line with a good share of 0, and gets the score of that share. Repeated rows get
-    equal results, and an empty table stays empty.
+    equal results, and an empty table stays empty. The added columns replace any of the same name.
+    Time and memory grow in proportion to a text's length, however many lines it has.
     """
     schema = "score double, good_share double, line_scores array<double>"
     return annotate(docs, model.predict, schema, whole_text())

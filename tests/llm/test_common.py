@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallycast.llm.common import chain
 from tallycast.llm.common.arrays import bounds_of
 from tallycast.llm.common.buckets import TILE, compare_in_tiles, seat_in_tiles, shared_buckets
 from tallycast.llm.common.chain import ChainField
@@ -52,6 +53,17 @@ def test_the_chain_agrees_with_listing_every_labelling():
     assert field.decode(features @ field.weights, bounds).tolist() == best
 
 
+def test_a_long_chain_takes_few_steps_to_the_same_results(monkeypatch):
+    random, bounds = np.random.default_rng(2), bounds_of([5, 3001, 0, 257, 256, 1])
+    field = ChainField(np.zeros(0), random.normal(size=(2, 2)) * 2)
+    logits = random.normal(size=bounds[-1])
+    assert len(chain._steps(bounds, chain._MOST_STEPS)) < 256
+    marginals, labels = field.marginals(logits, bounds), field.decode(logits, bounds)
+    monkeypatch.setattr(chain, "_MOST_STEPS", 10**6)
+    assert field.marginals(logits, bounds) == pytest.approx(marginals)
+    assert np.array_equal(field.decode(logits, bounds), labels)
+
+
 def test_the_chain_learns_that_neighbours_agree():
     random = np.random.default_rng(1)
     labels = np.repeat(random.random(300) < 0.5, 10)
