@@ -2,12 +2,31 @@
 
 from collections import deque
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
+@dataclass(frozen=True)
+class Indicators:
+    """A sparse matrix with ones at ``rows`` and ``columns``, for products with vectors."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    # NumPy then leaves ``vector @ matrix`` to this class.
+    __array_ufunc__ = None
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, weights[self.columns], self.shape[0])
+
+    def __rmatmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, weights[self.rows], self.shape[1])
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 

@@ -3,9 +3,12 @@
 import re
 from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from tallycast.llm.extraction.cues import Cue, cue_of
+
 # HTML elements that start a new line, that have no content, and whose content is never prose.
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -26,7 +29,7 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_NAMING_ATTRIBUTES = ("class", "role", "itemprop")
 # An ARIA label of more words is a title rather than the name of a part of the page.
 _LONGEST_LABEL = 2
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -34,21 +37,44 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass
 class Element:
-    """``parent`` is a position among the page's elements; ``names`` joins class, id and role."""
+    """``parent`` is a position among the page's elements."""
 
     tag: str
     parent: int
-    names: str = ""
+    cue: Cue | None = None
     unseen: bool = False
 
 
 @dataclass
 class Block:
-    """Text with its white space collapsed, and the outermost element that holds some directly."""
+    """Text with its white space collapsed, and the outermost element that holds some directly.
+
+    An inline element that is named like furniture is also a block of its own, which follows the
+    block around it. Its ``inset`` is its place among that one's ``pieces``.
+    """
 
     text: str
     element: int
     link_share: float
+    pieces: Sequence[str] = ()
+    inset: range | None = None
+
+
+def joined_text(blocks: list[Block], kept: Sequence[bool]) -> str:
+    """A line for each kept block, without those of its insets that are not kept."""
+    lines, pieces = [], []
+    for block, is_kept in zip(blocks, kept):
+        if not block.inset:
+            pieces = list(block.pieces) or [block.text]
+            lines += [pieces] * bool(is_kept)
+        elif not is_kept:
+            pieces[block.inset.start : block.inset.stop] = " " * len(block.inset)
+    collapsed = (line[0] if len(line) == 1 else _collapsed(line) for line in lines)
+    return "\n".join(filter(None, collapsed))
+
+
+def _collapsed(pieces: Sequence[str]) -> str:
+    return " ".join("".join(pieces).split())
 
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
@@ -66,14 +92,20 @@ class _Reader(HTMLParser):
         # The open elements are also listed by tag, so that no step walks a deep stack.
         self._open, self._open_by_tag = [0], defaultdict(list)
         self._pieces, self._holder, self._linked = [], None, 0
+        # For each element, the inline furniture that it lies in; for each of those, its pieces.
+        self._inset_around, self._insets = [0], {}
+        self._follows_custom_element = False
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.handle_data(" ")
-        if _is_block(tag):
+        if tag in _BLOCK_TAGS:
             self._end_block()
             if not self._top().unseen or self._top().tag == "p":
                 self._pop_through("p")
+        # Custom elements flow with the text around them, and only part from each other.
+        if "-" in tag and self._follows_custom_element and not self._open_by_tag["p"]:
+            self._end_block()
         if tag == "a":
             self._pop_through("a")
         if tag in _IMPLIED_ENDS:
@@ -88,15 +120,20 @@ class _Reader(HTMLParser):
         self._pop_through(tag)
 
     def handle_endtag(self, tag):
-        if _is_block(tag):
+        if tag in _BLOCK_TAGS:
             self._end_block()
+        self._follows_custom_element |= "-" in tag
         self._pop_through(tag)
 
     def handle_data(self, data):
         if self._top().unseen:
             return
         self._pieces.append(data)
+        if inset := self._inset_around[self._open[-1]]:
+            first = self._insets[inset].start if inset in self._insets else len(self._pieces) - 1
+            self._insets[inset] = range(first, len(self._pieces))
         if visible := len(data.strip()):
+            self._follows_custom_element = False
             self._holder = min(self._open[-1], self._holder or self._open[-1])
             self._linked += visible if self._open_by_tag["a"] else 0
 
@@ -118,9 +155,11 @@ class _Reader(HTMLParser):
         return max((at for tag in tags for at in self._open_by_tag[tag][-1:]), default=0)
 
     def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
-        names, hidden = _described(attributes) if attributes else ("", False)
-        unseen = self._top().unseen or tag in _UNSEEN_TAGS or hidden
-        self.elements.append(Element(tag, self._open[-1], names, unseen))
+        cue, hidden = _described(tag, attributes)
+        unseen, parent = self._top().unseen or tag in _UNSEEN_TAGS or hidden, self._open[-1]
+        own = len(self.elements) if cue and cue.part != "content" else 0
+        self._inset_around.append(0 if tag in _BLOCK_TAGS else self._inset_around[parent] or own)
+        self.elements.append(Element(tag, parent, cue, unseen))
         self._open.append(len(self.elements) - 1)
         self._open_by_tag[tag].append(self._open[-1])
 
@@ -129,26 +168,29 @@ class _Reader(HTMLParser):
         if not self._open_by_tag[tag]:
             return
         place = bisect_left(self._open, self._open_by_tag[tag][-1])
-        is_inline = not (_is_block(tag) or self.elements[self._open[place]].unseen)
-        ended = slice(place, place + 1 if is_inline else None)
+        ends_all = tag in _BLOCK_TAGS or "-" in tag or self.elements[self._open[place]].unseen
+        ended = slice(place, None if ends_all else place + 1)
         for each in self._open[ended]:
             self._open_by_tag[self.elements[each].tag].pop()
         del self._open[ended]
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self._holder, min(self._linked / len(text), 1)))
-        self._pieces, self._holder, self._linked = [], None, 0
-
-
-def _described(attributes: dict[str, str | None]) -> tuple[str, bool]:
-    """The names that attributes give an element, and whether they hide it."""
+        if text := _collapsed(self._pieces):
+            pieces = self._pieces if self._insets else ()
+            self.blocks.append(Block(text, self._holder, min(self._linked / len(text), 1), pieces))
+            for element, places in self._insets.items():
+                own = _collapsed(pieces[places.start : places.stop])
+                if own not in ("", text):
+                    self.blocks.append(Block(own, element, 0, inset=places))
+        self._pieces, self._holder, self._linked, self._insets = [], None, 0, {}
+
+
+def _described(tag: str, attributes: dict[str, str | None]) -> tuple[Cue | None, bool]:
+    """What an element's tag and attributes announce, and whether they hide it."""
+    if not attributes:
+        return cue_of(tag, "", ""), False
     names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
     if (label := attributes.get("aria-label")) and len(label.split()) <= _LONGEST_LABEL:
         names += f" {label}"
-    style = attributes.get("style") or ""
-    return names, "hidden" in attributes or _HIDING_STYLE.search(style) is not None
-
-
-def _is_block(tag: str) -> bool:
-    return tag in _BLOCK_TAGS or "-" in tag
+    hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+    return cue_of(tag, names, attributes.get("id") or ""), bool(hidden)

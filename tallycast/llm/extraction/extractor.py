@@ -6,7 +6,7 @@ The model has a fixed size, and extraction is one pass over the pages without a
 from array import array
 from difflib import SequenceMatcher
 from functools import cache, partial
-from itertools import compress
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tallycast.llm.common.arrays import bounds_of, owners, segment_sums
 from tallycast.llm.common.chain import ChainField
+from tallycast.llm.common.fitting import Indicators
 from tallycast.llm.common.sampling import SampleBound, first_texts
 from tallycast.llm.common.tables import annotate, whole_text
-from tallycast.llm.extraction.blocks import read_blocks
+from tallycast.llm.extraction.blocks import Block, joined_text, read_blocks
 from tallycast.llm.extraction.features import N_FEATURES, block_traits, feature_numbers
 
 
@@ -33,18 +34,15 @@ def fit_extractor(
         F.col("main_text").alias("label"),
         F.xxhash64("html").alias("draw"),
     )
-    htmls, main_texts = first_texts(pages, sample)
-    texts, numbers, block_bounds = _read_pages(htmls)
-    bounds = bounds_of([len(blocks) for blocks in texts])
-    labels = np.zeros(bounds[-1], bool)
-    for blocks, main_text, first in zip(texts, main_texts, bounds):
-        matcher = SequenceMatcher(None, blocks, main_text.split("\n"), autojunk=False)
-        for start, _, size in matcher.get_matching_blocks():
-            labels[first + start : first + start + size] = True
+    return _fit(*first_texts(pages, sample), ridge)
 
+
+def _fit(htmls: pa.Array, main_texts: list[str], ridge: float) -> ChainField:
+    read, numbers, block_bounds = _read_pages(htmls)
+    bounds = bounds_of([len(blocks) for blocks in read])
+    labels = np.concatenate([np.zeros(0, bool), *map(_labels, read, main_texts)])
     used, columns = np.unique(numbers, return_inverse=True)
-    features = np.zeros((len(labels), len(used)))
-    features[owners(block_bounds), columns] = 1
+    features = Indicators(owners(block_bounds), columns, (len(labels), len(used)))
     field, weights = ChainField.fit(features, labels, bounds, ridge), np.zeros(N_FEATURES)
     weights[used] = field.weights
     return ChainField(weights, field.transitions)
@@ -56,29 +54,45 @@ def extract_main_text(pages: DataFrame, extractor: ChainField) -> DataFrame:
     ``text`` has a line for each block that Viterbi decoding labels as main text, with character
     entities decoded and white space collapsed. ``n_blocks`` counts all visible blocks. A null or
     empty page gives the empty text, and broken or cut-off markup is read as far as it goes.
-    Repeated rows get equal results, and an empty table stays empty.
+    Where keeping a block ties with dropping it, it is dropped. Repeated rows get equal results, the
+    added columns replace any of the same name, and an empty table stays empty. Time and memory
+    grow in proportion to a page's length.
     """
     schema = "text string, n_chars bigint, n_blocks bigint"
     return annotate(pages, partial(_extract, extractor), schema, whole_text("html"))
 
 
-def _read_pages(htmls: pa.Array) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
-    """Each page's block texts, the feature numbers of all blocks, and each block's bounds."""
-    texts, numbers, counts = [], array("i"), []
+def _labels(blocks: list[Block], main_text: str) -> np.ndarray:
+    """Which blocks make up the main text. A block's insets are all in it, or none of them."""
+    lines, labels = main_text.split("\n"), np.zeros(len(blocks), bool)
+    hosts = [place for place, block in enumerate(blocks) if not block.inset]
+    wanted, texts, spans = set(lines), [], []
+    for start, end in pairwise([*hosts, len(blocks)]):
+        is_whole = blocks[start].text in wanted
+        texts.append(joined_text(blocks[start:end], [True] + [is_whole] * (end - start - 1)))
+        spans.append(slice(start, end if is_whole else start + 1))
+    for first, _, size in SequenceMatcher(None, texts, lines, autojunk=False).get_matching_blocks():
+        for span in spans[first : first + size]:
+            labels[span] = True
+    return labels
+
+
+def _read_pages(htmls: pa.Array) -> tuple[list[list[Block]], np.ndarray, np.ndarray]:
+    """Each page's blocks, the feature numbers of all blocks, and each block's bounds in those."""
+    read, numbers, counts = [], array("i"), []
     numbered = cache(feature_numbers)
     for html in htmls.to_pylist():
         elements, blocks = read_blocks(html)
-        texts.append([block.text for block in blocks])
+        read.append(blocks)
         for features in map(numbered, block_traits(elements, blocks)):
             numbers.extend(features)
             counts.append(len(features))
-    return texts, np.asarray(numbers), bounds_of(counts)
+    return read, np.asarray(numbers), bounds_of(counts)
 
 
 def _extract(extractor: ChainField, htmls: pa.Array):
-    texts, numbers, block_bounds = _read_pages(htmls)
-    bounds = bounds_of([len(blocks) for blocks in texts])
+    read, numbers, block_bounds = _read_pages(htmls)
+    bounds = bounds_of([len(blocks) for blocks in read])
     logits = segment_sums(extractor.weights[numbers], block_bounds)
-    labels = np.split(extractor.decode(logits, bounds), bounds[1:-1])
-    main = ["\n".join(compress(blocks, kept)) for blocks, kept in zip(texts, labels)]
+    main = list(map(joined_text, read, np.split(extractor.decode(logits, bounds), bounds[1:-1])))
     return main, [len(text) for text in main], np.diff(bounds)

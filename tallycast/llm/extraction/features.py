@@ -1,4 +1,4 @@
-"""What the extractor knows about a block: its ancestors, its text and its place in the page."""
+"""What the extractor knows about a block: its ancestors, its text, its place and its neighbours."""
 
 import re
 import zlib
@@ -7,9 +7,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from tallycast.llm.extraction.blocks import Block, Element
-from tallycast.llm.extraction.layout import Layout, is_furniture
+from tallycast.llm.extraction.layout import Doubt, Layout, is_furniture
 
-N_FEATURES = 1 << 16
+N_FEATURES = 1 << 18
 
 # Stock phrases of page furniture.
 _STOCK_PHRASE = re.compile(
@@ -23,33 +23,52 @@ class Traits(NamedTuple):
     """All that a block's features depend on. Most blocks share theirs with many others."""
 
     side: str
+    zone: str
     ancestors: frozenset[str]
     cues: frozenset[str]
+    doubt: Doubt | None
     tag: str
     length: int
     links: int
     is_sentence: bool
     is_stock: bool
+    previous: str
+    following: str
 
 
 def block_traits(elements: list[Element], blocks: list[Block]) -> Iterator[Traits]:
-    """The traits of each block. Its ``side`` is the page's core, or before or after that."""
+    """The traits of each block. A neighbour counts by its side, its zone and its last mark."""
     layout = Layout.of(elements, blocks)
-    first = next((place for place, block in enumerate(blocks) if layout.core[block.element]), 0)
+    zones = [_zone(layout, block) for block in blocks]
+    sentences = [block.text[-1] in ".!?" for block in blocks]
+    outlines = ["edge", *map("{} {} {}".format, layout.sides, zones, sentences), "edge"]
     for place, block in enumerate(blocks):
         at, text = block.element, block.text
         yield Traits(
-            side="core" if layout.core[at] else "before" if place < first else "after",
+            side=layout.sides[place],
+            zone=zones[place],
             ancestors=layout.tags[at],
             cues=layout.cues[at],
+            doubt=layout.doubts[at],
             tag=elements[at].tag,
             length=bisect((12, 40, 120, _SHORT_BLOCK), len(text)),
             links=bisect((0.01, 0.4, 0.8), block.link_share),
-            is_sentence=text[-1] in ".!?",
+            is_sentence=sentences[place],
             is_stock=len(text) < _SHORT_BLOCK and _STOCK_PHRASE.search(text.lower()) is not None,
+            previous=outlines[place],
+            following=outlines[place + 2],
         )
 
 
+def _zone(layout: Layout, block: Block) -> str:
+    cues = layout.cues[block.element]
+    if block.inset:
+        return "inset"
+    if is_furniture(cues):
+        return "furniture"
+    return "doubtful" if layout.doubts[block.element] else "content" if cues else "plain"
+
+
 def feature_numbers(traits: Traits) -> list[int]:
     """A block's features, hashed to numbers below ``N_FEATURES``."""
     return sorted({zlib.crc32(name.encode()) % N_FEATURES for name in feature_names(traits)})
@@ -61,8 +80,9 @@ def feature_names(traits: Traits) -> list[str]:
     Text features are paired with the block's zone, because a short line or a link means one thing
     inside an article and another thing outside it.
     """
-    side, cues = traits.side, traits.cues
-    zone = "furniture" if is_furniture(cues) else "content" if cues else "plain"
+    side, zone, cues = traits.side, traits.zone, traits.cues
+    if zone == "inset":
+        return [zone, *(f"inset {cue}" for cue in cues)]
     own = [
         "any",
         f"tag={traits.tag}",
@@ -71,7 +91,7 @@ def feature_names(traits: Traits) -> list[str]:
         f"sentence={traits.is_sentence}",
         f"stock={traits.is_stock}",
     ]
-    return [
+    names = [
         zone,
         side,
         *(f"{side} {zone} {name}" for name in own),
@@ -80,3 +100,9 @@ def feature_names(traits: Traits) -> list[str]:
         *(f"cue {cue}" for cue in cues),
         *(f"{side} {cue} {traits.tag}" for cue in cues),
     ]
+    if zone != "furniture":
+        names += [f"after {traits.previous}", f"before {traits.following}"]
+    if zone == "doubtful":
+        facts = traits.doubt._asdict().items()
+        names += [f"{traits.doubt.reason} {fact}={value}" for fact, value in facts]
+    return names

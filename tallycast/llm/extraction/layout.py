@@ -1,70 +1,72 @@
 """What a page's markup says about its parts. These are hints; the trained field weighs them."""
 
-import re
-from collections.abc import Iterator
+from bisect import bisect
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from tallycast.llm.extraction.blocks import Block, Element
+from tallycast.llm.extraction.cues import EVERYDAY_WORDS, TAG_CUES, WHOLE_PAGE, heading_cue
 
-# The tags, and the words in class names, ids and roles, that announce each part of a page.
-_TAG_CUES = {
-    "article": "content", "main": "content", "nav": "menu", "menu": "menu", "header": "header",
-    "footer": "footer", "aside": "aside", "dialog": "notice", "form": "form",
-}
-_NAME_CUES = {
-    "comments": "comentario comentarios comment commentaire commentaires commentlist comments "
-    "discussion disqus kommentar kommentare replies reply respond responses",
-    "advert": "ad adbox ads adsbygoogle adslot adunit adv advert advertisement advertising adverts "
-    "anzeige promo publicidad publicite sponsor sponsored werbung",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
-    "form": "form login newsletter search signup subscribe subscription",
-    "aside": "aside complementary popular rail recommended related share sharing side sidebar "
-    "social tags teaser trending widget widgets",
-    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination "
-    "skip toolbar",
-    "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "credits": "author byline dateline meta",
-    "header": "banner head header logo masthead topbar",
-    "content": "article artikel body contenido content contenu entry inhalt main post story text",
-}
-_CUE_WORDS = {cue: frozenset(words.split()) for cue, words in _NAME_CUES.items()}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# The ends of names that are often written as one word, like "pagefooter".
-_LAST_PART = re.compile(r"(?=(?:comments|content|footer|menu|nav|sidebar|widget)\b)")
-# Names like "has-sidebar" or "margin-bottom" describe an element without saying what it is.
-_MODIFIER = re.compile(
-    r"\b(?:align|border|category|has|margin|no|padding|tag|text|with|without)[-_]\S*"
-)
 # Ancestors that tell something by themselves.
-_TELLING_TAGS = frozenset([*_TAG_CUES, "blockquote", "figure", "ol", "table", "ul"])
-_WHOLE_PAGE = ("", "html", "body")
+_TELLING_TAGS = frozenset([*TAG_CUES, "blockquote", "figure", "ol", "table", "ul"])
 _CONTAINERS = ("article", "main", "div", "section", "td", "body")
 _SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 
 
+class Doubt(NamedTuple):
+    """Why an element that is named like furniture may be part of the article, and what it holds.
+
+    It may be ``contested`` by another of its names, be an ``anchor`` whose id is an everyday word,
+    or be ``all there is`` in announced content. ``depth`` is how far below it most prose lies.
+    """
+
+    reason: str
+    part: str
+    source: str
+    qualified: bool
+    tag: str
+    in_content: bool
+    is_in_own_heading: bool
+    depth: int
+    links: int
+    outweighs_open_prose: bool
+
+
 @dataclass(frozen=True)
 class Layout:
-    """Per element: the telling ``tags`` and the ``cues`` of it and its ancestors.
+    """Per element: the telling ``tags`` and firm ``cues`` above it, and the nearest of ``doubts``.
 
-    ``core`` marks the elements that lie in the page's likeliest article.
+    Per block, ``sides`` says where it lies from the page's likeliest article: ``before`` it, in
+    its ``lead`` from a headline outside, in its ``core``, in a ``sequel`` that is built alike, or
+    ``after`` it.
     """
 
     tags: list[frozenset[str]]
     cues: list[frozenset[str]]
-    core: list[bool]
+    doubts: list[Doubt | None]
+    sides: list[str]
 
     @classmethod
     def of(cls, elements: list[Element], blocks: list[Block]) -> "Layout":
         page = _Page(elements, blocks)
-        cues = [_own_cue(element) for element in elements]
+        cues = [element.cue and element.cue.part for element in elements]
         tags = [element.tag if element.tag in _TELLING_TAGS else None for element in elements]
+        for at in page.counted_replies():
+            cues[at] = "comments"
         for at in page.wrappers(cues):
             if cues[at] != "content":
                 cues[at] = tags[at] = None
         for at in page.lesser_articles(cues):
             cues[at] = "aside"
+        doubted, doubts = dict(page.doubts(cues)), [None]
+        for at, element in enumerate(elements[1:], 1):
+            doubts.append(doubted.get(at) or doubts[element.parent])
+        for at, doubt in doubted.items():
+            cues[at] = "content" if doubt.reason == "contested" else None
         inherited = page.inherited(cues)
-        return cls(page.inherited(tags), inherited, page.core(inherited))
+        return cls(page.inherited(tags), inherited, doubts, page.sides(inherited, doubts))
 
 
 def is_furniture(cues: frozenset[str]) -> bool:
@@ -72,19 +74,8 @@ def is_furniture(cues: frozenset[str]) -> bool:
     return bool(cues - {"content"})
 
 
-def _own_cue(element: Element) -> str | None:
-    by_tag = _TAG_CUES.get(element.tag)
-    custom_tag = element.tag if "-" in element.tag else ""
-    is_named = bool(element.names or custom_tag) and element.tag not in _WHOLE_PAGE
-    if by_tag not in (None, "content") or not is_named:
-        return by_tag
-    names = _LAST_PART.sub(" ", _MODIFIER.sub("", f"{element.names} {custom_tag}"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    return next((cue for cue, known in _CUE_WORDS.items() if words & known), by_tag)
-
-
 def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
+    return 0 if block.inset else len(block.text) * (1 - block.link_share)
 
 
 class _Page:
@@ -113,7 +104,7 @@ class _Page:
         large = [at for at in headed if sizes[at] > sizes[0] / 2 and counts[at] > counts[0] / 2]
         prose = self._totals(map(_prose, self._blocks))
         announced = [
-            at for at in headed if "content" in (cues[at], _TAG_CUES.get(self._elements[at].tag))
+            at for at in headed if "content" in (cues[at], TAG_CUES.get(self._elements[at].tag))
         ]
         best = max(reversed(announced), key=prose.__getitem__, default=0)
         return large + (self._lineage(best) if prose[best] > self._open_prose(cues)[0] else [])
@@ -143,14 +134,94 @@ class _Page:
         parents = {self._elements[at].parent for at in lesser}
         return [*lesser, *(at for at in parents if others[at] == subheadings[at] == 1)]
 
-    def core(self, cues: list[frozenset[str]]) -> list[bool]:
+    def counted_replies(self) -> list[int]:
+        """A heading like "12 Comments", or the wrapper that it has to itself, and what follows."""
+        elements, opened = self._elements, {}
+        for block in self._blocks:
+            if elements[block.element].tag in _SUBHEADINGS and heading_cue(block.text):
+                at = block.element
+                while elements[at].parent and self._n_blocks[elements[at].parent] == 1:
+                    at = elements[at].parent
+                opened.setdefault(elements[at].parent, at)
+        return [at for at, each in enumerate(elements) if at >= opened.get(each.parent, at + 1)]
+
+    def doubts(self, cues: list[str | None]) -> Iterator[tuple[int, Doubt]]:
+        """The elements whose cue for furniture may mislead."""
+        elements, blocks = self._elements, self._blocks
+        loose = {
+            at: cue
+            for at, element in enumerate(elements)
+            if (cue := element.cue) and cue.part == cues[at] != "content"
+            if cue.contested or cue.word in EVERYDAY_WORDS
+        }
+        if not loose:
+            return
+        above = self.inherited(cues)
+        running = [_prose(block) * (elements[block.element].tag[0] != "h") for block in blocks]
+        prose, sizes = self._totals(running), self._totals(len(block.text) for block in blocks)
+        unlinked = self._totals(map(_prose, blocks))
+        is_open = [above[block.element] == {"content"} for block in blocks]
+        open_prose = sum(size for size, counts in zip(running, is_open) if counts)
+        by_word = Counter()
+        for at, cue in loose.items():
+            by_word[cue.word] += prose[at] * (above[elements[at].parent] == {"content"})
+        chief_word = max(by_word, key=by_word.get)
+        depths, openings = self._prose_depths(running, prose), self._opening_headings()
+
+        for at, cue in loose.items():
+            in_content = "content" in above[elements[at].parent]
+            reasons = {
+                "contested": cue.contested and cue.part != "comments" and prose[at] > open_prose,
+                "all there is": in_content and not open_prose and cue.word == chief_word,
+                "anchor": cue.source == "id" and cue.word in EVERYDAY_WORDS,
+            }
+            if sizes[at] and any(reasons.values()):
+                tag = "heading" if elements[at].tag in _SUBHEADINGS else elements[at].tag
+                yield at, Doubt(
+                    max(reasons, key=reasons.get),
+                    cue.part,
+                    cue.source,
+                    cue.qualified,
+                    tag,
+                    in_content,
+                    is_in_own_heading=cue.word in openings[at].lower(),
+                    depth=bisect((1.5, 2.5), depths[at]),
+                    links=bisect((0.1, 0.4), 1 - unlinked[at] / sizes[at]),
+                    outweighs_open_prose=prose[at] > open_prose,
+                )
+
+    def sides(self, cues: list[frozenset[str]], doubts: list[Doubt | None]) -> list[str]:
+        """Where each block lies from the core."""
+        elements, blocks = self._elements, self._blocks
+        is_shut = [is_furniture(cues[block.element]) for block in blocks]
+        is_anchored = [getattr(doubts[block.element], "reason", "") == "anchor" for block in blocks]
+        core = self._core(cues, map(max, is_shut, is_anchored))
+        inside = [place for place, block in enumerate(blocks) if core[block.element]]
+        if not inside:
+            return ["after"] * len(blocks)
+        first, end = inside[0], inside[-1] + 1
+        sides = ["before"] * first + ["core"] * (end - first) + ["after"] * (len(blocks) - end)
+
+        headlines = [n for n in range(end) if elements[blocks[n].element].tag == "h1"]
+        if headlines and headlines[-1] < first and not is_shut[headlines[-1]]:
+            sides[headlines[-1] : first] = ["lead"] * (first - headlines[-1])
+        paths = self._container_paths()
+        usual = {paths[blocks[place].element] for place in inside if not is_shut[place]}
+        for place in range(end, len(blocks)):
+            if not is_shut[place]:
+                if paths[blocks[place].element] not in usual:
+                    break
+                sides[place] = "sequel"
+        return sides
+
+    def _core(self, cues: list[frozenset[str]], is_ignored: Iterable[bool]) -> list[bool]:
         """Which elements lie in the one whose children hold most prose.
 
         That is widened to an ``article`` around it, or to the wrapper that adds its headline.
         Prose in announced content goes before all other prose.
         """
         elements, blocks, headlines = self._elements, self._blocks, self._headlines
-        prose = [0 if is_furniture(cues[block.element]) else _prose(block) for block in blocks]
+        prose = [0 if ignored else _prose(block) for block, ignored in zip(blocks, is_ignored)]
         announced = [size * bool(cues[block.element]) for block, size in zip(blocks, prose)]
         merit = [0.0] * len(elements)
         for block, size in zip(blocks, announced if any(announced) else prose):
@@ -159,13 +230,40 @@ class _Page:
         best = max(range(len(elements)), key=lambda at: merit[at] * (3 if headlines[at] else 1))
 
         lineage = self._lineage(best)
-        headed = [at for at in lineage[:3] if headlines[at] and elements[at].tag not in _WHOLE_PAGE]
+        headed = [at for at in lineage[:3] if headlines[at] and elements[at].tag not in WHOLE_PAGE]
         root = next((at for at in lineage if elements[at].tag == "article"), (*headed, best)[0])
         inside = [root == 0]
         for at, element in enumerate(elements[1:], 1):
             inside.append(at == root or inside[element.parent])
         return inside
 
+    def _container_paths(self) -> list[int]:
+        """For each element, a number for the sequence of containers that it lies in."""
+        numbers, paths = {}, [0]
+        for element in self._elements[1:]:
+            outer, is_container = paths[element.parent], element.tag in _CONTAINERS
+            step = outer, element.tag
+            paths.append(numbers.setdefault(step, len(numbers) + 1) if is_container else outer)
+        return paths
+
+    def _prose_depths(self, sizes: list[float], totals: list[float]) -> list[float]:
+        """For each element, how many levels below it its prose lies on average."""
+        levels = [0]
+        for element in self._elements[1:]:
+            levels.append(levels[element.parent] + 1)
+        deep = self._totals(size * levels[each.element] for each, size in zip(self._blocks, sizes))
+        return [weight / (total or 1) - level for weight, total, level in zip(deep, totals, levels)]
+
+    def _opening_headings(self) -> list[str]:
+        """For each element, the text of its first block if that is a subheading."""
+        found: list[str | None] = [None] * len(self._elements)
+        for block in self._blocks:
+            at = block.element
+            heading = block.text * (self._elements[at].tag in _SUBHEADINGS)
+            while found[at] is None:
+                found[at], at = heading, self._elements[at].parent
+        return [heading or "" for heading in found]
+
     def _open_prose(self, cues: list[str | None]) -> list[float]:
         """For each element, the prose below it that lies in no furniture."""
         hidden = [is_furniture(each) for each in self.inherited(cues)]
@@ -178,7 +276,7 @@ class _Page:
             lineage.append(self._elements[lineage[-1]].parent)
         return lineage
 
-    def _totals(self, values: Iterator[float]) -> list[float]:
+    def _totals(self, values: Iterable[float]) -> list[float]:
         """For each element, the sum of the values of all blocks below it."""
         totals = [0.0] * len(self._elements)
         for block, value in zip(self._blocks, values):

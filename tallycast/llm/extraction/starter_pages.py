@@ -2,7 +2,8 @@
 
 They are composed at random from the common ways of laying out an article: semantic tags, named
 containers, and containers whose names say nothing. Their words are made up, and furniture is as
-wordy as the article, so that a model learns structure and not a language.
+wordy as the article, so that a model learns structure and not a language. Names also mislead, as
+they do on the web: sections are called like furniture, and page builders wrap all in widgets.
 """
 
 import random
@@ -11,6 +12,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.core.frames import local_table
+from tallycast.llm.extraction.cues import EVERYDAY_WORDS
 
 # For each part of a page, its semantic tag and some usual class names.
 _PARTS = {
@@ -27,6 +29,9 @@ _PARTS = {
     "article": ("article", "post", "article", "story", "entry"),
     "body": (None, "entry-content", "article-body", "post-text"),
 }
+# Classes that say in which state an article's body is, or that it is built of widgets.
+_STATES = ("paywall", "subscription-only", "ad-free", "share-enabled", "popular")
+_WIDGETS = ("builder-widget", "widget widget-text", "side-by-side")
 _PASSAGE_TAGS = ("h2", "h3", "h4", "ul", "ol", "table", "blockquote", "figure", "pre", "div")
 _STOCK_LINES = (
     "We use cookies.", "Subscribe", "Advertisement", "Read more", "Share this", "Reply",
@@ -34,7 +39,7 @@ _STOCK_LINES = (
 )
 
 
-def starter_pages(spark: SparkSession, n_pages: int = 700, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, n_pages: int = 1000, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and ``main_text`` for ``fit_extractor``."""
     chance = random.Random(seed)
     pages = [_Composer(chance).page() for _ in range(n_pages)]
@@ -44,7 +49,7 @@ def starter_pages(spark: SparkSession, n_pages: int = 700, seed: int = 0) -> Dat
 class _Composer:
     def __init__(self, chance: random.Random):
         self._chance = chance
-        self._style = chance.choice(["semantic", "semantic", "named", "named", "bare"])
+        self._style = chance.choice(["semantic", "semantic", "named", "named", "bare", "bare"])
         self._main_lines: list[str] = []
 
     def page(self) -> dict[str, str]:
@@ -80,6 +85,9 @@ class _Composer:
         if self._style == "semantic" and tag:
             return f"<{tag}>{inner}</{tag}>"
         name = "" if self._style == "bare" else self._chance.choice(names)
+        if name and self._often(0.3):
+            box = self._chance.choice(["div", "div", "section"])
+            return f'<{box} id="{name}">{inner}</{box}>'
         return f'<div class="{name}">{inner}</div>'
 
     def _link(self, most: int = 3) -> str:
@@ -129,16 +137,28 @@ class _Composer:
         return self._part("aside", self._some(self._heading) + inner)
 
     def _comments(self) -> str:
+        is_counted = self._often(0.4)
+
         def comment() -> str:
-            text = self._words(25) if self._style == "bare" else self._prose()
+            text = self._words(25) if self._style == "bare" and not is_counted else self._prose()
             said = self._part("body", f"<p>{text}</p>") if self._often(0.3) else f"<p>{text}</p>"
             return self._item(f"<b>{self._words(2)}</b>" * self._often(0.7) + said)
 
-        return self._part("comments", self._some(self._heading) + self._many(comment, 4))
+        heading = self._some(self._heading) if self._often(0.7) else "<h2>Discussion</h2>"
+        if is_counted:
+            return self._part("comments", "<h3>9 replies</h3>" + self._many(comment, 9))
+        return self._part("comments", heading + comment() + self._many(comment, 3))
 
     def _kept(self, tag: str, text: str) -> str:
         self._main_lines.append(text)
-        if self._often(0.12):
+        first, *others = text.split(" ", 2)
+        if len(others) == 2 and self._often(0.05):
+            name = self._chance.choice(_PARTS[self._chance.choice(["advert", "form"])][1:])
+            text = f'{first} <span class="{name}">{self._words(8)}</span> {" ".join(others)}'
+        elif len(others) == 2 and self._often(0.05):
+            name = self._chance.choice(["author", "related-link", "alert", "code-comment", "legal"])
+            text = f'{first} <span class="{name}">{others[0]}</span> {others[1]}'
+        elif self._often(0.12):
             cut = self._chance.randrange(len(text))
             text = f'{text[:cut]}<a href="/">{text[cut : cut + 40]}</a>{text[cut + 40 :]}'
         return f"<{tag}>{text}</{tag}>"
@@ -162,18 +182,56 @@ class _Composer:
         if self._style == "bare":
             lead = self._kept("p", f"{self._words(60)} {self._words(60)}.")
             return lead + self._many(self._passage, 4)
+        if self._often(0.2):
+            return self._anchored_section() + self._some(self._anchored_furniture, share=0.3)
         passages = self._many(self._passage, 4)
         passages = f"<section>{passages}</section>" if self._often(0.15) else passages
         inserts = self._some(self._advert, self._aside, self._form, self._notice, share=0.06)
         return passages + inserts
 
+    def _anchored_section(self) -> str:
+        """A section whose id names its subject, and happens to hold a word for furniture."""
+        title = [self._chance.choice(sorted(EVERYDAY_WORDS))] + [self._words(1)] * self._often(0.6)
+        anchor, box = "-".join(title), self._chance.choice(["section", "section", "div", "h2"])
+        title = title if self._often(0.7) else [self._words(4)]
+        heading = self._kept("h2", " ".join(title)) if box != "section" or self._often(0.7) else ""
+        passages = self._many(self._passage, 3)
+        if box == "h2":
+            return heading.replace("<h2>", f'<h2 id="{anchor}">') + passages
+        return f'<{box} id="{anchor}">{heading}{passages}</{box}>'
+
+    def _anchored_furniture(self) -> str:
+        """Links or readers' remarks under just such an id and title."""
+
+        def remark() -> str:
+            return f"<div><b>{self._words(2)}</b><p>{self._prose()}</p></div>"
+
+        if self._often(0.5):
+            title = self._chance.choice(["related", "share", "social", "tags", "popular", "menu"])
+            inner = self._links(8)
+        else:
+            title, inner = self._chance.choice(["discussion", "responses"]), self._many(remark, 4)
+        box, heading = self._chance.choice(["section", "div"]), f"<h2>{title}</h2>"
+        return f'<{box} id="{title}">{heading * self._often(0.7)}{inner}</{box}>'
+
     def _article(self) -> str:
         is_marked = self._style != "bare"
         headline = self._words(10) + "." * self._often(0.2)
         head = self._kept("h1", headline) if self._often(0.9) else ""
         head += self._part("credits", self._blurb()) * (is_marked and self._often(0.3))
         head = self._part("header", head) if is_marked and self._often(0.25) else head
+        if not is_marked and self._often(0.4):
+            parts = [head, *(self._section() for _ in range(self._chance.randint(2, 3)))]
+            parts[:2] = ["".join(parts[:2])] if self._often(0.4) else parts[:2]
+            return "".join(f"<div>{part}</div>" for part in parts)
+        if is_marked and self._often(0.1):
+            name, parts = self._chance.choice(_WIDGETS), [head, self._passage(), self._passage()]
+            return self._part("article", "".join(f'<div class="{name}">{p}</div>' for p in parts))
         body = self._many(self._section, 3)
-        body = self._part("body", body) if self._often(0.4) else body
+        if is_marked and self._often(0.1):
+            body = f'<div class="entry-content {self._chance.choice(_STATES)}">{body}</div>'
+        elif self._often(0.4):
+            body = self._part("body", body)
         tail = self._some(self._aside, self._footer, self._comments, share=0.15 * is_marked)
+        tail += self._some(self._anchored_furniture, share=0.15 * is_marked)
         return self._part("article", head + body + tail)

@@ -52,6 +52,28 @@ LAYOUTS = {
         <p class="margin-bottom">{FIRST}</p><p class="border-bottom">{SECOND}</p></div>""",
     "german_names": f"""<div id=inhalt>{BODY}<div class=werbung>{REMARK}</div>
         <div id=kommentare><p>{REMARK}</p></div></div>""",
+    "page_builder": f"""<nav>{MENU}</nav><main><div class="elementor-widget-container">
+        <h1>Flood</h1></div><div class="elementor-widget-container"><p>{FIRST}</p><p>{SECOND}</p>
+        </div></main><div class=widget><p>{REMARK}</p></div>""",
+    "body_with_a_state": f"""<article><h1>Flood</h1><div class="article-body paywall">
+        <p>{FIRST}</p><p>{SECOND}</p></div><div class=paywall>Subscribe now.</div></article>""",
+    "spread_over_siblings": f"""<div class=q1>{MENU}</div><div class=q2><h1>Flood</h1></div>
+        <div class=q3><p>{FIRST}</p></div><div class=q4><p>{SECOND}</p></div>
+        <div class=q5>&copy; The Herald</div>""",
+    "counted_comments": f"""<div>{BODY}</div>
+        <div><h3>12 Comments</h3>{f"<p>{REMARK}</p>" * 12}</div>""",
+    "advert_in_a_paragraph": f"""<article><h1>Flood</h1><p>{FIRST[:15]}<span class="advert">Buy
+        <b>boots</b>!</span> {FIRST[15:]}</p><p>{SECOND}</p></article>""",
+    "named_and_custom_inline_elements": f"""<article><h1>Flood</h1><p>{FIRST}</p>
+        <p><span class=author>Engineers</span>{SECOND[9:38]}<relative-time>Friday</relative-time>\
+{SECOND[44:]}</p></article>""",
+}
+# Sections of an article whose ids sound like furniture.
+SECTIONS = {
+    "Discussion": '<section id="discussion"><h2>{}</h2><p>{}</p></section>',
+    "Side effects": '<section id="side-effects"><h2>{}</h2><p>{}</p></section>',
+    "What it means": '<section id="social-impact"><h2>{}</h2><p>{}</p></section>',
+    "Related work": '<h2 id="related-work">{}</h2><p>{}</p>',
 }
 
 
@@ -70,6 +92,17 @@ def test_the_article_is_found_in_every_layout(spark, extractor):
     assert found == dict.fromkeys(LAYOUTS, STORY)
 
 
+def test_a_section_is_told_from_furniture_of_the_same_name(spark, extractor):
+    remark = f"<div><b>Ann</b><p>{REMARK}</p></div>"
+    furniture = f"""<section id=discussion><h2>Discussion</h2>{remark * 3}</section>
+        <div id=related><h2>Related</h2>{MENU}</div>"""
+    pages = [
+        f"<article>{BODY}{section.format(title, FIRST)}</article>{furniture}"
+        for title, section in SECTIONS.items()
+    ]
+    assert extracted(spark, extractor, pages) == [f"{STORY}\n{name}\n{FIRST}" for name in SECTIONS]
+
+
 def test_held_out_pages_are_mostly_extracted_exactly(spark, extractor):
     rows = extract_main_text(starter_pages(spark, 200, seed=99), extractor).collect()
     assert sum(row.text == row.main_text for row in rows) >= 185
