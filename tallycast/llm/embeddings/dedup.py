@@ -33,6 +33,7 @@ def link_embeddings(
     recall: float = 0.98,
     block_rows: int = 128,
     seed: int = 0,
+    sample_rows: int = 2000,
 ) -> DataFrame:
     """For each ``embedding``: its ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -49,6 +50,7 @@ def link_embeddings(
         recall: the chance of finding a pair right at the threshold, at any table size. Closer
             pairs are found more surely.
         block_rows: the size of the blocks that a crowded filter is cut into; it changes no result.
+        sample_rows: the most vectors from which their shared direction is estimated.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
@@ -61,9 +63,7 @@ def link_embeddings(
     )
     keyed, unusable = rows.where(F.isnotnull("key")), rows.where(F.isnull("key"))
 
-    lengths = keyed.groupBy(F.size("vector")).count().where(F.col("count") > 1).collect()
-    filters = {size: CapFilters.design(size, n, threshold, recall, seed) for size, n in lengths}
-    decode = partial(_decode, filters)
+    decode = partial(_decode, _design(keyed, threshold, recall, seed, sample_rows))
     nodes = distinct_nodes(keyed, "vector")
     nodes = store(annotate(nodes, decode, "buckets array<bigint>", F.col("vector")))
     findings = store(_findings(nodes, threshold, block_rows))
@@ -79,6 +79,22 @@ def link_embeddings(
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _design(
+    vectors: DataFrame, threshold: float, recall: float, seed: int, sample_rows: int
+) -> dict[int, CapFilters]:
+    """Filters for each bit length of the vectors' lengths, so there are never many of them."""
+    length = F.size("vector")
+    sized = vectors.withColumn("bits", F.length(F.bin(length)))
+    classes = sized.groupBy("bits").agg(F.max(length), F.count("*").alias("n")).where("n > 1")
+    filters = {}
+    for bits, width, n_vectors in classes.collect():
+        drawn = sized.where(F.col("bits") == bits).orderBy(F.xxhash64("id", "key"))
+        sample = drawn.select("vector").limit(sample_rows).toArrow()["vector"].combine_chunks()
+        padded = _matrix(sample, width)
+        filters[bits] = CapFilters.design(width, n_vectors, threshold, recall, seed, padded)
+    return filters
+
+
 def _findings(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Rows of a ``node``, a number of rows ``n_linked`` to it, and a node that it ``joins``."""
     suspects = shared_buckets(nodes).join(nodes.select("node", "copies", "vector"), "node")
@@ -100,11 +116,11 @@ def _findings(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     return across.union(within)
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
+def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     """The vectors as rows, padded with zeros."""
     values, bounds = from_lists(vectors)
     row, lengths = owners(bounds), np.diff(bounds)
-    matrix = np.zeros((len(lengths), lengths.max()))
+    matrix = np.zeros((len(lengths), width or lengths.max()))
     matrix[row, np.arange(len(values)) - bounds[row]] = values
     return matrix
 
@@ -112,13 +128,15 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 def _decode(filters: dict[int, CapFilters], vectors: pa.Array):
     """Each vector's buckets: a hash of its length and of every filter that it passes.
 
-    A vector that is alone in its length has no filters, and needs none.
+    A vector with no other of about its length has no filters, and needs none.
     """
     lengths, found = vectors.value_lengths().to_numpy(), [np.zeros((2, 0), np.int64)]
-    for length in filters.keys() & set(lengths.tolist()):
-        own = np.flatnonzero(lengths == length)
-        rows, passed = filters[length].passed(_matrix(vectors.take(own)))
-        found.append((own[rows], combine(passed.view(np.uint64), length).view(np.int64)))
+    _, bit_lengths = np.frexp(lengths)
+    for bits in filters.keys() & set(bit_lengths.tolist()):
+        own = np.flatnonzero(bit_lengths == bits)
+        rows, passed = filters[bits].passed(_matrix(vectors.take(own), len(filters[bits].centre)))
+        buckets = combine(passed.view(np.uint64), lengths[own[rows]])
+        found.append((own[rows], buckets.view(np.int64)))
     rows, keys = map(np.concatenate, zip(*found))
     bounds = bounds_of(np.bincount(rows, minlength=len(vectors)))
     return [to_lists(keys[np.argsort(rows, kind="stable")], bounds)]

@@ -5,10 +5,14 @@ applications to lattice sieving", SODA 2016. A filter is a direction, and a vect
 their dot product exceeds a height. A direction is one codeword from each of a few small codebooks,
 so there are vastly more filters than codewords, and the ones that a vector passes can be listed
 without trying the others.
+
+Real embeddings often share a direction, and would crowd into the few caps around it. So they are
+seen from a point inside the sphere that lies in that direction. That spreads them out and widens
+the angles of their links, which a lower height for each vector makes up for.
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -19,7 +23,7 @@ _MOST_CODEWORDS = 8192
 _N_CODES = 8
 _LEAST_FILTERS = 1 << 14
 _FILTERS_PER_VECTOR = 40
-_CALIBRATION_PAIRS = 1000
+_CALIBRATED_COSINES = 4
 _ROWS_AT_ONCE = 250
 
 
@@ -38,64 +42,97 @@ class CapFilters:
     """
 
     codes: list["ProductCode"]
+    cosine: float
+    centre: np.ndarray
+    # Rising cosines, and for each the height at which pairs that far apart meet often enough.
+    calibration: tuple[np.ndarray, np.ndarray]
 
     @classmethod
     def design(
-        cls, dimensions: int, n_vectors: int, cosine: float, recall: float, seed: int
+        cls,
+        dimensions: int,
+        n_vectors: int,
+        cosine: float,
+        recall: float,
+        seed: int,
+        sample: np.ndarray | None = None,
     ) -> "CapFilters":
         """Filters under which two vectors at exactly ``cosine`` meet with the chance ``recall``.
 
-        Their number follows the number of vectors, so that unrelated vectors seldom meet.
+        Their number follows the number of vectors, so that unrelated vectors seldom meet. A
+        ``sample`` of the vectors tells their shared direction; recall does not depend on it.
         """
         random = np.random.default_rng(seed)
         n_filters = max(_LEAST_FILTERS, _FILTERS_PER_VECTOR * n_vectors)
-        each = 1 - (1 - recall) ** (1 / _N_CODES)
-        return cls(
-            [ProductCode.draw(dimensions, n_filters, cosine, each, random) for _ in range(_N_CODES)]
-        )
+        codes = [ProductCode.draw(dimensions, n_filters, random) for _ in range(_N_CODES)]
+        centre = np.zeros(dimensions) if sample is None else _centre(unit_rows(sample), cosine)
+        offset = np.linalg.norm(centre)
+        possible = _least_cosines(np.linspace(-1, 1, 201), offset, cosine)
+        cosines = np.linspace(possible.min(), possible.max(), _CALIBRATED_COSINES)
+        met = [[code.meeting_heights(each, random) for code in codes] for each in cosines]
+        heights = np.quantile(met, (1 - recall) ** (1 / _N_CODES), axis=(1, 2))
+        return cls(codes, cosine, centre, (cosines, heights))
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row of a vector and the number of a filter, for every filter that a vector passes."""
-        found = []
+        found, offset = [], np.linalg.norm(self.centre)
         for start in range(0, len(vectors), _ROWS_AT_ONCE):
             units = unit_rows(vectors[start : start + _ROWS_AT_ONCE])
+            widest = _least_cosines(units @ self.centre / (offset or 1), offset, self.cosine)
+            seen, heights = unit_rows(units - self.centre), np.interp(widest, *self.calibration)
             for number, code in enumerate(self.codes):
-                rows, filters = code.list_decode(units)
+                rows, filters = code.list_decode(seen, heights)
                 found.append((start + rows, filters * len(self.codes) + number))
         return tuple(map(np.concatenate, zip(*found)))
 
 
+def _centre(units: np.ndarray, cosine: float) -> np.ndarray:
+    """As far along the mean direction as most vectors reach, but so that no link gets very wide."""
+    mean = units.mean(axis=0)
+    direction = mean / (np.linalg.norm(mean) or 1)
+    # From here, a link of the vector straight ahead is seen under an angle of 60 degrees.
+    farthest = max(0.0, cosine - math.sqrt((1 - cosine**2) / 3))
+    return direction * np.clip(np.median(units @ direction), 0, farthest)
+
+
+def _least_cosines(along: np.ndarray, offset: float, cosine: float) -> np.ndarray:
+    """The cosine under which a vector's widest link is seen from a centre at ``offset``.
+
+    ``along`` is how far each unit vector reaches in the centre's direction.
+    """
+    own, bearings = np.clip(along, -1, 1)[:, None], np.linspace(-1, 1, 21)
+    partner = cosine * own + math.sqrt(1 - cosine**2) * np.sqrt(1 - own**2) * bearings
+    own_square, partner_square = (1 - 2 * offset * each + offset**2 for each in (own, partner))
+    product = cosine - offset * (own + partner) + offset**2
+    return (product / np.sqrt(own_square * partner_square)).min(axis=1)
+
+
 @dataclass(frozen=True)
 class ProductCode:
     """``rotation`` spreads a vector over the blocks; ``codebooks`` is block x place x codeword."""
 
     rotation: np.ndarray
     codebooks: np.ndarray
-    height: float
 
     @classmethod
-    def draw(
-        cls, dimensions: int, size: int, cosine: float, recall: float, random: np.random.Generator
-    ) -> "ProductCode":
-        """A code is random, so its height can be set on made-up pairs, without seeing any data."""
+    def draw(cls, dimensions: int, size: int, random: np.random.Generator) -> "ProductCode":
         n_blocks = max(2, math.ceil(math.log(size, _MOST_CODEWORDS)))
         block_width = math.ceil(max(dimensions, _LEAST_WIDTH) / n_blocks)
         shape = n_blocks, math.ceil(size ** (1 / n_blocks)), block_width
         codebooks = unit_rows(random.normal(size=shape)).transpose(0, 2, 1) / math.sqrt(n_blocks)
         rotation = np.linalg.qr(random.normal(size=(n_blocks * block_width, dimensions))).Q.T
-        code = cls(rotation, np.ascontiguousarray(codebooks, np.float32), height=0.0)
-        n_batches = _CALIBRATION_PAIRS // _ROWS_AT_ONCE
-        heights = [code._meeting_heights(cosine, random) for _ in range(n_batches)]
-        return replace(code, height=float(np.quantile(heights, 1 - recall)))
+        return cls(rotation, np.ascontiguousarray(codebooks, np.float32))
 
-    def list_decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def list_decode(
+        self, units: np.ndarray, heights: np.ndarray | float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Rows and the filters that they pass. A vector that passes none gets its best one.
 
         A codeword is chosen block by block, while the loss against the best choice is affordable.
         """
         scores = self._scores(units @ self.rotation)
         best, n_codewords = scores.max(axis=2), scores.shape[2]
-        affordable = np.maximum(best.sum(axis=0) - self.height, 0)
+        affordable = np.maximum(best.sum(axis=0) - heights, 0)
         rows, filters, left = np.arange(len(units)), np.zeros(len(units), np.int64), affordable
         for block_scores, block_best in zip(scores, best):
             near_best = np.flatnonzero(block_scores >= (block_best - affordable)[:, None])
@@ -114,8 +151,11 @@ class ProductCode:
         blocks = rotated.reshape(len(rotated), len(self.codebooks), -1).transpose(1, 0, 2)
         return blocks.astype(np.float32) @ self.codebooks
 
-    def _meeting_heights(self, cosine: float, random: np.random.Generator) -> np.ndarray:
-        """For random pairs at the given cosine, a height at which they still share a filter."""
+    def meeting_heights(self, cosine: float, random: np.random.Generator) -> np.ndarray:
+        """For random pairs at the given cosine, a height at which they still share a filter.
+
+        A code is random, so made-up pairs tell that as well as any data would.
+        """
         first, aside = unit_rows(random.normal(size=(2, _ROWS_AT_ONCE, self.rotation.shape[1])))
         aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))
         second = cosine * first + math.sqrt(1 - cosine**2) * aside

@@ -1,6 +1,7 @@
 """Embedding links against the full matrix of cosines."""
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -29,14 +30,14 @@ def true_links(vectors):
 
 def test_list_decoding_finds_exactly_the_filters_above_the_height():
     random = np.random.default_rng(0)
-    code = ProductCode(np.eye(12), random.normal(size=(3, 4, 9)).astype(np.float32), height=2.0)
+    code = ProductCode(np.eye(12), random.normal(size=(3, 4, 9)).astype(np.float32))
     units = unit_rows(random.normal(size=(50, 12)))
     first, second, third = (units[:, 4 * n : 4 * n + 4] @ code.codebooks[n] for n in range(3))
     scores = first[:, :, None, None] + second[:, None, :, None] + third[:, None, None, :]
     scores = scores.reshape(50, -1)
     expected = np.argwhere((scores >= 2.0) | (scores == scores.max(axis=1, keepdims=True)))
     assert len(expected) > 200
-    assert np.array_equal(np.column_stack(code.list_decode(units)), expected)
+    assert np.array_equal(np.column_stack(code.list_decode(units, 2.0)), expected)
 
 
 @pytest.mark.parametrize(("dimensions", "n_vectors"), [(3, 100), (64, 10**4), (384, 10**5)])
@@ -49,6 +50,41 @@ def test_recall_at_the_threshold_holds_for_any_shape(dimensions, n_vectors):
     assert len({row for row, _ in one & other}) >= 0.95 * len(units)
 
 
+def sharing_a_direction(random, n_pairs, mean_cosine, cosine):
+    """Two sets of vectors that all lean one way, and lie at ``cosine`` row by row."""
+    rest = unit_rows(random.normal(size=(n_pairs, 63)))
+    both = rest, at_cosine(random, rest, (cosine - mean_cosine) / (1 - mean_cosine))
+    return [np.insert(math.sqrt(1 - mean_cosine) * each, 0, mean_cosine**0.5, 1) for each in both]
+
+
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.7])
+def test_a_shared_direction_neither_crowds_the_filters_nor_costs_recall(mean_cosine):
+    random = np.random.default_rng(4)
+    units, partners = sharing_a_direction(random, 300, mean_cosine, 0.9)
+    plain, centred = (CapFilters.design(64, 10**6, 0.9, 0.98, 0, each) for each in (None, units))
+
+    def filters_by_row(filters, vectors):
+        rows, passed = filters.passed(vectors)
+        return [set(passed[rows == row].tolist()) for row in range(len(vectors))]
+
+    def meeting(pairs):
+        return np.mean([not one.isdisjoint(other) for one, other in pairs])
+
+    own, before = filters_by_row(centred, units), filters_by_row(plain, units)
+    assert meeting(combinations(own, 2)) < meeting(combinations(before, 2)) / 10
+    assert meeting(zip(own, filters_by_row(centred, partners))) >= 0.95
+    hubs = at_cosine(random, np.eye(64)[[0] * 60], 0.995)
+    far_out = at_cosine(random, hubs, 0.9)
+    assert meeting(zip(*(filters_by_row(centred, each) for each in (hubs, far_out)))) >= 0.9
+
+
+def test_links_among_vectors_that_share_a_direction(spark):
+    vectors = np.vstack(sharing_a_direction(np.random.default_rng(5), 300, 0.7, 0.9001))
+    found, expected = by_id(linked(spark, vectors), "n_links"), true_links(vectors).sum(axis=1)
+    assert all(found[row] <= count for row, count in enumerate(expected))
+    assert sum(found.values()) >= 0.95 * expected.sum() > 0
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     random = np.random.default_rng(2)
     units = unit_rows(random.normal(size=(800, 64)))
