@@ -1,39 +1,56 @@
-"""A multinomial logistic regression over sparse word n-grams that names a paragraph's licence.
+"""Logistic regressions over sparse word n-grams that name the licences a paragraph declares.
 
-Its vocabulary is the n-grams of the templates, so the model's size does not depend on the corpus,
-and prose around a notice adds next to nothing to its features.
+Each family has its own regression against all the rest, so a paragraph may have several. One more,
+which all families share, tells a declaration from a mere mention or a denial. A family's chance is
+the product of the two, and what is left over is the unknown class. The vocabulary is that of the
+composed examples, so the model's size does not depend on the corpus.
 """
 
 import random
+import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.llm.common.fitting import log_softmax
+from tallycast.llm.common.fitting import Indicators, fit_logistic, log_loss
 from tallycast.llm.licences.ngrams import literal_table, word_ngrams
-from tallycast.llm.licences.templates import CLOSINGS, LOOK_ALIKES, OPENINGS, RESERVATION, TEMPLATES
+from tallycast.llm.licences.templates import (
+    CLOSINGS,
+    DECLARATIONS,
+    DENIALS,
+    GRANTS,
+    LOOK_ALIKES,
+    MENTIONS,
+    NAMES,
+    OPENINGS,
+    SUBJECTS,
+    TEMPLATES,
+    TERMS,
+)
 
 UNKNOWN = "unknown"
 
-_CALIBRATION_SHARE = 0.25
+_RIDGE = 0.05
+_CALIBRATION_FOLDS = 4
 # Frequent words of English, German, French and Spanish prose.
 _PROSE_WORDS = (
-    "the of and to in a is by for with or any this are that it as 1 2 3 4 0 der die und mit alle "
-    "de la le les sa tous los el todos"
+    "the of and to in a is by for with or any this are that it as not no was be on from you we has "
+    "have more than which why how 1 2 3 4 0 der die und mit alle de la le les sa tous los el todos"
 ).split()
 
+Wordings = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Class 0 is ``UNKNOWN``. ``weights`` has a logit per class for each n-gram's hash.
+    """``weights`` has, for each n-gram's hash, a logit for declaring and then one per family.
 
-    ``templates`` holds the family, the text and the n-grams of each template.
+    ``templates`` holds the family, the text and the n-grams of each notice and name.
     """
 
     families: list[str]
@@ -42,87 +59,119 @@ class LicenceModel:
     templates: list[dict]
 
 
+@dataclass(frozen=True)
+class _Example:
+    core: str
+    text: str
+    families: frozenset[str]
+    declares: bool
+    wording: int
+
+
 def fit_licence_model(
     spark: SparkSession,
-    templates: Mapping[str, Sequence[str]] = TEMPLATES,
-    examples_per_family: int = 160,
+    templates: Wordings = TEMPLATES,
+    names: Wordings = NAMES,
+    examples_per_family: int = 300,
     seed: int = 0,
 ) -> LicenceModel:
-    """Train on the templates as they appear in use: framed, amid prose and with words missing.
+    """Train on each family's ``templates``, and on its ``names`` declared, mentioned and denied.
 
-    The unknown class is trained on prose, on look-alikes and on the templates' own words out of
-    order. A quarter of the examples is kept aside to calibrate the probabilities.
+    Examples stand alone or amid prose, and some offer two licences. The chance of a declaration
+    is calibrated by cross-validation, on wordings that each fit has not seen.
     """
-    families = [UNKNOWN, *templates]
-    listed = [{"family": name, "text": text} for name in templates for text in templates[name]]
-    texts = literal_table(spark, listed, "family string, text string")
-    grams = word_ngrams(texts.withColumn("template", F.col("text")), "family", "template")
-    known = grams.groupBy("family", "template").agg(F.collect_set("gram").alias("grams")).collect()
-    vocabulary = sorted({gram for template in known for gram in template.grams})
-
-    examples = _examples(templates, examples_per_family, random.Random(seed))
-    columns = "number", "label", "aside"
-    rows = literal_table(spark, examples, "number int, label int, aside boolean, text string")
-    bags = word_ngrams(rows, *columns).groupBy(*columns)
-    bags = bags.agg(F.collect_set(F.col("gram").cast("string")).alias("grams"))
-    vectoriser = CountVectorizerModel.from_vocabulary(
-        list(map(str, vocabulary)), inputCol="grams", outputCol="features", binary=True
-    )
-    features = vectoriser.transform(bags).coalesce(1).sortWithinPartitions("number")
-    regression = LogisticRegression(
-        family="multinomial", regParam=1e-4, standardization=False, maxIter=30
-    )
-    fitted = regression.fit(features.where(~F.col("aside")))
-
-    unseen = fitted.transform(features.where("aside")).select("rawPrediction", "label").collect()
-    scale, shifts = _calibrate(*map(np.array, zip(*unseen)))
-    weights = (scale * fitted.coefficientMatrix.toArray().T).tolist()
-    intercepts = (scale * fitted.interceptVector.toArray() + shifts).tolist()
-    return LicenceModel(
-        families, intercepts, dict(zip(vocabulary, weights)), [each.asDict() for each in known]
-    )
-
-
-def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The scale of all logits and the shift of the unknown class that fit unseen examples best."""
-    unknown = np.arange(logits.shape[1]) == 0
-
-    def likelihood(choice: tuple[float, float]) -> float:
-        scale, shift = choice
-        return log_softmax(scale * logits + shift * unknown)[np.arange(len(labels)), labels].sum()
-
-    scale, shift = max(product(np.geomspace(0.5, 2, 9), np.linspace(-3, 3, 13)), key=likelihood)
-    return scale, shift * unknown
-
-
-def _excerpt(words: list[str], chance: random.Random) -> list[str]:
-    size = chance.randint(8, len(words))
-    start = chance.randint(0, len(words) - size)
-    return [word for word in words[start : start + size] if chance.random() > 0.05]
+    families = list({**templates, **names})
+    wordings = [*templates.items(), *names.items()]
+    listed = [(family, text) for family, texts in wordings for text in texts]
+    examples = _examples(templates, names, examples_per_family, random.Random(seed))
+    grams = _grams(spark, [text for each in examples for text in (each.core, each.text)], True)
+    inner_grams = _grams(spark, [text for _, text in listed], False)
+    seen = Counter(gram for each in examples for gram in grams[each.core])
+    vocabulary = sorted({gram for gram in seen if seen[gram] > 2}.union(*inner_grams.values()))
+    column = {gram: number for number, gram in enumerate(vocabulary, 1)}
+
+    def features(some: list[_Example]) -> Indicators:
+        present = [{0, *filter(None, map(column.get, grams[each.text]))} for each in some]
+        cells = [(row, number) for row, own in enumerate(present) for number in sorted(own)]
+        return Indicators(*np.array(cells).T.copy(), (len(some), len(column) + 1))
+
+    def fit_declaring(some: list[_Example]) -> np.ndarray:
+        return fit_logistic(features(some), np.array([each.declares for each in some]), _RIDGE)
+
+    logits, labels = [], []
+    for fold in range(_CALIBRATION_FOLDS):
+        aside = [each for each in examples if each.wording % _CALIBRATION_FOLDS == fold]
+        others = [each for each in examples if each.wording % _CALIBRATION_FOLDS != fold]
+        logits += list(features(aside) @ fit_declaring(others))
+        labels += [each.declares for each in aside]
+    scale, shift = _calibrate(np.array(logits), np.array(labels))
+    heads, everything = [scale * fit_declaring(examples)], features(examples)
+    heads[0][0] += shift
+    for family in families:
+        is_named = np.array([family in each.families for each in examples])
+        heads.append(fit_logistic(everything, is_named, _RIDGE))
+
+    intercepts, *weights = np.column_stack(heads).round(4).tolist()
+    known = [
+        {"family": family, "template": text, "grams": inner_grams[text]} for family, text in listed
+    ]
+    return LicenceModel(families, intercepts, dict(zip(vocabulary, weights)), known)
+
+
+def _grams(spark: SparkSession, texts: list[str], with_edges: bool) -> dict[str, list[int]]:
+    rows = literal_table(spark, [{"text": text} for text in set(texts)], "text string")
+    grams = word_ngrams(rows.withColumn("whole", F.col("text")), "whole", with_edges=with_edges)
+    found = dict(grams.groupBy("whole").agg(F.collect_set("gram")).collect())
+    return {text: sorted(found.get(text, [])) for text in texts}
+
+
+def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The scale and the shift of the logits that fit unseen wordings best."""
+    choices = product(np.geomspace(0.25, 2, 13), np.linspace(-2, 2, 17))
+    return min(choices, key=lambda choice: log_loss(choice[0] * logits + choice[1], labels)[0])
 
 
 def _examples(
-    templates: Mapping[str, Sequence[str]], per_family: int, chance: random.Random
-) -> list[dict]:
-    def in_use(core: str) -> str:
-        words = core.split()
-        kept = words if len(words) < 10 else _excerpt(words, chance)
-        prose = chance.choices(_PROSE_WORDS, k=chance.choice([0, 0, 5, 40]))
-        notice = [chance.choice(OPENINGS), *kept, chance.choice(CLOSINGS)]
-        return " ".join([*prose[::2], *notice, *prose])
-
-    loose_words = [word for texts in templates.values() for text in texts for word in text.split()]
-    jumbles = [" then ".join(chance.choices(loose_words, k=n % 4)) for n in range(per_family)]
-    negatives = [*jumbles, *chance.choices(LOOK_ALIKES, k=per_family)]
-    cores = [(0, core) for core in negatives * 3]
-    for label, texts in enumerate(templates.values(), 1):
-        cores += [(label, texts[number % len(texts)]) for number in range(per_family)]
-    return [
-        {
-            "number": number,
-            "label": label,
-            "aside": chance.random() < _CALIBRATION_SHARE,
-            "text": RESERVATION * (label > 0 and chance.random() < 0.1) + in_use(core),
-        }
-        for number, (label, core) in enumerate(cores)
-    ]
+    templates: Wordings, names: Wordings, per_family: int, chance: random.Random
+) -> list[_Example]:
+    def in_use(core: str, families: Sequence[str], declares: bool, wording: int) -> _Example:
+        prose = chance.choices(_PROSE_WORDS, k=chance.choice([0, 0, 5, 30]))
+        amid_prose = " ".join([*prose[::2], "etcetera", core, "etcetera", *prose])
+        # A bare name declares something only as a paragraph of its own.
+        text = amid_prose if prose and wording >= 0 else core
+        return _Example(core, text, frozenset(families), declares, wording)
+
+    def notice(family: str, number: int) -> _Example:
+        words = templates[family][number % len(templates[family])].split()
+        if len(words) >= 10:
+            size = chance.randint(8, len(words))
+            words = words[chance.randint(0, len(words) - size) :][:size]
+        if number >= 2 * len(templates[family]) and chance.random() < 0.5:
+            words = [chance.choice(OPENINGS), *words, chance.choice(CLOSINGS)]
+        return in_use(" ".join(words), [family], True, chance.randrange(_CALIBRATION_FOLDS))
+
+    def offer(family: str) -> tuple[list[str], str]:
+        offered = [family] + [chance.choice(list(names))] * (chance.random() < 0.25)
+        joint = chance.choice([" or ", " and the "])
+        return offered, joint.join(chance.choice(names[each]) for each in offered)
+
+    def sentence(family: str, frames: Sequence[str]) -> _Example:
+        (offered, phrase), wording = offer(family), chance.randrange(len(frames))
+        core = frames[wording].format(phrase)
+        return in_use(core, offered, frames is DECLARATIONS, -1 if core == phrase else wording)
+
+    def grant(family: str) -> _Example:
+        (offered, phrase), wording = offer(family), chance.randrange(len(GRANTS))
+        denial = chance.choice(DENIALS) * (chance.random() < 0.3)
+        parts = chance.choice(SUBJECTS), denial, GRANTS[wording], chance.choice(TERMS), phrase
+        return in_use(" ".join(parts), offered, not denial, wording)
+
+    examples = [notice(family, n) for family in templates for n in range(per_family // 4)]
+    for family, _ in product(names, range(per_family // 4)):
+        examples += [sentence(family, DECLARATIONS), sentence(family, MENTIONS), grant(family)]
+    loose = re.findall(r"\w+", " ".join(text for texts in templates.values() for text in texts))
+    for number in range(2 * per_family):
+        jumble = " then ".join(chance.choices(loose, k=number % 4))
+        wording = number % len(LOOK_ALIKES)
+        examples += [in_use(each, [], False, wording) for each in (jumble, LOOK_ALIKES[wording])]
+    return examples

@@ -23,16 +23,20 @@ def paragraphs(docs: DataFrame, *keys: str) -> DataFrame:
     return docs.select(*keys, F.posexplode(parts).alias("paragraph", "text"))
 
 
-def word_ngrams(texts: DataFrame, *keys: str) -> DataFrame:
+def word_ngrams(texts: DataFrame, *keys: str, with_edges: bool = True) -> DataFrame:
     """The ``keys`` with a hash ``gram`` for every word and every two adjacent words of ``text``.
 
-    Case, punctuation and the two spellings of "licence" make no difference.
+    Case, punctuation and the two spellings of "licence" make no difference. ``with_edges``, the
+    first and the last word also form pairs with the text's start and end.
     """
     lowered = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
     # Exploding one array makes Spark split once, where it would else split again for each word.
     split = F.explode(F.array(F.split(lowered, r"[^\p{L}\p{N}]+")))
     words = texts.select(*keys, split.alias("words"))
     placed = words.select(*keys, "words", F.posexplode("words").alias("place", "word"))
-    following = F.nullif(F.get("words", F.col("place") + 1), F.lit(""))
+    place, edge = F.col("place"), F.lit("" if with_edges else None).cast("string")
+    following = F.coalesce(F.nullif(F.get("words", place + 1), F.lit("")), edge)
     grams = F.array(F.xxhash64("word"), F.xxhash64("word", following))
+    is_first = F.coalesce(F.get("words", place - 1), F.lit("")) == ""
+    grams = F.when(is_first, F.array_append(grams, F.xxhash64(edge, "word"))).otherwise(grams)
     return placed.where(F.col("word") != "").select(*keys, F.explode(grams).alias("gram"))

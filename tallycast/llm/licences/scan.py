@@ -4,13 +4,14 @@ N-grams meet the broadcast vocabulary where the text lies. Only the few that the
 shuffled, as one set per paragraph; no text is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.core.frames import computed_once
+from tallycast.core.frames import fan_out, record
 from tallycast.llm.common.tables import whole_text
 from tallycast.llm.licences.model import UNKNOWN, LicenceModel
 from tallycast.llm.licences.ngrams import literal_table, paragraphs, word_ngrams
+from tallycast.llm.licences.templates import RESERVATION
 
 _DOCUMENT = "document"
 _PARAGRAPH = (_DOCUMENT, "paragraph")
@@ -19,7 +20,7 @@ _PARAGRAPH = (_DOCUMENT, "paragraph")
 def find_licence_notices(
     docs: DataFrame, model: LicenceModel, min_chance: float = 0.5, min_overlap: float = 0.8
 ) -> DataFrame:
-    """One row per paragraph that the classifier gives a licence ``family``.
+    """One row for each licence ``family`` that the classifier finds declared in a paragraph.
 
     The other columns are ``doc_id``, the ``paragraph`` number from 0, the family's ``chance``, its
     closest ``template``, the share of that template's n-grams in the paragraph as ``overlap``,
@@ -34,16 +35,19 @@ def scan_licences(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``licence``, ``chance``, ``licences`` and ``n_notices``.
 
-    Only confirmed notices count. ``licence`` is the family of the surest one, the earlier on a
-    tie, and ``licences`` lists all families found. A document without one, such as a null or empty
+    Only confirmed notices count, and ``licences`` lists all their families. ``licence`` is the
+    surest of them, though any licence goes before a mere reservation of rights; a tie goes to the
+    earlier paragraph, then to the first name. A document without a notice, such as a null or empty
     text, is ``unknown`` with a null chance. Null ids and repeated rows get their row like any
-    other. Other columns are left out, and an empty table stays empty.
+    other. A long text costs time in proportion, and only its known n-grams are shuffled. Other
+    columns are left out, whatever their names, and an empty table stays empty.
     """
     rows = _identified(docs)
     confirmed = _notices(rows, model, min_chance, min_overlap).where("confirmed")
+    precedence = F.struct(F.col("family") == RESERVATION, -F.col("chance"), "paragraph", "family")
     found = confirmed.groupBy(_DOCUMENT).agg(
-        F.max_by("family", F.struct("chance", -F.col("paragraph"))).alias("licence"),
-        F.max("chance").alias("chance"),
+        F.min_by("family", precedence).alias("licence"),
+        F.min_by("chance", precedence).alias("chance"),
         F.sort_array(F.collect_set("family")).alias("licences"),
         F.count("*").alias("n_notices"),
     )
@@ -63,8 +67,7 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 
 def _notices(rows: DataFrame, model: LicenceModel, min_chance: float, min_overlap: float):
-    classified = _classify(paragraphs(rows, _DOCUMENT), model)
-    named = classified.where((F.col("family") != UNKNOWN) & (F.col("chance") >= min_chance))
+    named = _classify(paragraphs(rows, _DOCUMENT), model, min_chance)
     schema = "family string, template string, grams array<bigint>"
     templates = literal_table(rows.sparkSession, model.templates, schema)
     overlap = F.size(F.array_intersect("grams", "present")) / F.size("grams")
@@ -77,8 +80,8 @@ def _notices(rows: DataFrame, model: LicenceModel, min_chance: float, min_overla
     )
 
 
-def _classify(texts: DataFrame, model: LicenceModel) -> DataFrame:
-    """The likeliest ``family`` and its ``chance``, wherever known n-grams are ``present``."""
+def _classify(texts: DataFrame, model: LicenceModel, min_chance: float) -> DataFrame:
+    """Each likely ``family`` of a paragraph, its ``chance``, and the known n-grams ``present``."""
     listed = [{"gram": gram, "weights": weights} for gram, weights in model.weights.items()]
     weights = literal_table(texts.sparkSession, listed, "gram bigint, weights array<double>")
     bags = (
@@ -94,12 +97,14 @@ def _classify(texts: DataFrame, model: LicenceModel) -> DataFrame:
         .groupBy(*_PARAGRAPH)
         .agg(F.array(*totals).alias("logits"), F.collect_list("gram").alias("present"))
     )
-    scored = computed_once(scored, top=F.array_max("logits"))
-    best = F.array_position("logits", F.col("top")).cast("int")
-    odds = sum(F.exp(F.col("logits")[at] - F.col("top")) for at in range(len(model.families)))
-    return scored.select(
-        *_PARAGRAPH,
-        "present",
-        F.element_at(F.lit(model.families), best).alias("family"),
-        (1 / odds).alias("chance"),
-    )
+
+    def chance(head: int) -> Column:
+        return 1 / (1 + F.exp(-F.col("logits")[head]))
+
+    each_family = [
+        record(family=family, chance=chance(0) * chance(head))
+        for head, family in enumerate(model.families, 1)
+    ]
+    declaring = scored.where(chance(0) >= min_chance)
+    named = declaring.select(*_PARAGRAPH, "present", fan_out(*each_family))
+    return named.where(F.col("chance") >= min_chance)

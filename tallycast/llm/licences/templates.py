@@ -9,6 +9,29 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 _GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# For each family, the names by which a text declares it, or only talks about it.
+NAMES: dict[str, tuple[str, ...]] = {
+    "MIT": ("MIT License", "MIT"),
+    "Apache": ("Apache License", "Apache-2.0", "Apache Software License", "Apache 2 license"),
+    "BSD": ("BSD License", "BSD-2-Clause", "BSD-3-Clause", "BSD"),
+    "ISC": ("ISC License", "ISC"),
+    "MPL": ("Mozilla Public License", "MPL-2.0", "MPL"),
+    **{
+        family: (
+            f"GNU {name} Public License",
+            f"GNU {family}",
+            *(f"{family}{version}" for version in ("", "v2", "v3", "-3.0")),
+        )
+        for family, name in _GNU.items()
+    },
+    **{
+        f"CC-{code}": (f"CC {code}", f"Creative Commons {name} License")
+        for code, name in _CREATIVE_COMMONS.items()
+    },
+    "public-domain": ("CC0", "Unlicense"),
+}
 
 # For each family, its customary notices and the best-known sentences of its text.
 TEMPLATES: dict[str, tuple[str, ...]] = {
@@ -40,10 +63,14 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ),
-    "MPL": ("the Mozilla Public License", "under the MPL 2.0", "SPDX-License-Identifier: MPL"),
+    "MPL": (
+        "subject to the terms of the Mozilla Public License",
+        "under the MPL 2.0",
+        "SPDX-License-Identifier: MPL",
+    ),
     **{
         family: (
-            f"the GNU {name} Public License",
+            f"under the terms of the GNU {name} Public License",
             f"under the GNU {family}",
             f"licensed under the {family}",
             f"SPDX-License-Identifier: {family}",
@@ -52,8 +79,9 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     },
     **{
         f"CC-{code}": (
-            *(f"CC {code} {version}" for version in ("3.0", "4.0")),
-            *(f"Creative Commons {name} {ending}" for ending in ("3.0", "4.0", "License")),
+            *(f"CC {code} {version}" for version in _VERSIONS),
+            *(f"Creative Commons {name} {version}" for version in _VERSIONS),
+            *(f"creativecommons.org/licenses/{code.lower()}/{version}" for version in _VERSIONS),
         )
         for code, name in _CREATIVE_COMMONS.items()
     },
@@ -71,7 +99,57 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 }
 
 # It often heads the notice of a licence, which then takes precedence.
-RESERVATION = "All rights reserved. "
+RESERVATION = "all-rights-reserved"
+
+# The parts of a sentence that grants a licence, or with a denial says that it does not.
+SUBJECTS = ("", "", "This project is", "The code is", "These files are", "All text is", "It was")
+DENIALS = ("not", "not", "never", "no longer", "isn't")
+GRANTS = (
+    "", "licensed", "released", "distributed", "available", "published", "shared", "offered",
+    "supplied", "issued", "placed", "open source", "free to use", "made available to you",
+)
+TERMS = ("under", "under the", "under the", "under a", "under the terms of", "covered by the")
+# Other sentences in which a name declares its licence.
+DECLARATIONS = (
+    "{}",
+    "{}",
+    "License: {}",
+    "Title: notes. License: {}. Author: the team",
+    "SPDX-License-Identifier: {}",
+    "Dual licensed under {}, at your option",
+    "Use of it is governed by the {}",
+    "This library is {} licensed",
+    "You should have received a copy of the {} along with this program",
+    "See the {} for more details",
+    "Licensed under the {}; you may not use this file except in compliance with the License",
+)
+# Sentences that only speak of a licence.
+MENTIONS = (
+    "The {} does not apply here",
+    "We do not use the {}",
+    "The {} is a popular choice among developers",
+    "The {} was written many years ago",
+    "He wrote the first draft of the {}",
+    "The talk explains the history of the {}",
+    "This article discusses the {} and its critics",
+    "Lawyers still argue about the {}",
+    "Many companies avoid the {} because of its conditions",
+    "Some people prefer the {} to other licenses",
+    "What is the difference between that and the {}",
+    "Unlike the {}, this contract has no end",
+    "Is it compatible with the {}",
+    "A court ruled that the {} can be enforced",
+    "She mentioned {} in her speech",
+    "I read about {} last week",
+    "{} has many supporters",
+    "They met at {} in the spring",
+    "Students learn the {} in their second year",
+    "A long thread on the {} filled the forum",
+    "Nobody there had heard of the {}",
+    "The survey found that {} projects grow slowly",
+    "How did the {} get its name",
+    "The book praises the {}",
+)
 
 # Words that stand before and after a notice without telling its family.
 OPENINGS = (

@@ -1,11 +1,16 @@
 """Licence notices, in wordings made up for the test that the model was not trained on."""
 
 import re
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
+from tallycast.llm.common.fitting import sigmoid
 from tallycast.llm.licences import find_licence_notices, fit_licence_model, scan_licences
+from tallycast.llm.licences.ngrams import word_ngrams
 from tallycast.llm.licences.templates import TEMPLATES
+from tallycast.llm.queries import read_corpus_table
 from tests.helpers import assert_rows
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 
@@ -28,6 +33,38 @@ NOTICES = {
     "An Apache helicopter flew under the bridge.": "unknown",
     "The public has the right to a general election.": "unknown",
 }
+FAMILIES = {
+    "SPDX-License-Identifier: MIT OR Apache-2.0": "Apache MIT",
+    "Licensed under the Apache License, Version 2.0; parts are under the GNU General Public "
+    "License.": "Apache GPL",
+    "MIT License": "MIT",
+    "License: MIT": "MIT",
+    "Licensed under GPLv3.": "GPL",
+    "CC BY 2.0": "CC-BY",
+    "CC BY-SA 2.0": "CC-BY-SA",
+    "https://creativecommons.org/licenses/by-nc/4.0/": "CC-BY-NC",
+    "This project is not licensed under the MIT License": "",
+    "Stallman wrote the GNU General Public License in 1989.": "",
+}
+# Whether a sentence declares a licence, in wordings far from those that the examples are made of.
+UNUSUAL = {
+    "We offer the plugin under the ISC license.": True,
+    "Our fonts ship under the Apache License.": True,
+    "Feel free to reuse these slides under CC BY-SA.": True,
+    "Everything in this folder falls under the GNU GPL.": True,
+    "The dataset is provided under a CC0 waiver.": True,
+    "You can modify it under the terms of LGPLv3 as you wish.": True,
+    "This theme is BSD licensed, so enjoy.": True,
+    "license = MPL-2.0": True,
+    "Critics call the GNU GPL viral.": False,
+    "Why did the Apache License become so common?": False,
+    "The seminar compared copyleft with the BSD license.": False,
+    "Our team has never used the Mozilla Public License.": False,
+    "The manual is not distributed under the GPL.": False,
+    "Few readers understand the MIT License.": False,
+    "Their lawyer dislikes AGPL software.": False,
+    "An essay on the GNU General Public License won the prize.": False,
+}
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +78,42 @@ def test_held_out_notices_are_named_alone_and_amid_prose(spark, model, draw):
     assert [found[number] for number in range(len(texts))] == list(NOTICES.values()) * 2
 
 
+def test_every_declared_family_is_listed_and_no_other(spark, model):
+    found = by_id(scan_licences(documents(spark, list(enumerate(FAMILIES))), model), "licences")
+    assert {text: " ".join(found[number]) for number, text in enumerate(FAMILIES)} == FAMILIES
+
+
+def test_chances_follow_from_the_weights_and_hold_for_unusual_wordings(spark, model):
+    docs = documents(spark, list(enumerate(UNUSUAL)))
+    notices = find_licence_notices(docs, model, min_chance=0).collect()
+    logits = np.array([model.intercepts] * len(UNUSUAL))
+    for number, gram in word_ngrams(docs, "doc_id").distinct().collect():
+        logits[number] += model.weights.get(gram, 0)
+    chances = sigmoid(logits[:, :1]) * sigmoid(logits[:, 1:])
+    assert len(notices) == chances.size
+    for row in notices:
+        assert row.chance == pytest.approx(chances[row.doc_id, model.families.index(row.family)])
+    errors = chances.max(axis=1) - np.array(list(UNUSUAL.values()))
+    assert np.mean(errors**2) < 0.1, dict(zip(UNUSUAL, errors.round(2)))
+
+
+def test_equally_sure_notices_leave_the_licence_to_the_earlier_paragraph(spark, model):
+    certain = {gram: [1000 * weight for weight in own] for gram, own in model.weights.items()}
+    certain = replace(model, weights=certain, intercepts=[1000 * b for b in model.intercepts])
+    lines = ["Released under the MIT License.", "Licensed under the Apache License."]
+    docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join(lines[::-1]))])
+    assert by_id(scan_licences(docs, certain), "licence") == {1: "MIT", 2: "Apache"}
+
+
+def test_the_query_finds_just_the_notices_of_the_sample_documents(spark, supplied_dir, model):
+    marks = {"Apache L": "Apache", "CC BY-NC": "CC-BY-NC", "GNU Gen": "GPL", "MIT Lic": "MIT"}
+    marks["All rights reserved"] = "all-rights-reserved"
+    docs = read_corpus_table(spark, supplied_dir, "documents")
+    texts = by_id(docs, "text")
+    expected = {n: [marks[mark] for mark in marks if mark in text] for n, text in texts.items()}
+    assert by_id(scan_licences(docs, model), "licences") == expected
+
+
 def test_every_template_is_recognised(spark, model):
     listed = [(family, text) for family, texts in TEMPLATES.items() for text in texts]
     docs = documents(spark, [(number, text) for number, (_, text) in enumerate(listed)])
