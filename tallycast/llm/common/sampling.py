@@ -12,10 +12,14 @@ from tallycast.llm.common.tables import store, whole_text
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most labelled texts, and the most bytes of text, that a classifier is fitted on."""
+    """The most labelled texts, and the most bytes of text, that a classifier is fitted on.
+
+    ``reserve_bytes`` more may be spent on labels that have only texts too long for that.
+    """
 
     max_rows: int = 4000
     max_bytes: int = 12_000_000
+    reserve_bytes: int = 64_000_000
 
 
 def labelled_sample(
@@ -35,24 +39,32 @@ def labelled_sample(
         draw *= F.col("count")
     drawn = known.select("doc_id", "label", draw.alias("draw")).orderBy("draw", "label")
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return first_texts(texts.join(F.broadcast(drawn.limit(bound.max_rows)), "doc_id"), bound)
+    candidates = texts.join(F.broadcast(drawn.limit(bound.max_rows)), "doc_id")
+    return first_texts(candidates, bound, every_label=balanced)
 
 
-def first_texts(rows: DataFrame, bound: SampleBound) -> tuple[pa.Array, np.ndarray]:
+def first_texts(
+    rows: DataFrame, bound: SampleBound, every_label: bool = False
+) -> tuple[pa.Array, np.ndarray]:
     """The distinct pairs of ``text`` and ``label`` with the least ``draw`` that fit the bound.
 
     Sizes are read before any text is. A text too long for what is left of the bound is passed
-    over, never cut.
+    over, never cut. With ``every_label``, a label left without any gets its shortest text from
+    the bound's reserve.
     """
     distinct = rows.groupBy("text", "label").agg(F.min("draw").alias("draw"))
     examples = store(
         distinct.withColumns({"key": F.xxhash64("text", "label"), "size": F.octet_length("text")})
     )
-    room, keys = bound.max_bytes, []
-    for example in examples.orderBy("draw", "key").select("key", "size").take(bound.max_rows):
-        if example.size <= room:
-            room -= example.size
-            keys.append(example.key)
-    chosen = rows.sparkSession.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())}))
+    drawn = examples.orderBy("draw", "key").select("key", "size", F.xxhash64("label"))
+    candidates, room, taken = drawn.take(bound.max_rows), bound.max_bytes, {}
+    for key, size, label in candidates:
+        if size <= room:
+            room, taken[key] = room - size, label
+    if every_label:
+        for key, size, label in sorted(candidates, key=lambda each: each.size):
+            if size <= room + bound.reserve_bytes and label not in taken.values():
+                room, taken[key] = room - size, label
+    chosen = rows.sparkSession.createDataFrame(pa.table({"key": pa.array(list(taken), pa.int64())}))
     sample = examples.join(F.broadcast(chosen), "key", "left_semi").toArrow().sort_by("key")
     return sample["text"].combine_chunks(), sample["label"].to_numpy()

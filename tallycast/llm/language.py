@@ -161,7 +161,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ever seen, as with an unknown script; ``lang_pred`` still names that best language. Ties go
     to the first language in alphabetical order. A text that is null or has no letter is ``und``,
     scores 0 and is rejected. A model that learned no language calls every text ``und`` and
-    rejects no other. Repeated rows get equal results, and an empty table stays empty.
+    rejects no other. Repeated rows get equal results, and an empty table stays empty. The added
+    columns replace any of the same name. Time and memory grow in proportion to a text's length.
     """
     schema = "lang_pred string, score double, rejected boolean"
     return annotate(docs, model.predict, schema, whole_text())

@@ -1,11 +1,20 @@
 """Language identification on made-up languages."""
 
+from dataclasses import replace
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallycast.llm.language import LanguageSettings, fit_language_model, identify_language
+from tallycast.llm.common.arrays import combine, mix
+from tallycast.llm.common.sampling import SampleBound
+from tallycast.llm.language import (
+    _LONGEST_SUBWORD,
+    LanguageSettings,
+    fit_language_model,
+    identify_language,
+)
 from tests.helpers import assert_rows
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
 
@@ -68,3 +77,30 @@ def test_next_to_nothing_to_learn_from(spark, rows, named):
     model = fit_language_model(documents(spark, rows), QUICK)
     found = identify_language(documents(spark, [(5, "some words")]), model)
     assert_rows(found.select("lang_pred", "rejected"), [(named, False)])
+
+
+def test_scores_are_the_softmax_of_the_mean_over_all_subwords(model, draw):
+    text = f"{prose(draw, 2, 'en')} {prose(draw, 2, 'de')}"
+    buckets = []
+    for word in (f" {each.strip('.')} " for each in text.lower().split()):
+        for start in range(len(word)):
+            hashed = mix(np.array([ord(word[start])], np.uint64))
+            hashes = [hashed] * (word[start] != " ")
+            for letter in word[start + 1 : start + _LONGEST_SUBWORD]:
+                hashes.append(hashed := combine(hashed, ord(letter)))
+            buckets += [int(each[0]) % (len(model.familiar) - 1) + 1 for each in hashes]
+    odds = np.exp(model.logits[:, buckets].mean(axis=1, dtype=float))
+    (name,), (score,), _ = model.predict(pa.array([text]))
+    assert (name, score) == (model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum()))
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    undecided = replace(model, logits=np.zeros_like(model.logits))
+    assert undecided.predict(pa.array(["the thing"]))[0] == ["de"]
+
+
+def test_languages_whose_texts_all_exceed_the_bound_are_still_learned(spark):
+    rows = labelled(2, 300)[:6]
+    settings = replace(QUICK, sample=SampleBound(max_bytes=1000))
+    learned = fit_language_model(documents(spark, rows), settings)
+    assert list(learned.predict(pa.array([row[1] for row in rows]))[0]) == [row[2] for row in rows]
