@@ -18,9 +18,17 @@ from tallycast.llm.common.sampling import SampleBound, labelled_sample
 from tallycast.llm.common.tables import annotate, slices, whole_text
 from tallycast.llm.common.words import text_hashes
 from tallycast.llm.toxicity.label_model import LabelModel
-from tallycast.llm.toxicity.voters import BUILT_IN_LEXICONS, LowerWords, Panel, mine_lexicons
+from tallycast.llm.toxicity.voters import (
+    BUILT_IN_LEXICONS,
+    PATTERNS,
+    LowerWords,
+    Panel,
+    mine_lexicons,
+)
 
 _WORD_BUCKETS = 1 << 16
+# The odds that a pattern is right, as long as no document has shown it.
+_UNHEARD_ODDS = 4
 
 
 @dataclass(frozen=True)
@@ -72,12 +80,14 @@ def fit_toxicity_model(
     At most ``sample`` marked documents add lexicons to the built-in English ones, and all marks
     anchor the label model. The classifier sees no mark: it learns the label model's posteriors
     for a second ``sample`` of all documents. Null marks are ignored, a document marked both ways
-    counts as toxic, and without any mark the built-in voters decide alone.
+    counts as toxic, and without any mark the built-in voters decide alone. A pattern that occurs
+    in no document keeps a prior weight, so that it still counts in texts scored later.
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("label"))
     mined = mine_lexicons(*labelled_sample(docs, marks, sample, balanced=True))
     panel = Panel((*BUILT_IN_LEXICONS, *mined))
-    label_model = _fit_label_model(docs, marks, panel)
+    votes, counts, known = _count_votes(docs, marks, panel)
+    label_model = LabelModel.fit(votes, counts, known)
 
     texts, _ = labelled_sample(docs, docs.select("doc_id", F.lit(0).alias("label")), sample)
     texts = texts if len(texts) else pa.array([""])
@@ -89,19 +99,23 @@ def fit_toxicity_model(
         return sum(losses), sum(part.gradient(error) for part, error in zip(parts, errors))
 
     size = _WORD_BUCKETS + parts[0].evidence.shape[1]
-    return ToxicityModel(panel, label_model, minimise(objective, size, ridge))
+    weights = minimise(objective, size, ridge)
+    unheard = np.flatnonzero(np.isin(panel.names, list(PATTERNS)) & ~votes.any(axis=0))
+    weights[_WORD_BUCKETS + unheard] = np.log(_UNHEARD_ODDS) - weights[-1]
+    return ToxicityModel(panel, label_model, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance that the whole ``text`` is toxic.
 
     A null or empty text gets the score of a text with no evidence. Repeated rows get equal
-    scores, and an empty table stays empty.
+    scores, and an empty table stays empty. A column named ``score`` is replaced. Time and memory
+    grow in proportion to a text's length.
     """
     return annotate(docs, model.predict, "score double", whole_text())
 
 
-def _fit_label_model(docs: DataFrame, marks: DataFrame, panel: Panel) -> LabelModel:
+def _count_votes(docs: DataFrame, marks: DataFrame, panel: Panel) -> tuple[np.ndarray, ...]:
     """Count every document's votes, as one bit per voter, by the document's mark if it has one."""
     texts = docs.select("doc_id", whole_text().alias("text"))
     ballots = annotate(texts, partial(_ballots, panel), "ballot bigint", F.col("text"))
@@ -109,7 +123,7 @@ def _fit_label_model(docs: DataFrame, marks: DataFrame, panel: Panel) -> LabelMo
     tally = marked.groupBy("ballot", F.col("label").cast("double").alias("label")).count()
     counted = tally.toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
     votes = counted["ballot"].to_numpy()[:, None] >> np.arange(len(panel.names)) & 1
-    return LabelModel.fit(votes > 0, counted["count"].to_numpy(), counted["label"].to_numpy())
+    return votes > 0, counted["count"].to_numpy(), counted["label"].to_numpy()
 
 
 def _ballots(panel: Panel, texts: pa.Array) -> list[np.ndarray]:

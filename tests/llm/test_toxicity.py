@@ -3,7 +3,9 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from tallycast.llm.toxicity import fit_toxicity_model, score_toxicity
 from tallycast.llm.toxicity.label_model import LabelModel
@@ -67,6 +69,18 @@ def test_a_long_text_hides_no_outburst_but_may_hold_the_same_words_far_apart(spa
     assert_rows(found.selectExpr("doc_id", "score >= 0.3"), [(1, True), (2, False)])
 
 
+def test_a_threat_counts_although_the_corpus_held_none(model):
+    (scores,) = model.predict(pa.array(["I will kill you.", "I will call you."]))
+    assert scores[0] > 0.5 and scores[1] < 0.1
+
+
+def test_without_evidence_a_score_is_the_logistic_of_the_distinct_words(model, draw):
+    text = prose(draw, 30, "fr")
+    buckets = {xxhash.xxh3_64_intdigest(w.encode()) % 2**16 for w in text[:-1].lower().split()}
+    logit = model.weights[list(buckets)].sum() / len(buckets) ** 0.5 + model.weights[-1]
+    assert model.predict(pa.array([text]))[0] == pytest.approx([1 / (1 + np.exp(-logit))])
+
+
 def test_odd_rows(spark, model, draw):
     rude_at_the_end = prose(draw, 200_000) + " Idiot, stupid scum!" * 2000
     rows = [(1, None), (2, ""), (3, rude_at_the_end), *[(None, "Stupid IDIOT, moron")] * 2]
