@@ -50,7 +50,8 @@ def find_contamination(
 
     Null and empty texts have no words. Items that share an ``item_id`` count as one, and an item
     with a null id hits words but is not listed. Repeated rows get equal results, an empty
-    benchmark hits nothing, and an empty table stays empty.
+    benchmark hits nothing, and an empty table stays empty. The added columns replace any of the
+    same name. Time and memory grow in proportion to a text's length.
 
     Args:
         fields: the benchmark's text columns, such as question and answer.

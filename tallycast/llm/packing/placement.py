@@ -24,7 +24,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
 
     Sequences are numbered from 0, hold at most ``max_tokens`` and have no gaps. Pieces of equal
     length are placed in the order of their ids, and a repeated row gets a place of its own. An
-    empty table stays empty. All columns are shuffled once, so leave out those not needed.
+    empty table stays empty. All columns are shuffled once, so leave out those not needed; the two
+    added ones replace any of the same name.
 
     Raises:
         ValueError: if a length is null or lies outside 1 to ``max_tokens``.

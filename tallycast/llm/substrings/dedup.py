@@ -53,7 +53,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A null text counts as empty. Repeats within a document, or among rows with the same id, are
     kept. A row with a null id neither loses words nor causes a loss. Repeated rows get equal
-    results, and an empty table stays empty.
+    results, and an empty table stays empty. The added columns replace any of the same name. A text
+    is worked on whole, in about twenty times its size in memory.
     """
     texts = docs.select(whole_text().alias("text"), F.col("doc_id").cast("bigint"))
     claims = _claims(texts.where(F.col("doc_id").isNotNull()), window)

@@ -1,15 +1,18 @@
 """The corpus queries on the sample tables."""
 
+import html
+import re
 from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallycast.llm import queries, queries_sql
 from tallycast.llm.queries import read_corpus_table
 from tests.helpers import assert_matches_sql, assert_rows, frame
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import by_id, documents, prose
 
 EXACT = {
     queries.substring_dedup: queries_sql.WORDS_KEPT_AFTER_REPEATS,
@@ -73,3 +76,32 @@ def test_a_query_answers_for_its_whole_table(spark, data_root, tokenizer_dir, qu
     data_dir = str(data_root / "sf0.001")
     expected = {row[0] for row in read_corpus_table(spark, data_dir, table).collect()}
     assert {row[0] for row in query(spark, data_dir).collect()} == expected
+
+
+def test_the_sample_pages_give_the_text_of_their_articles(spark, supplied_dir):
+    def article(page):
+        inner = re.search("(?s)<article>(.*)</article>", page)[1].replace("<br>", " ")
+        blocks = [html.unescape(re.sub("<.*?>", "", each)) for each in re.split("<p>", inner)]
+        return "\n".join(" ".join(block.split()) for block in blocks if block.split())
+
+    pages = by_id(read_corpus_table(spark, supplied_dir, "pages"), "html")
+    found = by_id(queries.html_extraction(spark, supplied_dir), "text")
+    assert found == {page_id: article(page) for page_id, page in pages.items()}
+
+
+def test_the_sample_pieces_have_the_tokenizers_own_checksums(spark, data_root, tokenizer_dir):
+    data_dir, expected = str(data_root / "sf0.001"), []
+    encode = Tokenizer.from_file(queries.tokenizer_file()).encode
+    for doc_id, text in by_id(read_corpus_table(spark, data_dir, "documents"), "text").items():
+        ids = np.array(encode(text, add_special_tokens=False).ids + [0], "<u4")
+        expected += [(doc_id, at, crc32(ids[at : at + 2048])) for at in range(0, len(ids), 2048)]
+    pieces = queries.sequence_packing(spark, data_dir)
+    assert_rows(pieces.select("doc_id", "start", "ids_crc32"), expected)
+
+
+def test_the_sample_vectors_have_the_links_of_the_full_matrix(spark, supplied_dir):
+    vectors = by_id(read_corpus_table(spark, supplied_dir, "embeddings"), "embedding")
+    matrix = np.array(list(vectors.values()))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = dict(zip(vectors, (units @ units.T >= 0.9).sum(axis=1) - 1))
+    assert by_id(queries.embedding_dedup(spark, supplied_dir), "n_links") == expected
