@@ -5,6 +5,7 @@ import pytest
 from tallycast.llm.extraction import extract_main_text, fit_extractor, starter_pages
 from tallycast.llm.extraction.blocks import read_blocks
 from tests.helpers import assert_rows, frame
+from tests.llm import unseen_pages
 from tests.llm.corpus import with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
@@ -103,6 +104,14 @@ def test_a_section_is_told_from_furniture_of_the_same_name(spark, extractor):
     assert extracted(spark, extractor, pages) == [f"{STORY}\n{name}\n{FIRST}" for name in SECTIONS]
 
 
+def test_most_pages_of_other_site_builders_are_exact_and_none_loses_a_paragraph(spark, extractor):
+    htmls, expected = zip(*unseen_pages.PAGES.values())
+    found = extracted(spark, extractor, htmls)
+    assert sum(map(str.__eq__, found, expected)) >= 9
+    paragraphs = {unseen_pages.ONE, unseen_pages.TWO, unseen_pages.THREE}
+    assert all(paragraphs <= set(text.split("\n")) for text in found)
+
+
 def test_held_out_pages_are_mostly_extracted_exactly(spark, extractor):
     rows = extract_main_text(starter_pages(spark, 200, seed=99), extractor).collect()
     assert sum(row.text == row.main_text for row in rows) >= 185
