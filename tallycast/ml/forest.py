@@ -7,9 +7,11 @@ own bounded draw of the rows, so neither size nor fitting time keeps growing wit
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import cycle, groupby
+from threading import Lock
+from typing import TypeVar
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -26,6 +28,8 @@ from tallycast.ml.scoring import scoring_input, with_ballots, with_vote_shares
 from tallycast.ml.splits import bounded_draws, with_class_weights
 from tallycast.schemas import CANDIDACY
 
+Result = TypeVar("Result")
+
 _MOST_FITS_AT_ONCE = 8
 # MLlib seeds partition p with seed + p, so the seeds of the groves lie far apart.
 _SEED_STRIDE = 1_000_003
@@ -50,13 +54,19 @@ class Forest:
     n_classes: int
     folder: str | None = None
     loaded: list[RandomForestClassificationModel] = field(default_factory=list, repr=False)
+    _loading: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     def models(self) -> list[RandomForestClassificationModel]:
-        if not self.loaded:
-            paths = [f"{self.folder}/{grove.name}" for grove in self.groves]
-            self.loaded = concurrently(self.spark, RandomForestClassificationModel.load, paths)
+        with self._loading:
+            if not self.loaded:
+                paths = [f"{self.folder}/{grove.name}" for grove in self.groves]
+                self.loaded = concurrently(self.spark, RandomForestClassificationModel.load, paths)
         return self.loaded
 
+    def while_loading(self, work: Callable[[], Result]) -> Result:
+        """Do work that will need the groves, and load them meanwhile."""
+        return side_by_side(self.spark, work, self.models)[0]
+
     def save(self, folder: str) -> "Forest":
         """Write the groves to a folder that does not exist yet, in MLlib's own format."""
         models = dict(zip((grove.name for grove in self.groves), self.models()))
@@ -96,8 +106,8 @@ class Forest:
         no training row casts no vote.
         """
         nodes = [grove.nodes for grove in self.groves]
-        stored, models = side_by_side(self.spark, lambda: scoring_input(rows, nodes), self.models)
-        scored = with_vote_shares(with_ballots(stored, models, nodes), self.n_classes)
+        stored = self.while_loading(lambda: scoring_input(rows, nodes))
+        scored = with_vote_shares(with_ballots(stored, self.models(), nodes), self.n_classes)
         return scored.select(*rows.columns, "probabilities")
 
 

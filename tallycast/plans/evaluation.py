@@ -36,18 +36,28 @@ def evaluate(
     """
     spark = results.sparkSession
     model = WinnerModel.load(spark, model_folder)
-    periods, options = model.settings.periods, model.settings.features
-    with probed_once(results, periods):
-        features = build_features(results, party_groups, periods, options)
-        scored = stored_predictions(model.score_labelled(features))
+    scored = model.forest.while_loading(lambda: _predictions(results, party_groups, model))
     verdicts = _constituency_verdicts(scored)
-    cells, outcomes, _ = side_by_side(
+    by_class, by_contest, _ = side_by_side(
         spark,
-        lambda: materialize(evaluation.confusion_counts(scored)),
-        lambda: materialize(evaluation.contest_outcomes(scored)),
+        lambda: _class_reports(scored, output),
+        lambda: _contest_reports(scored, output),
         lambda: write_csv(verdicts, f"{output}/constituencies"),
     )
-    reports = publish_reports(
+    reports = by_class | by_contest
+    return JobOutput(read_csv(spark, f"{output}/constituencies", verdicts.schema), reports)
+
+
+def _predictions(results: DataFrame, party_groups: DataFrame, model: WinnerModel) -> DataFrame:
+    periods, options = model.settings.periods, model.settings.features
+    with probed_once(results, periods):
+        features = build_features(results, party_groups, periods, options)
+        return stored_predictions(model.score_labelled(features))
+
+
+def _class_reports(scored: DataFrame, output: str) -> dict[str, DataFrame]:
+    cells = materialize(evaluation.confusion_counts(scored))
+    return publish_reports(
         output,
         row_accuracy=Report(evaluation.row_accuracy(scored)),
         confusion_matrix=Report(
@@ -55,10 +65,16 @@ def evaluate(
         ),
         class_report=Report(evaluation.class_report(cells), ["class_rank"]),
         class_averages=Report(evaluation.class_report_averages(cells)),
+    )
+
+
+def _contest_reports(scored: DataFrame, output: str) -> dict[str, DataFrame]:
+    outcomes = materialize(evaluation.contest_outcomes(scored))
+    return publish_reports(
+        output,
         contest_accuracy=Report(evaluation.contest_accuracy(outcomes)),
         outcome_samples=Report(evaluation.outcome_samples(outcomes), ["-correct"]),
     )
-    return JobOutput(read_csv(spark, f"{output}/constituencies", verdicts.schema), reports)
 
 
 def _constituency_verdicts(scored: DataFrame) -> DataFrame:

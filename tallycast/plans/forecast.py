@@ -29,8 +29,7 @@ from tallycast.sources.csv_tables import (
 )
 
 
-def _score_and_call(model: WinnerModel, features: DataFrame) -> DataFrame:
-    scored = model.score(features)
+def _calls(scored: DataFrame) -> DataFrame:
     needed = scored.select(*CANDIDACY, "predicted_winner", "prediction_confidence")
     return calls.call_constituencies(materialize(needed))
 
@@ -72,14 +71,18 @@ def forecast(
     spark = results.sparkSession
     model = WinnerModel.load(spark, model_folder)
     periods, options = model.settings.periods, options or model.settings.features
-    with probed_once(results, periods):
-        # The projection fields exactly the current candidacies, so their features serve for it.
-        calls_made = _score_and_call(model, build_features(results, party_groups, periods, options))
-        projection = project_next_period(results, periods, growth)
+
+    def score_and_project() -> tuple[DataFrame, DataFrame]:
+        with probed_once(results, periods):
+            # The projection fields exactly the current candidacies, so their features serve for it.
+            scored = model.score(build_features(results, party_groups, periods, options))
+            return scored, project_next_period(results, periods, growth)
+
+    scored, projection = model.forest.while_loading(score_and_project)
     side_by_side(
         spark,
         lambda: write_results(projection, f"{output}/projection"),
-        lambda: write_forecast(calls_made, f"{output}/forecast"),
+        lambda: write_forecast(_calls(scored), f"{output}/forecast"),
     )
 
     published = read_forecast(spark, f"{output}/forecast")
@@ -105,7 +108,7 @@ def forecast_from_projection(
         projection = materialize(project_with_winners(results, periods, growth))
         extended = period_slice(results, periods.cur).unionByName(projection)
         features = build_features(extended, party_groups, periods.shifted(1), options)
-        calls_made = _score_and_call(model, features)
+        calls_made = _calls(model.score(features))
     trend = projection.where(won()).select("constituency", F.col("party").alias("trend_winner"))
     return calls_made.join(trend, "constituency")
 
