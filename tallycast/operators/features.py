@@ -16,8 +16,8 @@ from tallycast.operators.history import (
     is_wanted,
     pair_periods,
     swing_columns,
+    wanted_keys,
     win_count,
-    with_wanted_keys,
 )
 from tallycast.operators.parties import (
     GROUP_FLAGS,
@@ -71,9 +71,7 @@ def build_features(
     options: FeatureOptions = FeatureOptions(),
 ) -> DataFrame:
     """Features of every current candidacy, labelled with its contest's declared winner."""
-    held = in_years(results, periods.prev, periods.cur)
-    described = _candidacies(complete_rows(held), held, periods, options)
-    candidacies = described.where(F.col("cur").isNotNull())
+    candidacies = _candidacies(results, periods, options).where(F.col("cur").isNotNull())
     profiles = party_profiles(results, party_groups, periods.cur)
     features = _derive(candidacies, profiles, options)
     return features.select(*CANDIDACY, *FEATURE_COLUMNS, "cur.winning_party")
@@ -88,20 +86,19 @@ def build_scoring_features(
 ) -> DataFrame:
     """Features of every distinct candidacy in ``keys``, new parties and places included.
 
-    A party that did not stand in the current contest ranks just behind its field.
+    A party that did not stand in the current contest ranks just behind its field. With a bucketed
+    archive, only the keys are shuffled.
 
     Args:
         results: at least the rows of the keys' constituencies.
         profiles: ``party_profiles`` of the whole current election.
     """
-    held = in_years(results, periods.prev, periods.cur)
-    rows, sized_by = with_wanted_keys(complete_rows(held), keys), with_wanted_keys(held, keys)
-    candidacies = _candidacies(rows, sized_by, periods, options).where("wanted")
+    candidacies = _candidacies(results, periods, options, wanted_keys(keys)).where("wanted")
     return _derive(candidacies, profiles, options).select(*CANDIDACY, *FEATURE_COLUMNS)
 
 
 def _candidacies(
-    rows: DataFrame, sized_by: DataFrame, periods: Periods, options: FeatureOptions
+    results: DataFrame, periods: Periods, options: FeatureOptions, wanted: DataFrame | None = None
 ) -> DataFrame:
     """Per candidacy: its paired periods and best rank, and the figures of its constituency."""
     cur = periods.cur
@@ -131,7 +128,8 @@ def _candidacies(
             **{name: F.max(f"own_{name}") for name in largest},
         )
 
-    return by_group(rows, CONSTITUENCY, describe, sized_by)
+    held = in_years(results, periods.prev, cur)
+    return by_group(complete_rows(held), CONSTITUENCY, describe, sized_by=held, added=wanted)
 
 
 def _derive(candidacies: DataFrame, profiles: DataFrame, options: FeatureOptions) -> DataFrame:

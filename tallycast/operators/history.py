@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.config import Periods
+from tallycast.core.layout import bucketing
 from tallycast.functions.measures import flag, or_zero, percent, percent_change
 from tallycast.functions.ordering import REPRESENTATIVE, first_row
 from tallycast.operators.results import period_slice
-from tallycast.schemas import CANDIDACY
+from tallycast.schemas import CANDIDACY, CONSTITUENCY
+from tallycast.skew import by_group
 
 
 def in_year(year: int | Column, value: Column | str) -> Column:
@@ -28,13 +30,13 @@ def pair_periods(rows: DataFrame, periods: Periods, **extra: Column) -> DataFram
     )
 
 
-def with_wanted_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Append candidacies to look up as rows without a year; those lacking a name are skipped."""
-    return rows.unionByName(keys.select(*CANDIDACY).dropna(), allowMissingColumns=True)
+def wanted_keys(keys: DataFrame) -> DataFrame:
+    """Candidacies to append as rows without a year; those lacking a name are skipped."""
+    return keys.select(*CANDIDACY).dropna()
 
 
 def is_wanted() -> Column:
-    """Aggregate: whether the candidacy is among the keys of ``with_wanted_keys``."""
+    """Aggregate: whether the candidacy is among the appended ``wanted_keys``."""
     return F.bool_or(F.col("year").isNull())
 
 
@@ -85,9 +87,18 @@ def align_periods(results: DataFrame, periods: Periods = Periods()) -> DataFrame
 
 
 def attach_history(keys: DataFrame, results: DataFrame, periods: Periods = Periods()) -> DataFrame:
-    """Every distinct candidacy of ``keys`` with its figures in both past elections."""
-    rows = with_wanted_keys(period_slice(results, periods.prev, periods.cur), keys)
-    return _history(pair_periods(rows, periods, wanted=is_wanted()).where("wanted"))
+    """Every distinct candidacy of ``keys`` with its figures in both past elections.
+
+    With a bucketed archive, only the keys are shuffled.
+    """
+    rows, wanted = period_slice(results, periods.prev, periods.cur), wanted_keys(keys)
+
+    def look_up(both: DataFrame) -> DataFrame:
+        return _history(pair_periods(both, periods, wanted=is_wanted()).where("wanted"))
+
+    if bucketing(rows, CONSTITUENCY):
+        return by_group(rows, CONSTITUENCY, lambda both, _: look_up(both), added=wanted)
+    return look_up(rows.unionByName(wanted, allowMissingColumns=True))
 
 
 def vote_swing(results: DataFrame, periods: Periods = Periods()) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.config import Periods
 from tallycast.core.workspace import keeps_only_result, output_folder, releases_scratch
-from tallycast.operators import features, projection, quality, respelling, results
+from tallycast.operators import features, parties, projection, quality, respelling, results
 from tallycast.plans.archive import MergedResults
 from tallycast.sources.bucketed_archive import BucketedArchive
 from tallycast.sources.csv_tables import read_results, write_results
@@ -90,6 +91,14 @@ def bucketed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_features(_bucketed(spark, data_dir), party_groups)
 
 
+def bucketed_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive in buckets, and build the nominees' features by shuffling only them."""
+    archive, nominees = _bucketed(spark, data_dir), read_table(spark, data_dir, "nominations")
+    party_groups = read_table(spark, data_dir, "party_groups")
+    profiles = parties.party_profiles(archive, party_groups, Periods().cur)
+    return features.build_scoring_features(nominees, archive, profiles)
+
+
 def bucketed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive in buckets, and project the next election from it without a shuffle."""
     return projection.project_next_period(_bucketed(spark, data_dir))

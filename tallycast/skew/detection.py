@@ -41,3 +41,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         return None
     is_listed = key_hash.isin([row.key_hash for row in heaviest])
     return HotKeys(is_listed, is_complete=len(heaviest) < _MOST_LISTED_KEYS)
+
+
+def find_joint_hot_keys(rows: DataFrame, added: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """``find_hot_keys`` for two tables whose groups are worked on together.
+
+    If a summary speaks for ``rows``, only ``added`` is probed. A group that is oversized in neither
+    table can then have up to twice the limit.
+    """
+    if KeySummary.known_for(rows) is None:
+        return find_hot_keys(rows.select(*keys).union(added.select(*keys)), keys)
+    own, other = find_hot_keys(rows, keys), find_hot_keys(added, keys)
+    if own and other:
+        return HotKeys(own.is_listed | other.is_listed, own.is_complete and other.is_complete)
+    return own or other

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallycast.core.layout import bucketing
 from tallycast.core.workspace import materialize
 from tallycast.functions.ordering import sort_keys
-from tallycast.skew.detection import find_hot_keys
+from tallycast.skew.detection import find_hot_keys, find_joint_hot_keys
 from tallycast.skew.joins import lookup
 
 WHOLE_TABLE = ("_whole_table",)
@@ -71,6 +71,7 @@ def by_group(
     keys: Sequence[str],
     operator: Callable[[DataFrame, Groups], DataFrame],
     sized_by: DataFrame | None = None,
+    added: DataFrame | None = None,
 ) -> DataFrame:
     """Apply an operator that never combines rows of different groups.
 
@@ -81,15 +82,29 @@ def by_group(
     Args:
         sized_by: a table with about the same groups whose keys are cheaper to read than those of
             ``rows``, such as the rows before a filter on other columns.
+        added: further rows for the groups; the columns that they lack are null. They are sent to
+            the buckets of a bucketed table, whose own rows stay where they lie.
     """
-    hot = find_hot_keys(rows if sized_by is None else sized_by, keys)
-    partitioning = bucketing(rows, keys) or keys
+    sized = rows if sized_by is None else sized_by
+    hot = find_hot_keys(sized, keys) if added is None else find_joint_hot_keys(sized, added, keys)
+    buckets = bucketing(rows, keys)
+
+    def rows_where(chosen: Column, *partitioning: int | str) -> DataFrame:
+        if added is None:
+            return rows.where(chosen)
+        more = added.where(chosen)
+        more = more.repartition(*partitioning) if partitioning else more
+        # In this order both sides end in a projection, without which the union forgets buckets.
+        return more.unionByName(rows.where(chosen), allowMissingColumns=True)
+
+    def windowed(chosen: Column) -> DataFrame:
+        return operator(rows_where(chosen, *buckets).repartition(*(buckets or keys)), _Windowed())
+
     if hot is None:
-        return operator(rows.repartition(*partitioning), _Windowed())
+        return windowed(F.lit(True))
     if not hot.is_complete:
-        return operator(rows, _Spread())
-    ordinary = operator(rows.where(~hot.is_listed).repartition(*partitioning), _Windowed())
-    return ordinary.unionByName(operator(rows.where(hot.is_listed), _Spread()))
+        return operator(rows_where(F.lit(True)), _Spread())
+    return windowed(~hot.is_listed).unionByName(operator(rows_where(hot.is_listed), _Spread()))
 
 
 def as_one_group(rows: DataFrame) -> DataFrame:

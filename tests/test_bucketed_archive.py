@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallycast.config import ForestSettings, TrainingSettings
 from tallycast.core.workspace import materialize
 from tallycast.ml.model import WinnerModel, training_features
-from tallycast.operators import features, history, projection, standings
+from tallycast.operators import features, history, parties, projection, standings
 from tallycast.plans.forecast import forecast
 from tallycast.plans.training import load_results
-from tallycast.schemas import CANDIDACY, RESULTS
+from tallycast.schemas import CANDIDACY, PARTY_GROUPS, RESULTS
 from tallycast.skew import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, detection, summarized, summary
 from tallycast.sources.bucketed_archive import BucketedArchive
 from tallycast.sources.tables import read_archive, read_table
@@ -61,11 +61,42 @@ def test_no_row_is_shuffled(spark, odd_dir, folder, capsys, operator):
 def test_the_stored_summary_does_not_speak_for_rows_from_elsewhere(spark, odd_dir, folder):
     results, keys = load_results(spark, folder), read_table(spark, odd_dir, "nominations")
     assert summary.KeySummary.known_for(results.where("year = 2021"))
-    assert not summary.KeySummary.known_for(history.with_wanted_keys(results, keys))
+    assert not summary.KeySummary.known_for(results.unionByName(keys, allowMissingColumns=True))
     expected = history.attach_history(keys, read_archive(spark, odd_dir)).collect()
     assert_rows(history.attach_history(keys, results), expected)
 
 
+def nominee_features(keys, results):
+    groups = frame(results.sparkSession, PARTY_GROUPS, [("0", "national")])
+    profiles = materialize(parties.party_profiles(results, groups, 2021))
+    return features.build_scoring_features(keys, results, profiles)
+
+
+@pytest.mark.parametrize("look_up", [history.attach_history, nominee_features])
+def test_looking_up_nominees_shuffles_only_them(spark, odd_dir, folder, capsys, look_up):
+    keys = read_table(spark, odd_dir, "nominations")
+    found = look_up(keys, load_results(spark, folder))
+    found.explain("formatted")
+    (shuffled,) = re.findall(r"(?m)^\(\d+\) Exchange\n(.*)", capsys.readouterr().out)
+    assert tuple(re.findall(r"(\w+)#", shuffled)) == CANDIDACY
+    assert_rows(found, look_up(keys, read_archive(spark, odd_dir)).collect())
+
+
+def test_groups_that_are_crowded_on_either_side_stay_out_of_the_buckets(spark, tmp_path):
+    places = [CROWDED] * 30 + ["Popular", "Quiet"]
+    rows = [(place, 2021, str(n), n, 99, "0") for n, place in enumerate(places)]
+    nominees = [("Popular", str(n)) for n in range(40)] + [(CROWDED, "3"), ("New", "0")]
+    results = materialize(frame(spark, RESULTS, rows))
+    keys = frame(spark, "constituency string, party string", nominees + [("Quiet", "31")] * 2)
+    archive = BucketedArchive(spark, str(tmp_path))
+    expected = nominee_features(keys, results).collect()
+    with settings(spark, {MAX_GROUP_ROWS: 12}):
+        archive.load(results, buckets=3)
+        hot = detection.find_joint_hot_keys(archive.read(), keys, ["constituency"])
+        assert_rows(keys.where(~hot.is_listed).distinct(), [("New", "0"), ("Quiet", "31")])
+        assert_rows(nominee_features(keys, archive.read()), expected)
+
+
 def test_a_session_that_has_never_seen_the_table_reads_it_and_probes_nothing(
     spark, odd_dir, folder
 ):

@@ -29,6 +29,7 @@ SIZE_AWARE = {
     archive.link_respelled_constituencies: archive_sql.NAME_FAMILIES,
     archive.merge_count_updates: archive_sql.MERGED_RESULTS,
     archive.bucketed_features: features_sql.LABELLED_FEATURES,
+    archive.bucketed_scoring_features: features_sql.NOMINEE_FEATURES,
     archive.bucketed_projection: projection_sql.NEXT_ELECTION,
     standings.contest_winners: standings_sql.COUNTED_WINNERS,
     standings.attach_winner: standings_sql.COUNTED_RESULTS,
