@@ -5,19 +5,20 @@ bounded samples. Scoring is one more pass. No text is shuffled but those samples
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.core.workspace import releases_scratch
 from tallycast.llm.common.arrays import distinct_per_segment, segment_sums
 from tallycast.llm.common.fitting import log_loss, minimise, sigmoid
 from tallycast.llm.common.sampling import SampleBound, labelled_sample
 from tallycast.llm.common.tables import annotate, slices, whole_text
 from tallycast.llm.common.words import text_hashes
 from tallycast.llm.toxicity.label_model import LabelModel
+from tallycast.llm.toxicity.tally import VoteTally
 from tallycast.llm.toxicity.voters import (
     BUILT_IN_LEXICONS,
     PATTERNS,
@@ -72,6 +73,7 @@ class ToxicityModel:
         return [sigmoid(_Features.of(texts, self.panel).logits(self.weights))]
 
 
+@releases_scratch
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, sample: SampleBound = SampleBound(), ridge: float = 0.5
 ) -> ToxicityModel:
@@ -86,8 +88,9 @@ def fit_toxicity_model(
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("label"))
     mined = mine_lexicons(*labelled_sample(docs, marks, sample, balanced=True))
     panel = Panel((*BUILT_IN_LEXICONS, *mined))
-    votes, counts, known = _count_votes(docs, marks, panel)
-    label_model = LabelModel.fit(votes, counts, known)
+    tally = VoteTally(docs, marks, panel)
+    label_model = LabelModel.fit_to_totals(tally.total)
+    n_votes = tally.total(lambda votes, counts, _: counts @ votes)
 
     texts, _ = labelled_sample(docs, docs.select("doc_id", F.lit(0).alias("label")), sample)
     texts = texts if len(texts) else pa.array([""])
@@ -100,7 +103,7 @@ def fit_toxicity_model(
 
     size = _WORD_BUCKETS + parts[0].evidence.shape[1]
     weights = minimise(objective, size, ridge)
-    unheard = np.flatnonzero(np.isin(panel.names, list(PATTERNS)) & ~votes.any(axis=0))
+    unheard = np.flatnonzero(np.isin(panel.names, list(PATTERNS)) & (n_votes == 0))
     weights[_WORD_BUCKETS + unheard] = np.log(_UNHEARD_ODDS) - weights[-1]
     return ToxicityModel(panel, label_model, weights)
 
@@ -113,19 +116,3 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     grow in proportion to a text's length.
     """
     return annotate(docs, model.predict, "score double", whole_text())
-
-
-def _count_votes(docs: DataFrame, marks: DataFrame, panel: Panel) -> tuple[np.ndarray, ...]:
-    """Count every document's votes, as one bit per voter, by the document's mark if it has one."""
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    ballots = annotate(texts, partial(_ballots, panel), "ballot bigint", F.col("text"))
-    marked = ballots.join(marks, "doc_id", "left")
-    tally = marked.groupBy("ballot", F.col("label").cast("double").alias("label")).count()
-    counted = tally.toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
-    votes = counted["ballot"].to_numpy()[:, None] >> np.arange(len(panel.names)) & 1
-    return votes > 0, counted["count"].to_numpy(), counted["label"].to_numpy()
-
-
-def _ballots(panel: Panel, texts: pa.Array) -> list[np.ndarray]:
-    votes, _ = panel.examine(texts, LowerWords.of(texts))
-    return [votes @ (1 << np.arange(votes.shape[1]))]

@@ -3,10 +3,12 @@
 See Ratner et al., "Data programming", NeurIPS 2016. Given the label, each vote depends on at most
 one other vote. That tree of dependencies is the one with most conditional mutual information (Chow
 and Liu, 1968), so voters that echo each other are not counted twice. It is fitted by expectation
-maximisation to the counts of vote patterns, whose number the voters bound, not the corpus.
+maximisation. A step needs only sums over the counted vote patterns, so those may lie anywhere.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 
@@ -16,6 +18,9 @@ _STEPS = 100
 # Weaker dependencies are left out, or they would explain what the label is there to explain.
 _LEAST_CORRELATION = 0.4
 
+# Takes rows of votes, their counts and their labels, and gives sums over them in a fixed shape.
+Statistic = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -30,19 +35,23 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> "LabelModel":
-        """Fit to rows of votes that occur ``counts`` times. A label is 0, 1, or NaN if unknown.
+        """Fit to rows of votes that occur ``counts`` times. A label is 0, 1, or NaN if unknown."""
+        return cls.fit_to_totals(lambda statistic: statistic(votes, counts, labels))
+
+    @classmethod
+    def fit_to_totals(cls, total: Callable[[Statistic], np.ndarray]) -> "LabelModel":
+        """Fit to the rows over which ``total`` adds up any statistic.
 
         Known labels keep the hidden label from drifting to something other than toxicity, so
         together they weigh at least as much as all other rows. The search starts from the belief
         that a text with two votes is toxic.
         """
-        known = ~np.isnan(labels)
-        surplus = max(1.0, counts[~known].sum() / counts[known].sum()) if known.any() else 1.0
-        weights = np.where(known, counts, counts / surplus)
-        beliefs = np.minimum(votes.sum(axis=1) / 2, 1) ** 2
+        n_known, n_unknown = total(_known_and_unknown)
+        surplus = max(1.0, n_unknown / n_known) if n_known else 1.0
+        believe = _first_belief
         for _ in range(_STEPS):
-            model = cls._best_for(votes, weights, np.where(known, labels, beliefs))
-            beliefs = model.posterior(votes)
+            model = cls._best_for(total(partial(_expected_pairs, believe, surplus)))
+            believe = model.posterior
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -74,23 +83,44 @@ class LabelModel:
         return covariance / np.sqrt(np.outer(covariance.diagonal(), covariance.diagonal()))
 
     @classmethod
-    def _best_for(cls, votes: np.ndarray, weights: np.ndarray, beliefs: np.ndarray) -> "LabelModel":
-        says = np.stack([~votes, votes], axis=2).astype(float)
-        masses = np.stack([1 - beliefs, beliefs]) * weights
-        counts = np.einsum("ln,nia,njb->lijab", masses, says, says, optimize=True)
+    def _best_for(cls, counts: np.ndarray) -> "LabelModel":
+        masses = counts[:, 0, 0].sum(axis=(1, 2))
         # Each label is lent one average text, so that a voter never heard favours neither.
-        at_large = (counts.sum(axis=0) + 1e-3) / (weights.sum() + 4e-3)
-        chances = (counts + at_large) / (masses.sum(axis=1) + 1)[:, None, None, None, None]
-        prior = (masses[1].sum() + 0.1) / (weights.sum() + 1)
+        at_large = (counts.sum(axis=0) + 1e-3) / (masses.sum() + 4e-3)
+        chances = (counts + at_large) / (masses + 1)[:, None, None, None, None]
+        prior = (masses[1] + 0.1) / (masses.sum() + 1)
 
         apart = chances.sum(axis=4, keepdims=True) * chances.sum(axis=3, keepdims=True)
         information = (chances * np.log(chances / apart)).sum(axis=(3, 4))
-        independent = cls(prior, chances, np.arange(votes.shape[1]))
+        independent = cls(prior, chances, np.arange(counts.shape[1]))
         is_strong = np.abs(independent.correlations) >= _LEAST_CORRELATION
         gains = np.tensordot([1 - prior, prior], information, axes=1) * is_strong
         return replace(independent, parents=_heaviest_forest(gains))
 
 
+def _known_and_unknown(_: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.bincount(np.isnan(labels), counts, minlength=2)
+
+
+def _first_belief(votes: np.ndarray) -> np.ndarray:
+    return np.minimum(votes.sum(axis=1) / 2, 1) ** 2
+
+
+def _expected_pairs(
+    believe: Callable[[np.ndarray], np.ndarray],
+    surplus: float,
+    votes: np.ndarray,
+    counts: np.ndarray,
+    labels: np.ndarray,
+) -> np.ndarray:
+    """Per label, how often every two voters are expected to give each two answers."""
+    known = ~np.isnan(labels)
+    beliefs = np.where(known, labels, believe(votes))
+    masses = np.stack([1 - beliefs, beliefs]) * np.where(known, counts, counts / surplus)
+    says = np.stack([~votes, votes], axis=2).astype(float)
+    return np.einsum("ln,nia,njb->lijab", masses, says, says, optimize=True)
+
+
 def _heaviest_forest(gains: np.ndarray) -> np.ndarray:
     """The parents in a maximum spanning tree, by Prim's algorithm, less the links without gain."""
     parents, inside = np.arange(len(gains)), np.arange(len(gains)) == 0

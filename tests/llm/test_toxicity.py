@@ -7,8 +7,10 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from tallycast.llm.toxicity import fit_toxicity_model, score_toxicity
+from tallycast.llm.toxicity import fit_toxicity_model, label_model, score_toxicity
 from tallycast.llm.toxicity.label_model import LabelModel
+from tallycast.llm.toxicity.tally import VoteTally
+from tallycast.llm.toxicity.voters import LowerWords
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import SYLLABLES, by_id, documents, prose, with_clashing_columns
 
@@ -61,6 +63,24 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     assert model.posterior(np.array([[0, 0, 0, 1, 1]]))[0] < 0.1
 
 
+@pytest.mark.parametrize("max_patterns", [1, 1000])
+def test_the_label_model_is_the_same_wherever_the_patterns_lie(
+    spark, model, monkeypatch, max_patterns
+):
+    monkeypatch.setattr(label_model, "_STEPS", 3)
+    rows, known = corpus(0), {n: n % 5 == 0 for n in range(50)}
+    texts = pa.array([text for _, text, _ in rows])
+    votes, _ = model.panel.examine(texts, LowerWords.of(texts))
+    labels = np.array([known.get(n, np.nan) for n in range(len(rows))], float)
+    expected = LabelModel.fit(votes, np.ones(len(rows)), labels)
+
+    marks = frame(spark, "doc_id bigint, label boolean", list(known.items()))
+    tally = VoteTally(documents(spark, rows), marks, model.panel, max_patterns)
+    found = LabelModel.fit_to_totals(tally.total)
+    assert found.prior == pytest.approx(expected.prior)
+    assert found.pair_chances == pytest.approx(expected.pair_chances)
+
+
 def test_a_long_text_hides_no_outburst_but_may_hold_the_same_words_far_apart(spark, model, draw):
     harmless = [prose(draw, 5000) for _ in range(3)]
     outburst = f"{harmless[0]} What a stupid, pathetic moron. {harmless[1]}"
