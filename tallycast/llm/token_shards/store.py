@@ -2,12 +2,13 @@
 
 Tasks write shards straight to the shared store, under names that no other attempt uses. Only the
 manifest, which Spark commits, makes a shard part of the corpus, so a lost or repeated task can
-leave a stray file but never a wrong one. No token passes through a shuffle or the driver.
+leave a stray file but never a wrong one. No shard passes through a shuffle or the driver.
 """
 
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
 from zlib import crc32
@@ -29,6 +30,7 @@ from tallycast.skew import lookup
 _FILES = "file string, n_docs bigint, n_tokens bigint, n_bytes bigint, crc32 bigint"
 _MANIFEST = f"start bigint, {_FILES}"
 _TOKENS_PER_TASK = 1 << 25
+_TOKENS_PER_BATCH = 1 << 20
 
 # Takes a shard and its row of the manifest, and gives the columns of any number of batches.
 ShardReader = Callable[[Shard, dict], Iterable[Sequence]]
@@ -91,6 +93,37 @@ class TokenStore:
         schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
         return _read_shards(self._dealt_shards(), _documents, schema, verify=True)
 
+    def sequences(self, length: int) -> DataFrame:
+        """The corpus cut every ``length`` tokens, as ``sequence_id`` from 0 and ``ids``.
+
+        Only the last sequence may be shorter. Nothing is shuffled but the parts of those that
+        straddle two shards, and how the corpus is divided into shards changes no result.
+        """
+        if length < 1:
+            raise ValueError("a sequence needs at least one token")
+        shards, schema = self._dealt_shards(), "sequence_id bigint, ids binary"
+        inner = _read_shards(shards, partial(_whole_sequences, length), schema, verify=True)
+        parts = _read_shards(shards, partial(_leftovers, length), f"{schema}, start bigint")
+        in_order = F.sort_array(F.collect_list(F.struct("start", "ids")))["ids"]
+        joined = F.aggregate(in_order, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+        return inner.union(parts.groupBy("sequence_id").agg(joined))
+
+    def token_frequencies(self, start: int = 0, end: int = 2**63 - 1) -> DataFrame:
+        """``n_occurrences`` of every ``token_id`` in the positions from ``start`` up to ``end``.
+
+        No shard is unpacked, so the work follows the vocabulary and not the number of tokens.
+        """
+
+        def count(shard: Shard, row: dict) -> Iterator[Sequence]:
+            own = max(start - row["start"], 0), min(end - row["start"], row["n_tokens"])
+            yield shard.tokens.leaves.astype(int), shard.tokens.histogram(*own)
+
+        overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
+        schema = "token_id bigint, n_occurrences bigint"
+        counts = _read_shards(self._dealt_shards().where(overlaps), count, schema)
+        occurring = counts.where("n_occurrences > 0").groupBy("token_id")
+        return occurring.agg(F.sum("n_occurrences").alias("n_occurrences"))
+
     def count_tokens(self, token_ids: Sequence[int]) -> DataFrame:
         """For each ``token_id`` that occurs: how often, and in how many documents."""
         wanted = sorted(set(token_ids))
@@ -238,3 +271,25 @@ def _documents(shard: Shard, row: dict) -> Iterator[Sequence]:
     columns = _doc_ids(shard), row["start"] + shard.bounds[:-1], np.diff(shard.bounds), ids
     for first in range(0, len(ids), 1000):
         yield [column[first : first + 1000] for column in columns]
+
+
+def _whole_span(length: int, row: dict) -> tuple[int, int]:
+    """Where in a shard the sequences that lie wholly inside it begin and end."""
+    first = min(-row["start"] % length, row["n_tokens"])
+    return first, row["n_tokens"] - (row["n_tokens"] - first) % length
+
+
+def _whole_sequences(length: int, shard: Shard, row: dict) -> Iterator[Sequence]:
+    first, end = _whole_span(length, row)
+    sequences = shard.tokens.decode()[first:end].reshape(-1, length)
+    numbers = (row["start"] + np.arange(first, end, length)) // length
+    step = math.ceil(_TOKENS_PER_BATCH / length)
+    for at in range(0, len(sequences), step):
+        yield numbers[at : at + step], [ids.tobytes() for ids in sequences[at : at + step]]
+
+
+def _leftovers(length: int, shard: Shard, row: dict) -> Iterator[Sequence]:
+    first, end = _whole_span(length, row)
+    for places in filter(len, [np.arange(first), np.arange(end, row["n_tokens"])]):
+        start = row["start"] + places[0]
+        yield [start // length], [shard.tokens.access(places).tobytes()], [start]

@@ -95,6 +95,16 @@ class WaveletMatrix:
             places = plane.select(bit, places - bit * plane.zeros)
         return places
 
+    def histogram(self, start: int, end: int) -> np.ndarray:
+        """How often each of the ``leaves`` occurs from ``start`` up to ``end``, by ranks alone."""
+        spans, counts = np.array([[start], [end]]), []
+        for level, plane in enumerate(self.planes):
+            ones = plane.rank(spans.ravel()).reshape(spans.shape)
+            children = np.hstack([spans - ones, plane.zeros + ones])
+            spans, (first, after) = np.hsplit(children, [self.inner[level + 1]])
+            counts.append(after - first)
+        return np.concatenate(counts)
+
     def _descend(self, token: int, places: np.ndarray) -> np.ndarray:
         code = self._code(token)
         for bit, plane in zip(code, self.planes):

@@ -49,6 +49,15 @@ def test_a_stored_matrix_answers_as_the_plain_array_does(name):
         assert np.array_equal(matrix.select(token, numbers), places[numbers])
 
 
+@pytest.mark.parametrize("name", SEQUENCES)
+def test_the_histogram_of_any_stretch_is_that_of_counting_it(name):
+    tokens = np.array(SEQUENCES[name], np.uint32)
+    matrix, size = Shard.from_buffer(as_file(tokens)).tokens, len(tokens)
+    for start, end in [(0, size), (size // 3, size // 2), (size, size)]:
+        found = Counter(dict(zip(matrix.leaves.tolist(), matrix.histogram(start, end))))
+        assert found == Counter(tokens[start:end].tolist())
+
+
 def test_a_file_is_about_as_small_as_the_entropy_of_its_tokens():
     tokens = (RANDOM.zipf(1.2, 400_000) % 1000).astype(np.uint32)
     shares = np.bincount(tokens) / len(tokens)
@@ -101,12 +110,28 @@ def test_odd_rows_come_back_in_order_and_can_be_counted_and_searched(
     assert_rows(store.tokens_at(positions), [(n, corpus[n]) for n in inside])
 
 
+def test_sequences_and_frequencies_pay_no_heed_to_the_edges_of_shards(
+    spark, draw, encode, tokenizer_dir, tmp_path
+):
+    rows = [(n, prose(draw, draw.choice([1, 3, 60])) if n % 7 else None) for n in range(30)]
+    store, tokenizer = TokenStore(spark, str(tmp_path)), queries.tokenizer_file(tokenizer_dir)
+    store.write(documents(spark, rows), tokenizer, end_id=1, shard_tokens=5)
+    corpus = np.array([token for _, text in rows for token in encode(text)], "<u4")
+    for length in (1, 32, len(corpus) + 1):
+        cut = [corpus[at : at + length].tobytes() for at in range(0, len(corpus), length)]
+        assert_rows(store.sequences(length), list(enumerate(cut)))
+    assert_rows(store.token_frequencies(), list(Counter(corpus.tolist()).items()))
+    assert_rows(store.token_frequencies(37, 301), list(Counter(corpus[37:301].tolist()).items()))
+    with pytest.raises(ValueError, match="at least one token"):
+        store.sequences(0)
+
+
 def test_only_committed_and_undamaged_shards_are_read(spark, encode, tokenizer_dir, tmp_path):
     store, tokenizer = TokenStore(spark, str(tmp_path)), queries.tokenizer_file(tokenizer_dir)
     with pytest.raises(FileNotFoundError):
         store.documents()
     store.write(documents(spark, []), tokenizer, end_id=1)
-    assert read_back(store) == []
+    assert read_back(store) == store.sequences(8).collect() == []
     docs = documents(spark, [(1, "One."), (2, "Two.")])
     store.write(docs, tokenizer, end_id=1)
     shard = next(tmp_path.glob("*/*.tokens"))
