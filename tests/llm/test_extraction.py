@@ -1,9 +1,15 @@
 """Main text from pages written for the test, in layouts that the model was not trained on."""
 
+from itertools import product
+from zlib import crc32
+
+import numpy as np
 import pytest
 
+from tallycast.llm.common.chain import ChainField
 from tallycast.llm.extraction import extract_main_text, fit_extractor, starter_pages
-from tallycast.llm.extraction.blocks import read_blocks
+from tallycast.llm.extraction.blocks import joined_text, read_blocks
+from tallycast.llm.extraction.features import block_traits, feature_names
 from tests.helpers import assert_rows, frame
 from tests.llm import unseen_pages
 from tests.llm.corpus import with_clashing_columns
@@ -157,3 +163,26 @@ def test_odd_pages(spark, extractor):
     sizes = [(1, 0), (None, 0), (3, 0), (4, (len(FIRST) + 3) * 15_000 - 1), *[(5, len(STORY))] * 2]
     assert_rows(found.where("length(text) = n_chars").select("page_id", "n_chars"), sizes)
     assert extract_main_text(pages.limit(0), extractor).collect() == []
+
+
+def by_trying_every_labelling(html, field):
+    elements, blocks = read_blocks(html)
+    logits = [
+        field.weights[list({crc32(name.encode()) % len(field.weights) for name in names})].sum()
+        for names in map(feature_names, block_traits(elements, blocks))
+    ]
+    paths = np.array(list(product([0, 1], repeat=len(blocks))))
+    merits = paths @ logits + field.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+    return joined_text(blocks, paths[merits.argmax()])
+
+
+@pytest.mark.parametrize("noise", [0, 2])
+def test_the_text_is_that_of_the_best_of_all_labellings(spark, extractor, noise):
+    """With noise on the weights, blocks are close calls that their neighbours decide."""
+    random = np.random.default_rng(0)
+    field = ChainField(
+        random.normal(extractor.weights, noise), extractor.transitions + 3 * noise * np.eye(2)
+    )
+    pages = frame(spark, "name string, html string", list(LAYOUTS.items()))
+    expected = [(name, by_trying_every_labelling(html, field)) for name, html in LAYOUTS.items()]
+    assert_rows(extract_main_text(pages, field).select("name", "text"), expected)

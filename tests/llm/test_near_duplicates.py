@@ -1,5 +1,6 @@
 """Near duplicates against aligning every pair in full."""
 
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallycast.llm import queries
 from tallycast.llm.common.arrays import bounds_of, mix
 from tallycast.llm.near_duplicates import (
     NearDuplicateSettings,
@@ -156,3 +158,20 @@ def test_odd_rows(spark, draw):
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_sample_documents_have_the_classes_of_aligning_all_pairs(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    texts = by_id(queries.read_corpus_table(spark, data_dir, "documents"), "text")
+    ids = sorted(texts)
+    words = [np.array([hash(word) for word in texts[n].lower().split()]) for n in ids]
+    bags = [Counter(each.tolist()) for each in words]
+
+    def are_linked(a, b):
+        longest, shared = max(len(words[a]), len(words[b])), (bags[a] & bags[b]).total()
+        # Every word without a partner costs an edit, which rules out most pairs unaligned.
+        return 5 * shared >= 4 * longest and 5 * edit_distance(words[a], words[b]) <= longest
+
+    links = [pair for pair in combinations(range(len(ids)), 2) if are_linked(*pair)]
+    expected = classes_of(ids, [(ids[a], ids[b]) for a, b in links])
+    assert links and by_id(queries.minhash_dedup(spark, data_dir), "class_id") == expected

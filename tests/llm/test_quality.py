@@ -1,5 +1,7 @@
 """Quality scores on made-up prose, some of it deliberately spoiled for the test."""
 
+import re
+from itertools import pairwise, product
 from random import Random
 
 import numpy as np
@@ -49,6 +51,45 @@ def test_lines_are_judged_singly_and_weighed_by_length(spark, model, draw):
     assert row.good_share == pytest.approx(np.average(row.line_scores, weights=lengths))
 
 
+def plain_measures(line, lines, common_words):
+    data, words = line.encode(), line.encode().split()
+    kinds = [rb"[a-z]", rb"[A-Z]", rb"\d", rb"\s", rb"[.?]", rb"[,;:]", rb"[\x80-\xff]"]
+    counts = [len(re.findall(kind, data)) for kind in kinds]
+    pairs, n_words = list(pairwise([None, *words])), max(len(words), 1)
+    return [
+        *(count / max(len(data), 1) for count in [*counts, len(data) - sum(counts)]),
+        np.log1p(len(data)),
+        np.log1p(sum(map(len, words)) / n_words),
+        sum(len(word) == 1 for word in words) / n_words,
+        sum(word.decode() in common_words for word in words) / n_words,
+        sum(before == word for before, word in pairs) / n_words,
+        (len(words) - len(set(words))) / n_words,
+        (len(pairs) - len(set(pairs))) / n_words,
+        np.log(lines.count(line)),
+        data.strip()[:1].isupper(),
+        data.strip().endswith((b".", b"?")),
+    ]
+
+
+def test_scores_equal_those_of_trying_every_labelling(spark, model, draw):
+    repeated = SPOILERS[2](prose(draw, 9))
+    lines = [prose(draw, 30), repeated, "", "Ça va? A 12, b", repeated, prose(draw, 4), " x "]
+    measures = np.array([plain_measures(line, lines, model.common_words) for line in lines])
+    padded = np.pad((measures - model.centre) / model.spread, [(1, 1), (0, 0)])
+    logits = [
+        np.r_[1, own, (-1 - own).clip(0), (own - 1).clip(0), before, after] @ model.field.weights
+        for before, own, after in zip(padded, padded[1:], padded[2:])
+    ]
+    paths = np.array(list(product([0, 1], repeat=len(lines))))
+    merits = paths @ logits + model.field.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+    chances = np.average(paths, axis=0, weights=np.exp(merits - merits.max()))
+    share = np.average(chances, weights=[len(line) for line in lines])
+
+    row = score_quality(documents(spark, [(1, "\n".join(lines))]), model).first()
+    assert np.log(row.line_scores) == pytest.approx(np.log(chances), abs=1e-6)
+    assert row.score == pytest.approx(1 / (1 + np.exp(-model.curve @ [1, share - 0.5])))
+
+
 def test_odd_rows(spark, model, draw):
     spoiled = [SPOILERS[1](prose(draw, 30)) for _ in range(6000)]
     spoiled_late = "\n".join([prose(draw, 30)] * 5 + spoiled)
