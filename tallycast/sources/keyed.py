@@ -6,12 +6,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallycast.core.layout import scanned_bytes
 from tallycast.core.workspace import scratch_folder
 from tallycast.skew import lookup
 
 _ROWS_PER_GROUP = 50_000
 _MOST_PUSHED_KEYS = 1000
 _MOST_PUSHED_RANGES = 128
+# A longer list takes seconds to plan, which only so many stored bytes for each key repay.
+_MOST_LISTED_KEYS = 20_000
+_BYTES_WORTH_A_KEY = 1 << 17
+# A row group is read if any key of a list passes its Bloom filter, so errors must be very rare.
+_BLOOM_ERROR_RATE = 1e-7
 # A timestamp would pick up a time zone on its way through Python.
 _EXACT_AS_LITERALS = ("string", "int", "bigint")
 
@@ -20,9 +26,17 @@ def write_sorted(rows: DataFrame, keys: Sequence[str], folder: str) -> None:
     """Write rows in key order, in row groups small enough to be skipped one by one.
 
     Tasks get ranges of all the keys, so a leading key with very many rows is split among them.
+    A row group whose leading keys are too varied for a dictionary gets a Bloom filter of them,
+    which takes half a megabyte.
     """
+    layout = {
+        "parquet.block.row.count.limit": _ROWS_PER_GROUP,
+        f"parquet.bloom.filter.enabled#{keys[0]}": True,
+        f"parquet.bloom.filter.fpp#{keys[0]}": _BLOOM_ERROR_RATE,
+        f"parquet.bloom.filter.expected.ndv#{keys[0]}": _ROWS_PER_GROUP,
+    }
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ordered.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(folder)
+    ordered.write.options(**layout).parquet(folder)
 
 
 def sorted_copy(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,8 +50,9 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     """The rows whose ``keys`` occur in ``wanted``.
 
     The first key's values are pushed into the scan, which then skips the row groups that lack
-    them: as a list while they are few, and beyond that as the ranges in which they cluster. A join
-    picks the exact rows. Only keys that are scattered all over the table make it read everything.
+    them: as a list while they are few, and beyond that as the ranges in which they cluster. A large
+    table is given up to 20,000 as a list too, however scattered they are, and tests them against
+    each row group's dictionary or Bloom filter. A join picks the exact rows.
     """
     leading, *others = keys
     key = F.col(leading)
@@ -50,6 +65,9 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
             if not others:
                 return rows
         else:
+            affordable = min(_MOST_LISTED_KEYS, scanned_bytes(rows) // _BYTES_WORTH_A_KEY)
+            if affordable > _MOST_PUSHED_KEYS:
+                rows = rows.where(_in_long_list(present, affordable))
             clusters = present.groupBy(_neighbourhood(key, values).alias("cluster"))
             ranges = clusters.agg(F.min(key).alias("low"), F.max(key).alias("high")).drop("cluster")
             ranges = ranges.orderBy("low").take(_MOST_PUSHED_RANGES + 1)
@@ -58,6 +76,20 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
 
 
+def _in_long_list(present: DataFrame, most: int) -> Column:
+    """Whether a key is among those of a one-column table; always true if it has too many.
+
+    The list is one SQL text of digits, as ``isin`` would call the JVM several times for each key.
+    """
+    ((name, kind),) = present.dtypes
+    digits = F.format_string("X'%s'", F.hex(name)) if kind == "string" else F.col(name)
+    listed = present.distinct().select(digits).take(most + 1)
+    if len(listed) > most:
+        return F.lit(True)
+    literals = ", ".join(f"CAST({value} AS {kind})" for (value,) in listed)
+    return F.expr(f"`{name}` IN ({literals})")
+
+
 def _neighbourhood(key: Column, drawn: list[str] | list[int]) -> Column:
     """The most leading characters or bits of the key that leave a fair draw few values of them."""
     room = _MOST_PUSHED_RANGES // 2

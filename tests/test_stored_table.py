@@ -111,6 +111,25 @@ def test_thousands_of_keys_read_only_the_stretches_they_lie_in(
     assert 5000 <= scan.metrics().apply("numOutputRows").value() <= most_read
 
 
+@pytest.mark.parametrize("kind", ["string", "bigint"])
+def test_scattered_keys_read_only_their_row_groups_of_a_large_table(spark, monkeypatch, kind):
+    monkeypatch.setattr(keyed, "_ROWS_PER_GROUP", 20)
+    monkeypatch.setattr(keyed, "_BYTES_WORTH_A_KEY", 1)
+    number = F.col("id")
+    # Made up for the test: names that would break out of an SQL text.
+    place = F.format_string("𝒜'\\ ${x} %06d", number) if kind == "string" else number + -(2**63)
+    rows = spark.range(120_000).select(place.alias("place"), number.alias("n"))
+    stored, wanted = keyed.sorted_copy(rows, ["place"]), rows.where("n % 100 = 0")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = keyed.matching(stored, wanted, ["place"])
+        assert_rows(found, wanted.collect())
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 1210 * 20
+
+    monkeypatch.setattr(keyed, "_MOST_LISTED_KEYS", 1199)
+    assert_rows(keyed.matching(stored, wanted, ["place"]), wanted.collect())
+
+
 def test_a_hot_leading_key_is_written_by_several_tasks(spark, table, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         table.upsert(large_rows(spark))
