@@ -72,17 +72,17 @@ def forecast(
     model = WinnerModel.load(spark, model_folder)
     periods, options = model.settings.periods, options or model.settings.features
 
-    def score_and_project() -> tuple[DataFrame, DataFrame]:
+    def call_and_project() -> tuple[DataFrame, DataFrame]:
         with probed_once(results, periods):
             # The projection fields exactly the current candidacies, so their features serve for it.
             scored = model.score(build_features(results, party_groups, periods, options))
-            return scored, project_next_period(results, periods, growth)
+            return _calls(scored), project_next_period(results, periods, growth)
 
-    scored, projection = model.forest.while_loading(score_and_project)
+    calls_made, projection = model.forest.while_loading(call_and_project)
     side_by_side(
         spark,
         lambda: write_results(projection, f"{output}/projection"),
-        lambda: write_forecast(_calls(scored), f"{output}/forecast"),
+        lambda: write_forecast(calls_made, f"{output}/forecast"),
     )
 
     published = read_forecast(spark, f"{output}/forecast")
