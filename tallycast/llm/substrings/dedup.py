@@ -8,8 +8,12 @@ the same one, so they travel together as a *stretch*. Three aggregates settle wh
 3. Only the remaining stretches, mostly at the edges of repeats, are verified window by window.
 
 Each aggregate takes a minimum and is combined before its shuffle, so a passage that stands in
-a third of all documents costs one row per task. Documents are told what they own, and remove
-the rest. Stretches and windows are compared by their symbol and a 64-bit hash of their words.
+a third of all documents costs one row per task. Stretches and windows are compared by their
+symbol and a 64-bit hash of their words.
+
+A document whose stretches are all safe is finished after the first pass: it is not recompressed
+again, and a sieve of ids keeps its text out of the shuffles. The others are told what they own,
+and remove the rest.
 """
 
 from dataclasses import dataclass
@@ -33,17 +37,21 @@ from tallycast.llm.common.arrays import (
     true_runs,
     window_hashes,
 )
+from tallycast.llm.common.sieve import MAX_SIEVE_BYTES, may_be_among
 from tallycast.llm.common.tables import annotate, columns_except, expand, store, whole_text
 from tallycast.llm.common.words import Words, utf8_texts
 from tallycast.llm.substrings.recompression import window_symbols
 
+_OCCURRENCE = "symbol bigint, content bigint, doc_id bigint"
 _RESULT = (
     "kept_text string, n_words bigint, n_removed bigint, "
     "removed_spans array<struct<first_word: bigint, n_words: bigint>>"
 )
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 50, max_sieve_bytes: int = MAX_SIEVE_BYTES
+) -> DataFrame:
     """Add ``kept_text``, ``n_words``, ``n_removed`` and ``removed_spans`` to the documents.
 
     Words are what lies between ASCII white space in ``text``. A word is removed if it is inside
@@ -55,43 +63,61 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     kept. A row with a null id neither loses words nor causes a loss. Repeated rows get equal
     results, and an empty table stays empty. The added columns replace any of the same name. A text
     is worked on whole, in about twenty times its size in memory.
+
+    Args:
+        max_sieve_bytes: the most that each task is sent to tell which texts need no shuffle. It
+            has no bearing on the result.
     """
     texts = docs.select(whole_text().alias("text"), F.col("doc_id").cast("bigint"))
-    claims = _claims(texts.where(F.col("doc_id").isNotNull()), window)
+    claims = _claims(texts.where(F.col("doc_id").isNotNull()), window, max_sieve_bytes)
+    may_lose = may_be_among(claims, "doc_id", max_sieve_bytes)
     # The claims ride in a column that the result replaces, so that no name can clash.
     claims = claims.select("doc_id", F.struct("stretches", "windows").alias("removed_spans"))
-    joined = docs.drop("removed_spans").join(claims, "doc_id", "left")
-    claimed = joined.select(*columns_except(docs, "removed_spans"), "removed_spans")
-    owned = map(F.col, ["doc_id", "removed_spans.stretches", "removed_spans.windows"])
+    own_columns = columns_except(docs, "removed_spans")
+    joined = docs.drop("removed_spans").where(may_lose).join(claims, "doc_id", "left")
+    passed = docs.where(~may_lose).select(*own_columns, F.lit(None))
+    claimed = joined.select(*own_columns, "removed_spans").union(passed)
+    owned = map(F.col, ["removed_spans.stretches", "removed_spans.windows"])
     return annotate(claimed, partial(_remove, window), _RESULT, whole_text(), *owned)
 
 
 @keeps_only_result
-def _claims(texts: DataFrame, window: int) -> DataFrame:
-    """Per document, the hashes of its safe ``stretches`` and of the other ``windows`` it owns."""
-    keyed = "symbol bigint, content bigint, doc_id bigint"
-    stretches = store(_first_owners(expand(texts, partial(_list_stretches, window), keyed)))
+def _claims(texts: DataFrame, window: int, max_sieve_bytes: int) -> DataFrame:
+    """Per document that may lose words, hashes of its safe ``stretches`` and own ``windows``."""
+    exposed = store(_exposed(store(expand(texts, partial(_list_stretches, window), _OCCURRENCE))))
+    in_doubt = exposed.where(F.size("doubtful") > 0)
+    sieved = texts.where(may_be_among(in_doubt, "doc_id", max_sieve_bytes))
+    doubtful = sieved.join(in_doubt, "doc_id").select("text", "doc_id", "doubtful")
+    windows = expand(doubtful, partial(_list_windows, window), _OCCURRENCE)
+    verified = _first_owners(windows).groupBy("doc_id")
+    return exposed.drop("doubtful").join(
+        store(verified.agg(F.collect_list("content").alias("windows"))), "doc_id", "left"
+    )
+
+
+def _exposed(occurrences: DataFrame) -> DataFrame:
+    """Per document with a lost or doubtful stretch, its safe ``stretches`` and ``doubtful`` ones.
+
+    A stretch that stands twice under one id is owned once, so such documents are listed too.
+    """
+    stretches = store(_first_owners(occurrences))
     shared_symbols = store(
         stretches.groupBy("symbol")
         .agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
         .where("shared")
     )
-    sorted_out = store(
+    totals = occurrences.groupBy("doc_id").agg(F.count("*").alias("n_stretches"))
+    sorted_out = (
         stretches.join(shared_symbols, "symbol", "left")
+        .unionByName(totals, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
             F.collect_list(F.when(F.isnull("shared"), F.col("content"))).alias("stretches"),
             F.collect_list(F.when(F.col("shared"), F.col("content"))).alias("doubtful"),
+            F.max("n_stretches").alias("n_stretches"),
         )
     )
-    doubtful = texts.join(sorted_out.where(F.size("doubtful") > 0), "doc_id")
-    windows = expand(
-        doubtful.select("text", "doc_id", "doubtful"), partial(_list_windows, window), keyed
-    )
-    verified = _first_owners(windows).groupBy("doc_id")
-    return sorted_out.join(
-        store(verified.agg(F.collect_list("content").alias("windows"))), "doc_id", "left"
-    )
+    return sorted_out.where(F.size("stretches") < F.col("n_stretches")).drop("n_stretches")
 
 
 def _first_owners(occurrences: DataFrame) -> DataFrame:
@@ -152,13 +178,23 @@ def _list_windows(window: int, texts: pa.Array, ids: pa.Array, stretches: pa.Arr
     return symbols.view(np.int64), hashes.view(np.int64), ids.take(windows.texts[wanted])
 
 
-def _remove(window: int, texts: pa.Array, ids: pa.Array, stretches: pa.Array, singles: pa.Array):
+def _lost_windows(
+    window: int, texts: pa.Array, stretches: pa.Array, singles: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each window that its text does not own: that text, and the word at which it starts."""
     words = Words.split(texts)
     windows = _Windows.of(words, window)
-    has_id = ids.is_valid().to_numpy(zero_copy_only=False)
-    lost = np.flatnonzero(has_id[windows.texts] & ~windows.in_stretches(stretches))
+    lost = np.flatnonzero(~windows.in_stretches(stretches))
     lost = lost[~_is_listed(windows.hashes[lost], windows.texts[lost], singles)]
-    removed = covered(windows.starts[lost], windows.starts[lost] + window, len(words.starts))
+    return windows.texts[lost], windows.starts[lost] - words.bounds[windows.texts[lost]]
+
+
+def _remove(window: int, texts: pa.Array, stretches: pa.Array, singles: pa.Array):
+    exposed = np.flatnonzero(stretches.is_valid().to_numpy(zero_copy_only=False))
+    losers, places = _lost_windows(window, *(a.take(exposed) for a in (texts, stretches, singles)))
+    words = Words.split(texts)
+    starts = words.bounds[exposed[losers]] + places
+    removed = covered(starts, starts + window, len(words.starts))
 
     first, after = true_runs(removed, words.bounds)
     bounds = np.searchsorted(first, words.bounds)

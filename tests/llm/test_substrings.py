@@ -33,8 +33,8 @@ def by_brute_force(rows, window):
         yield doc_id, len(words), len(lost), [w for at, w in enumerate(words) if at not in lost]
 
 
-def assert_like_brute_force(docs, rows, window):
-    found = remove_repeated_passages(docs, window).collect()
+def assert_like_brute_force(docs, rows, window, **options):
+    found = remove_repeated_passages(docs, window, **options).collect()
     summary = [(row.doc_id, row.n_words, row.n_removed, words_of(row.kept_text)) for row in found]
     assert sorted(summary, key=repr) == sorted(by_brute_force(rows, window), key=repr)
 
@@ -73,6 +73,20 @@ def test_removal_equals_brute_force(spark, draw, window):
     assert_like_brute_force(documents(spark, rows), rows, window)
 
 
+@pytest.mark.parametrize("max_sieve_bytes", [0, 8, 1024])
+def test_the_size_of_the_sieve_changes_no_result(spark, draw, max_sieve_bytes):
+    passage, refrain = prose(draw, 80), prose(draw, 150)
+    texts = [prose(draw, 90) + (f" {passage}" if nth % 3 == 0 else "") for nth in range(90)]
+    rows = [*enumerate([*texts, f"{refrain} {refrain}", passage]), (None, passage)]
+    assert_like_brute_force(documents(spark, rows), rows, 50, max_sieve_bytes=max_sieve_bytes)
+
+
+def test_a_corpus_without_repeats_is_unchanged(spark, draw):
+    rows = [(doc_id, prose(draw, 120)) for doc_id in range(30)]
+    found = remove_repeated_passages(documents(spark, rows))
+    assert_rows(found.select("doc_id", "kept_text"), rows)
+
+
 def test_the_rest_of_a_text_stays_as_it_was(spark):
     rows = [(1, "x a b c x a b c"), (2, " Keep\tthis\na  b\nc and\n\nthis, a b c"), (3, "A b c ")]
     found = remove_repeated_passages(documents(spark, rows), window=3)
