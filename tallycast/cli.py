@@ -102,7 +102,9 @@ def _groups(spark: SparkSession, args: Namespace) -> DataFrame:
 def _preprocess(spark: SparkSession, args: Namespace) -> JobOutput:
     """Turn wide result sheets into the long results table."""
     files = _sheet_files(args)
-    return preprocess_files(spark, files, args.output, args.strict, args.max_record_lines)
+    return preprocess_files(
+        spark, files, args.output, args.strict, args.max_record_lines, args.isolate_stray_quotes
+    )
 
 
 def _bucket(spark: SparkSession, args: Namespace) -> JobOutput:
@@ -280,6 +282,11 @@ def build_parser() -> argparse.ArgumentParser:
         default=MAX_RECORD_LINES,
         help="a quote that stays open over more lines than this costs only its own line",
     )
+    preprocess.add_argument(
+        "--isolate-stray-quotes",
+        action="store_true",
+        help="do not let the opening quote of a later line's cell close a quote left open",
+    )
     bucket.add_argument("--buckets", type=int, help="default: one per shuffle partition")
     forecast.add_argument(
         "--local-strength",

@@ -66,6 +66,11 @@ def stays_in_quoted_cell(line: Column) -> Column:
     return opens_quoted_cell(F.concat(F.lit('"'), line))
 
 
+def closes_mid_cell(line: Column) -> Column:
+    """Whether a line that starts inside a quoted cell has more text after that cell's end quote."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"[^,\r\n]')
+
+
 def is_missing(cell: Column) -> Column:
     """Whether the cell is empty or holds one of the markers for an empty cell."""
     return cell.isin(*MISSING_MARKERS)

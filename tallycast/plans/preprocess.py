@@ -45,9 +45,11 @@ def preprocess_files(
     output: str,
     strict: bool = False,
     max_record_lines: int = MAX_RECORD_LINES,
+    isolate_stray_quotes: bool = False,
 ) -> JobOutput:
     """``preprocess`` for sheets given as CSV files, each with its year and layout."""
-    return preprocess(*read_sheet_files(spark, files, max_record_lines), output, strict)
+    sheets, lines = read_sheet_files(spark, files, max_record_lines, isolate_stray_quotes)
+    return preprocess(sheets, lines, output, strict)
 
 
 @releases_scratch

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallycast.core.files import first_bytes, literal_path
-from tallycast.core.frames import union_all
+from tallycast.core.frames import record, union_all
 from tallycast.core.workspace import materialize
-from tallycast.functions.csv_cells import opens_quoted_cell, stays_in_quoted_cell
+from tallycast.functions.csv_cells import closes_mid_cell, opens_quoted_cell, stays_in_quoted_cell
 from tallycast.skew import lookup, number_slices
 
 MAX_RECORD_LINES = 100_000
@@ -31,13 +31,20 @@ def file_uri() -> Column:
 
 
 def read_records(
-    spark: SparkSession, files: Sequence[str], max_record_lines: int = MAX_RECORD_LINES
+    spark: SparkSession,
+    files: Sequence[str],
+    max_record_lines: int = MAX_RECORD_LINES,
+    isolate_stray_quotes: bool = False,
 ) -> DataFrame:
     """Each record's ``file``, the ``line_no`` at which it starts, and its ``text``.
 
     A quote opens a cell only at the cell's start, and line breaks inside such a cell are kept as
     they are. If the record does not end within its file and ``max_record_lines``, its first line
     stands alone, with the cell still open, and reading resumes at the next line.
+
+    Args:
+        isolate_stray_quotes: do the same if a cell that spans lines would end in a quote with more
+            text after it. RFC 4180 forbids that, and such a quote mostly opens another line's cell.
     """
     lines = _numbered_lines(spark, files)
     text = F.col("text")
@@ -47,6 +54,7 @@ def read_records(
             F.expr(f"line_no div {_LINES_PER_STRETCH}").alias("stretch"),
             opens_quoted_cell(text).alias("opens"),
             stays_in_quoted_cell(text).alias("from_quoted"),
+            (F.lit(isolate_stray_quotes) & closes_mid_cell(text)).alias("misfits"),
         )
     )
     if not quoting.where("opens").isEmpty():
@@ -78,8 +86,10 @@ def _numbered_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 
 def _long_records(quoting: DataFrame, max_lines: int) -> DataFrame:
     """The first ``line_no`` and the ``last_no`` of every record that runs over several lines."""
+    ahead = _with_next_lines(quoting, last_no=~F.col("from_quoted"), misfit_no=F.col("misfits"))
     closes_in_time = F.coalesce(F.col("last_no") - F.col("line_no") < max_lines, F.lit(False))
-    steps = _with_next_closing(quoting).withColumn("from_plain", F.col("opens") & closes_in_time)
+    closes_well = F.coalesce(F.col("last_no") < F.col("misfit_no"), F.lit(True))
+    steps = ahead.withColumn("from_plain", F.col("opens") & closes_in_time & closes_well)
     by_line = Window.partitionBy(*_STRETCH).orderBy("line_no")
     by_stretch = Window.partitionBy("file").orderBy("stretch")
     lines = _carry_states(steps, by_line)
@@ -93,21 +103,25 @@ def _long_records(quoting: DataFrame, max_lines: int) -> DataFrame:
     return marked.where("starts").select(*_LINE, "last_no")
 
 
-def _with_next_closing(quoting: DataFrame) -> DataFrame:
-    """Add ``last_no``: the first later line that would end a record whose cell is open."""
+def _with_next_lines(quoting: DataFrame, **sought: Column) -> DataFrame:
+    """Add, under each name, the number of the file's first later line that meets the condition."""
 
     def later(keys: list[str], order: str) -> WindowSpec:
         backwards = Window.partitionBy(*keys).orderBy(F.desc(order))
         return backwards.rowsBetween(Window.unboundedPreceding, -1)
 
-    closing = F.min(F.when(~F.col("from_quoted"), F.col("line_no")))
+    firsts = {name: F.min(F.when(holds, F.col("line_no"))) for name, holds in sought.items()}
+    stretches, lines = later(["file"], "stretch"), later(_STRETCH, "line_no")
     beyond = (
         quoting.groupBy(*_STRETCH)
-        .agg(closing.alias("first"))
-        .select(*_STRETCH, F.min("first").over(later(["file"], "stretch")).alias("beyond"))
+        .agg(*(first.alias(name) for name, first in firsts.items()))
+        .withColumn("beyond", record(**{name: F.min(name).over(stretches) for name in sought}))
+        .select(*_STRETCH, "beyond")
+    )
+    within = quoting.withColumns({name: first.over(lines) for name, first in firsts.items()})
+    return within.join(beyond, _STRETCH).withColumns(
+        {name: F.coalesce(name, f"beyond.{name}") for name in sought}
     )
-    within = quoting.withColumn("within", closing.over(later(_STRETCH, "line_no")))
-    return within.join(beyond, _STRETCH).withColumn("last_no", F.coalesce("within", "beyond"))
 
 
 def _carry_states(steps: DataFrame, order: WindowSpec) -> DataFrame:

@@ -36,7 +36,10 @@ class SheetFile:
 
 
 def read_sheet_files(
-    spark: SparkSession, files: Sequence[SheetFile], max_record_lines: int = MAX_RECORD_LINES
+    spark: SparkSession,
+    files: Sequence[SheetFile],
+    max_record_lines: int = MAX_RECORD_LINES,
+    isolate_stray_quotes: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The ``sheets`` and ``sheet_lines`` tables. Ids rise in the order of files and lines.
 
@@ -47,6 +50,8 @@ def read_sheet_files(
     Args:
         max_record_lines: a quote that stays open for longer counts as never closing. Set it to 1
             where no cell holds a line break, and a stray quote cannot swallow any other line.
+        isolate_stray_quotes: a cell may span lines only if its end quote stands before a comma or
+            a line's end. A stray quote then costs just its line although later cells are quoted.
     """
     uris = [_file_uri(spark, file.path) for file in files]
     if not uris or len(set(uris)) < len(uris):
@@ -59,7 +64,8 @@ def read_sheet_files(
         ],
         "sheet_id bigint, file_name string, year int, layout string, file string",
     )
-    records = read_records(spark, [file.path for file in files], max_record_lines)
+    paths = [file.path for file in files]
+    records = read_records(spark, paths, max_record_lines, isolate_stray_quotes)
     headers, below = split_off_headers(records)
     is_broken = opens_quoted_cell(F.col("text"))
     sheets = listed.join(headers.where(~is_broken), "file", "left").withColumn(

@@ -182,7 +182,12 @@ def test_a_quote_that_never_closes_costs_only_its_line_unless_the_run_is_strict(
     assert_rows(audit, [(1, 3, 1, 2), (2, 1, 0, 1), (3, 2, 1, 0)])
 
 
-def records_by_hand(lines, max_lines):
+def goes_on_after_its_end_quote(line):
+    _, _, rest = line.replace('""', "x").partition('"')
+    return rest[:1] not in ("", ",")
+
+
+def records_by_hand(lines, max_lines, isolate_stray_quotes=False):
     """Each record's first line number and text; the csv module tells where a record ends."""
     at = 0
     while at < len(lines):
@@ -190,6 +195,8 @@ def records_by_hand(lines, max_lines):
         reader = csv.reader([f"{line}\n" for line in [*allowed, "beyond"]])
         next(reader)
         size = reader.line_num if reader.line_num <= len(allowed) else 1
+        if isolate_stray_quotes and any(map(goes_on_after_its_end_quote, allowed[1:size])):
+            size = 1
         yield at + 1, "\n".join(lines[at : at + size])
         at += size
 
@@ -204,6 +211,30 @@ def test_reading_resumes_after_any_quote_left_open(spark, tmp_path, monkeypatch,
     assert_rows(found.drop("file"), records_by_hand(text.split("\n"), max_lines))
 
 
+def test_an_isolated_stray_quote_spares_the_quoted_lines_after_it(spark, tmp_path):
+    below = 'Ash,"stray,1,9\nBeech,y,2,9\n"Cedar",y,3,9\n"E\nlm","z\n",4,9\n'
+    files = [sheet_file(tmp_path, "a.csv", f"Name,Red,Votes,Total\n{below}")]
+    assert read_sheet_files(spark, files)[1].count() == 2
+
+    output = preprocess_files(spark, files, f"{tmp_path}/out", isolate_stray_quotes=True)
+    kept = output.table.select("constituency", "votes")
+    assert_rows(kept, [("Beech", 2), ("Cedar", 3), ("E Lm", 4)])
+    dropped = spark.read.csv(f"{tmp_path}/out/dropped_lines", header=True, escape='"')
+    assert_rows(dropped.select("reason", "line_text"), [("unclosed_quote", 'Ash,"stray,1,9')])
+
+
+def test_stray_quotes_are_isolated_across_splits(spark, tmp_path, monkeypatch):
+    # Made up for the test: a jumble of CSV punctuation.
+    text = "".join(Random(11).choices('aa,,""\n\n', k=4000)) + "last"
+    paths, lines = [sheet_file(tmp_path, "a.csv", text).path], text.split("\n")
+    monkeypatch.setattr(records, "_LINES_PER_STRETCH", 3)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        found = records.read_records(spark, paths, 1000, isolate_stray_quotes=True)
+    expected = list(records_by_hand(lines, 1000, isolate_stray_quotes=True))
+    assert len(list(records_by_hand(lines, 1000))) < len(expected) < len(lines)
+    assert_rows(found.drop("file"), expected)
+
+
 def test_sheet_files_must_exist_and_have_a_known_layout(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_sheet_files(spark, [SheetFile(str(tmp_path), 2016, "pair")])
