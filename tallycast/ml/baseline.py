@@ -11,7 +11,8 @@ from tallycast.ml.model import with_prediction
 
 _RIDGE_PENALTY = 1e-3
 _MOST_ITERATIONS = 100
-_ROWS_PER_PARTITION = 250_000
+# Every iteration waits for its slowest task, so the tasks are kept short.
+_ROWS_PER_PARTITION = 65_536
 
 
 def logistic_baseline(examples: DataFrame, classes: list[str]) -> DataFrame:

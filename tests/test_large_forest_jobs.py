@@ -11,6 +11,7 @@ from tests.test_large_forest import refuse
 KEYS = {
     "score_rows": ["constituency", "party"],
     "explain_forecast": ["constituency", "feature_name"],
+    "logistic_baseline": ["constituency", "party"],
 }
 
 
