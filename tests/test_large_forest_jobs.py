@@ -9,6 +9,7 @@ from tests.odd_tables import odd_tables
 from tests.test_large_forest import refuse
 
 KEYS = {
+    "forest_shape": ["tree"],
     "score_rows": ["constituency", "party"],
     "explain_forecast": ["constituency", "feature_name"],
     "logistic_baseline": ["constituency", "party"],
