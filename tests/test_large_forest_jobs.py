@@ -13,6 +13,7 @@ KEYS = {
     "score_rows": ["constituency", "party"],
     "explain_forecast": ["constituency", "feature_name"],
     "logistic_baseline": ["constituency", "party"],
+    "model_roundtrip": ["constituency", "party"],
 }
 
 
