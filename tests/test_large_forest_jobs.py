@@ -14,6 +14,7 @@ KEYS = {
     "explain_forecast": ["constituency", "feature_name"],
     "logistic_baseline": ["constituency", "party"],
     "model_roundtrip": ["constituency", "party"],
+    "run_training": ["constituency", "party"],
 }
 
 
