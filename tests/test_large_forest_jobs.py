@@ -15,6 +15,7 @@ KEYS = {
     "logistic_baseline": ["constituency", "party"],
     "model_roundtrip": ["constituency", "party"],
     "run_training": ["constituency", "party"],
+    "run_evaluation": ["constituency"],
 }
 
 
