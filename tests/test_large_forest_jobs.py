@@ -16,6 +16,7 @@ KEYS = {
     "model_roundtrip": ["constituency", "party"],
     "run_training": ["constituency", "party"],
     "run_evaluation": ["constituency"],
+    "run_forecast": ["constituency"],
 }
 
 
