@@ -17,6 +17,7 @@ KEYS = {
     "run_training": ["constituency", "party"],
     "run_evaluation": ["constituency"],
     "run_forecast": ["constituency"],
+    "run_forecast_review": ["constituency"],
 }
 
 
