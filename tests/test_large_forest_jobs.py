@@ -18,6 +18,7 @@ KEYS = {
     "run_evaluation": ["constituency"],
     "run_forecast": ["constituency"],
     "run_forecast_review": ["constituency"],
+    "forecast_from_projection": ["constituency"],
 }
 
 
