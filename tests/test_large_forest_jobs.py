@@ -19,6 +19,7 @@ KEYS = {
     "run_forecast": ["constituency"],
     "run_forecast_review": ["constituency"],
     "forecast_from_projection": ["constituency"],
+    "seat_odds": ["party"],
 }
 
 
