@@ -20,6 +20,7 @@ KEYS = {
     "run_forecast_review": ["constituency"],
     "forecast_from_projection": ["constituency"],
     "seat_odds": ["party"],
+    "stream_forecast": ["constituency"],
 }
 
 
