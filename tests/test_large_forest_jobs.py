@@ -21,6 +21,7 @@ KEYS = {
     "forecast_from_projection": ["constituency"],
     "seat_odds": ["party"],
     "stream_forecast": ["constituency"],
+    "run_sheets_to_forecast": ["constituency"],
 }
 
 
