@@ -22,6 +22,7 @@ KEYS = {
     "seat_odds": ["party"],
     "stream_forecast": ["constituency"],
     "run_sheets_to_forecast": ["constituency"],
+    "tune_forest": ["trees", "max_depth", "min_leaf_rows"],
 }
 
 
