@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallycast.core.workspace import materialize
+from tallycast.llm.common import tables
 from tallycast.llm.queries import tokenizer_file
 from tests.helpers import frame
 from tests.llm.corpus import SYLLABLES, by_id, documents, edited, prose, with_clashing_columns
@@ -82,3 +83,18 @@ def test_every_sequence_can_be_rebuilt_from_the_output_alone(spark, data_dir, tm
     assert by_document == {
         doc_id: encode(text, add_special_tokens=False).ids + [0] for doc_id, text in cleaned.items()
     }
+
+
+def test_passages_are_cut_in_small_batches_and_the_session_stays_as_it_was(spark, monkeypatch):
+    slices = tables.slices
+
+    def bounded(*columns):
+        if columns[0].nbytes > 5 << 20:
+            raise MemoryError("too large a batch")
+        return slices(*columns)
+
+    monkeypatch.setattr(tables, "slices", bounded)
+    docs = spark.range(120, numPartitions=1).selectExpr("id doc_id", "repeat('x', 100000) text")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert cut.where("length(text) = 100000").count() == 120
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
