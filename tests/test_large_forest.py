@@ -12,7 +12,7 @@ from tallycast.config import ForestSettings
 from tallycast.core.workspace import materialize
 from tallycast.ml import forest, growing
 from tallycast.ml.encoding import MODEL_INPUTS
-from tallycast.ml.packed import as_lists
+from tallycast.ml.packed import as_lists, broadcast_trees
 
 N_CLASSES = 4
 SETTINGS = ForestSettings(trees=12, trees_per_grove=7, max_depth=8)
@@ -129,3 +129,9 @@ def test_large_forests_of_one_class_or_with_empty_trees_give_whole_probabilities
     assert not fitted.shape().where("n_rows_drawn = 0").isEmpty()
     assert scores(fitted, lone).tolist() == [[1.0]]
     assert fitted.with_probabilities(examples.limit(0)).isEmpty()
+
+
+def test_trees_are_packed_as_they_grow_and_alike_from_their_saved_nodes(large, tmp_path):
+    for nodes in large.save(str(tmp_path)).node_tables():
+        assert nodes.where("packed IS NOT NULL").count() == nodes.where("id = 0").count()
+        assert broadcast_trees(nodes).value == broadcast_trees(nodes.drop("packed")).value

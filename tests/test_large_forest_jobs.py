@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallycast.ml import forest
+from tallycast.ml import forest, packed
 from tallycast.queries import models, streams
 from tests.helpers import write_tables
 from tests.odd_tables import odd_tables
@@ -37,6 +37,7 @@ def test_a_query_needs_no_nodes_on_the_driver(spark, own_dir, monkeypatch, name)
     monkeypatch.setattr(forest, "_MOST_DRIVER_BYTES", 0)
     monkeypatch.setattr(forest, "_grow", refuse)
     monkeypatch.setattr(forest.Forest, "models", refuse)
+    monkeypatch.setattr(packed, "_pack", refuse)
     monkeypatch.setattr(type(spark.range(0)), "toArrow", refuse)
     query = getattr(streams if name.startswith("stream_") else models, name)
     keys = [tuple(row[key] for key in KEYS[name]) for row in query(spark, own_dir).collect()]
