@@ -1,6 +1,7 @@
 """Forests that are too large for the driver. The rows are made up for the test."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -135,3 +136,17 @@ def test_trees_are_packed_as_they_grow_and_alike_from_their_saved_nodes(large, t
     for nodes in large.save(str(tmp_path)).node_tables():
         assert nodes.where("packed IS NOT NULL").count() == nodes.where("id = 0").count()
         assert broadcast_trees(nodes).value == broadcast_trees(nodes.drop("packed")).value
+
+
+def test_forests_of_several_depths_are_grown_once_and_equal_those_grown_alone(
+    large, examples, monkeypatch
+):
+    shallow = replace(SETTINGS, max_depth=3)
+    alone = [fit_as_large(examples, shallow), large]
+    monkeypatch.setattr(forest, "_MOST_DRIVER_BYTES", 0)
+    monkeypatch.setattr(forest, "grow_groves", Mock(wraps=growing.grow_groves))
+    together = forest.fit_forests(examples, N_CLASSES, [shallow, SETTINGS])
+    assert len(forest.grow_groves.call_args_list) == len(large.groves)
+    for found, expected in zip(together, alone, strict=True):
+        assert found.groves == expected.groves
+        assert np.array_equal(scores(found, examples), scores(expected, examples))
