@@ -1,10 +1,12 @@
 """Seat odds against the exact distribution, found by convolving one constituency at a time."""
 
+import math
+
 import numpy as np
 import pytest
 
 from tallycast.ml.model import with_prediction
-from tallycast.operators.odds import seat_odds
+from tallycast.operators.odds import _repeatable_sum, seat_odds
 from tests.helpers import assert_rows, frame
 
 CLASSES = ["Blue", "Never", "Rare", "Red"]
@@ -40,3 +42,12 @@ def test_the_surest_row_speaks_and_a_tie_goes_to_the_smallest_party(spark):
     odds = seat_odds(scored(spark, rows), CLASSES)
     assert_rows(odds, [*losers[:3], ("Red", 1, 1.0, 0.0, 1, 1, 1.0)])
     assert_rows(seat_odds(scored(spark, []), CLASSES), losers)
+
+
+def test_sums_are_alike_in_any_order_without_a_decimal_per_value(spark, capsys):
+    values = (np.random.default_rng(0).uniform(-40, 7, 3000) * np.logspace(-12, 0, 3000)).tolist()
+    table = frame(spark, "value double", [(value,) for value in values])
+    sums = [table.repartition(n).agg(_repeatable_sum(table.value)) for n in (1, 7)]
+    sums[0].explain(extended=True)
+    assert "decimal" not in capsys.readouterr().out
+    assert sums[0].first()[0] == sums[1].first()[0] == pytest.approx(math.fsum(values), rel=1e-14)
