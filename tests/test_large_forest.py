@@ -14,6 +14,7 @@ from tallycast.core.workspace import materialize
 from tallycast.ml import forest, growing
 from tallycast.ml.encoding import MODEL_INPUTS
 from tallycast.ml.packed import as_lists, broadcast_trees
+from tests.helpers import counted_jobs
 
 N_CLASSES = 4
 SETTINGS = ForestSettings(trees=12, trees_per_grove=7, max_depth=8)
@@ -150,3 +151,12 @@ def test_forests_of_several_depths_are_grown_once_and_equal_those_grown_alone(
     for found, expected in zip(together, alone, strict=True):
         assert found.groves == expected.groves
         assert np.array_equal(scores(found, examples), scores(expected, examples))
+
+
+def test_one_job_fetches_all_saved_groves_and_they_score_alike(spark, large, examples, tmp_path):
+    loaded = forest.Forest(spark, large.groves, N_CLASSES, large.save(str(tmp_path)).folder)
+    with counted_jobs(spark) as jobs:
+        assert len(loaded.packed_trees()) == 1
+    # The other one reads the schema.
+    assert len(jobs) == 2
+    assert np.array_equal(scores(loaded, examples), scores(large, examples))
