@@ -6,6 +6,10 @@ form a *group* whose members need no comparing. One crowd fills many buckets, so
 still hold several groups are pooled, by their largest group, into *venues*. A venue is cut into
 *tiles* of bounded size, which tasks work on as matrices. Nothing is capped: every two nodes of
 different groups that share enough buckets meet in exactly one tile.
+
+A venue's tiles grow with the square of its size. If nodes have *traits* of which every link must
+share a known number, a crowded venue is therefore replaced by a small one for each rare trait. Two
+nodes that then no longer meet have too few traits in common to be linked.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -25,11 +29,15 @@ SEAT = "venue bigint, low_block int, high_block int, block int, earlier array<bi
 
 # Takes the rows of some tiles and the matrix of the pairs among them that are to be compared.
 TileFunction = Callable[[pa.RecordBatch, np.ndarray], Sequence]
+# Adds to rows with a ``node`` its ``traits``, and ``n_needed``: how many each of its links shares.
+TraitFunction = Callable[[DataFrame], DataFrame]
 
 _ROWS_AT_ONCE = 128
+# Up to so many blocks, a venue's tiles cost less than counting its traits.
+_FEW_BLOCKS = 8
 
 
-def shared_buckets(nodes: DataFrame, min_shared: int = 1) -> DataFrame:
+def shared_buckets(nodes: DataFrame, min_shared: int | Column = 1) -> DataFrame:
     """The nodes that have at least ``min_shared`` buckets with company, and those ``buckets``.
 
     Buckets are listed emptiest first, in one order for all nodes. Two nodes that share
@@ -73,20 +81,19 @@ def with_leaders(nodes: DataFrame, *columns: str) -> DataFrame:
     return nodes.join(chosen, "node").join(leaders, "led_by").drop("led_by")
 
 
-def seat_in_tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
+def seat_in_tiles(
+    nodes: DataFrame, block_rows: int, with_traits: TraitFunction | None = None
+) -> DataFrame:
     """The ``SEAT`` rows for nodes from ``shared_buckets`` that have been given a ``group``.
 
     A large venue is cut into blocks of about ``block_rows``, with a tile for every two blocks.
-    The group that it is named after has blocks of its own, which get no tiles with each other.
+    Its ``host`` group has blocks of its own, which get no tiles with each other.
     """
-    visits = store(_venues(nodes)).select("*", F.posexplode("venues").alias("turn", "venue"))
-    is_host, is_cut = F.col("group") == F.col("venue"), F.count("*") > 2 * block_rows
-    layouts = visits.groupBy("venue").agg(
-        F.when(is_cut, F.ceil(F.count_if(~is_host) / block_rows)).otherwise(1).alias("n_open"),
-        F.when(is_cut, F.ceil(F.count_if(is_host) / block_rows)).otherwise(0).alias("n_closed"),
-    )
+    tours = store(_venues(nodes)).withColumn("hosts", F.col("venues"))
+    visits = _visits(_split_crowds(tours, block_rows, with_traits) if with_traits else tours)
+    layouts = visits.groupBy("venue").agg(*_block_counts(block_rows))
     n_open, n_closed, draw = F.col("n_open"), F.col("n_closed"), F.xxhash64("node")
-    is_closed = is_host & (n_closed > 0)
+    is_closed = _is_host() & (n_closed > 0)
     block = F.when(is_closed, n_open + F.pmod(draw, n_closed)).otherwise(F.pmod(draw, n_open))
     n_partners = F.when(is_closed, n_open).otherwise(n_open + n_closed).cast("int")
     partners = F.explode(F.sequence(F.lit(0), n_partners - 1))
@@ -102,17 +109,71 @@ def seat_in_tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
 
 def _venues(nodes: DataFrame) -> DataFrame:
     """Each node's ``venues`` in order: the largest group of each of its mixed buckets."""
+    venues = F.sort_array(F.collect_set("host")).alias("venues")
     members = nodes.select("node", "group", _entered())
+    return _with_hosts(members).groupBy("node", "group").agg(venues)
+
+
+def _with_hosts(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, with the largest of those as ``host``."""
     largest = F.max(F.struct("count", "group"))["group"]
     hosts = (
         members.groupBy("bucket", "group")
         .count()
         .groupBy("bucket")
-        .agg(F.when(F.count("*") > 1, largest).alias("venue"))
+        .agg(F.when(F.count("*") > 1, largest).alias("host"))
         .dropna()
     )
-    venues = F.sort_array(F.collect_set("venue")).alias("venues")
-    return members.join(store(hosts), "bucket").groupBy("node", "group").agg(venues)
+    return members.join(store(hosts), "bucket")
+
+
+def _visits(tours: DataFrame) -> DataFrame:
+    visits = tours.select("*", F.posexplode("venues").alias("turn", "venue"))
+    return visits.withColumn("host", F.get("hosts", "turn"))
+
+
+def _is_host() -> Column:
+    return F.col("group") == F.col("host")
+
+
+def _block_counts(block_rows: int) -> list[Column]:
+    is_host, is_cut = _is_host(), F.count("*") > 2 * block_rows
+    return [
+        F.when(is_cut, F.ceil(F.count_if(~is_host) / block_rows)).otherwise(1).alias("n_open"),
+        F.when(is_cut, F.ceil(F.count_if(is_host) / block_rows)).otherwise(0).alias("n_closed"),
+    ]
+
+
+def _split_crowds(tours: DataFrame, block_rows: int, with_traits: TraitFunction) -> DataFrame:
+    """Replace crowded venues by those of their rare traits, wherever that takes fewer seats."""
+    visits = _visits(tours).select("node", "group", "venue", "host")
+    n_open, n_closed = _block_counts(block_rows)
+    n_seats = (F.count("*") * n_open + F.count_if(~_is_host()) * n_closed).alias("n_seats")
+    sizes = visits.groupBy("venue").agg(n_open, n_seats)
+    crowds = store(sizes.where(F.col("n_open") > _FEW_BLOCKS).drop("n_open"))
+    if crowds.isEmpty():
+        return tours
+
+    finer = store(_by_rare_traits(with_traits(visits.join(crowds, "venue", "left_semi"))))
+    added = finer.groupBy("crowd", "venue").agg(n_seats).select("crowd", -F.col("n_seats"))
+    savings = crowds.union(added).groupBy("venue").agg(F.sum("n_seats").alias("saved"))
+    split = store(savings.where("saved > 0").select("venue"))
+    finer = finer.join(split.toDF("crowd"), "crowd", "left_semi").select(visits.columns)
+    stops = F.sort_array(F.collect_set(F.struct("venue", "host"))).alias("stops")
+    tours = visits.join(split, "venue", "left_anti").union(finer).groupBy("node", "group")
+    tours = tours.agg(stops).select("node", "group", "stops.venue", "stops.host")
+    return store(tours.toDF("node", "group", "venues", "hosts"))
+
+
+def _by_rare_traits(visits: DataFrame) -> DataFrame:
+    """The visits that replace those to a ``crowd``. Traits are buckets, counted in each crowd."""
+    visitors = visits.select(
+        F.struct("node", "group", F.col("venue").alias("crowd"), "n_needed").alias("node"),
+        F.lit(0).alias("first_id"),
+        F.transform("traits", lambda trait: F.xxhash64("venue", trait)).alias("buckets"),
+    )
+    rare = store(shared_buckets(store(visitors), F.col("node.n_needed")))
+    return _with_hosts(rare.select("node.*", _entered())).withColumnRenamed("bucket", "venue")
 
 
 def compare_in_tiles(

@@ -11,12 +11,17 @@ _COLUMNS_AT_ONCE = 64
 _FIRST_BAND = 512
 
 
+def allowed_edits(n_words: int, threshold: float) -> int:
+    """The most edits between two similar texts, of which the longer has ``n_words``."""
+    return int((1 - threshold) * n_words + 1e-9)
+
+
 def are_similar(first: np.ndarray, second: np.ndarray, threshold: float) -> bool:
     """Whether ``1 - edit distance / longer length`` reaches the threshold.
 
     The band starts narrow and doubles, so long texts with few edits take linear time.
     """
-    allowed, band = int((1 - threshold) * max(len(first), len(second)) + 1e-9), _FIRST_BAND
+    allowed, band = allowed_edits(max(len(first), len(second)), threshold), _FIRST_BAND
     while band < allowed:
         if within_distance(first, second, band):
             return True

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.core.workspace import keeps_only_result
-from tallycast.llm.common.arrays import to_lists
+from tallycast.llm.common.arrays import bounds_of, to_lists
 from tallycast.llm.common.buckets import (
     SEAT,
     compare_in_tiles,
@@ -26,9 +26,10 @@ from tallycast.llm.common.buckets import (
 from tallycast.llm.common.linkage import distinct_nodes, with_classes
 from tallycast.llm.common.tables import annotate, arrow_schema, content_key, store, whole_text
 from tallycast.llm.common.words import Words, utf8_bytes
-from tallycast.llm.near_duplicates.alignment import are_similar
+from tallycast.llm.near_duplicates.alignment import allowed_edits, are_similar
 from tallycast.llm.near_duplicates.sketches import (
     agreement_chance,
+    labelled_shingles,
     order_min_hashes,
     sketches_needed,
 )
@@ -151,8 +152,14 @@ def _links(suspects: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     group = F.when(F.col("follows"), F.col("leader.node")).otherwise(F.col("node"))
     grouped = store(led.select("node", "buckets", "n_entered", "words", group.alias("group")))
 
+    def with_traits(rows: DataFrame) -> DataFrame:
+        worded = rows.join(grouped.select("node", "words"), "node")
+        added = "traits array<bigint>, n_needed int"
+        return annotate(worded, partial(_word_traits, settings), added, F.col("words"))
+
     # Tiles are first screened by their sketches, so that words travel only to where they count.
-    seats, agreeing = seat_in_tiles(grouped, settings.block_rows), settings.min_agreeing
+    seats = seat_in_tiles(grouped, settings.block_rows, with_traits)
+    agreeing = settings.min_agreeing
     screen = partial(_seats_with_candidates, arrow_schema(SEAT).names)
     seats = store(compare_in_tiles(seats, grouped.drop("words"), screen, SEAT, agreeing))
     align = partial(_align, settings)
@@ -184,6 +191,18 @@ def _hash_words(texts: pa.Array):
     return [[words.tobytes() for words in np.split(hashes.astype(np.uint32), bounds[1:-1])]]
 
 
+def _word_traits(settings: NearDuplicateSettings, texts: pa.Array):
+    """Each text's words, told apart by occurrence, and how many of them a similar text must hold.
+
+    Every word of the longer text that lacks a partner costs an edit.
+    """
+    words = [np.frombuffer(packed.as_buffer(), np.uint32) for packed in texts]
+    hashes, bounds = np.concatenate(words).astype(np.uint64), bounds_of(list(map(len, words)))
+    traits, bounds = labelled_shingles(hashes, bounds, 1)
+    n_needed = [n - allowed_edits(n, settings.threshold) for n in np.diff(bounds).tolist()]
+    return [to_lists(traits.view(np.int64), bounds), n_needed]
+
+
 def _similar(first: pa.Scalar, second: pa.Scalar, settings: NearDuplicateSettings) -> bool:
     words = [np.frombuffer(packed.as_buffer(), np.uint32) for packed in (first, second)]
     return first == second or are_similar(*words, settings.threshold)
