@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.core.session import side_by_side
 from tallycast.core.workspace import materialize
 from tallycast.ml.encoding import encode, encoding_status
 from tallycast.ml.model import WinnerModel
@@ -33,8 +34,13 @@ class LiveForecast(StreamJob):
         super().__init__(results.sparkSession, folder)
         self._model = WinnerModel.load(self.spark, model_folder, pin=f"{folder}/model")
         periods = self._model.settings.periods
-        self._history = sorted_copy(period_slice(results, periods.prev, periods.cur), RESULT_KEY)
-        self._profiles = materialize(party_profiles(results, party_groups, periods.cur))
+        self._history, self._profiles = self._model.forest.while_loading(
+            lambda: side_by_side(
+                self.spark,
+                lambda: sorted_copy(period_slice(results, periods.prev, periods.cur), RESULT_KEY),
+                lambda: materialize(party_profiles(results, party_groups, periods.cur)),
+            )
+        )
         self.scored = self.table("scored", _SCORED, CANDIDACY)
         self.forecast = self.table("forecast", FORECAST, CONSTITUENCY)
         self.set_aside = self.table("set_aside", _SET_ASIDE, ["nomination_id"])
@@ -43,21 +49,35 @@ class LiveForecast(StreamJob):
         return source.select("nomination_id", *CANDIDACY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        model = self._model.limited_to(batch)
-        unnamed = F.col("constituency").isNull() | F.col("party").isNull()
-        reason = F.when(unnamed, "missing_name").otherwise(encoding_status())
-        encoded = encode(batch, model.encoders, CANDIDACY, strict=False)
-        checked = materialize(encoded.select(*batch.columns, reason.alias("reason")))
+        places = materialize(batch.select(*CONSTITUENCY).distinct())
+        (model, checked), history, earlier = side_by_side(
+            self.spark,
+            lambda: self._check_names(batch, places),
+            lambda: materialize(matching(self._history, places, CONSTITUENCY)),
+            lambda: self.scored.read_matching(places, CONSTITUENCY),
+        )
         keys = checked.where(F.col("reason") == "known")
 
-        history = materialize(matching(self._history, keys, CONSTITUENCY))
         features = build_scoring_features(
             keys, history, self._profiles, model.settings.periods, model.settings.features
         )
-        self.scored.upsert(materialize(model.score(features)), batch_id)
-        rivals = self.scored.read_matching(keys, CONSTITUENCY)
-        self.forecast.upsert(call_constituencies(rivals), batch_id)
+        scored = materialize(model.score(features).select(earlier.columns))
+        rivals = earlier.join(scored, list(CANDIDACY), "left_anti")
+        _, calls = side_by_side(
+            self.spark,
+            lambda: self.scored.upsert(scored, batch_id),
+            lambda: materialize(call_constituencies(scored.unionByName(rivals))),
+        )
+        self.forecast.upsert(calls, batch_id)
         self.set_aside.upsert(checked.where(F.col("reason") != "known"), batch_id)
 
     def result(self) -> DataFrame:
         return self.forecast.read()
+
+    def _check_names(self, batch: DataFrame, places: DataFrame) -> tuple[WinnerModel, DataFrame]:
+        """The model for the batch's places, and each nomination's ``reason``: ``known`` or not."""
+        model = self._model.limited_to(places)
+        unnamed = F.col("constituency").isNull() | F.col("party").isNull()
+        reason = F.when(unnamed, "missing_name").otherwise(encoding_status())
+        encoded = encode(batch, model.encoders, CANDIDACY, strict=False)
+        return model, materialize(encoded.select(*batch.columns, reason.alias("reason")))
